@@ -26,6 +26,7 @@ class PartitionedTable:
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that occur in `rows`, and no others."""
+        self._create_if_absent(rows)
         writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy(PARTITION)
         writer.parquet(self.path, mode="overwrite")
 
@@ -35,7 +36,7 @@ class PartitionedTable:
 
     def read_like(self, rows: DataFrame) -> DataFrame:
         """The stored rows under the schema of `rows`, partition column included; none before the first write."""
-        rows.limit(0).write.partitionBy(PARTITION).parquet(self.path, mode="ignore")
+        self._create_if_absent(rows)
         return self.spark.read.schema(rows.schema).parquet(self.path).select(rows.columns)
 
     def merge(self, rows: DataFrame, keys: Sequence[str], version: Sequence[str], partition: Column) -> list[int]:
@@ -51,3 +52,8 @@ class PartitionedTable:
             merged = latest_per_key(stored.union(batch), [PARTITION, *keys], version)
             self.replace_partitions(merged.hint("rebalance", PARTITION))
         return touched
+
+    def _create_if_absent(self, rows: DataFrame) -> None:
+        """A file without rows in the null partition gives the table its schema while it is still empty."""
+        empty = rows.drop(PARTITION).limit(0)
+        empty.write.parquet(f"{self.path}/{PARTITION}=__HIVE_DEFAULT_PARTITION__", mode="ignore")
