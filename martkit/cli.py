@@ -9,58 +9,63 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from martkit.plans import refresh
+from martkit.plans import incremental, refresh
 from martkit.queries import catalogue
 from martkit.session import build_session
-from martkit.sinks.csv_folder import overwrite_csv
+from martkit.sinks.csv_folder import create_csv
 from martkit.sinks.jdbc import Connection, JdbcStore
-from martkit.sinks.stores import ParquetStore, TableStore
+from martkit.sinks.partitioned import PartitionedTable
+from martkit.sinks.stores import ParquetStore
 from martkit.sources.feeds import FEEDS
+from martkit.sources.tables import read_liquor, read_orders
+from martkit.streaming.jobs import STREAM_JOBS, start_job
+from martkit.workspace import discard_scratch
 
+DATA_HELP = "folder of the landed Parquet tables"
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="martkit", description="Build data marts and reports from retail and review feeds.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    commands.add_parser("list", help="list the ready-made queries")
 
-    query = commands.add_parser("query", help="run a ready-made query over a folder of landed tables")
-    query.add_argument("name", choices=catalogue(), metavar="NAME")
-    query.add_argument("--data", required=True, help="folder of the landed Parquet tables")
-    query.add_argument("--output", help="folder to replace with the result; without it the first rows are shown")
-    query.add_argument("--format", choices=("parquet", "csv"), default="parquet")
-
-    daily = commands.add_parser("refresh", help="rebuild the marts in the database of MARTKIT_JDBC_URL, or in --warehouse")
-    for feed in FEEDS:
-        daily.add_argument(f"--{feed.name}", nargs="+", metavar="PATH", help=f"CSV files or patterns of the {feed.name} feed")
-    daily.add_argument("--data", help="read the landed Parquet tables in this folder instead of CSV files")
-    daily.add_argument("--warehouse", help="store the marts as Parquet in this folder instead of a database")
-    daily.add_argument("--quarantine", help="folder for lines with broken quoting; by default they are stored beside the marts")
-    daily.add_argument("--multi-line", nargs="+", default=(), choices=[feed.name for feed in FEEDS], help="feeds with line breaks in fields")
-    daily.add_argument("--infer", action="store_true", help="take column names and types from the CSV files")
-    daily.add_argument("--only", nargs="+", choices=[mart.table for mart in refresh.MARTS], help="refresh only these marts")
-    daily.add_argument("--header-names", action="store_true", help="store input columns under their CSV headers")
-    daily.add_argument("--run-id", help="a restart under the same id skips the marts that are done")
-    return parser
-
-
-def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    parser = build_parser()
-    args = parser.parse_args(argv)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("martkit").setLevel(logging.INFO)
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command in its own session, and then remove the intermediate results that it wrote."""
+    args = parse_arguments(argv)
     if args.command == "list":
         for name, query in catalogue().items():
             print(f"{name:30} {inspect.getdoc(query)}")
-    elif args.command == "query":
-        _run_query(spark or build_session(), args)
-    else:
-        marts = [mart for mart in refresh.MARTS if not args.only or mart.table in args.only]
-        missing = [f"--{feed.name}" for mart in marts for feed in mart.feeds if not getattr(args, feed.name)]
+        return
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("martkit").setLevel(logging.INFO)
+    spark = build_session()
+    try:
+        args.run(spark, args)
+    finally:
+        discard_scratch(spark)
+
+
+def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
+    parser = argparse.ArgumentParser(prog="martkit", description="Build data marts and reports from retail feeds.")
+    commands = parser.add_subparsers(dest="command", required=True)
+    commands.add_parser("list", help="list the ready-made queries")
+    _add_query_options(commands.add_parser("query", help="run a ready-made query over the landed tables"))
+    _add_refresh_options(commands.add_parser("refresh", help="rebuild the marts and replace their tables"))
+    _add_update_options(commands.add_parser("update", help="take one delivery into a stored table"))
+    _add_stream_options(commands.add_parser("stream", help="keep a mart or totals current as files arrive"))
+    args = parser.parse_args(argv)
+    if args.command == "refresh":
+        missing = [feed.name for mart in _chosen_marts(args) for feed in mart.feeds if not getattr(args, feed.name)]
         if missing and not args.data:
-            parser.error(f"give --data, or {' and '.join(missing)}")
+            parser.error(f"give --data, or --{' and --'.join(missing)}")
         if not args.warehouse and not Connection.from_environment():
             parser.error("give --warehouse or set MARTKIT_JDBC_URL")
-        _run_refresh(spark or build_session(), args, marts)
+    if args.command == "stream" and args.job == "books-mart" and not args.data:
+        parser.error("books-mart needs --data for the catalogue")
+    return args
+
+
+def _add_query_options(command: argparse.ArgumentParser) -> None:
+    command.set_defaults(run=_run_query)
+    command.add_argument("name", choices=catalogue(), metavar="NAME")
+    command.add_argument("--data", required=True, help=DATA_HELP)
+    command.add_argument("--output", help="new folder for the result; without it the first rows are shown")
+    command.add_argument("--format", choices=("parquet", "csv"), default="parquet")
 
 
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -70,13 +75,32 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     if not args.output:
         result.show(truncate=40)
     elif args.format == "csv":
-        overwrite_csv(result, args.output)
+        create_csv(result, args.output)
     else:
-        result.write.parquet(args.output, mode="overwrite")
+        result.write.parquet(args.output)
+
+
+def _add_refresh_options(command: argparse.ArgumentParser) -> None:
+    command.set_defaults(run=_run_refresh)
+    feeds, tables = [feed.name for feed in FEEDS], [mart.table for mart in refresh.MARTS]
+    for feed in feeds:
+        command.add_argument(f"--{feed}", nargs="+", metavar="PATH", help=f"CSV files or patterns of the {feed} feed")
+    command.add_argument("--data", help=f"{DATA_HELP}, to read instead of CSV files")
+    command.add_argument("--warehouse", help="store Parquet tables in this folder, not in MARTKIT_JDBC_URL")
+    command.add_argument("--quarantine", help="folder for lines with broken quoting; by default beside the marts")
+    command.add_argument("--multi-line", nargs="+", default=(), choices=feeds, help="feeds with line breaks in fields")
+    command.add_argument("--infer", action="store_true", help="take column names and types from the CSV files")
+    command.add_argument("--only", nargs="+", choices=tables, help="refresh only these marts")
+    command.add_argument("--header-names", action="store_true", help="store input columns under their CSV headers")
+    command.add_argument("--run-id", help="a restart under the same id skips the marts that are done")
+
 
+def _chosen_marts(args: argparse.Namespace) -> list[refresh.Mart]:
+    return [mart for mart in refresh.MARTS if not args.only or mart.table in args.only]
 
-def _run_refresh(spark: SparkSession, args: argparse.Namespace, marts: Sequence[refresh.Mart]) -> None:
-    store: TableStore = ParquetStore(spark, args.warehouse) if args.warehouse else JdbcStore(spark, Connection.from_environment())
+
+def _run_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
+    store = ParquetStore(spark, args.warehouse) if args.warehouse else JdbcStore(spark, Connection.from_environment())
     locations = {feed.name: getattr(args, feed.name) for feed in FEEDS}
     if args.data:
         source = refresh.from_tables(spark, args.data)
@@ -85,4 +109,32 @@ def _run_refresh(spark: SparkSession, args: argparse.Namespace, marts: Sequence[
     else:
         quarantine = ParquetStore(spark, args.quarantine) if args.quarantine else store
         source = refresh.from_files(spark, locations, quarantine, args.multi_line)
-    refresh.refresh_marts(source, store, args.run_id, marts, args.header_names).show(truncate=False)
+    refresh.refresh_marts(source, store, args.run_id, _chosen_marts(args), args.header_names).show(truncate=False)
+
+
+def _add_update_options(command: argparse.ArgumentParser) -> None:
+    command.set_defaults(run=_run_update)
+    command.add_argument("table", choices=("electronics-mart", "invoice-lines"))
+    command.add_argument("--data", required=True, help=f"{DATA_HELP} of this delivery")
+    command.add_argument("--target", required=True, help="folder of the stored table")
+
+
+def _run_update(spark: SparkSession, args: argparse.Namespace) -> None:
+    if args.table == "electronics-mart":
+        incremental.deliver_order_files(read_orders(spark, args.data), PartitionedTable(spark, args.target))
+    else:
+        incremental.InvoiceLines(spark, args.target).merge(read_liquor(spark, args.data), batch=args.data.rstrip("/"))
+
+
+def _add_stream_options(command: argparse.ArgumentParser) -> None:
+    command.set_defaults(run=_run_stream)
+    command.add_argument("job", choices=STREAM_JOBS)
+    command.add_argument("--inbox", required=True, help="folder in which Parquet files of the job's table arrive")
+    command.add_argument("--target", required=True, help="folder of the stored result")
+    command.add_argument("--checkpoint", required=True, help="folder for the saved progress")
+    command.add_argument("--interval", help="such as '5 minutes'; without it the job stops once it has caught up")
+    command.add_argument("--data", help=f"{DATA_HELP}, for the catalogue")
+
+
+def _run_stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    start_job(spark, args.job, args.inbox, args.target, args.checkpoint, args.interval, args.data).awaitTermination()

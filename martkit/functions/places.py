@@ -44,12 +44,18 @@ def raw_lat(point: Column) -> Column:
     return _point_piece(point, 1).try_cast("float")
 
 
-def written_point(point: Column) -> Column:
-    """A struct of `lon` and `lat` at full precision if the text is exactly `POINT (lon lat)`; else null."""
-    lon, lat = (_point_piece(point, index).try_cast("double") for index in (0, 1))
-    return F.when(matches(point, rf"POINT \({_COORDINATE} {_COORDINATE}\)"), F.struct(lon.alias("lon"), lat.alias("lat")))
+def is_valid_point(point: Column) -> Column:
+    """Whether the text is exactly `POINT (lon lat)`, in range, and not the (0, 0) placeholder. Never null."""
+    lon, lat = written_lon(point), written_lat(point)
+    is_on_map = (F.abs(lon) <= 180) & (F.abs(lat) <= 90) & ((lon != 0) | (lat != 0))
+    return F.when(matches(point, rf"POINT \({_COORDINATE} {_COORDINATE}\)"), is_on_map).otherwise(False)
 
 
-def is_on_map(lon: Column, lat: Column) -> Column:
-    """Whether the coordinates are in range and not the (0, 0) placeholder."""
-    return (F.abs(lon) <= 180) & (F.abs(lat) <= 90) & ((lon != 0) | (lat != 0))
+def written_lon(point: Column) -> Column:
+    """The first coordinate of a valid point, at full precision."""
+    return F.substring_index(F.substring_index(point, " ", 2), "(", -1).try_cast("double")
+
+
+def written_lat(point: Column) -> Column:
+    """The second coordinate of a valid point, at full precision."""
+    return F.substring_index(F.substring_index(point, " ", -1), ")", 1).try_cast("double")

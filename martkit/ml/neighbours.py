@@ -1,8 +1,12 @@
-"""Approximate nearest neighbours by cosine similarity, in time linear in the number of vectors."""
+"""Approximate nearest neighbours by cosine similarity, in time linear in the number of vectors.
+
+The functions that run on Arrow batches are local and self-contained, so executors do not need this package.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -11,57 +15,66 @@ from pyspark.sql import functions as F
 
 from martkit.operators.relational import top_per_group
 
+_PLANES_PER_ORDERING = 32
+
 
 def nearest_neighbours(
-    vectors: DataFrame, k: int, size: int, orderings: int = 6, window: int = 1024, seed: int = 42
+    vectors: DataFrame, k: int, size: int, orderings: int = 6, reach: int = 256, seed: int = 42
 ) -> DataFrame:
-    """For each bigint `id` with a non-zero `vector`: up to `k` rows of `neighbour_rank`, `neighbour` and `similarity`.
+    """For each bigint `id` with a non-zero `vector`: up to `k` rows of `neighbour`, `similarity`, `neighbour_rank`.
 
     Vectors are sorted by the sides of random hyperplanes on which they lie, which puts similar ones
-    near each other (Charikar, 2002), and each is compared with a sliding `window` of the sort order.
+    near each other (Charikar, 2002), and each is compared with about `reach` others on either side.
     Several `orderings` make up for unlucky planes. A close vector can be missed, but every reported
-    similarity is exact. Sorting deals out even a huge group of equal vectors evenly.
+    similarity is true to six places. Sorting deals out even a huge group of equal vectors evenly.
     """
-    planes = np.random.default_rng(seed).standard_normal((size, orderings * 32))
+    nonzero = vectors.select("id", "vector").where((F.array_max("vector") > 0) | (F.array_min("vector") < 0))
+    found = _compare_nearby(_with_places(nonzero, size, orderings, seed).orderBy("place", "id"), k, size, reach)
+    similarity = F.round(F.max("similarity").cast("double"), 6).alias("similarity")
+    candidates = found.repartition("id").groupBy("id", "neighbour").agg(similarity)
+    return top_per_group(candidates, ["id"], "similarity", ["neighbour"], k, "neighbour_rank")
 
-    # Both functions are local and self-contained, so executors need only NumPy and Arrow, not this package.
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _with_places(vectors: DataFrame, size: int, orderings: int, seed: int) -> DataFrame:
+    """Each vector at unit length, once per ordering, with its `place`: the ordering and then one bit per plane."""
+    planes = np.random.default_rng(seed).standard_normal((size, orderings * _PLANES_PER_ORDERING))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrix = batch["vector"].flatten().to_numpy().reshape(-1, size)
-            unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
-            signatures = np.packbits(unit @ planes > 0, axis=1).view(">u4").astype(np.int64)
-            stored = pa.FixedSizeListArray.from_arrays(unit.ravel(), size).cast(pa.list_(pa.float64()))
+            unit = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)
+            sides = np.packbits(matrix @ planes > 0, axis=1).view(">u4").astype(np.int64)
+            packed = pa.array([row.tobytes() for row in unit])
             for ordering in range(orderings):
-                places = pa.array(signatures[:, ordering] + (ordering << 32))
-                yield pa.record_batch([places, batch["id"], stored], names=["place", "id", "vector"])
+                places = sides[:, ordering] + (ordering << _PLANES_PER_ORDERING)
+                yield pa.record_batch({"place": places, "id": batch["id"], "unit": packed})
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def best(ids: np.ndarray, matrix: np.ndarray) -> pa.RecordBatch:
-            similarity = matrix @ matrix.T
-            similarity[ids[:, None] == ids[None, :]] = -np.inf
-            kept = min(k, len(ids))
-            nearest = np.argpartition(-similarity, kept - 1, axis=1)[:, :kept]
-            scores = np.take_along_axis(similarity, nearest, axis=1).ravel()
-            real = np.isfinite(scores)
-            columns = [np.repeat(ids, kept)[real], ids[nearest].ravel()[real], scores[real]]
-            return pa.record_batch(columns, names=["id", "neighbour", "similarity"])
-
-        def distinct(ids: np.ndarray, matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            unique, first = np.unique(ids, return_index=True)
-            return unique, matrix[first]
-
-        ids, matrix = np.empty(0, np.int64), np.empty((0, size))
+    return vectors.mapInArrow(place, "place bigint, id bigint, unit binary")
+
+
+def _compare_nearby(ordered: DataFrame, k: int, size: int, reach: int) -> DataFrame:
+    """Cut the rows into blocks, and find each row's `k` best matches in its own block and the two beside it."""
+
+    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
-            ids = np.concatenate([ids, batch["id"].to_numpy()])
-            matrix = np.concatenate([matrix, batch["vector"].flatten().to_numpy().reshape(-1, size)])
-            while len(ids) > window:
-                yield best(*distinct(ids[:window], matrix[:window]))
-                ids, matrix = ids[window // 2 :], matrix[window // 2 :]
-        if len(ids):
-            yield best(*distinct(ids, matrix))
+            ids = batch["id"].to_numpy()
+            matrix = np.frombuffer(b"".join(batch["unit"].to_pylist()), np.float32).reshape(-1, size)
+            for start in range(0, len(ids), reach):
+                yield ids[start : start + reach], matrix[start : start + reach]
 
-    nonzero = vectors.select("id", "vector").where((F.array_max("vector") > 0) | (F.array_min("vector") < 0))
-    signed = nonzero.mapInArrow(sign, "place bigint, id bigint, vector array<double>")
-    found = signed.orderBy("place", "id").mapInArrow(compare, "id bigint, neighbour bigint, similarity double")
-    candidates = found.repartition("id").groupBy("id", "neighbour").agg(F.round(F.max("similarity"), 9).alias("similarity"))
-    return top_per_group(candidates, ["id"], "similarity", ["neighbour"], k, "neighbour_rank")
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        edge = [(np.empty(0, np.int64), np.empty((0, size), np.float32))]
+        for (before, own), (_, after) in pairwise(pairwise(chain(edge, blocks(batches), edge))):
+            ids, matrix = own
+            nearby_ids, nearby = map(np.concatenate, zip(before, own, after))
+            # Where one ordering ends and the next begins, an id can occur twice.
+            others, first = np.unique(nearby_ids, return_index=True)
+            similarity = matrix @ nearby[first].T
+            similarity[ids[:, None] == others] = -np.inf
+            kept = min(k, len(others) - 1)
+            if kept:
+                best = np.argpartition(-similarity, kept - 1, axis=1)[:, :kept]
+                scores = np.take_along_axis(similarity, best, axis=1).ravel()
+                yield pa.record_batch({"id": ids.repeat(kept), "neighbour": others[best].ravel(), "similarity": scores})
+
+    return ordered.mapInArrow(compare, "id bigint, neighbour bigint, similarity float")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from martkit.functions.text import column
@@ -42,10 +42,10 @@ def row_count(df: DataFrame) -> DataFrame:
     return df.agg(F.count("*").alias("row_count"))
 
 
-def most_frequent(value: Column, count: Column) -> Column:
+def most_frequent(value: Column, count: Column, over: WindowSpec | None = None) -> Column:
     """Aggregate over counted values: the non-null value with the highest count, ties to the smallest value."""
-    candidate = F.when(value.isNotNull(), F.struct((-count).alias("rarity"), value.alias("value")))
-    return F.min(candidate)["value"]
+    winner = F.min(F.when(value.isNotNull(), F.struct((-count).alias("rarity"), value.alias("value"))))
+    return (winner.over(over) if over else winner)["value"]
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:

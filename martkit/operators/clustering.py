@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,31 +11,35 @@ from martkit.operators.relational import sort_desc
 from martkit.workspace import materialize, small_table
 
 
+class _Centre(NamedTuple):
+    lon: float
+    lat: float
+    weight: int
+
+
 def cluster_points(points: DataFrame, clusters: int, iterations: int, weight: str) -> DataFrame:
-    """Cluster non-null `lon` and `lat`, each row counting `weight` times: `cluster` from 1, `lat`, `lon`, `row_count`.
+    """Cluster `lon` and `lat`, each row counting `weight` times: `cluster` from 1, `lat`, `lon` and `row_count`.
 
     The most frequent points are the starting centres, which MLlib's KMeans cannot be given. Ties go to
-    the lowest cluster and an empty cluster stays put. The input is read once; the iterations run over
-    the distinct points, bring back one row per cluster, and end early once no centre moves.
+    the lowest cluster, an empty cluster stays put, and rows without coordinates are ignored. The input
+    is read once; the iterations run over the distinct points, bring back one row per cluster, and end
+    early once no centre moves.
     """
-    weighted = materialize(points.groupBy("lon", "lat").agg(F.sum(weight).alias("weight")), "points")
-    centres = [(row.lon, row.lat) for row in sort_desc(weighted, "weight", ["lon", "lat"]).take(clusters)]
-    sizes = [0] * len(centres)
+    weighted = materialize(points.groupBy("lon", "lat").agg(F.sum(weight).alias("weight")), "points").dropna()
+    centres = [_Centre(row.lon, row.lat, 0) for row in sort_desc(weighted, "weight", ["lon", "lat"]).take(clusters)]
     for _ in range(iterations if centres else 0):
-        assigned = _assign(weighted, centres)
-        moved = [assigned[index][:2] if index in assigned else centre for index, centre in enumerate(centres)]
-        sizes = [assigned[index][2] if index in assigned else 0 for index in range(len(centres))]
-        if moved == centres:
+        before, centres = centres, _move(centres, weighted)
+        if all(old[:2] == new[:2] for old, new in zip(before, centres)):
             break
-        centres = moved
-    rows = [(number, lat, lon, size) for number, ((lon, lat), size) in enumerate(zip(centres, sizes), 1)]
+    rows = [(number, centre.lat, centre.lon, centre.weight) for number, centre in enumerate(centres, 1)]
     return small_table(points.sparkSession, rows, "cluster int, lat double, lon double, row_count bigint")
 
 
-def _assign(weighted: DataFrame, centres: list[tuple[float, float]]) -> dict[int, tuple[float, float, int]]:
-    """The mean lon, mean lat and weight of the points nearest to each centre, by index of the centre."""
-    distances = ", ".join(f"pow(lon - {lon!r}D, 2) + pow(lat - {lat!r}D, 2)" for lon, lat in centres)
+def _move(centres: list[_Centre], weighted: DataFrame) -> list[_Centre]:
+    """Each centre at the mean of the points that are nearest to it."""
+    distances = ", ".join(f"pow(lon - {lon!r}D, 2) + pow(lat - {lat!r}D, 2)" for lon, lat, _ in centres)
     nearest = F.expr(f"array_position(array({distances}), array_min(array({distances}))) - 1")
-    weight = F.sum("weight")
-    means = weighted.groupBy(nearest).agg(*(F.sum(F.col(axis) * F.col("weight")) / weight for axis in ("lon", "lat")), weight)
-    return {index: (lon, lat, rows) for index, lon, lat, rows in means.collect()}
+    lon, lat = (F.sum(F.col(axis) * F.col("weight")) / F.sum("weight") for axis in ("lon", "lat"))
+    means = weighted.groupBy(nearest).agg(lon, lat, F.sum("weight")).collect()
+    moved = {index: _Centre(*mean) for index, *mean in means}
+    return [moved.get(index, centre._replace(weight=0)) for index, centre in enumerate(centres)]

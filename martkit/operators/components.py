@@ -6,52 +6,88 @@ of edges never grows, and the number of iterations is polylogarithmic even for o
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.workspace import materialize
 
-_SALTS = 1024
-
+NODES_PER_TASK = 500_000
 
-def with_group_min(pairs: DataFrame, key: str, value: str) -> DataFrame:
-    """Add `smallest`, the least `value` among the rows of the same `key`.
-
-    Rows meet by key and salt; only one minimum per salt is gathered for a key, however large its group.
-    """
-    salted = pairs.withColumn("__salt", F.pmod(F.xxhash64(value), F.lit(_SALTS)))
-    partial = salted.groupBy(key, "__salt").agg(F.min(value).alias("smallest"))
-    minima = partial.withColumn("smallest", F.min("smallest").over(Window.partitionBy(key)))
-    return salted.join(minima, [key, "__salt"]).drop("__salt")
+_SALTS = 1024
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, nodes_per_task: int = NODES_PER_TASK) -> DataFrame:
     """From undirected edges in two non-null columns: `node` and `root`, the least node of its component.
 
     Roots themselves, and nodes without edges, have no row.
     """
     ends = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
-    links = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root"))
-    links = materialize(links.distinct(), "links")
+    links = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
+    links = materialize(_shorten_within_tasks(links, nodes_per_task), "links")
     while not _is_forest_of_stars(links):
         links = materialize(_small_star(_large_star(links)), "links")
     return links
 
 
+def _shorten_within_tasks(links: DataFrame, nodes_per_task: int) -> DataFrame:
+    """Replace the chains that a task can see by direct links to their least node, which saves iterations."""
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = {}
+
+        def root_of(node: object) -> object:
+            while node in parents:
+                parent = parents[node]
+                parents[node] = parents.get(parent, parent)
+                node = parents[node]
+            return node
+
+        def flush(schema: pa.Schema) -> pa.RecordBatch:
+            stars = pa.record_batch([list(parents), [root_of(node) for node in parents]], schema=schema)
+            parents.clear()
+            return stars
+
+        for batch in batches:
+            for ends in zip(batch["node"].to_pylist(), batch["root"].to_pylist()):
+                least, greatest = sorted(map(root_of, ends))
+                if least != greatest:
+                    parents[greatest] = least
+            if len(parents) >= nodes_per_task:
+                yield flush(batch.schema)
+        if parents:
+            yield flush(batch.schema)
+
+    return links.mapInArrow(shorten, links.schema)
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Link each node's larger neighbours to the least of the node and its neighbours."""
     both_ways = links.toDF("centre", "neighbour").union(links.select("root", "node"))
-    larger = with_group_min(both_ways, "centre", "neighbour").where(F.col("neighbour") > F.col("centre"))
+    larger = _with_group_min(both_ways, "centre", "neighbour").where(F.col("neighbour") > F.col("centre"))
     return larger.select(F.col("neighbour").alias("node"), F.least("centre", "smallest").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its smaller neighbours to the least of them."""
     moved = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    relinked = with_group_min(links, "node", "root").select(moved.alias("node"), F.col("smallest").alias("root"))
+    relinked = _with_group_min(links, "node", "root").select(moved.alias("node"), F.col("smallest").alias("root"))
     return relinked.distinct()
 
 
+def _with_group_min(pairs: DataFrame, key: str, value: str) -> DataFrame:
+    """Add `smallest`, the least `value` among the rows of the same `key`.
+
+    Rows meet by key and salt; only one minimum per salt is gathered for a key, however large its group.
+    """
+    salted = pairs.withColumn("salt", F.pmod(F.xxhash64(value), F.lit(_SALTS)))
+    partial = salted.groupBy(key, "salt").agg(F.min(value).alias("smallest"))
+    minima = partial.withColumn("smallest", F.min("smallest").over(Window.partitionBy(key)))
+    return salted.join(minima, [key, "salt"]).drop("salt")
+
+
 def _is_forest_of_stars(links: DataFrame) -> bool:
     """Whether every node either has one root or is only a root."""
     roles = links.select("node", F.lit(True).alias("linked")).union(links.select("root", F.lit(False)))

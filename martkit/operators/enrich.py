@@ -79,10 +79,10 @@ def point_to_lat_lon(df: DataFrame, name: str) -> DataFrame:
 
 def with_valid_location(df: DataFrame, name: str) -> DataFrame:
     """Add `lat` and `lon` at full precision; both are null unless the text is an exact point on the map."""
-    point = F.col("__point")
-    valid = F.when(places.is_on_map(point["lon"], point["lat"]), point)
-    parsed = df.withColumn("__point", places.written_point(column(name)))
-    return parsed.withColumns({"lat": valid["lat"], "lon": valid["lon"]}).drop("__point")
+    point = column(name)
+    is_valid = places.is_valid_point(point)
+    lat, lon = F.when(is_valid, places.written_lat(point)), F.when(is_valid, places.written_lon(point))
+    return df.withColumns({"lat": lat, "lon": lon})
 
 
 def _first_match(text: Column, rules: Sequence[tuple[str, object]], default: Column) -> Column:

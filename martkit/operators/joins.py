@@ -2,29 +2,34 @@
 
 A pass over the key columns finds the hot keys. Each one's rows on its larger side are dealt over
 several salts, and its rows on the other side are repeated once per salt, so every pair still meets
-exactly once. Nothing is forced into a broadcast: Spark broadcasts a side only below its size threshold.
+exactly once. A side is broadcast only below the session's `spark.sql.autoBroadcastJoinThreshold`.
 """
 
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from operator import and_
+from operator import add, and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import AtomicType
 
 from martkit.functions.text import column
-from martkit.workspace import materialize
+from martkit.workspace import materialize_and_measure
 
 ROWS_PER_SALT = 10_000
 MAX_SALTS = 4096
-# Any key beyond this many holds under half a percent of the rows, and joins unsalted.
+# A key beyond this many has under half a percent of the work. It joins unsalted, where adaptive
+# execution can still split it.
 MAX_HOT_KEYS = 200
 
 _SALT = "__salt"
+_CELL_BYTES = 16
+
+SaltsByKeyHash = Mapping[int, int]
 
 
 def join_inner(
@@ -36,7 +41,8 @@ def join_inner(
 ) -> DataFrame:
     """All pairs of rows with equal keys. Null keys match nothing and repeated keys multiply.
 
-    The result has the columns of `left` and then the other columns of `right`; `keep_key=False` leaves out the key.
+    The result has the columns of `left` and then the other columns of `right`; `keep_key=False` leaves
+    out the key. Salts are drawn from all columns, so drop those that are not needed before the join.
     """
     keys = _key_names(on)
     has_key = reduce(and_, (column(key).isNotNull() for key in keys))
@@ -54,13 +60,29 @@ def lookup(
 ) -> DataFrame:
     """Add to each row the columns that `details`, which has one row per key, holds for its key.
 
-    `details` is computed first, so that `rows` is not shuffled at all if it turns out small.
+    `details` is computed and measured first. If it is small, it is broadcast and `rows` is not shuffled.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"lookup joins are 'left' or 'inner', not {how!r}")
     keys = _key_names(on)
-    hot, _ = _hot_keys(keys, rows_per_salt, rows)
-    return _salted_join(rows, materialize(details, "lookup"), keys, how, hot, {})
+    stored, measured = materialize_and_measure(details, "lookup", bytes=_total_bytes(details))
+    if measured["bytes"] <= broadcast_limit(rows.sparkSession):
+        return _join(rows, F.broadcast(stored), keys, how)
+    return _salted_join(rows, stored.hint("merge"), keys, how, *_hot_keys(keys, rows_per_salt, rows))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's broadcast threshold in bytes; negative if broadcasts are turned off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+
+
+def _total_bytes(df: DataFrame) -> Column:
+    """Aggregate: the size of the rows in memory. Their compressed size on disk can be many times smaller."""
+    texts = (F.coalesce(F.octet_length(column(name).cast("string")), F.lit(0)) for name in df.columns)
+    row_bytes = reduce(add, texts, F.lit(_CELL_BYTES * len(df.columns)).cast("bigint"))
+    return F.coalesce(F.sum(row_bytes), F.lit(0))
 
 
 def _key_names(on: str | Sequence[str]) -> list[str]:
@@ -73,17 +95,22 @@ def _key_hash(keys: Sequence[str]) -> Column:
 
 def _hot_keys(
     keys: Sequence[str], rows_per_salt: int, left: DataFrame, right: DataFrame | None = None
-) -> tuple[dict[int, int], dict[int, int]]:
-    """Salt counts by key hash, for the keys to spread on the left and those to spread on the right."""
+) -> tuple[SaltsByKeyHash, SaltsByKeyHash]:
+    """The keys to spread on the left and those to spread on the right.
+
+    A key's work is its number of pairs, so one that is moderately common on both sides is hot too.
+    """
     hashes = left.select(_key_hash(keys).alias("key"), F.lit(True).alias("is_left"))
     if right is not None:
         hashes = hashes.union(right.select(_key_hash(keys), F.lit(False)))
-    sizes = hashes.groupBy("key").agg(F.count_if("is_left").alias("left"), F.count_if(~F.col("is_left")).alias("right"))
-    largest = F.greatest("left", "right")
+    is_left = F.col("is_left")
+    sizes = hashes.groupBy("key").agg(F.count_if(is_left).alias("left"), F.count_if(~is_left).alias("right"))
+    sizes = sizes.withColumn("work", F.greatest("left", F.lit(1.0)) * F.greatest("right", F.lit(1.0)))
+    hottest = sizes.where(F.col("work") > rows_per_salt).orderBy(F.desc("work")).take(MAX_HOT_KEYS)
     on_left, on_right = {}, {}
-    for key, left_rows, right_rows in sizes.where(largest > rows_per_salt).orderBy(largest.desc()).take(MAX_HOT_KEYS):
+    for key, left_rows, right_rows, work in hottest:
         side = on_left if left_rows >= right_rows else on_right
-        side[key] = min(math.ceil(max(left_rows, right_rows) / rows_per_salt), MAX_SALTS)
+        side[key] = min(math.ceil(work / rows_per_salt), max(left_rows, right_rows), MAX_SALTS)
     return on_left, on_right
 
 
@@ -92,21 +119,26 @@ def _salted_join(
     right: DataFrame,
     keys: Sequence[str],
     how: str,
-    hot_left: Mapping[int, int],
-    hot_right: Mapping[int, int],
+    hot_left: SaltsByKeyHash,
+    hot_right: SaltsByKeyHash,
 ) -> DataFrame:
     # Equal keys of different types hash differently, so they cannot be salted by hash.
     same_types = left.select(*map(column, keys)).dtypes == right.select(*map(column, keys)).dtypes
-    on = list(keys)
-    names = left.columns + right.drop(*keys).columns
-    if same_types and (hot_left or hot_right):
-        left, right = _with_salt(left, keys, hot_left, hot_right), _with_salt(right, keys, hot_right, hot_left)
-        on.append(_SALT)
-    return left.join(right, on, how).select(*map(column, names))
+    if not (same_types and (hot_left or hot_right)):
+        return _join(left, right, keys, how)
+    left, right = _with_salt(left, keys, hot_left, hot_right), _with_salt(right, keys, hot_right, hot_left)
+    return _join(left, right, [*keys, _SALT], how).drop(_SALT)
+
+
+def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """A join that leaves the keys in their place among the columns of `left`."""
+    return left.join(right, list(keys), how).select(*map(column, left.columns + right.drop(*keys).columns))
+
 
+def _with_salt(df: DataFrame, keys: Sequence[str], spread: SaltsByKeyHash, repeat: SaltsByKeyHash) -> DataFrame:
+    """Add one of its key's salts to a row of a `spread` key, all of them to one of a `repeat` key, else 0."""
 
-def _with_salt(df: DataFrame, keys: Sequence[str], spread: Mapping[int, int], repeat: Mapping[int, int]) -> DataFrame:
-    def salts(counts: Mapping[int, int]) -> Column:
+    def salts(counts: SaltsByKeyHash) -> Column:
         if not counts:
             return F.lit(None).cast("int")
         entries = ", ".join(f"{key}L, {count}" for key, count in counts.items())
@@ -114,7 +146,9 @@ def _with_salt(df: DataFrame, keys: Sequence[str], spread: Mapping[int, int], re
 
     # The salt depends on a row's content and partition, never on its position, so a retried task
     # deals its rows the same way. The partition separates identical copies of one row.
-    content = [column(field.name) for field in df.schema if isinstance(field.dataType, (NumericType, StringType))]
+    content = [column(field.name) for field in df.schema if isinstance(field.dataType, AtomicType)]
     dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *content), salts(spread)).cast("int")
-    every = F.sequence(F.lit(0), F.coalesce(salts(repeat), F.lit(1)) - 1)
-    return df.withColumn(_SALT, F.explode(F.when(salts(spread).isNotNull(), F.array(dealt)).otherwise(every)))
+    salted = df.withColumn(_SALT, F.coalesce(dealt, F.lit(0)))
+    if not repeat:
+        return salted
+    return salted.withColumn(_SALT, F.explode(F.sequence(_SALT, F.coalesce(salts(repeat) - 1, _SALT))))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.functions.text import column
@@ -19,16 +20,14 @@ _ROW_BITS = 33
 def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Add the bigint column `name`: each row's place from 0 in `order`, which must leave no ties.
 
-    Each range of a distributed sort numbers its own rows; only the sizes of the ranges meet in one task.
+    Each range of a distributed sort numbers its own rows. Only one row count per range is collected.
     """
-    placed = materialize(df.orderBy(*order).withColumn("__place", F.monotonically_increasing_id()), "sorted")
-    placed = placed.withColumn("__range", F.shiftright("__place", _ROW_BITS))
-    rows_before = F.sum("count").over(Window.orderBy("__range")) - F.col("count")
-    offset = rows_before - F.shiftleft("__range", _ROW_BITS)
-    offsets = placed.groupBy("__range").count().select("__range", offset.alias("__offset"))
-    # One row of two numbers per sort partition.
-    numbered = placed.join(F.broadcast(offsets), "__range")
-    return numbered.select(*map(column, df.columns), (F.col("__place") + F.col("__offset")).alias(name))
+    placed = materialize(df.orderBy(*order).withColumn(name, F.monotonically_increasing_id()), "sorted")
+    sort_range = F.shiftright(column(name), _ROW_BITS).cast("int")
+    sizes = dict(placed.groupBy(sort_range).count().collect())
+    starts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
+    rows_before = F.get(F.expr(f"array({', '.join(map(str, starts))})"), sort_range)
+    return placed.withColumn(name, rows_before + column(name) % (1 << _ROW_BITS))
 
 
 def index_labels(df: DataFrame, name: str, label: str = "label") -> DataFrame:

@@ -46,4 +46,6 @@ def realign_rows(df: DataFrame, split_column: str, shapes: Mapping[str, str | No
     rejoined = F.array_join(F.array_prepend(F.slice(cells, 1, shifted_by), column(split_column)), ",")
     moved = {name: F.get(cells, shifted_by + index) for index, name in enumerate(names)}
     repairs = {split_column: rejoined, **moved}
-    return judged.withColumns({name: F.when(shifted_by > 0, cell).otherwise(column(name)) for name, cell in repairs.items()})
+    return judged.withColumns(
+        {name: F.when(shifted_by > 0, cell).otherwise(column(name)) for name, cell in repairs.items()}
+    )

@@ -13,9 +13,9 @@ from martkit.functions import dates, reviews
 from martkit.functions.text import is_present
 from martkit.operators.aggregates import token_frequency
 from martkit.operators.cleaning import clean_columns
-from martkit.operators.components import connected_components, with_group_min
+from martkit.operators.components import connected_components
 from martkit.operators.joins import lookup
-from martkit.operators.relational import sort_desc
+from martkit.operators.relational import sort_desc, top_per_group
 from martkit.workspace import materialize
 
 
@@ -28,7 +28,16 @@ def _with_score(ratings: DataFrame) -> DataFrame:
 
 
 def _score_sums() -> list[Column]:
-    return [F.count("*").alias("rating_count"), F.count("score").alias("scored_count"), F.sum("score").alias("score_sum")]
+    return [
+        F.count("*").alias("rating_count"),
+        F.count("score").alias("scored_count"),
+        F.sum("score").alias("score_sum"),
+    ]
+
+
+def _sum_over_entries(figure: str) -> Column:
+    """Aggregate: a title's `figure`, once for each of the `count` catalogue entries that carry the title."""
+    return F.sum(F.col(figure) * F.col("count"))
 
 
 def book_score_summary(books: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -45,16 +54,16 @@ def category_scores_by_year(books: DataFrame, ratings: DataFrame) -> DataFrame:
     year = F.year(dates.epoch_date(reviews.review_seconds(F.col("review_time")))).alias("review_year")
     title_years = _with_score(_titled(ratings)).groupBy("title", year).agg(*_score_sums())
     entries = clean_columns(_titled(books), {"text": ["categories"]}).groupBy("title", "categories").count()
-    pairs, scored, score_sum = (F.sum(F.col(name) * F.col("count")) for name in ("rating_count", "scored_count", "score_sum"))
+    mean = F.try_divide(_sum_over_entries("score_sum"), _sum_over_entries("scored_count"))
     years = entries.join(title_years, "title").groupBy("categories", "review_year")
-    return years.agg(pairs.alias("rating_count"), F.try_divide(score_sum, scored).alias("mean_score"))
+    return years.agg(_sum_over_entries("rating_count").alias("rating_count"), mean.alias("mean_score"))
 
 
 def rated_categories(books: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each `categories` text of rated books, null as '', with its number of book-rating `pairs`."""
     entries = _titled(books).groupBy("title", F.coalesce("categories", F.lit("")).alias("categories")).count()
     titles = _titled(ratings).groupBy("title").agg(F.count("*").alias("ratings"))
-    return entries.join(titles, "title").groupBy("categories").agg(F.sum(F.col("count") * F.col("ratings")).alias("pairs"))
+    return entries.join(titles, "title").groupBy("categories").agg(_sum_over_entries("ratings").alias("pairs"))
 
 
 def category_word_counts(books: DataFrame, ratings: DataFrame) -> DataFrame:
@@ -67,21 +76,20 @@ def top_authors(books: DataFrame, ratings: DataFrame, k: int = 100) -> DataFrame
     written = _titled(books).select("title", F.explode(reviews.author_names(F.col("authors"))).alias("author"))
     titles = _with_score(_titled(ratings)).groupBy("title").agg(*_score_sums())
     authors = lookup(written, titles, "title").distinct().groupBy("author")
-    authors = authors.agg(
+    totals = authors.agg(
         F.count("*").alias("title_count"),
         F.sum("rating_count").alias("rating_count"),
         F.try_divide(F.sum("score_sum"), F.sum("scored_count")).alias("mean_score"),
     )
-    top = sort_desc(authors.where(F.col("rating_count") > 0), "rating_count", ["author"]).limit(k)
-    in_order = F.sort_array(F.collect_list(F.struct(-F.col("rating_count"), "author", F.struct("*").alias("row"))))
-    ranked = top.agg(in_order["row"].alias("rows")).select(F.posexplode("rows").alias("place", "row"))
-    return ranked.select((F.col("place") + 1).alias("author_rank"), "row.*")
+    top = sort_desc(totals.where(F.col("rating_count") > 0), "rating_count", ["author"]).limit(k)
+    return top_per_group(top, [], "rating_count", ["author"], k, "author_rank").select("author_rank", *totals.columns)
 
 
 def helpfulness_by_score(ratings: DataFrame) -> DataFrame:
     """Per whole number of `stars`: reviews, those with plausible votes, and the share of votes that say helpful."""
     helpful, total = reviews.votes(F.col("review_helpfulness"))
-    parsed = _with_score(ratings).select(F.floor("score").cast("int").alias("stars"), helpful.alias("yes"), total.alias("all"))
+    stars = F.floor("score").cast("int")
+    parsed = _with_score(ratings).select(stars.alias("stars"), helpful.alias("yes"), total.alias("all"))
     is_voted = (F.col("all") > 0) & (F.col("yes") <= F.col("all"))
     helpful_votes, total_votes = (F.sum(F.when(is_voted, F.col(name)).otherwise(0)) for name in ("yes", "all"))
     return parsed.groupBy("stars").agg(
@@ -96,7 +104,9 @@ def helpfulness_by_score(ratings: DataFrame) -> DataFrame:
 def title_join_coverage(books: DataFrame, ratings: DataFrame) -> DataFrame:
     """What the books join does with each title, worked out from row counts without running the join."""
     sides = books.select("title", F.lit(True).alias("is_book")).union(ratings.select("title", F.lit(False)))
-    titles = sides.groupBy("title").agg(F.count_if("is_book").alias("book_rows"), F.count_if(~F.col("is_book")).alias("rating_rows"))
+    titles = sides.groupBy("title").agg(
+        F.count_if("is_book").alias("book_rows"), F.count_if(~F.col("is_book")).alias("rating_rows")
+    )
     untitled, book_rows, rating_rows = F.col("title").isNull(), F.col("book_rows"), F.col("rating_rows")
     status = (
         F.when(untitled, "untitled")
@@ -108,22 +118,38 @@ def title_join_coverage(books: DataFrame, ratings: DataFrame) -> DataFrame:
     return titles.withColumns({"mart_rows": F.when(untitled, 0).otherwise(book_rows * rating_rows), "status": status})
 
 
-def edition_groups(ratings: DataFrame) -> DataFrame:
-    """Group titles that share a review, directly or through any chain: `title`, `group_title` and `group_size`.
+def recover_unmatched_titles(books: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Each rated `title` that the books join drops, with the catalogue titles that differ only in case or spacing.
 
-    A review is its author, time and whole text, shuffled as a SHA-256 digest. Its titles are linked
-    to the first of them and not to each other, so the links grow linearly with the ratings.
+    `catalogue_title` is the first of these `candidates` in code point order; null if there are none.
     """
-    parts = [F.col(name) for name in ("user_id", "review_time", "review_text")]
-    unambiguous = F.concat_ws(":", F.length(parts[0]), F.length(parts[1]), *parts)
-    identified = _titled(ratings).where(is_present(parts[0]) & is_present(parts[1]) & is_present(parts[2]))
-    shown = materialize(identified.select(F.unhex(F.sha2(unambiguous, 256)).alias("review"), "title").distinct(), "reviews")
-    links = with_group_min(shown, "review", "title").select("title", "smallest")
-    members = connected_components(links).toDF("title", "group_title")
+    loose_title = F.lower(F.trim(F.regexp_replace("title", r"\s+", " "))).alias("loose_title")
+    entries = _titled(books).select("title").distinct()
+    spellings = entries.groupBy(loose_title)
+    spellings = spellings.agg(F.min("title").alias("catalogue_title"), F.count("*").alias("candidates"))
+    rated = _titled(ratings).groupBy("title").agg(F.count("*").alias("rating_count"))
+    unmatched = materialize(rated.join(entries, "title", "left_anti").select("*", loose_title), "unmatched")
+    return lookup(unmatched, spellings, "loose_title").drop("loose_title").fillna({"candidates": 0})
+
 
+def edition_groups(ratings: DataFrame) -> DataFrame:
+    """Group titles that share a review, directly or through any chain: `title`, `group_title` and `group_size`."""
+    members = connected_components(_edition_links(_titled(ratings))).toDF("title", "group_title")
     sizes = members.groupBy("group_title").agg((F.count("*") + 1).alias("group_size"))
     grouped = lookup(members, sizes, "group_title").union(sizes.select("group_title", "group_title", "group_size"))
     titles = _titled(ratings).select("title").distinct().join(grouped, "title", "left")
-    return titles.select(
-        "title", F.coalesce("group_title", "title").alias("group_title"), F.coalesce("group_size", F.lit(1)).alias("group_size")
-    )
+    return titles.withColumn("group_title", F.coalesce("group_title", "title")).fillna({"group_size": 1})
+
+
+def _edition_links(ratings: DataFrame) -> DataFrame:
+    """Link the titles of each review to the first of them, not to each other, so links grow linearly.
+
+    A review is its author, time and whole text, shuffled as a SHA-256 digest.
+    """
+    user, time, text = (F.col(name) for name in ("user_id", "review_time", "review_text"))
+    unambiguous = F.concat_ws(":", F.length(user), F.length(time), user, time, text)
+    identified = ratings.where(is_present(user) & is_present(time) & is_present(text))
+    shown = materialize(identified.select(F.unhex(F.sha2(unambiguous, 256)).alias("review"), "title"), "reviews")
+    spans = shown.groupBy("review").agg(F.min("title").alias("first_title"), F.max("title").alias("last_title"))
+    shared = spans.where(F.col("first_title") != F.col("last_title")).drop("last_title")
+    return lookup(shown, shared, "review", "inner").select("title", "first_title")

@@ -9,18 +9,20 @@ from pyspark.sql import functions as F
 
 from martkit.functions import money
 from martkit.operators.relational import split_on_null
+from martkit.plans.liquor import LINE_VERSION
 from martkit.plans.marts import electronics_mart
 from martkit.plans.sales import line_amount
 from martkit.sinks.partitioned import PARTITION, PartitionedTable
 
-# Which version of an invoice line counts: the latest export, then the greatest of the other columns.
-LINE_VERSION = ("export_date", "sale_dollars", "bottles_sold", "store_number", "item_number", "sale_date")
-
 
 def deliver_order_files(orders: DataFrame, mart: PartitionedTable) -> None:
     """Replace the mart's rows of each `source_file` in `orders`, which must hold all rows of those files."""
-    # A digest is a safe folder name for any file name, on any file system.
-    mart.replace_partitions(electronics_mart(orders).withColumn(PARTITION, F.concat(F.lit("f"), F.md5("source_file"))))
+    mart.replace_partitions(electronics_mart(orders).withColumn(PARTITION, _folder_name(F.col("source_file"))))
+
+
+def _folder_name(text: Column) -> Column:
+    """A digest, which is a safe name on any file system and is never mistaken for a number."""
+    return F.concat(F.lit("f"), F.md5(text))
 
 
 def sales_by_file(mart_rows: DataFrame) -> DataFrame:
@@ -58,7 +60,7 @@ class InvoiceLines:
         Rows without an id are set aside under the name `batch`, so replaying a batch doubles nothing.
         """
         identified, unidentified = split_on_null(exports, "invoice_line_id")
-        set_aside = unidentified.withColumn(PARTITION, F.lit(batch))
+        set_aside = unidentified.withColumn(PARTITION, _folder_name(F.lit(batch)))
         PartitionedTable(self.spark, f"{self.root}/without_id").replace_partitions(set_aside)
         version = [name for name in LINE_VERSION if name in exports.columns]
         return self.table.merge(identified, ["invoice_line_id"], version, self.partition)

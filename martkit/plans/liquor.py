@@ -1,17 +1,20 @@
-"""Liquor reports over raw invoice lines. Every row counts: repeats, returns and re-sent lines included."""
+"""Liquor reports over raw invoice lines. Repeats, returns and re-sent lines count unless stated."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martkit.functions import dates, money
-from martkit.operators.aggregates import most_frequent
+from martkit.functions import dates, money, places
+from martkit.operators.aggregates import latest_per_key, most_frequent
 from martkit.operators.clustering import cluster_points
 from martkit.operators.enrich import with_valid_location
 from martkit.operators.joins import lookup
 from martkit.operators.relational import split_on_null, top_per_group
 
+# Which version of an invoice line counts: the latest export, then the greatest of the other columns.
+LINE_VERSION = ("export_date", "sale_dollars", "bottles_sold", "store_number", "item_number", "sale_date")
+
 
 def sale_amount() -> Column:
     """What an invoice line adds to revenue."""
@@ -50,10 +53,10 @@ def sales_grid(sales: DataFrame, cells_per_degree: int = 4) -> DataFrame:
     """Lines, distinct stores and revenue per map cell. Rows without a valid location form one cell of nulls."""
     cell_x, cell_y = (F.floor(F.col(axis) * cells_per_degree).cast("int") for axis in ("lon", "lat"))
     # Stores rarely move, so grouping first leaves few locations to parse.
-    places = sales.groupBy("store_number", "store_location")
-    places = places.agg(F.count("*").alias("lines"), money.subtotal(sale_amount()).alias("amount"))
+    sites = sales.groupBy("store_number", "store_location")
+    sites = sites.agg(F.count("*").alias("lines"), money.subtotal(sale_amount()).alias("amount"))
     return (
-        with_valid_location(places, "store_location")
+        with_valid_location(sites, "store_location")
         .groupBy(cell_x.alias("cell_x"), cell_y.alias("cell_y"))
         .agg(
             F.sum("lines").alias("line_count"),
@@ -63,20 +66,61 @@ def sales_grid(sales: DataFrame, cells_per_degree: int = 4) -> DataFrame:
     )
 
 
+def export_delays(sales: DataFrame) -> DataFrame:
+    """Per month of sale: its lines, those exported in a later month, their revenue, and the longest delay in days.
+
+    It shows for how long a month's figures still change. Lines without a sale date are left out.
+    """
+    day = F.col("sale_day")
+    days = sales.groupBy(_sale_day().alias("sale_day"), "export_date")
+    days = days.agg(F.count("*").alias("lines"), money.subtotal(sale_amount()).alias("amount")).where(day.isNotNull())
+    is_late = F.col("export_date") > F.last_day(day)
+    return days.groupBy(F.trunc(day, "month").alias("month_start")).agg(
+        F.sum("lines").alias("line_count"),
+        F.sum(F.when(is_late, F.col("lines")).otherwise(0)).alias("late_lines"),
+        money.total(F.when(is_late, F.col("amount"))).alias("late_amount"),
+        F.max(F.date_diff("export_date", day)).alias("max_delay_days"),
+    )
+
+
+def resend_impact(sales: DataFrame) -> DataFrame:
+    """Per month of sale: lines and revenue over all rows, and with each invoice line once in its current version.
+
+    The difference is what repeated and corrected lines add to the plain mart. Rows without an id count in both.
+    """
+    versions = sales.select("invoice_line_id", *LINE_VERSION)
+    identified, unidentified = split_on_null(versions, "invoice_line_id")
+    current = latest_per_key(identified, ["invoice_line_id"], LINE_VERSION).union(unidentified)
+    both = versions.withColumn("in_mart", F.lit(True)).union(current.withColumn("in_mart", F.lit(False)))
+    in_mart = F.col("in_mart")
+    return both.groupBy(F.trunc(_sale_day(), "month").alias("month_start")).agg(
+        F.count_if(in_mart).alias("mart_lines"),
+        F.count_if(~in_mart).alias("current_lines"),
+        money.total(F.when(in_mart, sale_amount())).alias("mart_amount"),
+        money.total(F.when(~in_mart, sale_amount())).alias("current_amount"),
+    )
+
+
 def fill_store_locations(sales: DataFrame) -> DataFrame:
-    """Add `lat`, `lon` and their `origin`: the row's 'own' valid location, its 'store's most frequent one, or 'none'."""
-    located, unlocated = split_on_null(with_valid_location(sales, "store_location"), "lon")
-    spellings = sales.where(F.col("store_number").isNotNull()).groupBy("store_number", "store_location").count()
-    points = with_valid_location(spellings, "store_location").where(F.col("lon").isNotNull())
-    points = points.groupBy("store_number", "lon", "lat").agg(F.sum("count").alias("rows"))
-    usual = points.groupBy("store_number").agg(most_frequent(F.struct("lon", "lat"), F.col("rows")).alias("point"))
-    borrowed = lookup(unlocated.drop("lat", "lon"), usual.select("store_number", "point.*"), "store_number")
+    """Add `lat`, `lon` and their `origin`: the row's 'own' valid location, the usual one of its 'store', or 'none'."""
+    points = _valid_points(sales.where(F.col("store_number").isNotNull()), "store_number")
+    usual = points.groupBy("store_number").agg(most_frequent(F.col("point"), F.col("rows")).alias("point"))
+    location = F.col("store_location")
+    is_located = places.is_valid_point(location)
+    own = {"lat": places.written_lat(location), "lon": places.written_lon(location), "origin": F.lit("own")}
+    borrowed = lookup(sales.where(~is_located), usual.select("store_number", "point.*"), "store_number")
     origin = F.when(F.col("lon").isNotNull(), "store").otherwise("none")
-    return located.withColumn("origin", F.lit("own")).unionByName(borrowed.withColumn("origin", origin))
+    return sales.where(is_located).withColumns(own).unionByName(borrowed.withColumn("origin", origin))
+
+
+def _valid_points(sales: DataFrame, *by: str) -> DataFrame:
+    """The `rows` at each `point` of `lon` and `lat`, which is null for invalid locations. Each text is parsed once."""
+    spellings = with_valid_location(sales.groupBy(*by, "store_location").count(), "store_location")
+    point = F.when(F.col("lon").isNotNull(), F.struct("lon", "lat")).alias("point")
+    return spellings.groupBy(*by, point).agg(F.sum("count").alias("rows"))
 
 
 def store_territories(sales: DataFrame, territories: int = 8, iterations: int = 10) -> DataFrame:
     """Cluster the validly located invoice lines by k-means: `territory`, its centre and its `row_count`."""
-    spellings = with_valid_location(sales.groupBy("store_location").count(), "store_location")
-    points = spellings.where(F.col("lon").isNotNull())
-    return cluster_points(points, territories, iterations, weight="count").withColumnRenamed("cluster", "territory")
+    points = _valid_points(sales).select("point.*", "rows")
+    return cluster_points(points, territories, iterations, weight="rows").withColumnRenamed("cluster", "territory")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from functools import reduce
 from operator import and_
 
@@ -15,11 +15,11 @@ from martkit.operators.aggregates import count_by_feature, sum_by_feature
 from martkit.operators.cleaning import cast_int
 from martkit.operators.joins import lookup
 from martkit.operators.profiling import text_lengths
-from martkit.operators.relational import limit_rows, split_on_null
+from martkit.operators.relational import split_on_null
 from martkit.plans import marts
 from martkit.sinks.csv_folder import append_csv, scan_csv_folder
 from martkit.sinks.stores import TableExistsError, TableStore, replace_and_read
-from martkit.workspace import materialize, small_table
+from martkit.workspace import small_table
 
 # How many rows a trial load puts into each table.
 TRIAL_CAPS = {
@@ -31,20 +31,25 @@ TRIAL_CAPS = {
     "liquorDataMart": 30,
     "books_data_mart": 100,
 }
-_RATINGS_PER_TRIAL_PAIR = 20
+_RATINGS_PER_TRIAL_PAIR = 5
 
 
-def load_sample(store: TableStore, table: str, cap: int, *sources: DataFrame) -> int:
-    """Replace `table` with at most `cap` rows and return the number stored.
+def take_sample(cap: int, sources: Iterable[DataFrame]) -> DataFrame:
+    """At most `cap` rows: from the first of `sources` that has so many, or else from the last.
 
-    The rows come from the first of `sources` that has `cap` of them, or else from the last.
+    The rows are fetched, since Spark then stops scanning once it has enough of them.
     """
     for source in sources:
-        store.replace(table, limit_rows(source, cap))
-        (stored,) = store.count(table)
-        if stored == cap:
+        rows = source.take(cap)
+        if len(rows) == cap:
             break
-    return stored
+    return small_table(source.sparkSession, rows, source.schema)
+
+
+def load_sample(store: TableStore, table: str, cap: int, sources: Iterable[DataFrame]) -> int:
+    """Replace `table` with the rows of `take_sample`, and return the number stored."""
+    store.replace(table, take_sample(cap, sources).coalesce(1))
+    return store.count(table)[0]
 
 
 def trial_loads(
@@ -56,30 +61,31 @@ def trial_loads(
     caps: Mapping[str, int] = TRIAL_CAPS,
 ) -> DataFrame:
     """Load a few rows of each raw table and mart, to try a target first: `table_name`, `row_cap`, `row_count`."""
-
-    def finite_first(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        # Rows without NaN are preferred, since a database stores them unchanged.
-        numbers = (column(name) for name, kind in rows.dtypes if kind == "double")
-        return rows.where(reduce(and_, (number.isNull() | is_finite(number) for number in numbers), F.lit(True))), rows
-
-    def load(table: str, *sources: DataFrame) -> tuple[str, int, int]:
-        return table, caps[table], load_sample(store, table, caps[table], *sources)
-
-    loaded = [
-        load("books_rating", ratings),
-        load("liquor_sales", *finite_first(liquor)),
-        load("sales_data", *finite_first(orders)),
-        load("books_data", books),
-        load("electronicsDataMart", *finite_first(marts.electronics_mart(orders))),
-        load("liquorDataMart", *finite_first(marts.liquor_mart(liquor))),
-    ]
-    # A few ratings nearly always give enough pairs, which spares the trial the full join.
-    few_ratings = materialize(limit_rows(ratings, caps["books_data_mart"] * _RATINGS_PER_TRIAL_PAIR), "ratings")
-    pairs = load("books_data_mart", marts.books_mart(books, few_ratings))
-    loaded.append(pairs if pairs[2] == pairs[1] else load("books_data_mart", marts.books_mart(books, ratings)))
+    sources = {
+        "books_rating": [ratings],
+        "liquor_sales": _finite_rows_first(liquor),
+        "sales_data": _finite_rows_first(orders),
+        "books_data": [books],
+        "electronicsDataMart": _finite_rows_first(marts.electronics_mart(orders)),
+        "liquorDataMart": _finite_rows_first(marts.liquor_mart(liquor)),
+        "books_data_mart": _few_pairs_first(books, ratings, caps["books_data_mart"]),
+    }
+    loaded = [(table, caps[table], load_sample(store, table, caps[table], sources[table])) for table in sources]
     return small_table(store.spark, loaded, "table_name string, row_cap int, row_count bigint")
 
 
+def _finite_rows_first(rows: DataFrame) -> list[DataFrame]:
+    """Rows without NaN make the better sample, since a database stores them unchanged."""
+    numbers = (column(name) for name, kind in rows.dtypes if kind == "double")
+    return [rows.where(reduce(and_, (number.isNull() | is_finite(number) for number in numbers), F.lit(True))), rows]
+
+
+def _few_pairs_first(books: DataFrame, ratings: DataFrame, pairs: int) -> Iterator[DataFrame]:
+    """A few ratings nearly always give enough pairs, which spares the trial the full join."""
+    yield marts.books_mart(books, take_sample(pairs * _RATINGS_PER_TRIAL_PAIR, [ratings]))
+    yield marts.books_mart(books, ratings)
+
+
 def load_and_measure(store: TableStore, table: str, rows: DataFrame) -> DataFrame:
     """Replace `table` and return the `text_lengths` of its stored rows, which show any value lost or cut."""
     measured = text_lengths(replace_and_read(store, table, rows))

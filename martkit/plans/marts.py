@@ -16,10 +16,6 @@ from martkit.operators.joins import join_inner
 from martkit.operators.relational import split_on_null
 from martkit.sinks.stores import TableStore
 
-ELECTRONICS_TABLE = "electronicsDataMart"
-LIQUOR_TABLE = "liquorDataMart"
-BOOKS_TABLE = "booksDataMart"
-
 # The columns that each cleaning rule is applied to in the books mart.
 BOOK_RULES = {
     "text": ("title", "description", "authors", "publisher", "categories"),
@@ -70,15 +66,31 @@ def books_mart(
     """Every pair of a book and a rating with the same title, nulls filled and ill-fitting values blanked.
 
     The default rules blank every review time, every full publication date and every all-digit title;
-    leave a column out of the rules to keep it. Each side is cleaned before the join, so a long
-    description is checked once and not once per rating. The join uses the title as it came.
+    leave a column out of the rules to keep it.
     """
+    return _join_cleaned(books, book_rules, convert_ratings(ratings), rating_rules)
+
+
+def slim_books_mart(books: DataFrame, ratings: DataFrame) -> DataFrame:
+    """The books mart reduced to who gave which score to what. No long text is read."""
+    slim_books = books.select("book_id", "title", "categories")
+    slim_ratings = ratings.select("title", "user_id", "review_score", "review_helpfulness")
+    book_rules, rating_rules = _rules_for(slim_books, BOOK_RULES), _rules_for(slim_ratings, RATING_RULES)
+    return _join_cleaned(slim_books, book_rules, slim_ratings, rating_rules)
+
+
+def _rules_for(df: DataFrame, rules: Rules) -> Rules:
+    return {rule: [name for name in names if name in df.columns] for rule, names in rules.items()}
+
+
+def _join_cleaned(books: DataFrame, book_rules: Rules, ratings: DataFrame, rating_rules: Rules) -> DataFrame:
+    """Clean each side first, so a description is checked once and not once per rating, but join on the raw title."""
 
     def cleaned(side: DataFrame, rules: Rules) -> DataFrame:
         titled = side.where(F.col("title").isNotNull()).withColumn("__title", F.col("title"))
         return clean_columns(impute_by_type(titled), rules)
 
-    rated = cleaned(convert_ratings(ratings), rating_rules).drop("title")
+    rated = cleaned(ratings, rating_rules).drop("title")
     return join_inner(cleaned(books, book_rules), rated, "__title", keep_key=False)
 
 
@@ -90,7 +102,7 @@ def books_mart_uncleaned(books: DataFrame, ratings: DataFrame) -> DataFrame:
 def books_mart_typed(books: DataFrame, ratings: DataFrame) -> DataFrame:
     """Books joined to ratings with real types: times, cents, years and all-digit titles survive, and junk is null."""
     helpful_votes, total_votes = reviews.votes(F.col("review_helpfulness"))
-    typed_books = books.select("book_id", "title", reviews.published_year(F.col("published_date")).alias("published_year"))
+    year = reviews.published_year(F.col("published_date"))
     typed_ratings = ratings.select(
         "title",
         "user_id",
@@ -100,7 +112,7 @@ def books_mart_typed(books: DataFrame, ratings: DataFrame) -> DataFrame:
         total_votes.alias("total_votes"),
         dates.epoch_text(reviews.review_seconds(F.col("review_time"))).alias("reviewed_at"),
     )
-    return join_inner(typed_books, typed_ratings, "title")
+    return join_inner(books.select("book_id", "title", year.alias("published_year")), typed_ratings, "title")
 
 
 def validate_orders(orders: DataFrame) -> DataFrame:

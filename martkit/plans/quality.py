@@ -37,9 +37,12 @@ RATING_SHAPES = {
 }
 
 
-def per_table(tables: Mapping[str, DataFrame], profile: Callable[[DataFrame], DataFrame], label: str = "table_name") -> DataFrame:
+def per_table(
+    tables: Mapping[str, DataFrame], profile: Callable[[DataFrame], DataFrame], label: str = "table_name"
+) -> DataFrame:
     """The same profile of several tables in one, each under its name in the first column."""
-    return reduce(DataFrame.union, (profile(rows).select(F.lit(name).alias(label), "*") for name, rows in tables.items()))
+    profiles = (profile(rows).select(F.lit(name).alias(label), "*") for name, rows in tables.items())
+    return reduce(DataFrame.union, profiles)
 
 
 def input_row_counts(books: DataFrame, ratings: DataFrame, orders: DataFrame, liquor: DataFrame) -> DataFrame:

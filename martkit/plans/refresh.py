@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martkit.plans import marts
 from martkit.sinks.stores import TableStore
 from martkit.sources.csv_files import Paths, ingest_feed, read_csv
-from martkit.sources.feeds import BOOKS, LIQUOR, ORDERS, RATINGS, Feed, with_field_names, with_header_names
+from martkit.sources.feeds import BOOKS, LIQUOR, ORDERS, RATINGS, Feed, headers_by_name, with_field_names
 from martkit.sources.tables import read_table
 from martkit.workspace import small_table
 
@@ -30,17 +30,20 @@ class RefreshError(Exception):
 
 @dataclass(frozen=True)
 class Mart:
+    """A table, and the function that builds its rows from one DataFrame per feed."""
+
     table: str
     feeds: tuple[Feed, ...]
     build: Callable[..., DataFrame]
     date_column: str | None = None
 
 
-MARTS = (
-    Mart(marts.ELECTRONICS_TABLE, (ORDERS,), marts.electronics_mart, "order_date"),
-    Mart(marts.LIQUOR_TABLE, (LIQUOR,), marts.liquor_mart, "sale_date"),
-    Mart(marts.BOOKS_TABLE, (BOOKS, RATINGS), marts.books_mart),
-)
+ELECTRONICS_MART = Mart("electronicsDataMart", (ORDERS,), marts.electronics_mart, "order_date")
+LIQUOR_MART = Mart("liquorDataMart", (LIQUOR,), marts.liquor_mart, "sale_date")
+BOOKS_MART = Mart("booksDataMart", (BOOKS, RATINGS), marts.books_mart)
+UNCLEANED_BOOKS_MART = Mart("booksDataMart", (BOOKS, RATINGS), marts.books_mart_uncleaned)
+TYPED_BOOKS_MART = Mart("booksDataMartTyped", (BOOKS, RATINGS), marts.books_mart_typed)
+MARTS = (ELECTRONICS_MART, LIQUOR_MART, BOOKS_MART)
 
 
 def from_tables(spark: SparkSession, data_dir: str) -> FeedSource:
@@ -55,7 +58,11 @@ def from_files(
 
     The feeds named in `multi_line` may have line breaks inside quoted fields.
     """
-    return lambda feed: ingest_feed(spark, locations[feed.name], feed, quarantine, feed.name in multi_line).select(feed.columns)
+
+    def read(feed: Feed) -> DataFrame:
+        return ingest_feed(spark, locations[feed.name], feed, quarantine, feed.name in multi_line).select(feed.columns)
+
+    return read
 
 
 def from_inferred_files(spark: SparkSession, locations: Mapping[str, Paths]) -> FeedSource:
@@ -63,6 +70,13 @@ def from_inferred_files(spark: SparkSession, locations: Mapping[str, Paths]) ->
     return lambda feed: with_field_names(read_csv(spark, locations[feed.name]), feed)
 
 
+def replace_mart(mart: Mart, source: FeedSource, store: TableStore, renames: Mapping[str, str] | None = None) -> None:
+    """Build the mart from its feeds and replace its table, with any columns in `renames` under their other name."""
+    rows = mart.build(*map(source, mart.feeds))
+    store.replace(mart.table, rows.withColumnsRenamed(dict(renames or {})))
+    log.info("replaced %s", mart.table)
+
+
 def refresh_marts(
     source: FeedSource,
     store: TableStore,
@@ -76,48 +90,43 @@ def refresh_marts(
     `run_id`, such as the day, finished marts are recorded in the store and a restart under the same
     id skips them. `header_names` stores the input columns under their CSV headers.
     """
-    finished = _finished_marts(store, run_id)
-    _record_progress(store, run_id, finished)
+    finished = _resume(store, run_id)
     summary = []
     for mart in only:
+        renames = headers_by_name(*mart.feeds) if header_names else {}
         if mart.table in finished:
             log.info("%s was already replaced in run %s", mart.table, run_id)
         else:
-            _replace_mart(mart, source, store, header_names)
+            try:
+                replace_mart(mart, source, store, renames)
+            except Exception as error:
+                raise RefreshError(f"the refresh stopped at {mart.table}") from error
             finished.append(mart.table)
             if run_id is not None:
                 _record_progress(store, run_id, finished)
-        summary.append(_stored_counts(mart, store, header_names))
+        summary.append(_stored_counts(mart, store, renames))
     return small_table(store.spark, summary, "mart string, row_count bigint, dated_rows bigint")
 
 
-def _replace_mart(mart: Mart, source: FeedSource, store: TableStore, header_names: bool) -> None:
-    try:
-        rows = mart.build(*map(source, mart.feeds))
-        store.replace(mart.table, with_header_names(rows, *mart.feeds) if header_names else rows)
-    except Exception as error:
-        raise RefreshError(f"the refresh stopped at {mart.table}") from error
-    log.info("replaced %s", mart.table)
-
-
-def _stored_counts(mart: Mart, store: TableStore, header_names: bool) -> tuple[str, int, int | None]:
+def _stored_counts(mart: Mart, store: TableStore, renames: Mapping[str, str]) -> tuple[str, int, int | None]:
     if mart.date_column is None:
         return mart.table, store.count(mart.table)[0], None
-    headers = {field.name: field.header for feed in mart.feeds for field in feed.fields if header_names}
-    return mart.table, *store.count(mart.table, [headers.get(mart.date_column, mart.date_column)])
+    return mart.table, *store.count(mart.table, [renames.get(mart.date_column, mart.date_column)])
 
 
-def _finished_marts(store: TableStore, run_id: str | None) -> list[str]:
-    """The marts recorded for this run. A missing or half-written record counts as none, which only costs time."""
-    if run_id is None:
-        return []
+def _resume(store: TableStore, run_id: str | None) -> list[str]:
+    """The marts that this run has finished. A missing or half-written record counts as none, which only costs time."""
     try:
-        return [row.mart for row in store.read(PROGRESS_TABLE).take(len(MARTS)) if row.run_id == run_id]
+        recorded = store.read(PROGRESS_TABLE).collect()
     except (PySparkException, Py4JJavaError):
         return []
+    if any(row.run_id != run_id for row in recorded):
+        # Another run's record must not vouch for the tables that this run is about to overwrite.
+        _record_progress(store, run_id, [])
+        return []
+    return [row.mart for row in recorded]
 
 
 def _record_progress(store: TableStore, run_id: str | None, finished: Sequence[str]) -> None:
-    """Replace the record, so that it never vouches for a table that another run has begun to overwrite."""
     rows = [(run_id, table) for table in finished]
-    store.replace(PROGRESS_TABLE, small_table(store.spark, rows, "run_id string, mart string").coalesce(1))
+    store.replace(PROGRESS_TABLE, small_table(store.spark, rows, "run_id string, mart string"))

@@ -10,7 +10,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions import dates, money, reviews
+from martkit.functions.numeric import is_finite
 from martkit.operators import enrich
+from martkit.operators.aggregates import most_frequent
+from martkit.operators.joins import lookup
 from martkit.operators.relational import sort_desc, top_per_group
 from martkit.plans.marts import enrich_orders
 
@@ -75,7 +78,8 @@ def top_products_by_state(orders: DataFrame, k: int = 10) -> DataFrame:
 def revenue_by_city(orders: DataFrame) -> DataFrame:
     """Distinct orders and revenue per state and city."""
     cities = enrich_orders(orders).groupBy("state", "city")
-    return cities.agg(F.count_distinct("order_id").alias("order_count"), money.total(line_amount()).alias("sales_amount"))
+    order_count = F.count_distinct("order_id").alias("order_count")
+    return cities.agg(order_count, money.total(line_amount()).alias("sales_amount"))
 
 
 def category_revenue_by_month(orders: DataFrame) -> DataFrame:
@@ -99,14 +103,29 @@ def products_bought_together(orders: DataFrame) -> DataFrame:
     shard = F.pmod(F.xxhash64("product"), F.lit(_BASKET_SHARDS)).alias("shard")
     shards = items.groupBy("order_id", shard).agg(F.sort_array(F.collect_set("product")).alias("products"))
     first, second = shards.toDF("order_id", "shard_a", "firsts"), shards.toDF("order_id", "shard_b", "seconds")
-    can_pair = (F.col("shard_a") < F.col("shard_b")) | ((F.col("shard_a") == F.col("shard_b")) & (F.size("firsts") > 1))
-    tiles = first.join(second, "order_id").where(can_pair).groupBy("firsts", "seconds").count()
-    a, b = F.col("a"), F.col("b")
-    pairs = tiles.withColumns({"is_diagonal": F.col("firsts") == F.col("seconds")}).withColumn("a", F.explode("firsts"))
-    pairs = pairs.withColumn("b", F.explode("seconds")).where(~F.col("is_diagonal") | (a < b))
-    return pairs.groupBy(F.least(a, b).alias("product_a"), F.greatest(a, b).alias("product_b")).agg(
-        F.sum("count").alias("order_count")
-    )
+    is_same_shard = F.col("shard_a") == F.col("shard_b")
+    can_pair = (F.col("shard_a") < F.col("shard_b")) | (is_same_shard & (F.size("firsts") > 1))
+    tiles = first.join(second, "order_id").where(can_pair)
+    tiles = tiles.groupBy("firsts", "seconds", is_same_shard.alias("same_shard")).count()
+    pairs = tiles.withColumn("a", F.explode("firsts")).withColumn("b", F.explode("seconds"))
+    pairs = pairs.where(~F.col("same_shard") | (F.col("a") < F.col("b")))
+    product_a, product_b = F.least("a", "b").alias("product_a"), F.greatest("a", "b").alias("product_b")
+    return pairs.groupBy(product_a, product_b).agg(F.sum("count").alias("order_count"))
+
+
+def fill_prices(orders: DataFrame) -> DataFrame:
+    """Add `filled_price` and its `origin`: the line's 'own' price, the usual one of its 'product', or 'none'.
+
+    A price is usable if it is finite and above zero. The usual one is the most frequent, ties to the lowest.
+    """
+    price = F.col("price_each")
+    is_usable = is_finite(price) & (price > 0)
+    priced, unpriced = orders.where(is_usable), orders.where(~is_usable)
+    prices = priced.groupBy("product", "price_each").count()
+    usual = prices.groupBy("product").agg(most_frequent(price, F.col("count")).alias("filled_price"))
+    origin = F.when(F.col("filled_price").isNotNull(), "product").otherwise("none")
+    borrowed = lookup(unpriced, usual, "product").withColumn("origin", origin)
+    return priced.withColumns({"filled_price": price, "origin": F.lit("own")}).unionByName(borrowed)
 
 
 def revenue_by_business_line(orders: DataFrame, liquor: DataFrame, ratings: DataFrame) -> DataFrame:

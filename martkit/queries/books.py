@@ -57,6 +57,11 @@ def title_join_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return books.title_join_coverage(read_books(spark, data_dir), read_ratings(spark, data_dir))
 
 
+def recover_unmatched_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rated titles that the books join drops, each with the catalogue title that differs only in case or spaces."""
+    return books.recover_unmatched_titles(read_books(spark, data_dir), read_ratings(spark, data_dir))
+
+
 def edition_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Titles grouped into works by the reviews that they share."""
     return books.edition_groups(read_ratings(spark, data_dir))

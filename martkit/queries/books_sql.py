@@ -1,9 +1,14 @@
 """The exact book reports as DuckDB SQL."""
 
-from martkit.queries.sql_terms import REVIEW_SECONDS, SCORE, VOTES, cleaned, truncated, utc_time
+from martkit.queries.sql_terms import REVIEW_SECONDS, SCORE, SPACE, VOTES, cleaned, truncated, utc_time
 
 _SCORED_RATINGS = f"(SELECT *, {SCORE} AS score FROM book_ratings)"
 
+
+def _loosely(title: str) -> str:
+    return f"lower(trim(regexp_replace({title}, '[{SPACE}]+', ' ', 'g'), ' '))"
+
+
 PRICE_TOTAL_BY_TITLE = f"""
 SELECT title, sum({truncated("price")})::BIGINT AS total_price FROM book_ratings GROUP BY title
 ORDER BY total_price DESC NULLS LAST, title NULLS LAST
@@ -26,7 +31,8 @@ GROUP BY word ORDER BY word_count DESC, word
 """
 
 BOOK_SCORE_SUMMARY = f"""
-SELECT book_id, books.title, count(ratings.title) AS rating_count, count(DISTINCT nullif(user_id, '')) AS reviewer_count,
+SELECT book_id, books.title, count(ratings.title) AS rating_count,
+    count(DISTINCT nullif(user_id, '')) AS reviewer_count,
     count(score) AS scored_count, avg(score) AS mean_score
 FROM books LEFT JOIN {_SCORED_RATINGS} AS ratings ON books.title = ratings.title GROUP BY 1, 2
 """
@@ -43,7 +49,8 @@ WITH written AS (
     FROM (SELECT title, unnest(string_split(authors[2:-2], ', ')) AS item FROM books WHERE authors LIKE '[%]')
     WHERE title IS NOT NULL AND author <> ''),
 authors AS (
-    SELECT author, count(DISTINCT written.title) AS title_count, count(ratings.title) AS rating_count, avg(score) AS mean_score
+    SELECT author, count(DISTINCT written.title) AS title_count, count(ratings.title) AS rating_count,
+        avg(score) AS mean_score
     FROM written LEFT JOIN {_SCORED_RATINGS} AS ratings ON written.title = ratings.title GROUP BY author)
 SELECT (row_number() OVER (ORDER BY rating_count DESC, author))::INT AS author_rank, *
 FROM authors WHERE rating_count > 0 QUALIFY author_rank <= 100 ORDER BY author_rank
@@ -67,12 +74,21 @@ FROM (
     FULL JOIN (SELECT title, count(*) AS n FROM book_ratings GROUP BY 1) AS r ON b.title IS NOT DISTINCT FROM r.title)
 """
 
+RECOVER_UNMATCHED_TITLES = f"""
+WITH unmatched AS (
+    SELECT title, count(*) AS rating_count FROM book_ratings ANTI JOIN books USING (title)
+    WHERE title IS NOT NULL GROUP BY title)
+SELECT u.title, rating_count, min(b.title) AS catalogue_title, count(DISTINCT b.title) AS candidates
+FROM unmatched AS u LEFT JOIN books AS b ON {_loosely("u.title")} = {_loosely("b.title")} GROUP BY 1, 2
+"""
+
 EDITION_GROUPS = """
 WITH RECURSIVE shown AS (
     SELECT DISTINCT title, user_id, review_time, review_text FROM book_ratings
     WHERE title IS NOT NULL AND user_id <> '' AND review_time <> '' AND review_text <> ''),
 links AS (
-    SELECT DISTINCT a.title AS here, b.title AS there FROM shown AS a JOIN shown AS b USING (user_id, review_time, review_text)),
+    SELECT DISTINCT a.title AS here, b.title AS there
+    FROM shown AS a JOIN shown AS b USING (user_id, review_time, review_text)),
 reached AS (
     SELECT DISTINCT title, title AS other FROM book_ratings WHERE title IS NOT NULL
     UNION

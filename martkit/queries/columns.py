@@ -34,7 +34,8 @@ def filled_liquor_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cleaned_books(spark: SparkSession, data_dir: str, rule: str) -> DataFrame:
-    return cleaning.clean_columns(read_books(spark, data_dir).select("book_id", *BOOK_RULES[rule]), {rule: BOOK_RULES[rule]})
+    names = BOOK_RULES[rule]
+    return cleaning.clean_columns(read_books(spark, data_dir).select("book_id", *names), {rule: names})
 
 
 def cleaned_book_texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +81,7 @@ def sample_books(spark: SparkSession, data_dir: str, rows: int = 100) -> DataFra
 
 
 def all_sold_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Order lines, invoice lines and rated books stacked by position; the price becomes text, as it is in the ratings."""
+    """Order lines, invoice lines and rated books stacked by position. The price becomes text, as in the ratings."""
     return relational.union_all(
         read_orders(spark, data_dir).select(F.lit("electronics").alias("business_line"), "product", "price_each"),
         read_liquor(spark, data_dir).select(F.lit("liquor"), "item_description", "sale_dollars"),
@@ -111,7 +112,8 @@ def review_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each invoice line's latitude and longitude, unchecked."""
-    return enrich.point_to_lat_lon(read_liquor(spark, data_dir).select("invoice_line_id", "store_location"), "store_location")
+    lines = read_liquor(spark, data_dir).select("invoice_line_id", "store_location")
+    return enrich.point_to_lat_lon(lines, "store_location")
 
 
 def order_places(spark: SparkSession, data_dir: str) -> DataFrame:

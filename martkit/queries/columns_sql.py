@@ -1,7 +1,17 @@
 """The single steps of the marts as DuckDB SQL."""
 
 from martkit.queries.quality_sql import missing_cells
-from martkit.queries.sql_terms import CITY, ORDER_DAY, SALE_DAY, STATE, category, cleaned, raw_coordinate, truncated, utc_text
+from martkit.queries.sql_terms import (
+    CITY,
+    ORDER_DAY,
+    SALE_DAY,
+    STATE,
+    category,
+    cleaned,
+    raw_coordinate,
+    truncated,
+    utc_text,
+)
 
 
 def _cleaned_books(rule: str, *names: str) -> str:
@@ -30,7 +40,10 @@ FROM liquor_sales
 CLEANED_BOOK_TEXTS = _cleaned_books("text", "title", "description", "authors", "publisher", "categories")
 CLEANED_BOOK_LINKS = _cleaned_books("url", "image", "preview_link", "info_link")
 CLEANED_BOOK_NUMBERS = _cleaned_books("number", "published_date", "ratings_count")
-CLEANED_HELPFULNESS = f"SELECT title, user_id, {cleaned('ratio', 'review_helpfulness')} AS review_helpfulness FROM book_ratings"
+
+CLEANED_HELPFULNESS = f"""
+SELECT title, user_id, {cleaned("ratio", "review_helpfulness")} AS review_helpfulness FROM book_ratings
+"""
 
 ORDER_CATEGORIES = f"SELECT order_id, product, {category()} AS category FROM electronics_orders"
 

@@ -24,9 +24,20 @@ def liquor_sales_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     return liquor.sales_grid(read_liquor(spark, data_dir))
 
 
+def liquor_export_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each month's invoice lines were exported after the month had ended, and how late."""
+    return liquor.export_delays(read_liquor(spark, data_dir))
+
+
+def liquor_resend_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly revenue as the plain mart counts it, beside that with repeated and corrected lines counted once."""
+    return liquor.resend_impact(read_liquor(spark, data_dir))
+
+
 def fill_store_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coordinates for every invoice line, borrowed from the same store's other lines where its own are unusable."""
-    return liquor.fill_store_locations(read_liquor(spark, data_dir).select("invoice_line_id", "store_number", "store_location"))
+    lines = read_liquor(spark, data_dir).select("invoice_line_id", "store_number", "store_location")
+    return liquor.fill_store_locations(lines)
 
 
 def store_territories(spark: SparkSession, data_dir: str) -> DataFrame:

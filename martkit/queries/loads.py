@@ -39,11 +39,14 @@ def create_books_table_once(spark: SparkSession, data_dir: str, connection: Conn
 
 def split_books_by_category(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Store the books with and without a category as two tables."""
-    stored = loads.store_split_on_null(read_books(spark, data_dir), "categories", store or scratch_store(spark), "books")
+    books = read_books(spark, data_dir)
+    stored = loads.store_split_on_null(books, "categories", store or scratch_store(spark), "books")
     return stored.select("book_id", "title", "categories", "subset")
 
 
-def append_title_reports(spark: SparkSession, data_dir: str, folder: str | None = None, single_file: bool = False) -> DataFrame:
+def append_title_reports(
+    spark: SparkSession, data_dir: str, folder: str | None = None, single_file: bool = False
+) -> DataFrame:
     """Append the price total and price count per title to one CSV folder, and return what it then holds."""
     folder = folder or new_folder(spark, "reports")
     loads.append_title_reports(read_ratings(spark, data_dir), folder, single_file)

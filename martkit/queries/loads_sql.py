@@ -1,6 +1,7 @@
 """What the loads must report, as DuckDB SQL over their sources."""
 
 from martkit.queries.sql_terms import truncated
+from martkit.sources.feeds import RATINGS
 
 TRIAL_LOADS = """
 SELECT table_name, row_cap, least(row_cap, source_rows) AS row_count
@@ -20,7 +21,7 @@ BULK_LOAD_RATINGS = " UNION ALL ".join(
     SELECT '{name}' AS column_name, count(*) AS row_count, count(*) - count({name}) AS null_count,
         coalesce(sum(length({name})), 0)::BIGINT AS total_chars, coalesce(max(length({name})), 0)::INT AS max_chars
     FROM book_ratings"""
-    for name in "title price user_id profile_name review_helpfulness review_score review_time review_summary review_text".split()
+    for name in RATINGS.columns
 )
 
 CREATE_BOOKS_TABLE_ONCE = """

@@ -1,51 +1,55 @@
-"""Build one mart, replace its table in `store`, and return the stored rows. The default is a new scratch store."""
+"""Build one mart, replace its table in `store`, and return the stored rows. The default is a new scratch store.
+
+These read the landed tables. `refresh.replace_mart` with `refresh.from_files` builds the same marts from CSV files.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martkit.plans import marts
-from martkit.sinks.stores import TableStore, replace_and_read, scratch_store
-from martkit.sources.tables import read_books, read_liquor, read_orders, read_ratings
+from martkit.plans import marts, refresh
+from martkit.sinks.stores import TableStore, scratch_store
+from martkit.sources.tables import read_liquor, read_orders
+
+
+def _stored(mart: refresh.Mart, spark: SparkSession, data_dir: str, store: TableStore | None) -> DataFrame:
+    store = store or scratch_store(spark)
+    refresh.replace_mart(mart, refresh.from_tables(spark, data_dir), store)
+    return store.read(mart.table)
 
 
 def electronics_mart(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Order lines with place, calendar and category columns, nulls filled by type."""
-    rows = marts.electronics_mart(read_orders(spark, data_dir))
-    return replace_and_read(store or scratch_store(spark), marts.ELECTRONICS_TABLE, rows)
+    return _stored(refresh.ELECTRONICS_MART, spark, data_dir, store)
 
 
 def liquor_mart(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Invoice lines with calendar columns and store coordinates, nulls filled by type."""
-    rows = marts.liquor_mart(read_liquor(spark, data_dir))
-    return replace_and_read(store or scratch_store(spark), marts.LIQUOR_TABLE, rows)
+    return _stored(refresh.LIQUOR_MART, spark, data_dir, store)
 
 
 def books_mart(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Books joined to their ratings, nulls filled and values that do not fit their column blanked."""
-    rows = marts.books_mart(read_books(spark, data_dir), read_ratings(spark, data_dir))
-    return replace_and_read(store or scratch_store(spark), marts.BOOKS_TABLE, rows)
+    return _stored(refresh.BOOKS_MART, spark, data_dir, store)
 
 
 def books_mart_uncleaned(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Books joined to their ratings without the title, price and time converted, nothing blanked."""
-    rows = marts.books_mart_uncleaned(read_books(spark, data_dir), read_ratings(spark, data_dir))
-    return replace_and_read(store or scratch_store(spark), marts.BOOKS_TABLE, rows)
+    return _stored(refresh.UNCLEANED_BOOKS_MART, spark, data_dir, store)
 
 
 def books_mart_typed(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Books joined to their ratings with numbers, years and times kept as real values."""
-    rows = marts.books_mart_typed(read_books(spark, data_dir), read_ratings(spark, data_dir))
-    return replace_and_read(store or scratch_store(spark), f"{marts.BOOKS_TABLE}Typed", rows)
+    return _stored(refresh.TYPED_BOOKS_MART, spark, data_dir, store)
 
 
 def electronics_mart_validated(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """A repaired electronics mart, and a quarantine of empty, header and unusable lines with their reason."""
     rows = marts.validate_orders(read_orders(spark, data_dir))
-    return marts.store_validated(rows, store or scratch_store(spark), f"{marts.ELECTRONICS_TABLE}Validated")
+    return marts.store_validated(rows, store or scratch_store(spark), "electronicsDataMartValidated")
 
 
 def liquor_mart_validated(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """A repaired liquor mart, and a quarantine of rows without a usable date or amount."""
     rows = marts.validate_liquor(read_liquor(spark, data_dir))
-    return marts.store_validated(rows, store or scratch_store(spark), f"{marts.LIQUOR_TABLE}Validated")
+    return marts.store_validated(rows, store or scratch_store(spark), "liquorDataMartValidated")

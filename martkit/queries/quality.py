@@ -17,9 +17,13 @@ def _inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {feed.table: read_table(spark, data_dir, feed.table) for feed in FEEDS}
 
 
+def _order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_landing_lines(spark, data_dir).where(F.col("feed") == ORDERS.name)
+
+
 def input_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of rows of each input, and of books joined to ratings."""
-    return quality.input_row_counts(*(read(spark, data_dir) for read in (read_books, read_ratings, read_orders, read_liquor)))
+    return quality.input_row_counts(*_inputs(spark, data_dir).values())
 
 
 def describe_liquor_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,7 +52,7 @@ def missing_row_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per input column, the nulls that filling by type replaces and leaves, and the values that look filled already."""
+    """Per input column, the nulls that filling by type replaces and leaves, and the values that look filled."""
     return quality.per_table(_inputs(spark, data_dir), profiling.imputation_audit)
 
 
@@ -58,7 +62,7 @@ def cleaner_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def realign_shifted_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All books and ratings, with cells that a misread quote pushed to the right moved back by `shifted_by` columns."""
+    """All books and ratings, with the cells that a misread quote pushed to the right moved back."""
     books = quality.realign_books(read_books(spark, data_dir)).withColumn("table_name", F.lit("books"))
     ratings = quality.realign_ratings(read_ratings(spark, data_dir)).withColumn("table_name", F.lit("book_ratings"))
     both = books.unionByName(ratings, allowMissingColumns=True)
@@ -77,4 +81,9 @@ def infer_file_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_inferred_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed order files, each typed on its own, concatenated by position with their types widened to agree."""
-    return delivery.union_inferred(read_landing_lines(spark, data_dir).where(F.col("feed") == ORDERS.name), ORDERS.columns)
+    return delivery.union_inferred(_order_lines(spark, data_dir), ORDERS.columns)
+
+
+def read_order_files_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed order files with columns matched by header name, so a file that swaps two of them is read right."""
+    return delivery.read_by_header(_order_lines(spark, data_dir), ORDERS)

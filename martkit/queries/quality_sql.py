@@ -1,7 +1,16 @@
 """The exact profiles and file checks as DuckDB SQL."""
 
-from martkit.queries.sql_terms import ORDER_DAY, csv_fields, fits, keeps, well_formed
-from martkit.sources.feeds import FEEDS
+from martkit.queries.sql_terms import (
+    INTEGER,
+    ORDER_DAY,
+    SCIENTIFIC,
+    csv_fields,
+    fits,
+    keeps,
+    order_columns,
+    well_formed,
+)
+from martkit.sources.feeds import FEEDS, LIQUOR
 from martkit.sources.tables import TABLE_SCHEMAS
 
 _COLUMNS = {feed.table: dict(map(str.split, TABLE_SCHEMAS[feed.table].split(", "))) for feed in FEEDS}
@@ -16,7 +25,10 @@ _RULES = {
 
 
 def missing_cells(table: str) -> str:
-    flags = (f"{name} IS NULL" + (f" OR isnan({name})" if kind == "double" else "") for name, kind in _COLUMNS[table].items())
+    flags = (
+        f"{name} IS NULL OR isnan({name})" if kind == "double" else f"{name} IS NULL"
+        for name, kind in _COLUMNS[table].items()
+    )
     return "(" + " + ".join(f"({flag})::INT" for flag in flags) + ")"
 
 
@@ -26,7 +38,8 @@ def _description(name: str, kind: str) -> str:
     else:
         value = f"{name}::DOUBLE"
         finite_spread = f"stddev_samp({value}) FILTER (isfinite({value}))"
-        spread = f"CASE WHEN count({name}) > 1 AND NOT bool_and(isfinite({value})) THEN 'NaN'::DOUBLE ELSE {finite_spread} END"
+        is_undefined = f"count({name}) > 1 AND NOT bool_and(isfinite({value}))"
+        spread = f"CASE WHEN {is_undefined} THEN 'NaN'::DOUBLE ELSE {finite_spread} END"
         figures = f"avg({value}), {spread}, min({value}), max({value}), NULL::VARCHAR, NULL::VARCHAR"
     return f"SELECT '{name}', count({name}), {figures} FROM liquor_sales"
 
@@ -48,29 +61,34 @@ INPUT_ROW_COUNTS = " UNION ALL ".join(
 )
 
 DESCRIBE_LIQUOR_SALES = f"""
-SELECT * FROM ({" UNION ALL ".join(_description(*column) for column in _COLUMNS["liquor_sales"].items() if column[1] != "date")})
+SELECT * FROM ({" UNION ALL ".join(_description(field.name, field.data_type) for field in LIQUOR.fields)})
     AS figures(column_name, value_count, mean, stddev, min_number, max_number, min_text, max_text)
 """
 
 DISTINCT_VALUES = f"""
-SELECT 'categories' AS column_name, coalesce(categories, '') AS distinct_value FROM books JOIN book_ratings USING (title)
+SELECT 'categories' AS column_name, coalesce(categories, '') AS distinct_value
+FROM books JOIN book_ratings USING (title)
 UNION SELECT 'product', product FROM electronics_orders
 UNION SELECT 'order_date', ({ORDER_DAY})::VARCHAR FROM electronics_orders
 """
 
 ROW_MISSING_PROFILE = f"""
-SELECT *, {missing_cells("liquor_sales")} AS missing_count, round(missing_count / 14 * 100) AS percent_missing FROM liquor_sales
+SELECT *, {missing_cells("liquor_sales")} AS missing_count, round(missing_count / 14 * 100) AS percent_missing
+FROM liquor_sales
 """
 
 MISSING_ROW_FRACTION = " UNION ALL ".join(
     f"""
-    SELECT '{table}' AS table_name, count(*) AS row_count, count(*) FILTER ({missing_cells(table)} > 0) AS incomplete_rows,
+    SELECT '{table}' AS table_name, count(*) AS row_count,
+        count(*) FILTER ({missing_cells(table)} > 0) AS incomplete_rows,
         incomplete_rows / nullif(row_count, 0) AS missing_fraction
     FROM {table}"""
     for table in _COLUMNS
 )
 
-IMPUTATION_AUDIT = " UNION ALL ".join(_audit(table, *column) for table in _COLUMNS for column in _COLUMNS[table].items())
+IMPUTATION_AUDIT = " UNION ALL ".join(
+    _audit(table, name, kind) for table, columns in _COLUMNS.items() for name, kind in columns.items()
+)
 
 CLEANER_LOSS_REPORT = " UNION ALL ".join(
     f"""
@@ -105,8 +123,8 @@ SELECT feed, file_name, header_ok,
 FROM judged GROUP BY 1, 2, 3
 """
 
-_IS_INTEGER = fits("value", r"[+-]?\d+")
-_IS_DOUBLE = fits("value", r"NaN|[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?")
+_IS_INTEGER = fits("value", INTEGER)
+_IS_DOUBLE = fits("value", f"NaN|{SCIENTIFIC}")
 INFER_FILE_SCHEMAS = f"""
 WITH headers AS (
     SELECT file_name, line_text AS header, {csv_fields("line_text")} AS names FROM landing_lines
@@ -125,3 +143,19 @@ SELECT file_name, column_position::INT AS column_position, column_name, coalesce
 FROM (SELECT file_name, generate_subscripts(names, 1) AS column_position, unnest(names) AS column_name FROM headers)
 LEFT JOIN types USING (file_name, column_position)
 """
+
+READ_ORDER_FILES_BY_HEADER = f"""
+WITH headers AS (
+    SELECT file_name, line_text AS header, [lower(trim(name, ' ')) FOR name IN {csv_fields("line_text")}] AS names,
+        ['order id', 'product', 'quantity ordered', 'price each', 'order date', 'purchase address'] AS wanted,
+        CASE WHEN {well_formed("line_text")} AND list_has_all(names, wanted)
+            THEN [list_position(names, name) FOR name IN wanted] END AS named_places
+    FROM landing_lines WHERE feed = 'orders' AND line_no = 1),
+records AS (
+    SELECT file_name, coalesce(named_places, [1, 2, 3, 4, 5, 6]) AS places, {csv_fields("line_text")} AS cells,
+        [cells[place] FOR place IN places] AS fields
+    FROM landing_lines LEFT JOIN headers USING (file_name)
+    WHERE feed = 'orders' AND line_text IS DISTINCT FROM header AND trim(line_text, ' ') <> ''
+        AND {well_formed("line_text")})
+SELECT {order_columns("fields")}, file_name AS source_file, places <> [1, 2, 3, 4, 5, 6] AS reordered FROM records
+"""

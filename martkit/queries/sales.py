@@ -61,7 +61,13 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_by_business_line(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue of electronics, liquor and priced book ratings in one table."""
-    return sales.revenue_by_business_line(*(read(spark, data_dir) for read in (read_orders, read_liquor, read_ratings)))
+    inputs = (read(spark, data_dir) for read in (read_orders, read_liquor, read_ratings))
+    return sales.revenue_by_business_line(*inputs)
+
+
+def fill_order_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A price for every order line, borrowed from the same product's other lines where its own is missing or zero."""
+    return sales.fill_prices(read_orders(spark, data_dir).select("order_id", "product", "price_each"))
 
 
 def categorize_by_mapping(spark: SparkSession, data_dir: str) -> DataFrame:

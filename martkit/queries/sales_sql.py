@@ -41,7 +41,8 @@ ORDER BY total_sales DESC NULLS LAST, product NULLS LAST LIMIT 10
 """
 
 TOP_PRODUCTS_BY_STATE = f"""
-SELECT state, (row_number() OVER (PARTITION BY state ORDER BY total_sales DESC NULLS LAST, product NULLS LAST))::INT AS sales_rank,
+SELECT state,
+    row_number() OVER (PARTITION BY state ORDER BY total_sales DESC NULLS LAST, product NULLS LAST)::INT AS sales_rank,
     product, total_sales
 FROM (SELECT {STATE} AS state, product, {REVENUE} AS total_sales FROM electronics_orders GROUP BY 1, 2)
 QUALIFY sales_rank <= 10
@@ -68,13 +69,15 @@ FROM items AS a JOIN items AS b ON a.order_id = b.order_id AND a.product < b.pro
 """
 
 REVENUE_BY_BUSINESS_LINE = f"""
-SELECT 'electronics' AS business_line, date_trunc('month', day)::DATE AS month_start, count(*) AS row_count, {REVENUE} AS amount
+SELECT 'electronics' AS business_line, date_trunc('month', day)::DATE AS month_start, count(*) AS row_count,
+    {REVENUE} AS amount
 FROM {_DATED_ORDERS} GROUP BY 2
 UNION ALL
 SELECT 'liquor', date_trunc('month', {SALE_DAY})::DATE, count(*), {SALE_AMOUNT} FROM liquor_sales GROUP BY 2
 UNION ALL
 SELECT 'books', date_trunc('month', {utc_time("seconds")})::DATE, count(*), {rounded_sum("paid")}
-FROM (SELECT {REVIEW_SECONDS} AS seconds, {cast_if("price", PLAIN_NUMBER, "DOUBLE")} AS paid FROM book_ratings) GROUP BY 2
+FROM (SELECT {REVIEW_SECONDS} AS seconds, {cast_if("price", PLAIN_NUMBER, "DOUBLE")} AS paid FROM book_ratings)
+GROUP BY 2
 """
 
 CATEGORIZE_BY_MAPPING = """
@@ -86,3 +89,14 @@ FROM (
             'Washing Machine', 'others'] AS names
         FROM electronics_orders))
 """
+
+FILL_ORDER_PRICES = """
+WITH lines AS (
+    SELECT *, CASE WHEN isfinite(price_each) AND price_each > 0 THEN price_each END AS own FROM electronics_orders),
+usual AS (
+    SELECT product, own AS usual FROM lines WHERE own IS NOT NULL GROUP BY 1, 2
+    QUALIFY row_number() OVER (PARTITION BY product ORDER BY count(*) DESC, own) = 1)
+SELECT order_id, product, price_each, coalesce(own, usual) AS filled_price,
+    CASE WHEN own IS NOT NULL THEN 'own' WHEN usual IS NOT NULL THEN 'product' ELSE 'none' END AS origin
+FROM lines LEFT JOIN usual USING (product)
+"""

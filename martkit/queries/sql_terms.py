@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-_SPACE = r" \t\n\x0B\f\r"
-URL = rf"(https?|ftp)://[^{_SPACE}/$.?#].[^{_SPACE}]*"
+SPACE = r" \t\n\x0B\f\r"
+URL = rf"(https?|ftp)://[^{SPACE}/$.?#].[^{SPACE}]*"
 NUMBER = r"\d+(\.\d+)?"
 RATIO = f"{NUMBER}(/{NUMBER})?"
-PADDED_DECIMAL = rf"[{_SPACE}]*[+-]?(\d+\.?\d*|\.\d+)[{_SPACE}]*"
+PADDED_DECIMAL = rf"[{SPACE}]*[+-]?(\d+\.?\d*|\.\d+)[{SPACE}]*"
+INTEGER = r"[+-]?\d+"
+SCIENTIFIC = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
 CSV_FIELD = '("([^"]|"")*"|[^",]*)'
 
 
@@ -19,7 +21,7 @@ def cast_if(value: str, pattern: str, data_type: str) -> str:
 
 
 def truncated(value: str, data_type: str = "INTEGER") -> str:
-    number = f"TRY_CAST(regexp_replace({value}, '[{_SPACE}]', '', 'g') AS DOUBLE)"
+    number = f"TRY_CAST(regexp_replace({value}, '[{SPACE}]', '', 'g') AS DOUBLE)"
     return f"CASE WHEN {fits(value, PADDED_DECIMAL)} THEN TRY_CAST(trunc({number}) AS {data_type}) END"
 
 
@@ -68,6 +70,15 @@ def csv_fields(line: str) -> str:
     return f"[{unquoted} FOR f IN regexp_extract_all(',' || {line}, ',{CSV_FIELD}', 1)]"
 
 
+def order_columns(fields: str) -> str:
+    """The typed columns of the order feed, from a list of its six fields."""
+    return f"""
+    {cast_if(f"{fields}[1]", INTEGER, "BIGINT")} AS order_id, nullif({fields}[2], '') AS product,
+    {cast_if(f"{fields}[3]", INTEGER, "INT")} AS quantity_ordered,
+    {cast_if(f"{fields}[4]", SCIENTIFIC, "DOUBLE")} AS price_each,
+    nullif({fields}[5], '') AS order_date, nullif({fields}[6], '') AS purchase_address"""
+
+
 def category(*more_keywords: str) -> str:
     keywords = ("Batteries", "Charging Cable", "Phone", "Headphones", "Laptop", "TV", "Dryer", "Washing Machine")
     labels = {keyword: "Smartphone" if keyword == "Phone" else keyword for keyword in (*keywords, *more_keywords)}
@@ -89,7 +100,8 @@ STATE = "string_split(string_split(purchase_address, ',')[3], ' ')[2]"
 REVIEW_SECONDS = cast_if("review_time", r"\d{1,10}", "BIGINT")
 SCORE = f"CASE WHEN {cast_if('review_score', NUMBER, 'DOUBLE')} BETWEEN 1 AND 5 THEN review_score::DOUBLE END"
 PLAIN_NUMBER = r"\d{1,9}(\.\d+)?"
-VOTES = "CASE WHEN " + fits("review_helpfulness", r"\d{1,9}/\d{1,9}") + " THEN string_split(review_helpfulness, '/')::INT[] END"
+_HAS_VOTES = fits("review_helpfulness", r"\d{1,9}/\d{1,9}")
+VOTES = f"CASE WHEN {_HAS_VOTES} THEN string_split(review_helpfulness, '/')::INT[] END"
 
 _POINT = r"'^POINT \((-?\d+(?:\.\d+)?) (-?\d+(?:\.\d+)?)\)$'"
 # The liquor table with `lat` and `lon`, which are null unless the location is valid.
@@ -101,3 +113,8 @@ LOCATED_SALES = f"""(
             TRY_CAST(regexp_extract(store_location, {_POINT}, 2) AS DOUBLE) AS y,
             abs(x) <= 180 AND abs(y) <= 90 AND NOT (x = 0 AND y = 0) AS ok
         FROM liquor_sales))"""
+
+IS_CURRENT_VERSION = """row_number() OVER (
+    PARTITION BY invoice_line_id
+    ORDER BY export_date DESC, sale_dollars DESC NULLS LAST, bottles_sold DESC NULLS LAST,
+        store_number DESC NULLS LAST, item_number DESC NULLS LAST, sale_date DESC NULLS LAST) = 1"""

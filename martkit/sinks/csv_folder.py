@@ -20,8 +20,13 @@ _FORMAT = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ig
 _NESTED = (ArrayType, MapType, StructType, VectorUDT)
 
 
+def create_csv(df: DataFrame, folder: str, single_file: bool = False) -> None:
+    """Write CSV files that each have a header into a new folder. `single_file` uses one task: for small reports."""
+    _write(df, folder, "errorifexists", single_file)
+
+
 def overwrite_csv(df: DataFrame, folder: str, single_file: bool = False) -> None:
-    """Replace the folder with CSV files that each have a header. `single_file` uses one task: for small reports."""
+    """Replace what the folder holds with CSV files that each have a header."""
     _write(df, folder, "overwrite", single_file)
 
 
@@ -33,8 +38,8 @@ def append_csv(df: DataFrame, folder: str, single_file: bool = False) -> None:
 def read_csv_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows of a folder written by this module from a table with `schema`."""
     nested = [field for field in schema if isinstance(field.dataType, _NESTED)]
-    flat = StructType([StructField(field.name, StringType() if field in nested else field.dataType) for field in schema])
-    rows = scan_csv_folder(spark, folder, flat, header=True)
+    flat = [StructField(field.name, StringType() if field in nested else field.dataType) for field in schema]
+    rows = scan_csv_folder(spark, folder, StructType(flat), header=True)
     return rows.withColumns({field.name: _from_text(column(field.name), field.dataType) for field in nested})
 
 

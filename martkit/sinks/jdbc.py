@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 import os
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
@@ -18,7 +19,7 @@ from pyspark.sql.types import IntegralType, StringType
 from martkit.functions.numeric import is_finite
 from martkit.functions.text import column
 from martkit.sinks.stores import TableExistsError, TableStore, checked_name, scratch_store
-from martkit.workspace import runs_in_one_process
+from martkit.workspace import runs_in_one_process, temporary_copy
 
 log = logging.getLogger(__name__)
 
@@ -113,13 +114,15 @@ class JdbcStore:
             raise
 
     def read(self, table: str) -> DataFrame:
-        """The stored rows, fetched in as many slices as there may be connections."""
-        properties = {name: str(value) for name, value in self._options().items() if name not in ("url", "numPartitions")}
+        """The stored rows, fetched over one connection per round trip's worth, up to the connection limit."""
+        properties = {name: str(value) for name, value in self._options().items() if name != "numPartitions"}
         # Derby cannot compare the CLOB columns in which it keeps text.
         properties["pushDownPredicate"] = str(self.connection.vendor != "derby")
-        whole = self.spark.read.jdbc(self.connection.url, checked_name(table), properties=properties)
-        slices = self._slices(whole)
-        return self.spark.read.jdbc(self.connection.url, table, predicates=slices, properties=properties) if slices else whole
+        url = properties.pop("url")
+        whole = self.spark.read.jdbc(url, checked_name(table), properties=properties)
+        round_trips = math.ceil(self.count(table)[0] / self.settings.rows_per_round_trip)
+        slices = self._slices(whole, min(round_trips, self.settings.max_connections))
+        return self.spark.read.jdbc(url, table, predicates=slices, properties=properties) if len(slices) > 1 else whole
 
     def count(self, table: str, non_null: Sequence[str] = ()) -> tuple[int, ...]:
         """Counted by the database, so no row is fetched."""
@@ -130,22 +133,27 @@ class JdbcStore:
         return tuple(self.spark.read.format("jdbc").options(**self.connection.options, query=query).load().collect()[0])
 
     def _load(self, table: str, rows: DataFrame, mode: str) -> None:
-        """Write, then compare row counts: a task that is retried after its executor was lost inserts rows twice."""
+        """Compute the rows into the shared folder, copy them into the table, and compare the row counts.
+
+        So the whole cluster computes them, not only one task per connection, and the old table is kept
+        if that fails. A task that is retried after its executor was lost can insert its rows twice;
+        the counts show it, and the copy is repeated.
+        """
+        options = {**self._options(), "dbtable": checked_name(table)}
         floating = [name for name, kind in rows.dtypes if kind in ("float", "double")]
         storable = rows.withColumns({name: F.when(is_finite(column(name)), column(name)) for name in floating})
-        expected = rows.count()
-        for _ in range(_LOAD_ATTEMPTS):
-            storable.write.format("jdbc").options(**self._options(), dbtable=checked_name(table)).save(mode=mode)
-            (stored,) = self.count(table)
-            if stored == expected:
-                return
-            log.warning("%s holds %d rows instead of %d after loading", table, stored, expected)
-            mode = "overwrite"
+        with temporary_copy(storable) as (staged, expected):
+            for _ in range(_LOAD_ATTEMPTS):
+                staged.write.format("jdbc").options(**options).save(mode=mode)
+                (stored,) = self.count(table)
+                if stored == expected:
+                    return
+                log.warning("%s holds %d rows instead of %d after loading", table, stored, expected)
+                mode = "overwrite"
         raise LoadMismatchError(f"{table} holds {stored} rows instead of {expected}")
 
-    def _slices(self, stored: DataFrame) -> list[str]:
-        """Conditions that deal every row to exactly one connection, by its integers and the lengths of its texts."""
-        count = self.settings.max_connections
+    def _slices(self, stored: DataFrame, count: int) -> list[str]:
+        """`count` conditions that each row meets exactly one of, by its integers and the lengths of its texts."""
         terms = []
         for stored_field in stored.schema:
             name = self._quoted(stored_field.name)

@@ -34,10 +34,10 @@ class PartitionedTable:
         """The stored rows, without the partition column."""
         return self.spark.read.parquet(self.path).drop(PARTITION)
 
-    def read_like(self, rows: DataFrame) -> DataFrame:
-        """The stored rows under the schema of `rows`, partition column included; none before the first write."""
-        self._create_if_absent(rows)
-        return self.spark.read.schema(rows.schema).parquet(self.path).select(rows.columns)
+    def read_partitions(self, partitions: Sequence[int]) -> DataFrame:
+        """The stored rows of these partitions, with the partition column. No other file is opened."""
+        rows = self.spark.read.parquet(self.path).withColumn(PARTITION, F.col(PARTITION).cast("int"))
+        return rows.where(F.col(PARTITION).isin(list(partitions)))
 
     def merge(self, rows: DataFrame, keys: Sequence[str], version: Sequence[str], partition: Column) -> list[int]:
         """Keep for each key its greatest `version`, stored or new, and return the partitions that were rewritten.
@@ -46,10 +46,10 @@ class PartitionedTable:
         a maximum makes the outcome independent of batch boundaries, batch order and replays.
         """
         batch = rows.withColumn(PARTITION, partition.cast("int"))
+        self._create_if_absent(batch)
         touched = [row[PARTITION] for row in batch.select(PARTITION).distinct().collect()]
-        stored = self.read_like(batch).where(F.col(PARTITION).isin(touched))
         if touched:
-            merged = latest_per_key(stored.union(batch), [PARTITION, *keys], version)
+            merged = latest_per_key(batch.unionByName(self.read_partitions(touched)), [PARTITION, *keys], version)
             self.replace_partitions(merged.hint("rebalance", PARTITION))
         return touched
 

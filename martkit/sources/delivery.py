@@ -1,4 +1,4 @@
-"""Checks and schema inference over the numbered lines of a delivery, for all its files in one job."""
+"""Checks, schema inference and header matching over the numbered lines of a delivery, for all its files in one job."""
 
 from __future__ import annotations
 
@@ -13,7 +13,8 @@ from martkit.functions.text import matches
 from martkit.operators.aggregates import most_frequent
 from martkit.operators.joins import lookup
 from martkit.sources.feeds import FEEDS, Feed
-from martkit.workspace import materialize
+from martkit.sources.records import typed_field
+from martkit.workspace import materialize_and_measure
 
 LINE_CLASSES = ("blank_lines", "header_lines", "bad_quoting", "short_lines", "long_lines", "good_lines")
 # Inferred types, each of which can hold the values of those before it.
@@ -25,32 +26,20 @@ def check_files(lines: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
 
     Columns are matched by position when a feed is loaded, so a changed header is the only sign of swapped columns.
     """
-    lines = lines.where(F.col("feed").isin([feed.name for feed in feeds]))
-    file = ["feed", "file_name"]
+    lines, file = lines.where(F.col("feed").isin([feed.name for feed in feeds])), ["feed", "file_name"]
     headers = _headers(lines, file)
-    text = F.col("line_text")
-    expected = F.coalesce(*(F.when(F.col("feed") == feed.name, len(feed.fields)) for feed in feeds))
-    surplus = F.signum(F.size(csv_text.split_fields(text)) - expected).cast("int")
-    line_class = (
-        F.when(F.col("line_no") == 1, None)
-        .when(csv_text.is_blank(text), "blank_lines")
-        .when(text == F.col("header"), "header_lines")
-        .when(~csv_text.is_well_formed(text), "bad_quoting")
-        .otherwise(F.get(F.lit(["short_lines", "good_lines", "long_lines"]), surplus + 1))
-    )
-    classes = lookup(lines, headers, file).groupBy(*file, line_class.alias("line_class")).count()
-    counts = classes.groupBy(*file).agg(
-        *(F.sum(F.when(F.col("line_class") == name, F.col("count")).otherwise(0)).alias(name) for name in LINE_CLASSES)
-    )
-    header_counts = headers.groupBy("feed", "header").count()
-    usual = header_counts.groupBy("feed").agg(most_frequent(F.col("header"), F.col("count")).alias("header"))
-    # One row per feed.
-    conforming = headers.join(F.broadcast(usual), ["feed", "header"]).select(*file, F.lit(True).alias("header_ok"))
+    classes = lookup(lines, headers, file).groupBy(*file, _line_class(feeds).alias("line_class")).count()
+    tallies = (F.sum(F.when(F.col("line_class") == name, F.col("count")).otherwise(0)) for name in LINE_CLASSES)
+    counts = classes.groupBy(*file).agg(*(tally.alias(name) for tally, name in zip(tallies, LINE_CLASSES)))
+
+    spellings = headers.groupBy("feed", "header").count()
+    usual = spellings.groupBy("feed").agg(most_frequent(F.col("header"), F.col("count")).alias("header"))
+    conforming = lookup(headers, usual, ["feed", "header"], "inner").select(*file, F.lit(True).alias("header_ok"))
     return counts.join(conforming, file, "left").fillna({"header_ok": False}).select(*file, "header_ok", *LINE_CLASSES)
 
 
 def infer_schemas(lines: DataFrame) -> DataFrame:
-    """Per file and header field: `column_position` from 1, `column_name`, and the narrowest `column_type` for all values.
+    """Per file and header field: `column_position` from 1, `column_name`, and the narrowest `column_type` that fits.
 
     Blank lines, broken lines and repeats of the header are ignored, so they do not turn every column into text.
     """
@@ -74,21 +63,53 @@ def union_inferred(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     Blank lines, broken lines and repeats of the header give no row.
     """
     rank = F.array_position(F.lit(list(WIDENING_ORDER)), F.col("column_type")) - 1
-    ranks = [F.max(F.when(F.col("column_position") == index + 1, rank)).alias(name) for index, name in enumerate(names)]
-    file_ranks = materialize(infer_schemas(lines).groupBy("file_name").agg(*ranks), "types")
-    widest = file_ranks.agg(*map(F.max, names)).first()
-    files = _headers(lines, ["file_name"]).join(file_ranks, "file_name")
-    files = files.select("file_name", "header", F.array(*names).alias("ranks"))
-    rows = _data_fields(lookup(lines, files, "file_name"))
-
-    def widened(index: int) -> Column:
-        text, own_rank = csv_text.field_value(F.get("fields", index)), F.get("ranks", index)
-        target = "string" if widest[index] is None else WIDENING_ORDER[widest[index]]
-        narrower = enumerate(WIDENING_ORDER[: WIDENING_ORDER.index(target)])
-        converted = (F.when(own_rank == rank, text.try_cast(kind).cast(target)) for rank, kind in narrower)
-        return F.coalesce(*converted, text.try_cast(target))
-
-    return rows.select(*(widened(index).alias(name) for index, name in enumerate(names)), F.col("file_name").alias("source_file"))
+    ranks = (F.max(F.when(F.col("column_position") == place, rank)).alias(name) for place, name in enumerate(names, 1))
+    file_ranks, widest = materialize_and_measure(
+        infer_schemas(lines).groupBy("file_name").agg(*ranks), "types", **{name: F.max(name) for name in names}
+    )
+    files = _headers(lines, ["file_name"]).join(file_ranks, "file_name", "left")
+    rows = _data_fields(lookup(lines, files.select("file_name", "header", F.array(*names).alias("ranks")), "file_name"))
+    values = (_widened(index, widest[name]).alias(name) for index, name in enumerate(names))
+    return rows.select(*values, F.col("file_name").alias("source_file"))
+
+
+def read_by_header(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The feed's typed records, `source_file` and `reordered`, with columns matched by each file's header.
+
+    Header names may differ in case and outer spaces. A file whose header lacks one of them is read by
+    position. Blank lines, broken lines and repeats of the header give no row.
+    """
+    header, in_order = F.col("header"), F.lit(list(range(len(feed.fields))))
+    names = F.transform(csv_text.split_fields(header), lambda name: F.lower(F.trim(name)))
+    found = F.array(*(F.array_position(names, field.header.lower()).cast("int") - 1 for field in feed.fields))
+    places = F.when(csv_text.is_well_formed(header) & ~F.array_contains(found, -1), found)
+    rows = _data_fields(lookup(lines, _headers(lines, ["file_name"]).withColumn("places", places), "file_name"))
+    rows = rows.withColumn("places", F.coalesce("places", in_order))
+    values = (typed_field(F.get("fields", F.get("places", at)), field, feed) for at, field in enumerate(feed.fields))
+    reordered = F.col("places") != in_order
+    return rows.select(*values, F.col("file_name").alias("source_file"), reordered.alias("reordered"))
+
+
+def _line_class(feeds: Sequence[Feed]) -> Column:
+    """The first of `LINE_CLASSES` that fits a line; null for the header."""
+    text = F.col("line_text")
+    expected = F.coalesce(*(F.when(F.col("feed") == feed.name, len(feed.fields)) for feed in feeds))
+    surplus = F.signum(F.size(csv_text.split_fields(text)) - expected).cast("int")
+    return (
+        F.when(F.col("line_no") == 1, None)
+        .when(csv_text.is_blank(text), "blank_lines")
+        .when(text == F.col("header"), "header_lines")
+        .when(~csv_text.is_well_formed(text), "bad_quoting")
+        .otherwise(F.get(F.lit(["short_lines", "good_lines", "long_lines"]), surplus + 1))
+    )
+
+
+def _widened(index: int, widest_rank: int | None) -> Column:
+    """A field read as its own file's type, which `ranks` gives, and then converted to the widest type."""
+    text, own_rank = csv_text.field_value(F.get("fields", index)), F.get("ranks", index)
+    *narrower, target = WIDENING_ORDER if widest_rank is None else WIDENING_ORDER[: widest_rank + 1]
+    converted = (F.when(own_rank == rank, text.try_cast(kind).cast(target)) for rank, kind in enumerate(narrower))
+    return F.coalesce(*converted, text.try_cast(target))
 
 
 def _headers(lines: DataFrame, file: Sequence[str]) -> DataFrame:

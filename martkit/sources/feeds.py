@@ -104,7 +104,6 @@ def with_field_names(df: DataFrame, feed: Feed) -> DataFrame:
     return df.toDF(*(names.get(name.lower(), name) for name in df.columns))
 
 
-def with_header_names(df: DataFrame, *feeds: Feed) -> DataFrame:
-    """Rename the columns that carry the feeds' field names to their CSV headers. Others stay."""
-    headers = {field.name: field.header for feed in feeds for field in feed.fields}
-    return df.toDF(*(headers.get(name, name) for name in df.columns))
+def headers_by_name(*feeds: Feed) -> dict[str, str]:
+    """The CSV header of each field of the feeds."""
+    return {field.name: field.header for feed in feeds for field in feed.fields}

@@ -14,7 +14,9 @@ from martkit.sources.records import ParsedFeed, parse_records, single_line_recor
 _MAX_FILE_AGE = "36500d"
 
 
-def arriving_tables(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000) -> DataFrame:
+def arriving_tables(
+    spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int = 1000
+) -> DataFrame:
     """The rows of the Parquet files that arrive in `folder`."""
     return _reader(spark, files_per_batch).schema(schema).parquet(folder)
 

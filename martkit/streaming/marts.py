@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from martkit.plans.marts import books_mart, electronics_mart
+from martkit.plans.marts import electronics_mart, slim_books_mart
 from martkit.sinks.partitioned import PARTITION, PartitionedTable
 from martkit.streaming.arrivals import stream_writer
 
-SLIM_BOOKS_COLUMNS = ("book_id", "title", "categories", "user_id", "review_score", "review_helpfulness")
 
-
-def extend_electronics_mart(orders: DataFrame, mart: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+def extend_electronics_mart(
+    orders: DataFrame, mart: str, checkpoint: str, interval: str | None = None
+) -> StreamingQuery:
     """Append arriving order lines to the Parquet folder `mart`, whose log hides the files of unfinished batches."""
     return stream_writer(electronics_mart(orders), checkpoint, interval).format("parquet").start(mart)
 
@@ -21,14 +21,13 @@ def extend_electronics_mart(orders: DataFrame, mart: str, checkpoint: str, inter
 def extend_books_mart(
     ratings: DataFrame, books: DataFrame, mart: PartitionedTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Join arriving ratings to the fixed catalogue and append the cleaned `SLIM_BOOKS_COLUMNS` to `mart`.
+    """Join arriving ratings to the fixed catalogue and append the rows of the slim books mart to `mart`.
 
     Each batch is joined on its own, so that its hot titles are salted, and owns one partition, so that
     a batch repeated after a failure replaces its earlier output.
     """
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        rows = books_mart(books, batch).select(*SLIM_BOOKS_COLUMNS)
-        mart.replace_partitions(rows.withColumn(PARTITION, F.lit(batch_id)))
+        mart.replace_partitions(slim_books_mart(books, batch).withColumn(PARTITION, F.lit(batch_id)))
 
     return stream_writer(ratings, checkpoint, interval).foreachBatch(append).start()

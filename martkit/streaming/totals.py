@@ -16,6 +16,7 @@ from martkit.plans.liquor import sale_amount
 from martkit.plans.sales import daily_totals
 from martkit.sinks.partitioned import PARTITION, PartitionedTable
 from martkit.streaming.arrivals import stream_writer
+from martkit.workspace import temporary_copy
 
 UPDATED_IN = "updated_in_batch"
 
@@ -38,17 +39,19 @@ def monitor_missing_rows(
 
 
 def _maintain(
-    aggregate: DataFrame, keys: Sequence[str], partition: Column, table: PartitionedTable, checkpoint: str, interval: str | None
+    aggregate: DataFrame,
+    keys: Sequence[str],
+    partition: Column,
+    table: PartitionedTable,
+    checkpoint: str,
+    interval: str | None,
 ) -> StreamingQuery:
     """Merge the groups that each batch changes into `table`. They carry whole totals, so a repeat adds nothing."""
 
     def store(changed: DataFrame, batch_id: int) -> None:
-        # Cached, so that the two passes of the merge update the stream's state only once.
-        changed.persist()
-        try:
-            table.merge(changed.withColumn(UPDATED_IN, F.lit(batch_id).cast("bigint")), keys, [UPDATED_IN], partition)
-        finally:
-            changed.unpersist()
+        # The merge makes two passes; over a copy, they update the stream's state only once.
+        with temporary_copy(changed) as (copy, _):
+            table.merge(copy.withColumn(UPDATED_IN, F.lit(batch_id).cast("bigint")), keys, [UPDATED_IN], partition)
 
     return stream_writer(aggregate, checkpoint, interval).outputMode("update").foreachBatch(store).start()
 
@@ -74,14 +77,19 @@ class StoreTotals:
         lines = InvoiceLines(self.spark, self.root)
         versions = exports.select("invoice_line_id", "export_date", "sale_dollars", "bottles_sold", "store_number")
         touched = lines.merge(versions, f"batch{batch_id}")
-        current = lines.table.read_like(versions.withColumn(PARTITION, F.lit(0))).where(F.col(PARTITION).isin(touched))
-        changed = current.groupBy(PARTITION, "store_number").agg(
-            F.count("*").alias("lines"), F.sum("bottles_sold").alias("bottles"), money.subtotal(sale_amount()).alias("amount")
+        current = lines.table.read_partitions(touched).groupBy(PARTITION, "store_number")
+        changed = current.agg(
+            F.count("*").alias("lines"),
+            F.sum("bottles_sold").alias("bottles"),
+            money.subtotal(sale_amount()).alias("amount"),
         )
         subtotals = PartitionedTable(self.spark, f"{self.root}/subtotals")
         subtotals.replace_partitions(changed)
-        totals = subtotals.read_like(changed).groupBy("store_number").agg(
-            F.sum("lines").alias("line_count"), F.sum("bottles").alias("bottles"), money.total(F.col("amount")).alias("sale_amount")
+        stores = subtotals.read().groupBy("store_number")
+        totals = stores.agg(
+            F.sum("lines").alias("line_count"),
+            F.sum("bottles").alias("bottles"),
+            money.total(F.col("amount")).alias("sale_amount"),
         )
         totals.write.parquet(f"{self.root}/totals", mode="overwrite")
 

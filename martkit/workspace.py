@@ -4,20 +4,20 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
+from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-
-@cache
-def _own_temporary_folder() -> tempfile.TemporaryDirectory:
-    return tempfile.TemporaryDirectory(prefix="martkit-", ignore_cleanup_errors=True)
+_RUN_ID = uuid.uuid4().hex
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -37,19 +37,35 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path under the shared folder."""
-    return f"{shared_folder(spark)}/martkit/{label}-{uuid.uuid4().hex}"
+    """An unused path inside this process's own part of the shared folder."""
+    return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Compute `df` once into the shared folder and return a scan of it.
+    """Compute `df` once into the shared folder and return a scan of it, which has no lineage and a true size."""
+    return _write_and_scan(df, new_folder(df.sparkSession, label))
+
 
-    This cuts the lineage and gives the planner the true size, so a result that turns out small
-    is broadcast in later joins and one that turns out large is not.
-    """
-    path = new_folder(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def materialize_and_measure(df: DataFrame, label: str, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """`materialize`, and the values of the named aggregates over all rows, taken during the same pass."""
+    observation = Observation()
+    stored = materialize(df.observe(observation, *(value.alias(name) for name, value in aggregates.items())), label)
+    return stored, observation.get
+
+
+@contextmanager
+def temporary_copy(df: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """A stored copy of `df` and its number of rows. The copy is removed at the end of the `with` block."""
+    observation, folder = Observation(), new_folder(df.sparkSession, "copy")
+    try:
+        yield _write_and_scan(df.observe(observation, F.count("*").alias("rows")), folder), observation.get["rows"]
+    finally:
+        _remove_own_folder(df.sparkSession, folder)
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove all folders that `new_folder` gave to this process. DataFrames that read them stop working."""
+    _remove_own_folder(spark, _run_folder(spark))
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
@@ -57,3 +73,22 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | Str
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     columns = list(zip(*rows)) or [()] * len(struct)
     return spark.createDataFrame(pa.table([pa.array(values) for values in columns], names=struct.names), struct)
+
+
+@cache
+def _own_temporary_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="martkit-", ignore_cleanup_errors=True)
+
+
+def _run_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/martkit-{_RUN_ID}"
+
+
+def _write_and_scan(df: DataFrame, folder: str) -> DataFrame:
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+def _remove_own_folder(spark: SparkSession, folder: str) -> None:
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
