@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import io
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import redirect_stdout
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martkit.sources.tables import TABLE_SCHEMAS
+from martkit.workspace import small_table
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "VARCHAR[]": "array<string>"}
 
@@ -18,6 +22,20 @@ def rows_of(df: DataFrame) -> list[tuple]:
     return [tuple(row) for row in df.collect()]
 
 
+def evaluate(spark: SparkSession, expression: Callable, values: Iterable, kind: str = "string") -> list:
+    """The expression's result for each of the values."""
+    # The shuffle keeps the planner from computing the result itself, so the generated code is what is tested.
+    rows = small_table(spark, enumerate(values), f"place int, value {kind}").repartition(1)
+    return [row[1] for row in sorted(rows.select("place", expression(F.col("value"))).collect())]
+
+
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as `explain` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def _sort_key(row: Sequence) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6e}" for value in row if isinstance(value, float)], [value is None for value in row]

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from martkit.sources.feeds import FEEDS
 from martkit.sources.tables import TABLE_SCHEMAS
 
-_ARROW_TYPES = {"string": pa.string(), "int": pa.int32(), "bigint": pa.int64(), "double": pa.float64(), "date": pa.date32()}
+_ARROW_TYPES = {"string": "string", "int": "int32", "bigint": "int64", "double": "float64", "date": "date32"}
 NAN, INF = float("nan"), float("inf")
 
 TEXTS = [
@@ -21,46 +21,58 @@ TEXTS = [
     "1984\n", "http://a.example/x", "HTTP://a.example", "ftp://a.example/x y", "http:///x", "NaN", "null", "Title",
     "１９", "é", "é", "\U0001f600", "￮", "#note", "no break", "word " * 9000,
 ]
-TITLES = [None, "", " ", "Tides", "Tides", "Tides", "tides", "Tides ", "1984", "Title", 'a "b", c', "two\r\nlines", "\U0001f600", "￮"]
+TITLES = [
+    None, "", " ", "Tides", "Tides", "Tides", "tides", "Tides ", "1984", "Title", 'a "b", c', "two\r\nlines",
+    "\U0001f600", "￮",
+]
 NUMBERS = [
-    None, "", "0", "4", "4.0", "4.5", "5.0", "5.01", "0.9", "03", "1.", ".99", "-.5", "-1.9", "+7", " 12.99 ", "\t3\n", "1e3",
-    "$5", "12,5", "2147483647.9", "2147483648", "-2147483648.9", "999999999.999", "1305849600", "1305849600000",
-    "9999999999", "-62135596800", "-62135596801", "253402300799", "253402300800", "9" * 30, "４", "NaN", ".", "-",
+    None, "", "0", "4", "4.0", "4.5", "5.0", "5.01", "0.9", "03", "1.", ".99", "-.5", "-1.9", "+7", " 12.99 ",
+    "\t3\n", "1e3", "$5", "12,5", "2147483647.9", "2147483648", "-2147483648.9", "999999999.999", "1305849600",
+    "1305849600000", "9999999999", "-62135596800", "-62135596801", "253402300799", "253402300800", "9" * 30, "４",
+    "NaN", ".", "-",
+]
+HELPFULNESS = [
+    None, "", "7", "7/", "/7", "7/10", "9/4", "0/0", "1.5/2", "-1/3", "999999999/999999999", "1/1234567890", "1/2/3",
+    "1/2\n",
 ]
-HELPFULNESS = [None, "", "7", "7/", "/7", "7/10", "9/4", "0/0", "1.5/2", "-1/3", "999999999/999999999", "1/1234567890", "1/2/3", "1/2\n"]
 LISTS = [
-    None, "", " ", "[]", "[", "['A']", "['A']", "['a']", "['A', 'B']", "['A', 'A']", "['A',  ' B ', '', ]", "['O'Neil', \"D'Arcy\"]",
-    "A, B, ", ", ", "bare", "2011", "http://a.example/x", "['\U0001f600']", "['￮']",
+    None, "", " ", "[]", "[", "['A']", "['A']", "['a']", "['A', 'B']", "['A', 'A']", "['A',  ' B ', '', ]",
+    "['O'Neil', \"D'Arcy\"]", "A, B, ", ", ", "bare", "2011", "http://a.example/x", "['\U0001f600']", "['￮']",
 ]
 PUBLISHED = [None, "", "1996", "2005-02", "2005-02-01", "2005-13-45", "2005-2", "19??", "0000", "19961", "１９９８"]
 PRODUCTS = [
-    None, "", "Product", "AA Batteries", "Phone Charging Cable", "Wired Headphones", "Budget Phone", "Smartphone Case",
-    "TV Monitor", "Wide Monitor", "wide monitor", "Spares and others", "Tumble Dryer ", "Washing Machine", "\U0001f600", "￮",
+    None, "", "Product", "AA Batteries", "Phone Charging Cable", "Wired Headphones", "Budget Phone",
+    "Smartphone Case", "TV Monitor", "Wide Monitor", "wide monitor", "Spares and others", "Tumble Dryer ",
+    "Washing Machine", "\U0001f600", "￮",
 ]
 ORDER_DATES = [
-    None, "", "Order Date", "01/02/19 10:00", "01/02/19 23:59", "12/30/19 00:00", "01/01/20 03:07", "02/29/20 12:00", "02/29/19 12:00",
-    "03/10/19 02:30", "12/30/11 12:00", "12/31/99 23:59", "01/01/00 00:00", "1/2/19 10:00", "01/02/19 24:00", "01/02/19 10:60",
-    "01/02/19", "01/02/2019 10:00", "01/02/19 10:00 ", "01/02/19 10:00\n", "13/01/19 10:00", "00/10/19 10:00", "05/05/19 05:05",
+    None, "", "Order Date", "01/02/19 10:00", "01/02/19 23:59", "12/30/19 00:00", "01/01/20 03:07", "02/29/20 12:00",
+    "02/29/19 12:00", "03/10/19 02:30", "12/30/11 12:00", "12/31/99 23:59", "01/01/00 00:00", "1/2/19 10:00",
+    "01/02/19 24:00", "01/02/19 10:60", "01/02/19", "01/02/2019 10:00", "01/02/19 10:00 ", "01/02/19 10:00\n",
+    "13/01/19 10:00", "00/10/19 10:00", "05/05/19 05:05",
 ]
 ADDRESSES = [
-    None, "", "no commas", "a, B", "a, B, QX 1", "a, B, QX 1", "a,B,QX 1", "a, B, ZZ 2", "a,  B ,  QX  1", "a,,", "a, , ", "a, B, QX",
-    "a, b, c, QX 1", "a,\tB,\tQX 1",
+    None, "", "no commas", "a, B", "a, B, QX 1", "a, B, QX 1", "a,B,QX 1", "a, B, ZZ 2", "a,  B ,  QX  1", "a,,",
+    "a, , ", "a, B, QX", "a, b, c, QX 1", "a,\tB,\tQX 1",
 ]
 SALE_DATES = [
-    None, "", "11/20/2015", "11/21/2015", "01/01/2016", "02/29/2016", "02/29/2017", "12/31/2018", "13/45/2015", "1/5/2019", "01/02",
-    "01/02/17", "2015-11-20", "01/09/2018 00:00", "01/01/0000", "01/01/0001", "10/10/1582", "12/31/9999", "//", "a/b/c/d",
+    None, "", "11/20/2015", "11/21/2015", "01/01/2016", "02/29/2016", "02/29/2017", "12/31/2018", "13/45/2015",
+    "1/5/2019", "01/02", "01/02/17", "2015-11-20", "01/09/2018 00:00", "01/01/0000", "01/01/0001", "10/10/1582",
+    "12/31/9999", "//", "a/b/c/d",
 ]
 LOCATIONS = [
-    None, "", "junk", "POINT EMPTY", "POINT (-93.5 41.6)", "POINT (-93.5 41.6)", "POINT (-93.50 41.60)", "POINT (-93.6 41.25)",
-    "POINT (0 0)", "POINT (-0.0 0.0)", "POINT (0 1)", "POINT (-0.0 1)", "POINT (180 -90)", "POINT (180.1 0)", "POINT (41.6 -93.5)",
-    "POINT(-93.5 41.5)", "point (-93.5 41.5)", "POINT (-91.25)", "POINT (-93.5  41.5)", "POINT (1e1 2)", "POINT (1 2 3)",
-    "POINT (1 2)\n", "POINT (NaN 2)", "POINT (10.125 20.5)", "POINT (-170 5)", "POINT (100 80)", "POINT (3 3)", "POINT (4 4)",
+    None, "", "junk", "POINT EMPTY", "POINT (-93.5 41.6)", "POINT (-93.5 41.6)", "POINT (-93.50 41.60)",
+    "POINT (-93.6 41.25)", "POINT (0 0)", "POINT (-0.0 0.0)", "POINT (0 1)", "POINT (-0.0 1)", "POINT (180 -90)",
+    "POINT (180.1 0)", "POINT (41.6 -93.5)", "POINT(-93.5 41.5)", "point (-93.5 41.5)", "POINT (-91.25)",
+    "POINT (-93.5  41.5)", "POINT (1e1 2)", "POINT (1 2 3)", "POINT (1 2)\n", "POINT (NaN 2)", "POINT (10.125 20.5)",
+    "POINT (-170 5)", "POINT (100 80)", "POINT (3 3)", "POINT (4 4)",
 ]
 AMOUNTS = [None, 0.0, -0.0, 0.005, 1.005, 2.675, 0.0004, -12.5, 19.99, 19.99, 1387.99, NAN, INF, -INF]
 UNITS = [None, 0, 1, 1, 2, 3, -1, 250, 2**31 - 1, -(2**31)]
 FIELDS = [
-    "", '""', "1", "+2", "-3", "007", "1.0", ".5", "5.", "1e3", "NaN", "$5", " 4", "3000000000", "9" * 20, "Tides", '"Tides"', '"a,b"',
-    '"say ""hi"""', '""""', "back\\", '"\\"', "01/02/19 10:00", '"01/02/19 10:00"', "11/20/2015", "POINT (1 2)", "\U0001f600", "#",
+    "", '""', "1", "+2", "-3", "007", "1.0", ".5", "5.", "1e3", "NaN", "$5", " 4", "3000000000", "9" * 20, "Tides",
+    '"Tides"', '"a,b"', '"say ""hi"""', '""""', "back\\", '"\\"', "01/02/19 10:00", '"01/02/19 10:00"', "11/20/2015",
+    "POINT (1 2)", "\U0001f600", "#",
 ]
 BROKEN_FIELDS = ['"open', 'shut"', 'mid"dle', '"a"b', ' "a"', '"a" ', '"""']
 
@@ -77,7 +89,9 @@ def odd_rows(seed: int = 7, rows: int = 240) -> dict[str, list[tuple]]:
     titles = TITLES + [f"Book {number}" for number in range(25)]
     books = draw(titles, TEXTS, LISTS, short, short, short, PUBLISHED, short, LISTS, NUMBERS, count=rows // 3)
     people, times = [None, "", "U1", "U1", "u1", "U2", "123"], NUMBERS + ["86400"] * 10
-    ratings = draw(titles + ["Unlisted"], NUMBERS, people, short, HELPFULNESS, NUMBERS, times, short, TEXTS[-4:] + [None, "", "good"])
+    reviews = TEXTS[-4:] + [None, "", "good"]
+    rated = titles + ["Unlisted", "TIDES", " book  3"]
+    ratings = draw(rated, NUMBERS, people, short, HELPFULNESS, NUMBERS, times, short, reviews)
     files = ["jan.csv", "JAN.csv", "a/b c%20=.csv", "", "007", "x" * 300]
     orders = draw([None, 2**63 - 1, *range(-3, 40)], PRODUCTS, UNITS, AMOUNTS, ORDER_DATES, ADDRESSES, files)
     huge = (1, "Yacht", 2, 1e200, "06/06/30 06:06", "a, Marina, MM 1", "jan.csv")
@@ -85,7 +99,8 @@ def odd_rows(seed: int = 7, rows: int = 240) -> dict[str, list[tuple]]:
     ids, stores = [None, -(2**63), 2**63 - 1, 2**40, *range(-5, 60)], [None, *range(14)]
     names, kinds = [None, "", "Shop", "shop", "Shop "], [None, "", "Gin", "GIN", "Rum"]
     items = [None, "", "Dry Gin", "dry gin", "Dark Rum", "Old Rum", "???"]
-    liquor = draw(ids, SALE_DATES, stores, names, LOCATIONS, short, kinds, [None, 1, 2], items, UNITS, UNITS, AMOUNTS, AMOUNTS, exports)
+    sold = ([None, 1, 2], items, UNITS, UNITS, AMOUNTS, AMOUNTS)
+    liquor = draw(ids, SALE_DATES, stores, names, LOCATIONS, short, kinds, *sold, exports)
     return {
         "books": [(number * 3 - 20, *book) for number, book in enumerate([*books, (None,) * 10])],
         "book_ratings": [*ratings, (None,) * 9],
@@ -99,12 +114,22 @@ def _odd_lines(rng: random.Random) -> list[tuple]:
     lines = []
     for feed in FEEDS:
         usual = ",".join(field.header for field in feed.fields)
-        headers = {"a": usual, "b": usual, "lower case": usual.lower(), "q%22": '"x,""y""",,z', "broken": '"a,b', "none": None, "blank": ""}
+        headers = {
+            "a": usual,
+            "b": usual,
+            "lower case": usual.lower(),
+            "backwards": ", ".join(reversed(usual.split(","))),
+            "q%22": '"x,""y""",,z',
+            "broken": '"a,b',
+            "none": None,
+            "blank": "",
+        }
         for name, header in headers.items():
-            texts = [header] + [_odd_line(rng, len(feed.fields), header or usual) for _ in range(rng.choice([0, 3, 40, 40]))]
+            count = rng.choice([0, 3, 40, 40])
+            texts = [header] + [_odd_line(rng, len(feed.fields), header or usual) for _ in range(count)]
             texts += ['Tides,"spans', "", 'three ""lines""",x', "1,2,3,4"] if name == "a" else []
-            numbers = [1, *sorted(rng.sample(range(2, 400_000), len(texts) - 1))]
-            lines += [(f"d/{feed.name} {name}.csv", number, feed.name, text) for number, text in zip(numbers, texts) if text is not None]
+            numbered = zip([1, *sorted(rng.sample(range(2, 400_000), len(texts) - 1))], texts)
+            lines += [(f"d/{feed.name} {name}.csv", at, feed.name, text) for at, text in numbered if text is not None]
         typed = [usual, "1,3000000000,1.5,x,,NaN", '-2,"1",2,3,"",1e3', usual, "", "+3"]
         lines += [(f"d/{feed.name} typed.csv", number, feed.name, text) for number, text in enumerate(typed, 1)]
     lines.append(("d/notes.txt", 1, "other", "hello"))
