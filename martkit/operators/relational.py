@@ -56,9 +56,15 @@ def largest_first(measure: str, tiebreak: Sequence[str] = ()) -> list[Column]:
     return [column(measure).desc_nulls_last(), *(column(name).asc_nulls_last() for name in tiebreak)]
 
 
-def sort_desc(df: DataFrame, measure: str, tiebreak: Sequence[str] = ()) -> DataFrame:
-    """Sort from the largest `measure` down. Followed by a limit, it runs as a top-k without a full sort."""
-    return df.orderBy(*largest_first(measure, tiebreak))
+def sort_desc(df: DataFrame, measure: str, tiebreak: Sequence[str] = (), many_ties: bool = False) -> DataFrame:
+    """Sort from the largest `measure` down. Followed by a limit, it runs as a top-k without a full sort.
+
+    Rows that tie meet in one task unless `many_ties` orders them by the partition that they come from.
+    """
+    order = largest_first(measure, tiebreak)
+    if many_ties:
+        return df.withColumn("__source", F.spark_partition_id()).orderBy(*order, "__source").drop("__source")
+    return df.orderBy(*order)
 
 
 def limit_rows(df: DataFrame, rows: int, order_by: Sequence[str] = ()) -> DataFrame:

@@ -10,16 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martkit.functions.numeric import INTEGER, is_finite
-from martkit.functions.text import column, matches
-from martkit.operators.aggregates import count_by_feature, sum_by_feature
+from martkit.functions.text import column, list_items, matches
 from martkit.operators.cleaning import cast_int
 from martkit.operators.joins import lookup
 from martkit.operators.profiling import text_lengths
-from martkit.operators.relational import split_on_null
+from martkit.operators.relational import sort_desc, split_on_null
 from martkit.plans import marts
-from martkit.sinks.csv_folder import append_csv, scan_csv_folder
+from martkit.sinks.csv_folder import append_csv, replace_csv_and_read, scan_csv_folder
 from martkit.sinks.stores import TableExistsError, TableStore, replace_and_read
-from martkit.workspace import small_table
+from martkit.workspace import materialize, small_table
 
 # How many rows a trial load puts into each table.
 TRIAL_CAPS = {
@@ -110,11 +109,19 @@ def store_split_on_null(df: DataFrame, name: str, store: TableStore, table: str)
     return known.unionByName(missing)
 
 
+def export_books(books: DataFrame, folder: str) -> DataFrame:
+    """Replace `folder` with each book's title, description and list of `category_items`; return what it then holds."""
+    rows = books.select("book_id", "title", "description", list_items(F.col("categories")).alias("category_items"))
+    return replace_csv_and_read(rows, folder)
+
+
 def append_title_reports(ratings: DataFrame, folder: str, single_file: bool = False) -> None:
     """Append the whole-number price total and then the price count of each title to `folder`, largest first."""
     priced = cast_int(ratings.select(F.col("title").alias("Title"), "price"), "price")
-    append_csv(sum_by_feature(priced, "Title", total="Total_Price"), folder, single_file)
-    append_csv(count_by_feature(priced, "Title", total="Total_Quantity"), folder, single_file)
+    figures = priced.groupBy("Title").agg(F.sum("price").alias("Total_Price"), F.count("price").alias("Total_Quantity"))
+    figures = materialize(figures, "titles")
+    for measure in ("Total_Price", "Total_Quantity"):
+        append_csv(sort_desc(figures.select("Title", measure), measure, ["Title"]), folder, single_file)
 
 
 def read_title_reports(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,10 +5,12 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martkit.plans import marts
 from martkit.sinks.stores import TableStore
@@ -35,14 +37,15 @@ class Mart:
     table: str
     feeds: tuple[Feed, ...]
     build: Callable[..., DataFrame]
+    id_column: str
     date_column: str | None = None
 
 
-ELECTRONICS_MART = Mart("electronicsDataMart", (ORDERS,), marts.electronics_mart, "order_date")
-LIQUOR_MART = Mart("liquorDataMart", (LIQUOR,), marts.liquor_mart, "sale_date")
-BOOKS_MART = Mart("booksDataMart", (BOOKS, RATINGS), marts.books_mart)
-UNCLEANED_BOOKS_MART = Mart("booksDataMart", (BOOKS, RATINGS), marts.books_mart_uncleaned)
-TYPED_BOOKS_MART = Mart("booksDataMartTyped", (BOOKS, RATINGS), marts.books_mart_typed)
+ELECTRONICS_MART = Mart("electronicsDataMart", (ORDERS,), marts.electronics_mart, "order_id", "order_date")
+LIQUOR_MART = Mart("liquorDataMart", (LIQUOR,), marts.liquor_mart, "invoice_line_id", "sale_date")
+BOOKS_MART = Mart("booksDataMart", (BOOKS, RATINGS), marts.books_mart, "book_id")
+UNCLEANED_BOOKS_MART = Mart("booksDataMart", (BOOKS, RATINGS), marts.books_mart_uncleaned, "book_id")
+TYPED_BOOKS_MART = Mart("booksDataMartTyped", (BOOKS, RATINGS), marts.books_mart_typed, "book_id")
 MARTS = (ELECTRONICS_MART, LIQUOR_MART, BOOKS_MART)
 
 
@@ -108,6 +111,16 @@ def refresh_marts(
     return small_table(store.spark, summary, "mart string, row_count bigint, dated_rows bigint")
 
 
+def audit_marts(store: TableStore, only: Sequence[Mart] = MARTS) -> DataFrame:
+    """The `row_count` and `distinct_ids` of each stored `mart`, which show rows that are stale, lost or doubled."""
+
+    def audit(mart: Mart) -> DataFrame:
+        figures = F.count("*").alias("row_count"), F.count_distinct(mart.id_column).alias("distinct_ids")
+        return store.read(mart.table).agg(F.lit(mart.table).alias("mart"), *figures)
+
+    return reduce(DataFrame.union, map(audit, only))
+
+
 def _stored_counts(mart: Mart, store: TableStore, renames: Mapping[str, str]) -> tuple[str, int, int | None]:
     if mart.date_column is None:
         return mart.table, store.count(mart.table)[0], None

@@ -72,7 +72,7 @@ def rated_books(spark: SparkSession, data_dir: str) -> DataFrame:
 def liquor_lines_by_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """All invoice lines from the largest amount down."""
     lines = read_liquor(spark, data_dir).select("invoice_line_id", "store_number", "sale_dollars")
-    return relational.sort_desc(lines, "sale_dollars", ["invoice_line_id", "store_number"])
+    return relational.sort_desc(lines, "sale_dollars", ["invoice_line_id", "store_number"], many_ties=True)
 
 
 def sample_books(spark: SparkSession, data_dir: str, rows: int = 100) -> DataFrame:

@@ -7,11 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from martkit.ml import vectors
 from martkit.operators.numbering import index_labels
 from martkit.plans import imputation
-from martkit.sinks.csv_folder import overwrite_csv, read_csv_folder
-from martkit.sources.tables import read_books, read_liquor, read_ratings
+from martkit.sinks.csv_folder import replace_csv_and_read
+from martkit.sources.tables import on_all_cores, read_books, read_liquor, read_ratings
 from martkit.workspace import new_folder
 
 
+def _books(spark: SparkSession, data_dir: str) -> DataFrame:
+    return on_all_cores(read_books(spark, data_dir))
+
+
 def tokenize_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's description, lower-cased and split at white space."""
     return vectors.tokenize(read_books(spark, data_dir), "description").select("book_id", "tokens", "token_count")
@@ -24,50 +28,48 @@ def index_category_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """A vector of 100 numbers for every word that occurs at least five times in the descriptions."""
-    return vectors.context_vectors(tokenize_descriptions(spark, data_dir))
+    return vectors.context_vectors(vectors.tokenize(_books(spark, data_dir), "description"))
 
 
 def embed_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book as the mean of the vectors of its description's words."""
-    return imputation.embed_descriptions(read_books(spark, data_dir))
+    return imputation.embed_descriptions(_books(spark, data_dir))
 
 
 def embed_descriptions_word2vec(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book as the mean of skip-gram Word2Vec vectors, for a vocabulary that fits in memory."""
-    return imputation.embed_descriptions(read_books(spark, data_dir), vectors.word2vec_vectors)
+    return imputation.embed_descriptions(_books(spark, data_dir), vectors.word2vec_vectors)
 
 
 def similar_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five books with the closest description vectors to each book, and the category that they suggest."""
-    return imputation.similar_books(read_books(spark, data_dir))
+    return imputation.similar_books(_books(spark, data_dir))
 
 
 def train_category_classifier(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Train and store a category classifier, and score training and held-out books with the reloaded model."""
-    return imputation.train_and_score_categories(read_books(spark, data_dir), model_path or new_folder(spark, "model"))
+    return imputation.train_and_score_categories(_books(spark, data_dir), model_path or new_folder(spark, "model"))
 
 
 def classify_description_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Categories predicted by logistic regression over the description vectors, for training and held-out books."""
-    return imputation.classify_embedded_books(read_books(spark, data_dir))
+    return imputation.classify_embedded_books(_books(spark, data_dir))
 
 
 def evaluate_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five-fold cross-validated precision and recall of category prediction, per category."""
-    return imputation.cross_validate_categories(read_books(spark, data_dir))
+    return imputation.cross_validate_categories(_books(spark, data_dir))
 
 
 def impute_book_categories(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Predict the categories of books that lack them, and replace a CSV folder with the result."""
-    folder = folder or new_folder(spark, "categories")
-    filled = imputation.impute_book_categories(read_books(spark, data_dir))
-    overwrite_csv(filled, folder)
-    return read_csv_folder(spark, folder, filled.schema)
+    filled = imputation.impute_book_categories(_books(spark, data_dir))
+    return replace_csv_and_read(filled, folder or new_folder(spark, "categories"))
 
 
 def impute_review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing and junk review scores from the review texts."""
-    return imputation.impute_review_scores(read_ratings(spark, data_dir))
+    return imputation.impute_review_scores(on_all_cores(read_ratings(spark, data_dir)))
 
 
 def impute_liquor_categories(spark: SparkSession, data_dir: str) -> DataFrame:

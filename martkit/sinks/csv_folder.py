@@ -16,7 +16,14 @@ from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructFi
 
 from martkit.functions.text import column
 
-_FORMAT = {"escape": '"', "lineSep": "\n", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_FORMAT = {
+    "escape": '"',
+    # Left at its default, NUL, this makes the parser drop NUL characters from values with quotes.
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
 _NESTED = (ArrayType, MapType, StructType, VectorUDT)
 
 
@@ -35,6 +42,12 @@ def append_csv(df: DataFrame, folder: str, single_file: bool = False) -> None:
     _write(df, folder, "append", single_file)
 
 
+def replace_csv_and_read(df: DataFrame, folder: str) -> DataFrame:
+    """`overwrite_csv`, and the rows that the folder then holds."""
+    overwrite_csv(df, folder)
+    return read_csv_folder(df.sparkSession, folder, df.schema)
+
+
 def read_csv_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The rows of a folder written by this module from a table with `schema`."""
     nested = [field for field in schema if isinstance(field.dataType, _NESTED)]

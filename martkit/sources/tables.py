@@ -43,3 +43,13 @@ def read_liquor(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per physical line of the landed CSV files."""
     return read_table(spark, data_dir, "landing_lines")
+
+
+def on_all_cores(table: DataFrame) -> DataFrame:
+    """Deal out a small table of few files ahead of heavy work per row. A large table is left as it is.
+
+    One task reads a whole Parquet row group, so such a table could otherwise keep a single core busy.
+    """
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    is_small = table.rdd.getNumPartitions() <= cores and len(table.inputFiles()) < cores
+    return table.repartition(cores) if is_small else table

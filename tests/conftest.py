@@ -14,7 +14,7 @@ from tests.odd_tables import odd_rows, write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    """A session in a zone with daylight saving time, on which no result may depend."""
+    """A session that retries a failed task once, in a zone with daylight saving time that must not matter."""
     derby_log = tmp_path_factory.mktemp("derby") / "derby.log"
     settings = {
         "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={derby_log}",
@@ -23,7 +23,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",
     }
-    session = build_session("local[*]", settings)
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -17,12 +17,12 @@ from martkit.queries.quality import realign_shifted_rows
 from martkit.sinks.csv_folder import append_csv, create_csv, overwrite_csv, read_csv_folder
 from martkit.sinks.stores import ParquetStore
 from martkit.sources import delivery
-from martkit.sources.csv_files import ingest_feed, read_csv, read_feed, read_lines
+from martkit.sources.csv_files import ingest_feed, read_csv, read_feed, read_lines, read_with_default_quoting
 from martkit.sources.feeds import BOOKS, ORDERS, RATINGS
 from martkit.sources.records import multi_line_records
 from martkit.sources.tables import read_books, read_ratings
 from martkit.workspace import small_table
-from tests.compare import assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.odd_tables import TEXTS
 
 ORDER_HEADER = ",".join(field.header for field in ORDERS.fields)
@@ -128,7 +128,7 @@ def test_swapped_columns_are_read_by_their_header(spark):
 def test_default_quoting_shifts_cells_and_realigning_moves_them_back(spark, tmp_path):
     descriptions = {0: "Plain, with a comma", 1: 'He said "stop", and left', 2: 'She said "go", then ran, fast'}
     path = write_csv(tmp_path / "books.csv", BOOKS, [(BOOK[0], text, *BOOK[2:]) for text in descriptions.values()])
-    misread = read_csv(spark, path, BOOKS.schema)
+    misread = read_with_default_quoting(spark, {BOOKS: path}).select(BOOKS.columns)
     assert [row.authors for row in misread.collect()] == ["['A B']", ' and left"', " then ran"]
     for shift, row in enumerate(realign_books(misread).collect()):
         assert row.shifted_by == shift
@@ -155,7 +155,9 @@ def test_realigning_keeps_every_row_and_restores_author_lists(spark, sample_dir)
 
 
 def test_a_csv_folder_gives_back_exactly_what_was_written(spark, tmp_path):
-    rows = [(number, text, None if text is None else [text, "", None]) for number, text in enumerate(TEXTS)]
+    rng = random.Random(6)
+    texts = TEXTS + ["".join(rng.choices('\0\r\n\ufeff#\\", \ta', k=4)) for _ in range(500)]
+    rows = [(number, text, None if text is None else [text, "", None]) for number, text in enumerate(texts)]
     table, folder = small_table(spark, rows, "id int, text string, items array<string>"), str(tmp_path / "out")
     create_csv(small_table(spark, [("stale",)], "other string"), folder)
     for _ in range(2):
@@ -165,6 +167,11 @@ def test_a_csv_folder_gives_back_exactly_what_was_written(spark, tmp_path):
         create_csv(table, folder)
 
 
+def test_books_are_exported_with_their_category_lists(spark, odd_dir, tmp_path):
+    sql = "SELECT book_id, title, description, string_split(categories, ', ') AS category_items FROM books"
+    assert_matches_sql(loads.export_books(read_books(spark, odd_dir), str(tmp_path)), sql, odd_dir)
+
+
 def test_vectors_and_structs_are_written_as_text(spark, tmp_path):
     table = spark.createDataFrame([(1, Vectors.sparse(3, {1: 0.5}))], ["id", "features"])
     table = table.withColumn("pair", F.struct("id"))

@@ -61,6 +61,11 @@ def test_every_frequent_token_gets_a_vector(odd_texts, learn):
     assert matrix.shape[1] == 100 and np.isfinite(matrix).all() and matrix.any(axis=1).all()
 
 
+def test_a_vocabulary_too_large_for_word2vec_is_still_learned(odd_texts, monkeypatch):
+    monkeypatch.setattr(vectors, "MAX_WORD2VEC_WORDS", 2)
+    assert_rows(vectors.word2vec_vectors(odd_texts), rows_of(vectors.context_vectors(odd_texts)))
+
+
 def test_vectors_do_not_depend_on_partitions_or_batches(odd_texts, configure):
     whole = vectors.context_vectors(odd_texts).orderBy("token").collect()
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
@@ -92,10 +97,10 @@ def test_a_text_is_the_mean_of_its_word_vectors(spark, odd_texts, configure, bro
         np.testing.assert_allclose(row.features, sum(found, np.zeros(8)) / max(len(tokens), 1), atol=1e-12)
 
 
-@pytest.mark.parametrize("embed, gap", [(learning.embed_descriptions, 0.3), (learning.embed_descriptions_word2vec, 0)])
-def test_books_of_one_category_get_similar_vectors(spark, sample_dir, embed, gap):
+@pytest.mark.parametrize("embed", [learning.embed_descriptions, learning.embed_descriptions_word2vec])
+def test_books_of_one_category_get_similar_vectors(spark, sample_dir, embed):
     books = embed(spark, sample_dir).join(read_books(spark, sample_dir).where("categories <> ''"), "book_id").collect()
-    assert similarity_gap([row.features for row in books], [row.categories for row in books]) > gap
+    assert similarity_gap([row.features for row in books], [row.categories for row in books]) > 0.3
 
 
 def test_neighbours_are_nearly_those_of_a_full_comparison(spark):

@@ -54,6 +54,12 @@ def test_latest_version_puts_null_lowest_and_nan_highest(spark):
     assert_rows(latest.drop("v"), [(1, "b"), (2, "d"), (3, "f")])
 
 
+def test_a_sort_spreads_tied_rows_on_request(spark, as_if_large):
+    copies = spark.range(0, 8000, numPartitions=8).selectExpr("1 AS amount")
+    sizes = relational.sort_desc(copies, "amount", many_ties=True).rdd.glom().map(len).collect()
+    assert sum(sizes) == 8000 and max(sizes) <= 2000
+
+
 def test_weeks_keep_their_iso_year_on_request(spark):
     orders = [(1, "TV", 1, 1.0, "01/02/19 10:00", None), (2, "TV", 1, 2.0, "12/30/19 10:00", None)]
     orders = small_table(spark, orders, ORDERS.schema)

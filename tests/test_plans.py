@@ -8,7 +8,7 @@ import pytest
 
 from martkit.plans import marts
 from martkit.queries import catalogue
-from martkit.sources.tables import read_books, read_liquor, read_orders, read_ratings
+from martkit.sources.tables import on_all_cores, read_books, read_liquor, read_orders, read_ratings
 from tests.compare import plan_of
 
 QUERIES = catalogue()
@@ -47,6 +47,12 @@ def test_reports_read_only_the_columns_they_use(spark, sample_dir, name, expecte
     assert columns_read(plan_of(QUERIES[name](spark, sample_dir))) == expected
 
 
+def test_only_small_tables_are_dealt_out(spark, sample_dir, configure):
+    assert shuffles(plan_of(on_all_cores(read_ratings(spark, sample_dir)))) == 1
+    configure("spark.sql.files.maxPartitionBytes", 1000)
+    assert shuffles(plan_of(on_all_cores(read_ratings(spark, sample_dir)))) == 0
+
+
 def test_slim_books_mart_reads_no_long_text(spark, sample_dir):
     plan = plan_of(marts.slim_books_mart(read_books(spark, sample_dir), read_ratings(spark, sample_dir)))
     assert not columns_read(plan) & {"description", "review_text"}

@@ -87,6 +87,12 @@ def test_a_restart_ends_like_an_unbroken_run_and_skips_finished_marts(spark, odd
         assert_rows(ParquetStore(spark, str(tmp_path)).read(table), expected)
 
 
+def test_the_audit_counts_rows_and_ids(spark, tmp_path):
+    store = ParquetStore(spark, str(tmp_path))
+    store.replace("liquorDataMart", spark.range(5).selectExpr("nullif(id % 3, 0) AS invoice_line_id"))
+    assert rows_of(refresh.audit_marts(store, [refresh.LIQUOR_MART])) == [("liquorDataMart", 5, 2)]
+
+
 @pytest.mark.parametrize("other_run", [None, "tomorrow"])
 def test_a_record_of_progress_ends_when_another_run_begins(spark, empty_dir, tmp_path, other_run):
     run(spark, empty_dir, tmp_path, "today")

@@ -10,10 +10,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from martkit.plans import loads, marts
+from martkit.sinks import jdbc
 from martkit.sinks.jdbc import BULK_LOAD, Connection, JdbcStore, LoadMismatchError, LoadSettings, scratch_database
 from martkit.sinks.stores import ParquetStore, TableExistsError, TableStore
 from martkit.sources.tables import read_books, read_liquor, read_orders, read_ratings
-from martkit.workspace import small_table
+from martkit.workspace import shared_folder, small_table
 from tests.compare import assert_rows, rows_of
 from tests.odd_tables import INF, NAN, TEXTS
 
@@ -109,6 +110,12 @@ def test_a_load_that_stays_wrong_fails(spark, database, monkeypatch):
         database.replace("numbers", spark.range(3))
 
 
+def test_a_dry_run_on_a_cluster_uses_the_shared_folder(spark, monkeypatch):
+    monkeypatch.setattr(jdbc, "runs_in_one_process", lambda spark: False)
+    with scratch_database(spark) as store:
+        assert isinstance(store, ParquetStore) and store.root.startswith(shared_folder(spark))
+
+
 def test_connections_are_built_without_showing_credentials(spark):
     mysql = Connection.mysql("db.example", "shop", "loader", "made-up-secret")
     sql_server = Connection.sql_server("db.example", "shop", "loader", "made-up-secret")
