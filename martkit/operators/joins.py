@@ -21,7 +21,7 @@ from martkit.functions.text import column
 from martkit.workspace import materialize_and_measure
 
 ROWS_PER_SALT = 10_000
-MAX_SALTS = 4096
+MAX_SALTS = 65_536
 # A key beyond this many has under half a percent of the work. It joins unsalted, where adaptive
 # execution can still split it.
 MAX_HOT_KEYS = 200

@@ -35,11 +35,6 @@ def _score_sums() -> list[Column]:
     ]
 
 
-def _sum_over_entries(figure: str) -> Column:
-    """Aggregate: a title's `figure`, once for each of the `count` catalogue entries that carry the title."""
-    return F.sum(F.col(figure) * F.col("count"))
-
-
 def book_score_summary(books: DataFrame, ratings: DataFrame) -> DataFrame:
     """Ratings, distinct raters and mean valid score of every catalogue entry; zero counts for an unrated one."""
     raters = F.count_distinct(F.nullif("user_id", F.lit(""))).alias("reviewer_count")
@@ -53,17 +48,20 @@ def category_scores_by_year(books: DataFrame, ratings: DataFrame) -> DataFrame:
     """Book-rating pairs and their mean valid score per cleaned `categories` text and UTC `review_year`."""
     year = F.year(dates.epoch_date(reviews.review_seconds(F.col("review_time")))).alias("review_year")
     title_years = _with_score(_titled(ratings)).groupBy("title", year).agg(*_score_sums())
-    entries = clean_columns(_titled(books), {"text": ["categories"]}).groupBy("title", "categories").count()
-    mean = F.try_divide(_sum_over_entries("score_sum"), _sum_over_entries("scored_count"))
-    years = entries.join(title_years, "title").groupBy("categories", "review_year")
-    return years.agg(_sum_over_entries("rating_count").alias("rating_count"), mean.alias("mean_score"))
+    # Ten digits of seconds end in the year 2286, which bounds the list of a title's years.
+    years = F.collect_list(F.struct("review_year", "rating_count", "scored_count", "score_sum")).alias("years")
+    entries = clean_columns(books.select("title", "categories"), {"text": ["categories"]})
+    pairs = lookup(entries, title_years.groupBy("title").agg(years), "title", "inner")
+    groups = pairs.select("categories", F.inline("years")).groupBy("categories", "review_year")
+    mean = F.try_divide(F.sum("score_sum"), F.sum("scored_count"))
+    return groups.agg(F.sum("rating_count").alias("rating_count"), mean.alias("mean_score"))
 
 
 def rated_categories(books: DataFrame, ratings: DataFrame) -> DataFrame:
     """Each `categories` text of rated books, null as '', with its number of book-rating `pairs`."""
-    entries = _titled(books).groupBy("title", F.coalesce("categories", F.lit("")).alias("categories")).count()
-    titles = _titled(ratings).groupBy("title").agg(F.count("*").alias("ratings"))
-    return entries.join(titles, "title").groupBy("categories").agg(_sum_over_entries("ratings").alias("pairs"))
+    entries = books.select("title", F.coalesce("categories", F.lit("")).alias("categories"))
+    rated = lookup(entries, _titled(ratings).groupBy("title").count(), "title", "inner")
+    return rated.groupBy("categories").agg(F.sum("count").alias("pairs"))
 
 
 def category_word_counts(books: DataFrame, ratings: DataFrame) -> DataFrame:

@@ -37,14 +37,15 @@ class InvoiceLines:
     """The current version of every liquor invoice line, stored under `root`.
 
     Runs of `ids_per_partition` consecutive ids share a partition, so an export of new lines and recent
-    corrections rewrites few of them. The runs wrap around at `partitions`, which bounds the number
-    of folders however the ids are spread.
+    corrections rewrites few of them. The runs wrap around at `partitions`, so scattered ids cannot
+    cause a flood of tiny files; a large partition is still written by many tasks. Both numbers must
+    stay the same for the life of the table.
     """
 
     spark: SparkSession
     root: str
     ids_per_partition: int = 1 << 22
-    partitions: int = 4096
+    partitions: int = 32
 
     @property
     def table(self) -> PartitionedTable:

@@ -22,6 +22,8 @@ from martkit.workspace import small_table
 log = logging.getLogger(__name__)
 
 PROGRESS_TABLE = "martRefreshProgress"
+# What a derived column is called in a table that has the CSV headers as its column names.
+DERIVED_HEADERS = {"order_date_only": "orderDateOnly"}
 
 FeedSource = Callable[[Feed], DataFrame]
 
@@ -96,7 +98,7 @@ def refresh_marts(
     finished = _resume(store, run_id)
     summary = []
     for mart in only:
-        renames = headers_by_name(*mart.feeds) if header_names else {}
+        renames = headers_by_name(*mart.feeds) | DERIVED_HEADERS if header_names else {}
         if mart.table in finished:
             log.info("%s was already replaced in run %s", mart.table, run_id)
         else:

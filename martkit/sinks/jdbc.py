@@ -106,6 +106,9 @@ class JdbcStore:
         self._load(table, rows, "overwrite")
 
     def create(self, table: str, rows: DataFrame) -> None:
+        # Looking first spares computing the rows. The write still refuses a table that appears in between.
+        if self.exists(table):
+            raise TableExistsError(table)
         try:
             self._load(table, rows, "errorifexists")
         except AnalysisException as error:
@@ -113,6 +116,14 @@ class JdbcStore:
                 raise TableExistsError(table) from None
             raise
 
+    def exists(self, table: str) -> bool:
+        """Whether the table can be opened. A database that is down fails at the next write."""
+        try:
+            self.spark.read.format("jdbc").options(**self.connection.options, dbtable=checked_name(table)).load()
+        except (Py4JJavaError, PySparkException):
+            return False
+        return True
+
     def read(self, table: str) -> DataFrame:
         """The stored rows, fetched over one connection per round trip's worth, up to the connection limit."""
         properties = {name: str(value) for name, value in self._options().items() if name != "numPartitions"}

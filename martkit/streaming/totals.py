@@ -84,7 +84,7 @@ class StoreTotals:
             money.subtotal(sale_amount()).alias("amount"),
         )
         subtotals = PartitionedTable(self.spark, f"{self.root}/subtotals")
-        subtotals.replace_partitions(changed)
+        subtotals.replace_partitions(changed.hint("rebalance", PARTITION))
         stores = subtotals.read().groupBy("store_number")
         totals = stores.agg(
             F.sum("lines").alias("line_count"),

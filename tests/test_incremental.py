@@ -69,6 +69,12 @@ def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
     assert_rows(lines.table.read().select("invoice_line_id", "sale_dollars"), [(5, 1.0), (15, 2.0)])
 
 
+def test_scattered_ids_make_few_files(spark, as_if_large, tmp_path):
+    versions = [(line << 22, date(2019, 1, 1), 1.0, 1, line) for line in range(3000)]
+    StoreTotals(spark, str(tmp_path)).apply(small_table(spark, versions, VERSION_SCHEMA), 0)
+    assert len(data_files(tmp_path)) < 100
+
+
 def test_a_correction_withdraws_its_line_from_another_store(spark, tmp_path):
     totals = StoreTotals(spark, str(tmp_path))
     original, corrected = (7, date(2019, 1, 1), 10.0, 1, 100), (7, date(2019, 3, 1), 4.5, 2, 200)

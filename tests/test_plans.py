@@ -39,7 +39,7 @@ def test_books_mart_shuffles_each_side_once(spark, sample_dir, as_if_large):
         ("top_products", {"product", "quantity_ordered", "price_each"}),
         ("revenue_daily", {"product", "quantity_ordered", "price_each", "order_date"}),
         ("price_total_by_title", {"title", "price"}),
-        ("category_word_counts", {"title", "categories"}),
+        ("category_word_counts", {"title", "categories", "count"}),
         ("input_row_counts", {"title"}),
     ],
 )

@@ -70,7 +70,8 @@ def test_files_reach_the_database_and_a_rerun_changes_nothing(spark, locations):
 
 def test_inferred_files_keep_their_own_columns_and_headers(spark, locations, tmp_path):
     store, source = ParquetStore(spark, str(tmp_path / "marts")), refresh.from_inferred_files(spark, locations)
-    refresh.refresh_marts(source, store, only=[refresh.LIQUOR_MART], header_names=True)
+    refresh.refresh_marts(source, store, only=[refresh.ELECTRONICS_MART, refresh.LIQUOR_MART], header_names=True)
+    assert {"Order Date", "orderDateOnly", "category"} < set(store.read("electronicsDataMart").columns)
     mart = store.read("liquorDataMart")
     assert mart.columns[:2] == ["Invoice Line", "Date"]
     assert rows_of(mart) == [(7, date(2015, 11, 20), 1, "Shop", "POINT (1 2)", "2015", "11", 47, 2.0, 1.0)]

@@ -48,6 +48,14 @@ def test_create_refuses_an_existing_table(spark, store):
     assert store.count("numbers") == (3,)
 
 
+def test_a_table_that_appears_during_a_load_is_not_overwritten(spark, database, monkeypatch):
+    database.create("numbers", spark.range(3))
+    monkeypatch.setattr(JdbcStore, "exists", lambda store, table: False)
+    with pytest.raises(TableExistsError):
+        database.create("numbers", spark.range(5))
+    assert database.count("numbers") == (3,)
+
+
 def test_other_failures_are_not_reported_as_refusals(spark, store):
     with pytest.raises(PySparkException):
         loads.create_once(store, "numbers", spark.range(3).select(F.raise_error(F.lit("no")).cast("int").alias("id")))
