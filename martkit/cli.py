@@ -64,14 +64,23 @@ def _add_query_options(command: argparse.ArgumentParser) -> None:
     command.set_defaults(run=_run_query)
     command.add_argument("name", choices=catalogue(), metavar="NAME")
     command.add_argument("--data", required=True, help=DATA_HELP)
+    command.add_argument("--target", help="folder for the tables, CSV files or model that the query stores")
     command.add_argument("--output", help="new folder for the result; without it the first rows are shown")
     command.add_argument("--format", choices=("parquet", "csv"), default="parquet")
 
 
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     query = catalogue()[args.name]
-    takes_connection = "connection" in inspect.signature(query).parameters
-    result = query(spark, args.data, **({"connection": Connection.from_environment()} if takes_connection else {}))
+    # A query may replace its whole folder, so it gets one of its own inside the target.
+    own_folder = f"{args.target}/{args.name}" if args.target else None
+    targets = {
+        "connection": Connection.from_environment(),
+        "store": ParquetStore(spark, args.target) if args.target else None,
+        "folder": own_folder,
+        "model_path": own_folder,
+    }
+    wanted = inspect.signature(query).parameters
+    result = query(spark, args.data, **{name: target for name, target in targets.items() if name in wanted})
     if not args.output:
         result.show(truncate=40)
     elif args.format == "csv":

@@ -11,6 +11,7 @@ from martkit import cli
 from martkit.plans import refresh
 from martkit.sinks.jdbc import scratch_database
 from martkit.sinks.stores import ParquetStore
+from martkit.sources.tables import read_orders
 from tests.compare import assert_rows, rows_of
 
 TABLES = [mart.table for mart in refresh.MARTS]
@@ -116,6 +117,20 @@ def test_command_lists_and_runs_queries(spark, command, sample_dir, tmp_path, ca
     assert spark.read.csv(f"{tmp_path}/top", header=True).count() == 10
 
 
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("liquor_mart", "liquorDataMart/*.parquet"),
+        ("impute_book_categories", "impute_book_categories/*.csv"),
+        ("train_category_classifier", "train_category_classifier/stages"),
+    ],
+)
+def test_command_keeps_what_a_query_stores_in_its_target(command, odd_dir, tmp_path, name, kept):
+    (tmp_path / "other table").mkdir()
+    command(f"query {name} --data {odd_dir} --target {tmp_path}")
+    assert list(tmp_path.glob(kept)) and (tmp_path / "other table").exists()
+
+
 def test_command_refreshes_one_mart_from_files(spark, command, locations, tmp_path):
     command(f"refresh --only electronicsDataMart --orders {locations['orders']} --warehouse {tmp_path}/marts")
     assert {path.name for path in (tmp_path / "marts").iterdir()} == {"electronicsDataMart", "orders_rejected"}
@@ -128,6 +143,13 @@ def test_command_takes_in_a_delivery(command, odd_dir, tmp_path, table):
     assert list(tmp_path.rglob("*.parquet"))
 
 
+def test_command_runs_a_stream_until_it_has_caught_up(spark, command, odd_dir, tmp_path):
+    orders = read_orders(spark, odd_dir)
+    orders.write.parquet(f"{tmp_path}/inbox")
+    command(f"stream electronics-mart --inbox {tmp_path}/inbox --target {tmp_path}/mart --checkpoint {tmp_path}/saved")
+    assert spark.read.parquet(f"{tmp_path}/mart").count() == orders.count()
+
+
 @pytest.mark.parametrize("line", ["refresh --warehouse w", "refresh --data d", "query unknown --data d"])
 def test_incomplete_commands_are_refused(command, line):
     with pytest.raises(SystemExit):
