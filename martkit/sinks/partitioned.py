@@ -12,6 +12,9 @@ from martkit.operators.aggregates import latest_per_key
 
 PARTITION = "part"
 
+# Every task of a merge writes a file per partition. Beyond this many, regrouping the rows first is worth a shuffle.
+_FEW_PARTITIONS = 8
+
 
 @dataclass(frozen=True)
 class PartitionedTable:
@@ -50,7 +53,7 @@ class PartitionedTable:
         touched = [row[PARTITION] for row in batch.select(PARTITION).distinct().collect()]
         if touched:
             merged = latest_per_key(batch.unionByName(self.read_partitions(touched)), [PARTITION, *keys], version)
-            self.replace_partitions(merged.hint("rebalance", PARTITION))
+            self.replace_partitions(merged.hint("rebalance", PARTITION) if len(touched) > _FEW_PARTITIONS else merged)
         return touched
 
     def _create_if_absent(self, rows: DataFrame) -> None:
