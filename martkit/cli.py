@@ -22,6 +22,7 @@ from martkit.streaming.jobs import STREAM_JOBS, start_job
 from martkit.workspace import discard_scratch
 
 DATA_HELP = "folder of the landed Parquet tables"
+REFRESHABLE_MARTS = (*refresh.MARTS, refresh.TYPED_BOOKS_MART)
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -91,7 +92,7 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _add_refresh_options(command: argparse.ArgumentParser) -> None:
     command.set_defaults(run=_run_refresh)
-    feeds, tables = [feed.name for feed in FEEDS], [mart.table for mart in refresh.MARTS]
+    feeds, tables = [feed.name for feed in FEEDS], [mart.table for mart in REFRESHABLE_MARTS]
     for feed in feeds:
         command.add_argument(f"--{feed}", nargs="+", metavar="PATH", help=f"CSV files or patterns of the {feed} feed")
     command.add_argument("--data", help=f"{DATA_HELP}, to read instead of CSV files")
@@ -105,7 +106,7 @@ def _add_refresh_options(command: argparse.ArgumentParser) -> None:
 
 
 def _chosen_marts(args: argparse.Namespace) -> list[refresh.Mart]:
-    return [mart for mart in refresh.MARTS if not args.only or mart.table in args.only]
+    return [mart for mart in REFRESHABLE_MARTS if mart.table in args.only] if args.only else list(refresh.MARTS)
 
 
 def _run_refresh(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -112,7 +112,9 @@ def books_mart_typed(books: DataFrame, ratings: DataFrame) -> DataFrame:
         total_votes.alias("total_votes"),
         dates.epoch_text(reviews.review_seconds(F.col("review_time"))).alias("reviewed_at"),
     )
-    return join_inner(books.select("book_id", "title", year.alias("published_year")), typed_ratings, "title")
+    # Books are numbered on landing, so those that come straight from files have no id.
+    entry = ["book_id", "title"] if "book_id" in books.columns else ["title"]
+    return join_inner(books.select(*entry, year.alias("published_year")), typed_ratings, "title")
 
 
 def validate_orders(orders: DataFrame) -> DataFrame:

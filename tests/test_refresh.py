@@ -137,6 +137,13 @@ def test_command_refreshes_one_mart_from_files(spark, command, locations, tmp_pa
     assert spark.read.parquet(f"{tmp_path}/marts/electronicsDataMart").count() == 2
 
 
+def test_command_builds_the_typed_books_mart_from_files(spark, command, locations, tmp_path):
+    files = f"--books {locations['books']} --ratings {locations['ratings']} --multi-line books"
+    command(f"refresh --only booksDataMartTyped {files} --warehouse {tmp_path}/marts")
+    mart = spark.read.parquet(f"{tmp_path}/marts/booksDataMartTyped")
+    assert_rows(mart.select("title", "price"), [("Tides", 12.99), ("Tides", None)])
+
+
 @pytest.mark.parametrize("table", ["electronics-mart", "invoice-lines"])
 def test_command_takes_in_a_delivery(command, odd_dir, tmp_path, table):
     command(f"update {table} --data {odd_dir} --target {tmp_path}")
