@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _RUN_ID = uuid.uuid4().hex
 
 
@@ -85,8 +86,15 @@ def _run_folder(spark: SparkSession) -> str:
 
 
 def _write_and_scan(df: DataFrame, folder: str) -> DataFrame:
-    df.write.parquet(folder)
-    return df.sparkSession.read.schema(df.schema).parquet(folder)
+    """Nothing reads the shuffles behind a stored result again, so Spark is told to free their disk at once."""
+    spark = df.sparkSession
+    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+    try:
+        df.write.parquet(folder)
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 def _remove_own_folder(spark: SparkSession, folder: str) -> None:
