@@ -5,7 +5,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.llm import jaccard_join, mixing, packing, quality, secret_scan, token_counts
+from martkit.llm import (
+    jaccard_join,
+    language_model,
+    mixing,
+    packing,
+    quality,
+    search,
+    secret_scan,
+    suffix_dedup,
+    token_counts,
+)
 from martkit.llm.corpus import in_fold, read_documents, read_labels
 from martkit.llm.vocabularies import tokenizer_path
 
@@ -15,6 +25,33 @@ COUNTING_TOKENIZER = "word_bpe_49k.json"
 SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SCALE = 1.5
 MAX_COPIES = 2
+QUERY_EVERY = 50
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability, from a model that has not seen the seventh marked `held_out`."""
+    docs, held_out = read_documents(spark, data_dir), in_fold(2, 7)
+    model = language_model.fit_language_model(docs.where(~held_out))
+    return language_model.score_documents(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("bigint").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats 100 bytes or more from earlier, and a digest of what remains."""
+    return suffix_dedup.remove_repeats(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +104,13 @@ def mix_plan(docs: DataFrame) -> DataFrame:
     return mixing.plan_mix(docs, mixing.cyclic_weights(docs, SOURCE_WEIGHTS), MIX_SCALE, MAX_COPIES)
 
 
+def related_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best BM25 matches among all documents for the whole text of every fiftieth one."""
+    docs = read_documents(spark, data_dir)
+    queries = docs.where(F.col("doc_id") % QUERY_EVERY == 0).select(F.col("doc_id").alias("query_id"), "text")
+    return search.search(search.build_index(docs), queries)
+
+
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score. A quarter of the labels is held out, to measure the classifier on."""
     docs = read_documents(spark, data_dir)
