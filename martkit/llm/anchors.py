@@ -22,33 +22,40 @@ _SLICE_BYTES = 8 << 20
 _PLACE_BITS = 16
 _ANCHORS_PER_BUCKET = 500_000
 _RECORD = np.dtype(
-    [("anchor", "i8"), ("doc", "i8"), ("version", "i4"), ("base", "i4"), ("offset", "i4"), ("windows", "i4")]
+    {
+        "names": ["anchor", "content", *STRETCH, "offset", "windows", "is_copy"],
+        "formats": ["i8", "i8", "i8", "i4", "i4", "i4", "i4", "?"],
+    }
 )
-_PIECES_SCHEMA = "anchor bigint, doc bigint, version int, base int, offset int, windows int"
+_PIECE_FIELDS = ["anchor", *STRETCH, "offset", "windows", "is_copy"]
+_PIECES_SCHEMA = "anchor bigint, doc bigint, version int, base int, offset int, windows int, is_copy boolean"
 
 
-def shared_pieces(stretches: DataFrame, total_bytes: int, width: int, reach: int) -> DataFrame:
-    """The pieces whose anchor occurs more than once, in `stretches` of `bytes` that `STRETCH` identifies.
+def shared_pieces(stretches: DataFrame, total_bytes: int, width: int, reach: int, collapse: bool) -> DataFrame:
+    """The pieces that share their anchor with another, in `stretches` of `bytes` that `STRETCH` identifies.
 
     One row per stretch that has any, with its `pieces`: `offset` of the first window, `windows`, `anchor`. An
     anchor is one of `reach` substrings of a window; a smaller reach takes more anchors and keeps fewer windows.
+    With `collapse`, pieces with the same bytes count as their first, and the later ones are marked `is_copy`.
     """
     partitions = int(stretches.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(partitions, 2 * total_bytes // (reach + 1) // _ANCHORS_PER_BUCKET)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, _SLICE_BYTES, "bytes"):
-            yield _dealt(_pieces(batch, width, reach), buckets)
+            yield _dealt(*_alone_and_shared(_pieces(batch, width, reach, collapse), collapse), buckets)
 
     def keep_shared(table: pa.Table) -> pa.Table:
         records = bytes_of(table["records"].combine_chunks())[0].view(_RECORD)
         if table["bucket"][0].as_py() >= 0:
-            records = records[_repeats(records["anchor"])[0] & (records["windows"] > 0)]
-        return pa.table({name: np.ascontiguousarray(records[name]) for name in _RECORD.names})
+            records = _alone_and_shared(records, collapse)[1]
+        records = records[records["windows"] > 0]
+        return pa.table({name: np.ascontiguousarray(records[name]) for name in _PIECE_FIELDS})
 
     dealt = stretches.select(*STRETCH, "bytes").mapInArrow(deal, "bucket bigint, records binary")
     shared = dealt.repartition(partitions, "bucket").groupBy("bucket").applyInArrow(keep_shared, _PIECES_SCHEMA)
-    return shared.groupBy(*STRETCH).agg(F.collect_set(F.struct("offset", "windows", "anchor")).alias("pieces"))
+    pieces = F.collect_set(F.struct("offset", "windows", "anchor", "is_copy"))
+    return shared.groupBy(*STRETCH).agg(pieces.alias("pieces"))
 
 
 def eight_byte_view(data: np.ndarray) -> np.ndarray:
@@ -69,7 +76,7 @@ def _first_bytes(count: int) -> np.uint64:
     return np.uint64((1 << 8 * min(count, 8)) - 1)
 
 
-def _pieces(batch: pa.RecordBatch, width: int, reach: int) -> np.ndarray:
+def _pieces(batch: pa.RecordBatch, width: int, reach: int, with_content: bool) -> np.ndarray:
     data, bounds = bytes_of(batch["bytes"])
     if len(data) < width:
         return np.zeros(0, _RECORD)
@@ -80,11 +87,16 @@ def _pieces(batch: pa.RecordBatch, width: int, reach: int) -> np.ndarray:
     owners = np.searchsorted(bounds[1:-1], cuts[:-1], "right")
     is_piece = (cuts[:-1] < ends[owners]) & (np.diff(cuts) > 0)
     starts, owners = cuts[:-1][is_piece], owners[is_piece]
-    records = np.empty(len(starts), _RECORD)
+    records = np.zeros(len(starts), _RECORD)
     records["anchor"] = fingerprints(numbers, anchors[np.searchsorted(changes, starts, "right") - 1], anchor_bytes)
     records["offset"], records["windows"] = starts - bounds[owners], np.diff(cuts)[is_piece]
     for name in STRETCH:
         records[name] = batch[name].to_numpy()[owners]
+    if with_content:
+        # A piece has at most `reach` windows, so its first window and its last `reach` bytes cover it.
+        tails = fingerprints(numbers, starts + records["windows"] - 1 + width - reach, reach)
+        heads = fingerprints(numbers, starts, width) + records["windows"]
+        records["content"] = scramble(heads.view(np.uint64)).view(np.int64) ^ tails
     return records
 
 
@@ -107,33 +119,51 @@ def _minimizers(numbers: np.ndarray, reach: int, anchor_bytes: int) -> tuple[np.
     return changes[is_new], anchors[is_new]
 
 
-def _repeats(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Whether each key occurs more than once, and the place of one occurrence of each that does."""
-    order = np.argsort(keys)
-    ordered = keys[order]
-    equals_previous = np.concatenate([[False], ordered[1:] == ordered[:-1]])[: len(keys)]
-    equals_next = np.roll(equals_previous, -1)
-    is_repeated = np.empty(len(keys), bool)
-    is_repeated[order] = equals_previous | equals_next
-    return is_repeated, order[equals_next & ~equals_previous]
+def _alone_and_shared(records: np.ndarray, collapse: bool) -> tuple[np.ndarray, np.ndarray]:
+    """The records that have their anchor to themselves, and the others in anchor order, with the copies last."""
+    order = np.argsort(records["anchor"])
+    is_alone = np.empty(len(records), bool)
+    is_alone[order] = _stands_alone(records["anchor"][order])
+    alone, shared = records[is_alone], records[order[~is_alone[order]]]
+    if not collapse:
+        return alone, shared
+    fields = ["anchor", "content", *STRETCH, "offset"]
+    shared = shared[np.lexsort([shared[name] for name in reversed(fields)])]
+    # A repeated row brings the same piece at the same position again, which is no copy.
+    shared = shared[_opens_run(*(shared[name] for name in fields))]
+    is_first = _opens_run(shared["anchor"], shared["content"])
+    firsts, copies = shared[is_first], shared[~is_first]
+    copies["is_copy"], copies["anchor"], copies["content"] = True, 0, 0
+    is_alone = _stands_alone(firsts["anchor"])
+    return np.concatenate([alone, firsts[is_alone]]), np.concatenate([firsts[~is_alone], copies])
 
 
-def _dealt(records: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """The records, packed by the bucket of their anchor.
+def _opens_run(*columns: np.ndarray) -> np.ndarray:
+    opens = np.ones(len(columns[0]), bool)
+    opens[1:] = np.any([column[1:] != column[:-1] for column in columns], axis=0)
+    return opens
 
-    Those whose anchor repeats within this batch need no bucket and go to a negative one of their own. One
-    witness without windows goes in their place, so a very common anchor loads its bucket once per batch.
+
+def _stands_alone(ordered: np.ndarray) -> np.ndarray:
+    opens = _opens_run(ordered)
+    return opens & np.roll(opens, -1)
+
+
+def _dealt(alone: np.ndarray, shared: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """A batch's records, packed by the bucket of their anchor.
+
+    Those that are `shared` within the batch are settled, and go to a negative bucket of their own. One witness
+    without windows stands in for them, so a very common anchor loads its bucket only once per batch.
     """
-    is_repeated, examples = _repeats(records["anchor"])
-    witnesses = records[examples]
-    witnesses["windows"] = 0
-    asked = np.concatenate([records[~is_repeated], witnesses])
+    anchors = shared["anchor"][~shared["is_copy"]]
+    witnesses = np.zeros(_opens_run(anchors).sum(), _RECORD)
+    witnesses["anchor"] = anchors[_opens_run(anchors)]
+    asked = np.concatenate([alone, witnesses])
     bucket_of = asked["anchor"] % buckets
     order = np.argsort(bucket_of)
     numbers, firsts = np.unique(bucket_of[order], return_index=True)
     packs = dict(zip(numbers.tolist(), np.split(asked[order], firsts[1:])))
-    if len(examples):
-        settled = records[is_repeated]
-        packs[-1 - (hash(tuple(settled[0].tolist())) & (1 << 62) - 1)] = settled
+    if len(shared):
+        packs[-1 - hash(shared[0].tolist()) % (1 << 62)] = shared
     columns = [pa.array(packs, pa.int64()), pa.array([pack.tobytes() for pack in packs.values()], pa.binary())]
     return pa.record_batch(columns, ["bucket", "records"])

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ _BLOCK_BYTES = 1 << 20
 _SLOT_BITS = 24
 _POSITION = np.dtype([("doc", "i8"), ("version", "i4"), ("start", "i4")])
 _PAIRS_SCHEMA = "left bigint, right bigint, doc bigint, version int, start int, slot bigint, repeats boolean"
-_BLOCKS_SCHEMA = "block bigint, positions binary, ranks binary"
+_BLOCKS_SCHEMA = "block bigint, stretches binary, ranks array<binary>"
 _RUNS_SCHEMA = "doc bigint, version int, start int, windows int"
 
 
@@ -37,23 +38,33 @@ def later_occurrences(stretches: DataFrame, width: int, seed_bytes: int) -> Data
     sends each of its distinct pairs once, so a very common string brings one row per block to the sort.
     """
     seed_bytes = min(seed_bytes, (width + 1) // 2)
-    offsets = _part_offsets(seed_bytes, width)
+    seeds = _Seeds(_part_offsets(seed_bytes, width), seed_bytes)
 
-    def seed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_seeded(batch, offsets, seed_bytes) for batch in slices(batches, _BLOCK_BYTES, "bytes"))
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, _BLOCK_BYTES, "bytes"):
+            stream = pa.BufferOutputStream()
+            with pa.ipc.new_stream(stream, batch.schema) as writer:
+                writer.write_batch(batch)
+            yield pa.record_batch({"stretches": [stream.getvalue().to_pybytes()]})
 
-    blocks = stretches.mapInArrow(seed, "positions binary, ranks binary")
-    blocks = blocks.withColumn("block", F.monotonically_increasing_id())
+    blocks = stretches.select("doc", "version", "base", "bytes", "pieces").mapInArrow(pack, "stretches binary")
+    blocks = blocks.select(F.monotonically_increasing_id().alias("id"), "stretches")
     # Partition numbers start at bit 33 of these ids; moved down, they leave room for the slots of a block.
-    blocks = blocks.withColumn("block", F.shiftright("block", 33) * (1 << 16) + F.col("block") % (1 << 33))
-    with ExitStack() as earlier_round:
-        parts = len(offsets)
+    number = F.shiftright("id", 33) * (1 << 16) + F.col("id") % (1 << 33)
+    blocks = blocks.select(number.alias("block"), "stretches", F.array().cast("array<binary>").alias("ranks"))
+    with ExitStack() as last_copy:
+        parts = len(seeds.offsets)
         while True:
-            with earlier_round.pop_all():
-                blocks, remaining = earlier_round.enter_context(temporary_copy(blocks))
+            with last_copy.pop_all():
+                blocks, remaining = last_copy.enter_context(temporary_copy(blocks))
             if parts <= 2 or not remaining:
-                return materialize(_with_ranks(blocks, _later_runs, _RUNS_SCHEMA), "repeats")
-            blocks, parts = _with_ranks(blocks, _reranked, _BLOCKS_SCHEMA), parts // 2
+                return materialize(_ranked(blocks, seeds, _Block.later_runs, _RUNS_SCHEMA), "repeats")
+            blocks, parts = _ranked(blocks, seeds, _Block.reranked, _BLOCKS_SCHEMA), parts // 2
+
+
+class _Seeds(NamedTuple):
+    offsets: np.ndarray
+    length: int
 
 
 def _part_offsets(length: int, width: int) -> np.ndarray:
@@ -65,77 +76,87 @@ def _part_offsets(length: int, width: int) -> np.ndarray:
     return offsets
 
 
-def _seeded(batch: pa.RecordBatch, offsets: np.ndarray, seed_bytes: int) -> pa.RecordBatch:
+def _seeded(batch: pa.RecordBatch, seeds: _Seeds) -> tuple[np.ndarray, np.ndarray]:
+    """The positions of the batch's windows in order, and the first rank of each of their parts."""
     data, bounds = bytes_of(batch["bytes"])
     pieces = batch["pieces"].flatten()
-    windows = pieces.field("windows").to_numpy()
-    owners = np.repeat(np.repeat(np.arange(len(batch)), batch["pieces"].value_lengths().to_numpy()), windows)
-    within = ranges(pieces.field("offset").to_numpy(), windows)
-    positions = np.empty(len(within), _POSITION)
-    positions["doc"], positions["version"] = batch["doc"].to_numpy()[owners], batch["version"].to_numpy()[owners]
-    positions["start"] = batch["base"].to_numpy()[owners] + within
-    order = np.lexsort([positions[name] for name in reversed(POSITION)])
-    ranks = fingerprints(eight_byte_view(data), (bounds[owners] + within)[order, None] + offsets, seed_bytes)
-    return pa.record_batch({"positions": [positions[order].tobytes()], "ranks": [ranks.tobytes()]})
+    owners = np.repeat(np.arange(len(batch)), batch["pieces"].value_lengths().to_numpy())
+    offsets, windows = pieces.field("offset").to_numpy(), pieces.field("windows").to_numpy()
+    docs, versions, bases = (batch[name].to_numpy()[owners] for name in ("doc", "version", "base"))
+    order = np.lexsort([bases + offsets, versions, docs])
+    windows = windows[order]
+    positions = np.empty(windows.sum(), _POSITION)
+    positions["doc"], positions["version"] = docs[order].repeat(windows), versions[order].repeat(windows)
+    positions["start"] = ranges((bases + offsets)[order], windows)
+    places = ranges((bounds[owners] + offsets)[order], windows)[:, None] + seeds.offsets
+    return positions, fingerprints(eight_byte_view(data), places, seeds.length)
 
 
 class _Block:
-    """Positions in order, and the distinct pairs of neighbouring ranks among their parts, each in a slot."""
-
-    def __init__(self, rows: pa.RecordBatch | pa.Table, row: int = 0) -> None:
-        self.number = rows["block"][row].as_py()
-        self.positions = np.frombuffer(rows["positions"][row].as_py(), _POSITION)
-        pairs = np.frombuffer(rows["ranks"][row].as_py(), np.int64).reshape(-1, 2)
-        order = np.lexsort(pairs.T)
-        ordered = pairs[order]
-        is_new = np.concatenate([[True], (ordered[1:] != ordered[:-1]).any(axis=1)])
-        slots = np.empty(len(pairs), np.int64)
-        slots[order] = np.cumsum(is_new) - 1
-        self.slots = slots.reshape(len(self.positions), -1)
-        self.pairs, self.first_holders = ordered[is_new], order[is_new] // self.slots.shape[1]
-        self.names = (self.number << _SLOT_BITS) + np.arange(len(self.pairs))
-
-    def ranks(self, answers: pa.Table) -> np.ndarray:
-        """The rank of each slot, or -1 if its pair is unique."""
-        ranks = np.full(len(self.pairs), -1)
-        ranks[answers["slot"].to_numpy() - self.names[0]] = answers["rank"].to_numpy()
-        return ranks
-
-
-def _distinct_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in (_Block(batch, row) for batch in batches for row in range(len(batch))):
-        firsts = block.positions[block.first_holders]
-        columns = {"left": block.pairs[:, 0], "right": block.pairs[:, 1], **{name: firsts[name] for name in POSITION}}
-        columns |= {"slot": block.names, "repeats": np.bincount(block.slots.ravel()) > 1}
-        yield pa.record_batch({name: np.ascontiguousarray(values) for name, values in columns.items()})
-
-
-def _with_ranks(blocks: DataFrame, use: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
-    """Sort all pairs by value and position, rank each by the slot that holds it first, and `use` that per block."""
+    """Positions in order, and the distinct pairs of neighbouring ranks among their parts, each in a slot.
+
+    A stored block holds only its text and the ranks that each round gave its slots, a small fraction of this.
+    """
+
+    def __init__(self, rows: pa.RecordBatch | pa.Table, seeds: _Seeds) -> None:
+        self.number, self._stretches, self._rounds = (rows[name][0].as_py() for name in ("block", "stretches", "ranks"))
+        self.positions, ranks = _seeded(pa.ipc.open_stream(self._stretches).read_next_batch(), seeds)
+        self._pair_up(ranks)
+        for slot_ranks in self._rounds:
+            ranks = np.frombuffer(slot_ranks, np.int64)[self.slots]
+            remains = (ranks >= 0).all(axis=1)
+            self.positions = self.positions[remains]
+            self._pair_up(ranks[remains])
+
+    def distinct_pairs(self) -> pa.RecordBatch:
+        """Each slot's pair, the first position that holds it, and whether it `repeats` within the block."""
+        firsts = self.positions[self.first_holders]
+        columns = {"left": self.pairs[:, 0], "right": self.pairs[:, 1], **{name: firsts[name] for name in POSITION}}
+        columns |= {"slot": self.names, "repeats": np.bincount(self.slots.ravel()) > 1}
+        return pa.record_batch({name: np.ascontiguousarray(values) for name, values in columns.items()})
+
+    def reranked(self, ranks: np.ndarray) -> pa.Table:
+        """The block for the next round, unless all its positions have turned out unique."""
+        block = {"block": [self.number], "stretches": [self._stretches], "ranks": [[*self._rounds, ranks.tobytes()]]}
+        return pa.table(block).slice(0, int((ranks[self.slots] >= 0).all(axis=1).any()))
+
+    def later_runs(self, ranks: np.ndarray) -> pa.Table:
+        """After the last round, all positions but the first of each rank, as runs of neighbours."""
+        is_later = np.ones(len(self.positions), bool)
+        is_later[self.first_holders[(ranks < 0) | (ranks == self.names)]] = False
+        later = self.positions[is_later]
+        docs, versions, starts = (np.diff(later[name]) for name in POSITION)
+        firsts = np.flatnonzero(np.concatenate([[True], (docs != 0) | (versions != 0) | (starts != 1)])[: len(later)])
+        windows = np.diff(firsts, append=len(later)).astype(np.int32)
+        return pa.table({name: later[name][firsts] for name in POSITION} | {"windows": windows})
+
+    def _pair_up(self, ranks: np.ndarray) -> None:
+        pairs = ranks.reshape(-1, 2)
+        slots = pa.Array.from_buffers(pa.binary(16), len(pairs), [None, pa.py_buffer(pairs)]).dictionary_encode()
+        slots = slots.indices.to_numpy()
+        firsts = np.flatnonzero(np.diff(np.maximum.accumulate(slots), prepend=-1))
+        self.slots = slots.reshape(len(ranks), -1)
+        self.pairs, self.first_holders = pairs[firsts], firsts // self.slots.shape[1]
+        self.names = (self.number << _SLOT_BITS) + np.arange(len(firsts))
+
+
+def _ranked(blocks: DataFrame, seeds: _Seeds, use: Callable[[_Block, np.ndarray], pa.Table], schema: str) -> DataFrame:
+    """Sort all pairs by value and position, and `use` each block's ranks: a pair's first slot, or -1 if unique."""
+
+    def distinct_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_Block(batch.slice(row), seeds).distinct_pairs() for batch in batches for row in range(len(batch)))
+
+    def apply(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        block = _Block(rows, seeds)
+        ranks = np.full(len(block.pairs), -1)
+        ranks[answers["slot"].to_numpy() - block.names[0]] = answers["rank"].to_numpy()
+        return use(block, ranks)
+
     equal_pairs = Window.partitionBy("left", "right").orderBy(*POSITION)
     equal_pairs = equal_pairs.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = blocks.mapInArrow(_distinct_pairs, _PAIRS_SCHEMA).withColumns(
+    ranked = blocks.mapInArrow(distinct_pairs, _PAIRS_SCHEMA).withColumns(
         {"rank": F.first("slot").over(equal_pairs), "holders": F.count("*").over(equal_pairs)}
     )
     answers = ranked.where(F.col("repeats") | (F.col("holders") > 1))
     answers = answers.select(F.shiftright("slot", _SLOT_BITS).alias("owner"), "slot", "rank")
-    return blocks.groupBy("block").cogroup(answers.groupBy("owner")).applyInArrow(use, schema)
-
-
-def _reranked(rows: pa.Table, answers: pa.Table) -> pa.Table:
-    block = _Block(rows)
-    ranks = block.ranks(answers)[block.slots]
-    remains = (ranks >= 0).all(axis=1)
-    columns = [[block.number], [block.positions[remains].tobytes()], [ranks[remains].tobytes()]]
-    return pa.table(columns, ["block", "positions", "ranks"]).slice(0, int(remains.any()))
-
-
-def _later_runs(rows: pa.Table, answers: pa.Table) -> pa.Table:
-    block = _Block(rows)
-    ranks, is_later = block.ranks(answers), np.ones(len(block.positions), bool)
-    is_later[block.first_holders[(ranks < 0) | (ranks == block.names)]] = False
-    later = block.positions[is_later]
-    steps = [np.diff(later[name]) for name in POSITION]
-    firsts = np.flatnonzero(np.concatenate([[True], (steps[0] != 0) | (steps[1] != 0) | (steps[2] != 1)])[: len(later)])
-    windows = np.diff(firsts, append=len(later)).astype(np.int32)
-    return pa.table({name: later[name][firsts] for name in POSITION} | {"windows": windows})
+    return blocks.groupBy("block").cogroup(answers.groupBy("owner")).applyInArrow(apply, schema)

@@ -3,7 +3,7 @@
 This is the exact-substring deduplication of Lee et al., "Deduplicating Training Data Makes Language Models
 Better" (2022), on suffixes ranked by prefix doubling. Ranking every byte position would shuffle some sixty
 times the corpus, so two exact reductions come first: windows with a unique anchor are discarded, and of
-pieces with equal bytes only the first is ranked.
+pieces with equal bytes only the first is ranked. Strings are compared by 64-bit fingerprints.
 """
 
 from __future__ import annotations
@@ -51,54 +51,45 @@ def remove_repeats(docs: DataFrame, width: int = 100, seed_bytes: int = 25) -> D
 
 
 def _repeated_windows(texts: DataFrame, width: int, seed_bytes: int) -> DataFrame:
-    """Per document, signed `runs` of windows that add up to 1 for a repeat and to 0 for any other window.
-
-    All pieces with a shared anchor count as repeats. The first of each set of equal pieces is taken back, and
-    those of its windows that prefix doubling finds at an earlier position count again.
-    """
+    """Per document, the `runs` of windows that also start earlier: in copies of a piece, or by prefix doubling."""
     with ExitStack() as scratch:
 
         def stored(df: DataFrame) -> DataFrame:
             return scratch.enter_context(temporary_copy(df))[0]
 
-        shared = stored(shared_pieces(texts, _total_bytes(texts), width, reach=width * 3 // 5 + 1))
-        firsts = stored(_first_of_equal_pieces(texts.join(shared, STRETCH), width))
-        in_doubt = shared_pieces(firsts, _total_bytes(firsts), width, reach=width // 16 + 1)
+        shared = stored(shared_pieces(texts, _total_bytes(texts), width, reach=width * 3 // 5 + 1, collapse=True))
+        firsts = stored(_cut_out(texts, shared, width))
+        in_doubt = stored(shared_pieces(firsts, _total_bytes(firsts), width, reach=width // 16 + 1, collapse=False))
         # Equal windows have equal anchors, so in this order most of them meet in a block before Spark sorts.
-        in_doubt = firsts.join(stored(in_doubt), STRETCH).hint("rebalance", "anchor").sortWithinPartitions("anchor")
-        later = later_occurrences(in_doubt, width, seed_bytes)
-        runs = shared.select(*_DOCUMENT, F.inline("pieces")).select(*_DOCUMENT, _run("offset", 1))
-        runs = runs.union(firsts.select(*_DOCUMENT, _run("base", -1))).union(later.select(*_DOCUMENT, _run("start", 1)))
-        return materialize(runs.groupBy(*_DOCUMENT).agg(F.collect_list("run").alias("runs")), "runs")
+        in_doubt = firsts.join(in_doubt, STRETCH).hint("rebalance", "anchor").sortWithinPartitions("anchor")
+        copies = shared.select(*_DOCUMENT, F.inline("pieces")).where("is_copy")
+        runs = later_occurrences(in_doubt, width, seed_bytes).union(copies.select(*_DOCUMENT, "offset", "windows"))
+        runs = runs.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("start", "windows")).alias("runs"))
+        return materialize(runs, "runs")
 
 
 def _total_bytes(stretches: DataFrame) -> int:
     return stretches.agg(F.sum(F.length("bytes"))).first()[0] or 0
 
 
-def _run(start: str, sign: int) -> Column:
-    return F.struct(F.col(start).alias("start"), "windows", F.lit(sign).alias("sign")).alias("run")
-
+def _cut_out(texts: DataFrame, shared: DataFrame, width: int) -> DataFrame:
+    """The shared pieces that are no copies, each as a stretch of its own."""
 
-def _first_of_equal_pieces(texts: DataFrame, width: int) -> DataFrame:
-    def with_bytes(piece: Column) -> Column:
-        return piece.withField("piece", F.substr("bytes", piece["offset"] + 1, piece["windows"] + width - 1))
+    def stretch(piece: Column) -> Column:
+        content = F.substr("bytes", piece["offset"] + 1, piece["windows"] + width - 1)
+        return F.struct(piece["offset"].alias("base"), piece["anchor"].alias("anchor"), content.alias("bytes"))
 
-    pieces = texts.select(*_DOCUMENT, F.inline(F.transform("pieces", with_bytes)))
-    first = F.min(F.struct(*_DOCUMENT, F.col("offset").alias("base"))).alias("first")
-    firsts = pieces.groupBy("anchor", "windows", F.col("piece").alias("bytes")).agg(first)
-    return firsts.select("first.*", "anchor", "windows", "bytes")
+    wanted = shared.select(*_DOCUMENT, F.filter("pieces", lambda piece: ~piece["is_copy"]).alias("pieces"))
+    distinct = texts.groupBy(*_DOCUMENT).agg(F.first("bytes").alias("bytes"))
+    return distinct.join(wanted, _DOCUMENT).select(*_DOCUMENT, F.inline(F.transform("pieces", stretch)))
 
 
 def _cut(content: bytes, runs: pa.StructArray | None, width: int) -> tuple[bytes, list[tuple[int, int]]]:
     if runs is None:
         return content, []
-    starts, windows, signs = (runs.field(name).to_numpy() for name in ("start", "windows", "sign"))
-    places = np.concatenate([starts, starts + windows])
-    order = np.argsort(places)
-    places, depths = places[order], np.cumsum(np.concatenate([signs, -signs])[order])
-    repeats = np.flatnonzero((depths[:-1] > 0) & (np.diff(places) > 0))
-    begins, ends = places[repeats], places[repeats + 1] + width - 1
-    opens = np.concatenate([[True], begins[1:] > ends[:-1]])[: len(begins)]
+    starts, windows = runs.field("start").to_numpy(), runs.field("windows").to_numpy()
+    order = np.argsort(starts)
+    begins, ends = starts[order], np.maximum.accumulate((starts + windows + width - 1)[order])
+    opens = np.concatenate([[True], begins[1:] > ends[:-1]])
     begins, ends = begins[opens].tolist(), ends[np.roll(opens, -1)].tolist()
     return b"".join(content[first:end] for first, end in zip([0, *ends], [*begins, None])), list(zip(begins, ends))
