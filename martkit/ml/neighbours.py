@@ -1,80 +1,159 @@
-"""Approximate nearest neighbours by cosine similarity, in time linear in the number of vectors.
+"""Approximate nearest neighbours by cosine similarity, at a recall that is measured on the data at hand.
 
-The functions that run on Arrow batches are local and self-contained, so executors do not need this package.
+Vectors are filed in k-means cells, more of them the larger the table. Each vector is compared with the members
+of the cells whose centres are nearest to it. A sample of vectors is first compared with all others, which tells
+how many cells must be probed to find the wanted share of the true neighbours.
 """
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
-from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.operators.relational import top_per_group
+from martkit.workspace import materialize, materialize_and_measure
 
-_PLANES_PER_ORDERING = 32
+# Tasks carry these functions with them, so executors do not need this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# The centres are fitted on at most this many vectors. Beyond MAX_CELLS, cells grow and are split between tasks.
+MAX_FITTED_VECTORS = 65_536
+MAX_CELLS = 4096
+MEASURED_VECTORS = 1000
+
+_ASKERS_PER_TASK = 20_000
+_ROWS_PER_PRODUCT = 512
+_FOUND_SCHEMA = "id bigint, neighbour bigint, similarity float"
 
 
 def nearest_neighbours(
-    vectors: DataFrame, k: int, size: int, orderings: int = 6, reach: int = 256, seed: int = 42
+    vectors: DataFrame, k: int, size: int, recall: float = 0.95, cell_size: int = 800, seed: int = 42
 ) -> DataFrame:
     """For each bigint `id` with a non-zero `vector`: up to `k` rows of `neighbour`, `similarity`, `neighbour_rank`.
 
-    Vectors are sorted by the sides of random hyperplanes on which they lie, which puts similar ones
-    near each other (Charikar, 2002), and each is compared with about `reach` others on either side.
-    Several `orderings` make up for unlucky planes. A close vector can be missed, but every reported
-    similarity is true to six places. Sorting deals out even a huge group of equal vectors evenly.
+    About the share `recall` of the true neighbours is found at any size, and every reported similarity is true
+    to six places. Of a group of equal vectors only `k` + 1 can be anyone's neighbours, so only those are filed.
     """
+    units, measured = materialize_and_measure(_unit_vectors(vectors, size), "units", rows=F.count("*"))
+    order = [F.xxhash64("id", F.lit(seed)), F.col("id")]
+    sample = units.orderBy(*order).limit(MAX_FITTED_VECTORS).toArrow()
+    centres = _fit_centres(_matrix(sample, size), min(MAX_CELLS, -(-measured["rows"] // cell_size)), k + 1)
+    distinct = top_per_group(units.withColumn("same", F.lit(0)), ["unit"], "same", ["id"], k + 1, "copy")
+    members = materialize(_with_cells(distinct.select("id", "unit"), centres, 1), "members")
+
+    sample = sample.slice(0, MEASURED_VECTORS)
+    cell_order = _nearest_cells(_matrix(sample, size), centres, len(centres))
+    probes = _probes_needed(members, sample, cell_order, k, recall)
+    rows_per_sampled = measured["rows"] / max(len(sample), 1)
+    askers = np.bincount(cell_order[:, :probes].ravel(), minlength=len(centres)) * rows_per_sampled
+    filed = np.zeros(len(centres))
+    for cell, count in members.groupBy("cell").count().collect():
+        filed[cell] = count
+    member_shares, asker_shares = filed // (4 * cell_size) + 1, askers // _ASKERS_PER_TASK + 1
+    asking = _in_tiles(_with_cells(units, centres, probes), "asker_share", asker_shares, "member_share", member_shares)
+    asked = _in_tiles(members, "member_share", member_shares, "asker_share", asker_shares)
+
+    def compare(own: pa.Table, others: pa.Table) -> pa.Table:
+        return _best_matches(own, others, k, size)
+
+    tile = ("cell", "member_share", "asker_share")
+    found = asking.groupBy(*tile).cogroup(asked.groupBy(*tile)).applyInArrow(compare, _FOUND_SCHEMA)
+    found = found.withColumn("similarity", F.round(F.col("similarity").cast("double"), 6))
+    return top_per_group(found, ["id"], "similarity", ["neighbour"], k, "neighbour_rank")
+
+
+def _unit_vectors(vectors: DataFrame, size: int) -> DataFrame:
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            matrix = batch["vector"].flatten().to_numpy().reshape(-1, size)
+            units = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)
+            yield pa.record_batch({"id": batch["id"], "unit": pa.array([row.tobytes() for row in units], pa.binary())})
+
     nonzero = vectors.select("id", "vector").where((F.array_max("vector") > 0) | (F.array_min("vector") < 0))
-    found = _compare_nearby(_with_places(nonzero, size, orderings, seed).orderBy("place", "id"), k, size, reach)
-    similarity = F.round(F.max("similarity").cast("double"), 6).alias("similarity")
-    candidates = found.repartition("id").groupBy("id", "neighbour").agg(similarity)
-    return top_per_group(candidates, ["id"], "similarity", ["neighbour"], k, "neighbour_rank")
+    return nonzero.mapInArrow(pack, "id bigint, unit binary")
 
 
-def _with_places(vectors: DataFrame, size: int, orderings: int, seed: int) -> DataFrame:
-    """Each vector at unit length, once per ordering, with its `place`: the ordering and then one bit per plane."""
-    planes = np.random.default_rng(seed).standard_normal((size, orderings * _PLANES_PER_ORDERING))
+def _matrix(rows: pa.Table | pa.RecordBatch, size: int) -> np.ndarray:
+    return np.frombuffer(b"".join(rows["unit"].to_pylist()), np.float32).reshape(-1, size)
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = batch["vector"].flatten().to_numpy().reshape(-1, size)
-            unit = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)
-            sides = np.packbits(matrix @ planes > 0, axis=1).view(">u4").astype(np.int64)
-            packed = pa.array([row.tobytes() for row in unit])
-            for ordering in range(orderings):
-                places = sides[:, ordering] + (ordering << _PLANES_PER_ORDERING)
-                yield pa.record_batch({"place": places, "id": batch["id"], "unit": packed})
 
-    return vectors.mapInArrow(place, "place bigint, id bigint, unit binary")
+def _fit_centres(sample: np.ndarray, cells: int, least_members: int, iterations: int = 10) -> np.ndarray:
+    """Spherical k-means from the first rows of a shuffled sample, less the cells too small for a full answer."""
+    centres = sample[:cells].copy() if len(sample) else np.ones((1, sample.shape[1]), np.float32)
+    for _ in range(iterations):
+        sums = np.zeros_like(centres)
+        np.add.at(sums, _nearest_cells(sample, centres, 1)[:, 0], sample)
+        lengths = np.linalg.norm(sums, axis=1)
+        centres[lengths > 0] = sums[lengths > 0] / lengths[lengths > 0, None]
+    sizes = np.bincount(_nearest_cells(sample, centres, 1)[:, 0], minlength=len(centres))
+    return centres[sizes >= min(least_members, sizes.max())]
 
 
-def _compare_nearby(ordered: DataFrame, k: int, size: int, reach: int) -> DataFrame:
-    """Cut the rows into blocks, and find each row's `k` best matches in its own block and the two beside it."""
+def _nearest_cells(matrix: np.ndarray, centres: np.ndarray, count: int) -> np.ndarray:
+    nearest = np.empty((len(matrix), count), np.int32)
+    for first in range(0, len(matrix), _ROWS_PER_PRODUCT):
+        costs = -matrix[first : first + _ROWS_PER_PRODUCT] @ centres.T
+        order = costs.argmin(axis=1)[:, None] if count == 1 else costs.argsort(axis=1, kind="stable")
+        nearest[first : first + _ROWS_PER_PRODUCT] = order[:, :count]
+    return nearest
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+
+def _with_cells(units: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
+    """Each row once for each of its `count` nearest cells."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch["id"].to_numpy()
-            matrix = np.frombuffer(b"".join(batch["unit"].to_pylist()), np.float32).reshape(-1, size)
-            for start in range(0, len(ids), reach):
-                yield ids[start : start + reach], matrix[start : start + reach]
+            cells = _nearest_cells(_matrix(batch, centres.shape[1]), centres, count).ravel()
+            yield batch.append_column("cells", pa.ListArray.from_arrays(np.arange(len(batch) + 1) * count, cells))
+
+    placed = units.mapInArrow(place, "id bigint, unit binary, cells array<int>")
+    return placed.select("id", "unit", F.explode("cells").alias("cell"))
+
+
+def _probes_needed(members: DataFrame, sample: pa.Table, cell_order: np.ndarray, k: int, recall: float) -> int:
+    """How many of its nearest cells a sampled vector must probe for the sample to reach `recall`."""
+    if cell_order.shape[1] == 1:
+        return 1
+    size = len(sample["unit"][0].as_py()) // 4
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        edge = [(np.empty(0, np.int64), np.empty((0, size), np.float32))]
-        for (before, own), (_, after) in pairwise(pairwise(chain(edge, blocks(batches), edge))):
-            ids, matrix = own
-            nearby_ids, nearby = map(np.concatenate, zip(before, own, after))
-            # Where one ordering ends and the next begins, an id can occur twice.
-            others, first = np.unique(nearby_ids, return_index=True)
-            similarity = matrix @ nearby[first].T
-            similarity[ids[:, None] == others] = -np.inf
-            kept = min(k, len(others) - 1)
-            if kept:
-                best = np.argpartition(-similarity, kept - 1, axis=1)[:, :kept]
-                scores = np.take_along_axis(similarity, best, axis=1).ravel()
-                yield pa.record_batch({"id": ids.repeat(kept), "neighbour": others[best].ravel(), "similarity": scores})
-
-    return ordered.mapInArrow(compare, "id bigint, neighbour bigint, similarity float")
+        for batch in batches:
+            found, ids = _best_matches(sample, batch, k, size), batch["id"].to_numpy()
+            places = np.argsort(ids)[np.searchsorted(np.sort(ids), found["neighbour"].to_numpy())]
+            yield from found.append_column("cell", batch["cell"].take(places)).to_batches()
+
+    candidates = members.mapInArrow(compare, f"{_FOUND_SCHEMA}, cell int")
+    true = top_per_group(candidates, ["id"], "similarity", ["neighbour"], k, "rank").collect()
+    row_of, place_of_cell = {key: row for row, key in enumerate(sample["id"].to_pylist())}, cell_order.argsort(axis=1)
+    places = [place_of_cell[row_of[found.id], found.cell] for found in true]
+    return int(np.quantile(places, recall, method="higher")) + 1 if places else 1
+
+
+def _in_tiles(rows: DataFrame, own: str, own_shares: np.ndarray, other: str, other_shares: np.ndarray) -> DataFrame:
+    """Deal a cell's rows over its shares on their own side, and repeat them for each share of the other side."""
+    own_count, other_count = (
+        F.expr(f"array({', '.join(map(str, shares.astype(int)))})[cell]") for shares in (own_shares, other_shares)
+    )
+    dealt = rows.withColumn(own, F.pmod(F.hash("id"), own_count))
+    return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), other_count - 1)))
+
+
+def _best_matches(own: pa.Table, others: pa.Table | pa.RecordBatch, k: int, size: int) -> pa.Table:
+    """For each of `own`, its `k` most similar `others` apart from itself."""
+    ids, other_ids = own["id"].to_numpy(), others["id"].to_numpy()
+    matrix, other_matrix, kept = _matrix(own, size), _matrix(others, size), min(k + 1, len(others))
+    places, scores = np.empty((len(ids), kept), np.int64), np.empty((len(ids), kept), np.float32)
+    for first in range(0, len(ids) if kept else 0, _ROWS_PER_PRODUCT):
+        some = slice(first, first + _ROWS_PER_PRODUCT)
+        similarities = matrix[some] @ other_matrix.T
+        places[some] = np.argpartition(similarities, -kept, axis=1)[:, -kept:]
+        scores[some] = np.take_along_axis(similarities, places[some], axis=1)
+    ids, neighbours = ids.repeat(kept), other_ids[places.ravel()]
+    matches = pa.table({"id": ids, "neighbour": neighbours, "similarity": scores.ravel()})
+    return matches.filter(pa.array(ids != neighbours))

@@ -36,11 +36,6 @@ def embed_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return imputation.embed_descriptions(_books(spark, data_dir))
 
 
-def embed_descriptions_word2vec(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each book as the mean of skip-gram Word2Vec vectors, for a vocabulary that fits in memory."""
-    return imputation.embed_descriptions(_books(spark, data_dir), vectors.word2vec_vectors)
-
-
 def similar_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five books with the closest description vectors to each book, and the category that they suggest."""
     return imputation.similar_books(_books(spark, data_dir))

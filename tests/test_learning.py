@@ -9,7 +9,7 @@ import pytest
 from pyspark.ml.feature import StringIndexer
 from pyspark.sql import functions as F
 
-from martkit.ml import vectors
+from martkit.ml import neighbours, vectors
 from martkit.ml.classifier import Classifier, Training, train_classifier
 from martkit.ml.neighbours import nearest_neighbours
 from martkit.plans import imputation
@@ -52,20 +52,14 @@ def test_labels_are_numbered_as_by_mllib(spark, odd_dir):
     assert [index for _, index in pairs] == list(range(len(pairs)))
 
 
-@pytest.mark.parametrize("learn", [vectors.context_vectors, vectors.word2vec_vectors])
-def test_every_frequent_token_gets_a_vector(odd_texts, learn):
+def test_every_frequent_token_gets_a_vector(odd_texts):
     counts = Counter(token for row in odd_texts.collect() for token in row.tokens)
-    learned = learn(odd_texts).collect()
+    learned = vectors.context_vectors(odd_texts).collect()
     assert {row.token: row.occurrences for row in learned} == {token: n for token, n in counts.items() if n >= 5}
     matrix = np.array([row.vector for row in learned])
     assert matrix.shape[1] == 100 and np.isfinite(matrix).all() and matrix.any(axis=1).all()
 
 
-def test_a_vocabulary_too_large_for_word2vec_is_still_learned(odd_texts, monkeypatch):
-    monkeypatch.setattr(vectors, "MAX_WORD2VEC_WORDS", 2)
-    assert_rows(vectors.word2vec_vectors(odd_texts), rows_of(vectors.context_vectors(odd_texts)))
-
-
 def test_vectors_do_not_depend_on_partitions_or_batches(odd_texts, configure):
     whole = vectors.context_vectors(odd_texts).orderBy("token").collect()
     configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
@@ -97,9 +91,9 @@ def test_a_text_is_the_mean_of_its_word_vectors(spark, odd_texts, configure, bro
         np.testing.assert_allclose(row.features, sum(found, np.zeros(8)) / max(len(tokens), 1), atol=1e-12)
 
 
-@pytest.mark.parametrize("embed", [learning.embed_descriptions, learning.embed_descriptions_word2vec])
-def test_books_of_one_category_get_similar_vectors(spark, sample_dir, embed):
-    books = embed(spark, sample_dir).join(read_books(spark, sample_dir).where("categories <> ''"), "book_id").collect()
+def test_books_of_one_category_get_similar_vectors(spark, sample_dir):
+    labelled = read_books(spark, sample_dir).where("categories <> ''")
+    books = learning.embed_descriptions(spark, sample_dir).join(labelled, "book_id").collect()
     assert similarity_gap([row.features for row in books], [row.categories for row in books]) > 0.3
 
 
@@ -107,7 +101,7 @@ def test_neighbours_are_nearly_those_of_a_full_comparison(spark):
     rng = np.random.default_rng(1)
     matrix = np.repeat(rng.standard_normal((150, 16)), 20, axis=0) + 0.3 * rng.standard_normal((3000, 16))
     rows = small_table(spark, [*enumerate(matrix.tolist()), (-1, [0.0] * 16)], "id bigint, vector array<double>")
-    found = nearest_neighbours(rows, k=3, size=16, reach=64).collect()
+    found = nearest_neighbours(rows, k=3, size=16, recall=0.98, cell_size=30).collect()
     unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
     cosines = unit @ unit.T - 3 * np.eye(len(unit))
     best = np.argsort(-cosines, axis=1)[:, :3]
@@ -116,9 +110,21 @@ def test_neighbours_are_nearly_those_of_a_full_comparison(spark):
     assert np.mean([row.neighbour in best[row.id] for row in found]) > 0.95
 
 
+def test_recall_holds_in_a_table_far_larger_than_a_cell(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_CELLS", 100)
+    monkeypatch.setattr(neighbours, "_ASKERS_PER_TASK", 3000)
+    rng = np.random.default_rng(2)
+    matrix = rng.standard_normal((12, 24))[rng.zipf(1.5, 40_000) % 12] + 0.6 * rng.standard_normal((40_000, 24))
+    rows = small_table(spark, enumerate(matrix.tolist()), "id bigint, vector array<double>")
+    found = nearest_neighbours(rows, k=5, size=24, cell_size=80).where("id < 400").collect()
+    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    best = np.argsort(-unit[:400] @ unit.T, axis=1)[:, 1:6]
+    assert len(found) == 2000 and np.mean([row.neighbour in best[row.id] for row in found]) > 0.9
+
+
 def test_equal_vectors_are_each_others_neighbours(spark):
     copies = spark.range(2000).selectExpr("id", "array(1D, 2D) AS vector")
-    found = nearest_neighbours(copies, k=2, size=2, reach=16)
+    found = nearest_neighbours(copies, k=2, size=2, cell_size=16)
     assert rows_of(found.where("id <> neighbour").groupBy("similarity").count()) == [(1.0, 4000)]
 
 
@@ -184,6 +190,16 @@ def test_blanked_liquor_categories_come_back(spark, sample_dir):
     assert np.mean([filled[item.item_description] == item.known_category for item in items]) > 0.7
 
 
+def test_no_liquor_category_is_too_rare_to_be_learned(spark):
+    sales = spark.range(7500).selectExpr(
+        "concat('Old ', 'kind', id div 5, ' no', id % 5) AS item_description",
+        "if(id % 5 = id div 5 % 5, NULL, concat('category ', id div 5)) AS category_name",
+    )
+    filled = imputation.impute_liquor_categories(sales).where("known_category IS NULL").collect()
+    assert len(filled) == 1500
+    assert all(row.filled_category == f"category {row.item_description.split()[1][4:]}" for row in filled)
+
+
 @pytest.mark.parametrize("train", [learning.train_category_classifier, learning.classify_description_vectors])
 def test_held_out_books_are_classified(spark, sample_dir, train):
     scored = train(spark, sample_dir).collect()
