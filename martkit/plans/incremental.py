@@ -12,6 +12,7 @@ from martkit.operators.relational import split_on_null
 from martkit.plans.liquor import LINE_VERSION
 from martkit.plans.marts import electronics_mart
 from martkit.plans.sales import line_amount
+from martkit.sinks.keyed import KeyedTable
 from martkit.sinks.partitioned import PARTITION, PartitionedTable
 
 
@@ -34,34 +35,21 @@ def sales_by_file(mart_rows: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class InvoiceLines:
-    """The current version of every liquor invoice line, stored under `root`.
-
-    Runs of `ids_per_partition` consecutive ids share a partition, so an export of new lines and recent
-    corrections rewrites few of them. The runs wrap around at `partitions`, so scattered ids cannot
-    cause a flood of tiny files; a large partition is still written by many tasks. Both numbers must
-    stay the same for the life of the table.
-    """
+    """The current version of every liquor invoice line, stored under `root`. An export writes only its own lines."""
 
     spark: SparkSession
     root: str
-    ids_per_partition: int = 1 << 22
-    partitions: int = 32
-
-    @property
-    def table(self) -> PartitionedTable:
-        return PartitionedTable(self.spark, f"{self.root}/lines")
 
     @property
-    def partition(self) -> Column:
-        return F.pmod(F.floor(F.col("invoice_line_id") / self.ids_per_partition), F.lit(self.partitions))
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.root}/lines", ["invoice_line_id"], LINE_VERSION)
 
-    def merge(self, exports: DataFrame, batch: str) -> list[int]:
-        """Insert new lines, update corrected ones, and return the partitions touched.
+    def merge(self, exports: DataFrame, batch: str) -> None:
+        """Insert new lines and update corrected ones.
 
         Rows without an id are set aside under the name `batch`, so replaying a batch doubles nothing.
         """
         identified, unidentified = split_on_null(exports, "invoice_line_id")
         set_aside = unidentified.withColumn(PARTITION, _folder_name(F.lit(batch)))
         PartitionedTable(self.spark, f"{self.root}/without_id").replace_partitions(set_aside)
-        version = [name for name in LINE_VERSION if name in exports.columns]
-        return self.table.merge(identified, ["invoice_line_id"], version, self.partition)
+        self.table.merge(identified)

@@ -1,27 +1,21 @@
-"""Parquet tables that are changed a few partitions at a time instead of being rewritten whole."""
+"""Parquet tables that are replaced a few partitions at a time instead of being rewritten whole."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from martkit.operators.aggregates import latest_per_key
+from pyspark.sql import DataFrame, SparkSession
 
 PARTITION = "part"
 
-# Every task of a merge writes a file per partition. Beyond this many, regrouping the rows first is worth a shuffle.
-_FEW_PARTITIONS = 8
-
 
 @dataclass(frozen=True)
 class PartitionedTable:
     """A Parquet folder with one subfolder per value of the column `PARTITION`.
 
-    Spark stages new partitions and swaps them in once all tasks have succeeded, so lost executors do
-    no harm. The swap itself is a rename per partition: use one writer at a time.
+    Spark stages new partitions and swaps them in once all tasks have succeeded, so lost executors do no harm.
+    A partition is made from one delivery alone and never from stored rows, so repeating a delivery repairs a
+    stop during the swap. Use one writer at a time.
     """
 
     spark: SparkSession
@@ -37,25 +31,6 @@ class PartitionedTable:
         """The stored rows, without the partition column."""
         return self.spark.read.parquet(self.path).drop(PARTITION)
 
-    def read_partitions(self, partitions: Sequence[int]) -> DataFrame:
-        """The stored rows of these partitions, with the partition column. No other file is opened."""
-        rows = self.spark.read.parquet(self.path).withColumn(PARTITION, F.col(PARTITION).cast("int"))
-        return rows.where(F.col(PARTITION).isin(list(partitions)))
-
-    def merge(self, rows: DataFrame, keys: Sequence[str], version: Sequence[str], partition: Column) -> list[int]:
-        """Keep for each key its greatest `version`, stored or new, and return the partitions that were rewritten.
-
-        `partition` must give a non-null int from a bounded range and depend on the keys alone. Keeping
-        a maximum makes the outcome independent of batch boundaries, batch order and replays.
-        """
-        batch = rows.withColumn(PARTITION, partition.cast("int"))
-        self._create_if_absent(batch)
-        touched = [row[PARTITION] for row in batch.select(PARTITION).distinct().collect()]
-        if touched:
-            merged = latest_per_key(batch.unionByName(self.read_partitions(touched)), [PARTITION, *keys], version)
-            self.replace_partitions(merged.hint("rebalance", PARTITION) if len(touched) > _FEW_PARTITIONS else merged)
-        return touched
-
     def _create_if_absent(self, rows: DataFrame) -> None:
         """A file without rows in the null partition gives the table its schema while it is still empty."""
         empty = rows.drop(PARTITION).limit(0)

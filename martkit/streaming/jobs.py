@@ -19,6 +19,12 @@ STREAM_JOBS = {
     "store-totals": LIQUOR,
     "missing-rows": LIQUOR,
 }
+# The jobs that keep totals, and the class whose `read` returns them from the job's target.
+STORED_TOTALS = {
+    "daily-revenue": totals.DailyRevenue,
+    "store-totals": totals.StoreTotals,
+    "missing-rows": totals.MissingRows,
+}
 
 
 def start_job(
@@ -32,13 +38,9 @@ def start_job(
 ) -> StreamingQuery:
     """Start or resume one of `STREAM_JOBS`. 'books-mart' takes its catalogue from `data_dir`."""
     rows = arriving_tables(spark, inbox, TABLE_SCHEMAS[STREAM_JOBS[job].table])
-    table = PartitionedTable(spark, target)
     if job == "electronics-mart":
         return marts.extend_electronics_mart(rows, target, checkpoint, interval)
-    if job == "daily-revenue":
-        return totals.maintain_daily_revenue(rows, table, checkpoint, interval)
     if job == "books-mart":
-        return marts.extend_books_mart(rows, read_books(spark, data_dir), table, checkpoint, interval)
-    if job == "store-totals":
-        return totals.StoreTotals(spark, target).start(rows, checkpoint, interval)
-    return totals.monitor_missing_rows(rows, table, checkpoint, interval)
+        mart = PartitionedTable(spark, target)
+        return marts.extend_books_mart(rows, read_books(spark, data_dir), mart, checkpoint, interval)
+    return STORED_TOTALS[job](spark, target).start(rows, checkpoint, interval)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,55 +14,64 @@ from martkit.operators.profiling import missing_summary
 from martkit.plans.incremental import InvoiceLines
 from martkit.plans.liquor import sale_amount
 from martkit.plans.sales import daily_totals
-from martkit.sinks.partitioned import PARTITION, PartitionedTable
+from martkit.sinks.keyed import KeyedTable
 from martkit.streaming.arrivals import stream_writer
-from martkit.workspace import temporary_copy
 
-UPDATED_IN = "updated_in_batch"
+_UPDATED_IN = "updated_in_batch"
 
 
-def maintain_daily_revenue(
-    orders: DataFrame, totals: PartitionedTable, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
-    """Keep lines and revenue per day and product. A batch rewrites only the months in which it has lines."""
-    day = F.col("order_date_only")
-    month = F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
-    return _maintain(daily_totals(orders), ["order_date_only", "product"], month, totals, checkpoint, interval)
+@dataclass(frozen=True)
+class RunningTotals:
+    """A streaming aggregate by `keys`, stored under `root`."""
+
+    spark: SparkSession
+    root: str
+    keys: Sequence[str]
+
+    @property
+    def table(self) -> KeyedTable:
+        return KeyedTable(self.spark, self.root, self.keys, [_UPDATED_IN])
+
+    def maintain(self, aggregate: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+        """Store the groups that each batch changes. They carry whole totals, so a repeated batch adds nothing."""
 
+        def store(changed: DataFrame, batch_id: int) -> None:
+            self.table.merge(changed.withColumn(_UPDATED_IN, F.lit(batch_id).cast("bigint")))
 
-def monitor_missing_rows(
-    exports: DataFrame, figures: PartitionedTable, checkpoint: str, interval: str | None = None
-) -> StreamingQuery:
-    """Keep the rows, incomplete rows and missing cells of each liquor export."""
-    year = F.coalesce(F.year("export_date"), F.lit(0))
-    return _maintain(missing_summary(exports, ["export_date"]), ["export_date"], year, figures, checkpoint, interval)
+        return stream_writer(aggregate, checkpoint, interval).outputMode("update").foreachBatch(store).start()
 
+    def read(self) -> DataFrame:
+        """The totals as of the last batch."""
+        return self.table.read().drop(_UPDATED_IN)
+
+
+class DailyRevenue(RunningTotals):
+    """Lines and revenue per day and product, however late a line arrives."""
 
-def _maintain(
-    aggregate: DataFrame,
-    keys: Sequence[str],
-    partition: Column,
-    table: PartitionedTable,
-    checkpoint: str,
-    interval: str | None,
-) -> StreamingQuery:
-    """Merge the groups that each batch changes into `table`. They carry whole totals, so a repeat adds nothing."""
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root, ["order_date_only", "product"])
 
-    def store(changed: DataFrame, batch_id: int) -> None:
-        # The merge makes two passes; over a copy, they update the stream's state only once.
-        with temporary_copy(changed) as (copy, _):
-            table.merge(copy.withColumn(UPDATED_IN, F.lit(batch_id).cast("bigint")), keys, [UPDATED_IN], partition)
+    def start(self, orders: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+        return self.maintain(daily_totals(orders), checkpoint, interval)
 
-    return stream_writer(aggregate, checkpoint, interval).outputMode("update").foreachBatch(store).start()
+
+class MissingRows(RunningTotals):
+    """The rows, incomplete rows and missing cells of each liquor export."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root, ["export_date"])
+
+    def start(self, exports: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
+        return self.maintain(missing_summary(exports, self.keys), checkpoint, interval)
 
 
 @dataclass(frozen=True)
 class StoreTotals:
     """Lines, bottles and revenue per liquor store, counting each invoice line once in its current version.
 
-    The lines are kept as a table with a subtotal per partition and store. A batch merges its lines and
-    recomputes the subtotals of the partitions it touched, which withdraws corrected amounts, even from
-    another store. No step adds to a running figure, so a batch can be repeated from any point.
+    A batch withdraws the stored versions of its own lines from the subtotals and adds the current ones, even
+    where a correction moves a line to another store. Lines and subtotals are committed together, so a batch
+    that is repeated withdraws exactly what it adds.
     """
 
     spark: SparkSession
@@ -70,29 +79,40 @@ class StoreTotals:
 
     def start(self, exports: DataFrame, checkpoint: str, interval: str | None = None) -> StreamingQuery:
         """Apply the arriving exports."""
-        return stream_writer(exports, checkpoint, interval).foreachBatch(self.apply).start()
+        return stream_writer(exports, checkpoint, interval).foreachBatch(lambda batch, _: self.apply(batch)).start()
 
-    def apply(self, exports: DataFrame, batch_id: int) -> None:
-        """Bring the stored totals up to date with one batch."""
-        lines = InvoiceLines(self.spark, self.root)
+    def apply(self, exports: DataFrame) -> None:
+        """Bring the stored totals up to date with one batch. Lines without an id are ignored."""
         versions = exports.select("invoice_line_id", "export_date", "sale_dollars", "bottles_sold", "store_number")
-        touched = lines.merge(versions, f"batch{batch_id}")
-        current = lines.table.read_partitions(touched).groupBy(PARTITION, "store_number")
-        changed = current.agg(
-            F.count("*").alias("lines"),
-            F.sum("bottles_sold").alias("bottles"),
-            money.subtotal(sale_amount()).alias("amount"),
-        )
-        subtotals = PartitionedTable(self.spark, f"{self.root}/subtotals")
-        subtotals.replace_partitions(changed.hint("rebalance", PARTITION))
-        stores = subtotals.read().groupBy("store_number")
-        totals = stores.agg(
-            F.sum("lines").alias("line_count"),
-            F.sum("bottles").alias("bottles"),
-            money.total(F.col("amount")).alias("sale_amount"),
-        )
-        totals.write.parquet(f"{self.root}/totals", mode="overwrite")
+        InvoiceLines(self.spark, self.root).table.merge(versions.dropna(subset="invoice_line_id"), _subtotals)
 
     def read(self) -> DataFrame:
         """`store_number`, `line_count`, `bottles` and `sale_amount` as of the last batch."""
-        return self.spark.read.parquet(f"{self.root}/totals")
+        exact, huge = F.when(F.col("priced") > 0, F.col("exact")), F.col("huge") * F.col("lines")
+        subtotals = InvoiceLines(self.spark, self.root).table.read_summary()
+        return subtotals.groupBy("store_number").agg(
+            F.sum("lines").alias("line_count"),
+            F.sum(F.when(F.col("counted") > 0, F.col("bottles"))).alias("bottles"),
+            money.total(F.struct(exact.alias("exact"), huge.alias("huge"))).alias("sale_amount"),
+        )
+
+
+def _subtotals(stored: DataFrame | None, withdrawn: DataFrame, added: DataFrame) -> DataFrame:
+    """Sums and counts per store. An amount too huge for exact arithmetic is counted by value, to withdraw it cleanly."""
+
+    def changes(lines: DataFrame, sign: int) -> DataFrame:
+        exact, bottles = sale_amount()["exact"], F.col("bottles_sold").cast("bigint")
+        return lines.select(
+            "store_number",
+            sale_amount()["huge"].alias("huge"),
+            F.lit(sign).alias("lines"),
+            F.when(bottles.isNotNull(), sign).alias("counted"),
+            (sign * bottles).alias("bottles"),
+            F.when(exact.isNotNull(), sign).alias("priced"),
+            (exact if sign > 0 else -exact).alias("exact"),
+        )
+
+    rows = changes(added, 1).union(changes(withdrawn, -1))
+    rows = rows if stored is None else rows.union(stored)
+    sums = (F.sum(name).alias(name) for name in rows.columns[2:])
+    return rows.groupBy("store_number", "huge").agg(*sums).where(F.col("lines") > 0)

@@ -6,6 +6,7 @@ import json
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -16,15 +17,16 @@ from martkit.plans.incremental import InvoiceLines, deliver_order_files
 from martkit.plans.liquor import LINE_VERSION
 from martkit.plans.sales import daily_totals
 from martkit.queries.sql_terms import IS_CURRENT_VERSION, SALE_AMOUNT
+from martkit.sinks.keyed import KeyedTable
 from martkit.sinks.partitioned import PartitionedTable
 from martkit.sources.feeds import ORDERS
 from martkit.sources.tables import read_books, read_liquor, read_orders, read_table
 from martkit.streaming.arrivals import arriving_feed
 from martkit.streaming.jobs import STREAM_JOBS, start_job
 from martkit.streaming.marts import extend_electronics_mart
-from martkit.streaming.totals import UPDATED_IN, StoreTotals
+from martkit.streaming.totals import DailyRevenue, MissingRows, StoreTotals
 from martkit.workspace import small_table
-from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, plan_of, rows_of
 
 CURRENT_LINES = f"SELECT * FROM liquor_sales WHERE invoice_line_id IS NOT NULL QUALIFY {IS_CURRENT_VERSION}"
 VERSION_SCHEMA = "invoice_line_id bigint, export_date date, sale_dollars double, bottles_sold int, store_number bigint"
@@ -51,7 +53,7 @@ def test_a_delivery_replaces_only_the_rows_of_its_own_files(spark, odd_dir, tmp_
 
 @pytest.mark.parametrize("order", [(0, 1, 2, 0), (2, 2, 1, 0)])
 def test_merged_exports_end_in_the_current_versions(spark, odd_dir, tmp_path, order):
-    sales, lines = read_liquor(spark, odd_dir), InvoiceLines(spark, str(tmp_path), ids_per_partition=10, partitions=4)
+    sales, lines = read_liquor(spark, odd_dir), InvoiceLines(spark, str(tmp_path))
     for part in order:
         lines.merge(thirds(sales)[part], f"export {part}")
     stored = lines.table.read().select("invoice_line_id", *LINE_VERSION)
@@ -60,27 +62,69 @@ def test_merged_exports_end_in_the_current_versions(spark, odd_dir, tmp_path, or
     assert_rows(set_aside, rows_of(sales.where("invoice_line_id IS NULL")))
 
 
-def test_a_merge_rewrites_only_the_partitions_that_it_touches(spark, tmp_path):
-    lines = InvoiceLines(spark, str(tmp_path), ids_per_partition=10)
-    lines.merge(small_table(spark, [(line, date(2019, 1, 1), 1.0, 1, 1) for line in (5, 15)], VERSION_SCHEMA), "first")
-    untouched = data_files(tmp_path / "lines" / "part=0")
-    assert lines.merge(small_table(spark, [(15, date(2019, 2, 1), 2.0, 1, 1)], VERSION_SCHEMA), "second") == [1]
-    assert untouched and untouched == data_files(tmp_path / "lines" / "part=0")
-    assert_rows(lines.table.read().select("invoice_line_id", "sale_dollars"), [(5, 1.0), (15, 2.0)])
+def versions(spark, first: int, end: int, month: int):
+    figures = (f"make_date(2019, {month}, 1) AS export_date", f"{month}D AS sale_dollars", "1 AS bottles_sold")
+    return spark.range(first, end).selectExpr("id AS invoice_line_id", *figures, "id % 3 AS store_number")
+
+
+def rows_in(files: set[Path]) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
+def test_small_exports_into_a_large_table_write_few_rows_and_are_compacted(spark, tmp_path):
+    lines = InvoiceLines(spark, str(tmp_path))
+    lines.merge(versions(spark, 0, 50_000, 1), "history")
+    history = data_files(tmp_path)
+    for month in range(2, 9):
+        lines.table.merge(versions(spark, 49_990, 50_010, month))
+    assert history < data_files(tmp_path) and rows_in(data_files(tmp_path) - history) <= 8 * 20
+    assert [rows for _, rows in lines.table.last_commit().parts] == [50_000, 20, 20]
+    assert len(lines.table.superseded_folders()) == 6
+    lines.table.compact()
+    assert "Exchange" not in plan_of(lines.table.read())
+    assert_rows(lines.table.read().groupBy("sale_dollars").count(), [(1.0, 49_990), (8.0, 20)])
+
+
+def test_a_stop_inside_a_commit_loses_nothing(spark, tmp_path):
+    totals = StoreTotals(spark, str(tmp_path))
+    totals.apply(versions(spark, 0, 30, 1))
+    before = rows_of(totals.read())
+    totals.apply(versions(spark, 15, 45, 2))
+    # Everything of the second batch is written, but its record is a half-written draft that was never renamed.
+    record = max((tmp_path / "lines" / "_commits").glob("*.json"))
+    record.rename(record.with_suffix(".draft")).write_text("{")
+    assert_rows(totals.read(), before)
+    assert InvoiceLines(spark, str(tmp_path)).table.read().count() == 30
+    for _ in range(2):
+        totals.apply(versions(spark, 15, 45, 2))
+        assert_rows(totals.read(), [(store, 15, 15, 25.0) for store in range(3)])
+
+
+def test_a_table_without_a_commit_cannot_be_read(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        InvoiceLines(spark, str(tmp_path)).table.read()
 
 
 def test_scattered_ids_make_few_files(spark, as_if_large, tmp_path):
-    versions = [(line << 22, date(2019, 1, 1), 1.0, 1, line) for line in range(3000)]
-    StoreTotals(spark, str(tmp_path)).apply(small_table(spark, versions, VERSION_SCHEMA), 0)
+    scattered = [(line << 22, date(2019, 1, 1), 1.0, 1, line) for line in range(3000)]
+    StoreTotals(spark, str(tmp_path)).apply(small_table(spark, scattered, VERSION_SCHEMA))
     assert len(data_files(tmp_path)) < 100
 
 
+def test_withdrawn_amounts_leave_no_trace(spark, tmp_path):
+    totals, january, march = StoreTotals(spark, str(tmp_path)), date(2019, 1, 1), date(2019, 3, 1)
+    first = [(1, january, 1e300, 1, 5), (2, january, 2e15, None, 5), (3, january, 0.1, 2, None)]
+    for batch in (first, [(1, march, None, None, 5), (3, march, None, None, None)]):
+        totals.apply(small_table(spark, batch, VERSION_SCHEMA))
+    assert_rows(totals.read(), [(5, 2, None, 2e15), (None, 1, None, None)])
+
+
 def test_a_correction_withdraws_its_line_from_another_store(spark, tmp_path):
     totals = StoreTotals(spark, str(tmp_path))
     original, corrected = (7, date(2019, 1, 1), 10.0, 1, 100), (7, date(2019, 3, 1), 4.5, 2, 200)
     seen = []
-    for batch_id, row in enumerate([original, corrected, original]):
-        totals.apply(small_table(spark, [row], VERSION_SCHEMA), batch_id)
+    for row in (original, corrected, original):
+        totals.apply(small_table(spark, [row], VERSION_SCHEMA))
         seen.append(rows_of(totals.read()))
     assert seen == [[(100, 1, 1, 10.0)], [(200, 1, 2, 4.5)], [(200, 1, 2, 4.5)]]
 
@@ -92,9 +136,9 @@ def assert_stream_result(spark, job: str, data_dir: str, target: str) -> None:
     elif job == "books-mart":
         assert_rows(table.read(), rows_of(marts.slim_books_mart(read_books(spark, data_dir), rows)))
     elif job == "daily-revenue":
-        assert_rows(table.read().drop(UPDATED_IN), rows_of(daily_totals(rows)))
+        assert_rows(DailyRevenue(spark, target).read(), rows_of(daily_totals(rows)))
     elif job == "missing-rows":
-        assert_rows(table.read().drop(UPDATED_IN), rows_of(missing_summary(rows, ["export_date"])))
+        assert_rows(MissingRows(spark, target).read(), rows_of(missing_summary(rows, ["export_date"])))
     else:
         figures = f"count(*) AS line_count, sum(bottles_sold)::BIGINT AS bottles, {SALE_AMOUNT} AS sale_amount"
         sql = f"SELECT store_number, {figures} FROM ({CURRENT_LINES}) GROUP BY 1"
@@ -120,7 +164,7 @@ def test_a_failed_batch_is_made_up_for_on_restart(spark, odd_dir, tmp_path, monk
     inbox, target, checkpoint = (str(tmp_path / name) for name in ("inbox", "target", "checkpoint"))
     read_orders(spark, odd_dir).write.parquet(inbox)
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(PartitionedTable, "replace_partitions", lambda *_: 1 / 0)
+        patch.setattr(KeyedTable, "_commit", lambda *_: 1 / 0)
         start_job(spark, "daily-revenue", inbox, target, checkpoint).awaitTermination()
     start_job(spark, "daily-revenue", inbox, target, checkpoint).awaitTermination()
     assert_stream_result(spark, "daily-revenue", odd_dir, target)
@@ -129,8 +173,9 @@ def test_a_failed_batch_is_made_up_for_on_restart(spark, odd_dir, tmp_path, monk
 def test_csv_files_can_be_streamed(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    for name, lines in {"jan.csv": '1,TV,1,9.5\n2,"broken\n', "feb.csv": "3,Laptop\n"}.items():
-        (inbox / name).write_text(f"header\n{lines}")
+    for name, lines in {"jan.csv": '1,TV,1,9.5\n2,"broken\n', "feb.csv": "3,Laptop\n\t\n"}.items():
+        (inbox / name).write_text(f"{'header' if name == 'jan.csv' else ''}\n{lines}")
         orders = arriving_feed(spark, str(inbox), ORDERS).records
         extend_electronics_mart(orders, f"{tmp_path}/mart", f"{tmp_path}/checkpoint").awaitTermination()
-    assert_rows(spark.read.parquet(f"{tmp_path}/mart").select("order_id", "category"), [(1, "TV"), (3, "Laptop")])
+    mart = spark.read.parquet(f"{tmp_path}/mart").select("order_id", "category")
+    assert_rows(mart, [(1, "TV"), (3, "Laptop"), (None, "Others")])
