@@ -15,9 +15,14 @@ TABLE_SCHEMAS = {
 }
 
 
+def table_path(data_dir: str, table: str) -> str:
+    """Where a table lies in a data folder. It may be one file or a folder of them."""
+    return f"{data_dir}/{table}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """The table stored as `<data_dir>/<table>.parquet`, which may be one file or a folder of them."""
-    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    """The table stored at its `table_path`."""
+    return spark.read.schema(TABLE_SCHEMAS[table]).parquet(table_path(data_dir, table))
 
 
 def read_books(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
-from martkit.sources.csv_files import named_lines, whole_line_options
+from martkit.sources.csv_files import data_lines
 from martkit.sources.feeds import Feed
 from martkit.sources.records import ParsedFeed, parse_records, single_line_records
 
@@ -23,8 +23,8 @@ def arriving_tables(
 
 def arriving_feed(spark: SparkSession, folder: str, feed: Feed, files_per_batch: int = 1000) -> ParsedFeed:
     """The records, and the lines with broken quoting, of a feed's CSV files that arrive in `folder`."""
-    lines = _reader(spark, files_per_batch).options(**whole_line_options()).schema("line_text string").csv(folder)
-    return parse_records(single_line_records(named_lines(lines)), feed)
+    lines = _reader(spark, files_per_batch).text(folder, lineSep="\n")
+    return parse_records(single_line_records(data_lines(lines)), feed)
 
 
 def stream_writer(rows: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:

@@ -76,7 +76,21 @@ def test_strict_reader_sets_broken_lines_aside(spark, tmp_path, either_ansi_mode
         (3, "a", 1, 2.0, "d", "e"),
     ]
     assert_rows(records.drop("source_file"), expected)
-    assert_rows(quarantine.read("orders_rejected"), [(f"file:{tmp_path}/orders.csv", '4,"open')])
+    assert_rows(quarantine.read("orders_rejected"), [(f"file:{tmp_path}/orders.csv", '4,"open', False)])
+
+
+@pytest.mark.parametrize("split_bytes", [50, 1 << 27])
+def test_strict_reader_drops_line_one_and_nothing_else(spark, tmp_path, configure, split_bytes):
+    configure("spark.sql.files.maxPartitionBytes", split_bytes)
+    configure("spark.sql.files.openCostInBytes", 1)
+    configure("spark.sql.files.minPartitionNum", 1)
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 3)
+    many = "".join(f"{line},c\n" for line in range(9, 60))
+    files = {"blank": "\n1,a\n\t\n2,b\n", "long": many, "only": "3,d", "void": ""}
+    for name, text in files.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    records = read_feed(spark, f"{tmp_path}/*.csv", ORDERS).records.select("order_id", "product")
+    assert_rows(records, [(1, "a"), (None, None), (2, "b"), *((line, "c") for line in range(10, 60))])
 
 
 def test_records_that_span_lines_survive_a_file_read_in_many_splits(spark, tmp_path, configure):
@@ -96,11 +110,11 @@ def test_a_stray_quote_breaks_only_its_own_file(spark, block_lines):
         "b": ["header", " ", "whole"],
     }
     expected = [
-        ("a", 'one,"two\n\nthree"', False),
-        ("a", "plain", False),
-        ("a", 'stray"quote', True),
-        ("a", "rest of a", True),
-        ("b", "whole", False),
+        ("a", 'one,"two\n\nthree"', False, False),
+        ("a", "plain", False, False),
+        ("a", 'stray"quote', True, False),
+        ("a", "rest of a", True, True),
+        ("b", "whole", False, False),
     ]
     assert_rows(multi_line_records(numbered_lines(spark, files), block_lines), expected)
 
