@@ -7,12 +7,13 @@ of edges never grows, and the number of iterations is polylogarithmic even for o
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martkit.workspace import materialize
+from martkit.workspace import materialize, temporary_copy
 
 NODES_PER_TASK = 500_000
 
@@ -26,10 +27,14 @@ def connected_components(edges: DataFrame, nodes_per_task: int = NODES_PER_TASK)
     """
     ends = edges.toDF("a", "b").where(F.col("a") != F.col("b"))
     links = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
-    links = materialize(_shorten_within_tasks(links, nodes_per_task), "links")
-    while not _is_forest_of_stars(links):
-        links = materialize(_small_star(_large_star(links)), "links")
-    return links
+    links = _shorten_within_tasks(links, nodes_per_task)
+    with ExitStack() as last_copy:
+        while True:
+            with last_copy.pop_all():
+                links, _ = last_copy.enter_context(temporary_copy(links))
+            if _is_forest_of_stars(links):
+                return materialize(links, "links")
+            links = _small_star(_large_star(links))
 
 
 def _shorten_within_tasks(links: DataFrame, nodes_per_task: int) -> DataFrame:

@@ -47,7 +47,10 @@ def join_inner(
     keys = _key_names(on)
     has_key = reduce(and_, (column(key).isNotNull() for key in keys))
     left, right = left.where(has_key), right.where(has_key)
-    joined = _salted_join(left, right, keys, "inner", *_hot_keys(keys, rows_per_salt, left, right))
+    if _will_be_broadcast(left) or _will_be_broadcast(right):
+        joined = _join(left, right, keys, "inner")
+    else:
+        joined = _salted_join(left, right, keys, "inner", *_hot_keys(keys, rows_per_salt, left, right))
     return joined if keep_key else joined.drop(*keys)
 
 
@@ -78,6 +81,12 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
 
 
+def _will_be_broadcast(side: DataFrame) -> bool:
+    """Whether Spark's own size estimate makes it broadcast this side. No key is shuffled then, so none is hot."""
+    estimate = side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(estimate)) <= broadcast_limit(side.sparkSession)
+
+
 def _total_bytes(df: DataFrame) -> Column:
     """Aggregate: the size of the rows in memory. Their compressed size on disk can be many times smaller."""
     texts = (F.coalesce(F.octet_length(column(name).cast("string")), F.lit(0)) for name in df.columns)
