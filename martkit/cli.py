@@ -6,17 +6,19 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from martkit.plans import incremental, refresh
+from martkit.plans import incremental, landing, refresh, sales
 from martkit.queries import catalogue
 from martkit.session import build_session
 from martkit.sinks.csv_folder import create_csv
 from martkit.sinks.jdbc import Connection, JdbcStore
 from martkit.sinks.partitioned import PartitionedTable
-from martkit.sinks.stores import ParquetStore
-from martkit.sources.feeds import FEEDS
+from martkit.sinks.stores import ParquetStore, scratch_store
+from martkit.sources.csv_files import ingest_feed
+from martkit.sources.feeds import BOOKS, FEEDS, ORDERS
 from martkit.sources.tables import read_liquor, read_orders
 from martkit.streaming.jobs import STREAM_JOBS, start_job
 from martkit.workspace import discard_scratch
@@ -45,11 +47,15 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="martkit", description="Build data marts and reports from retail feeds.")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="list the ready-made queries")
+    _add_land_options(commands.add_parser("land", help="turn CSV files into the tables that other commands read"))
+    _add_reports_options(commands.add_parser("reports", help="compute all sales reports straight from order files"))
     _add_query_options(commands.add_parser("query", help="run a ready-made query over the landed tables"))
     _add_refresh_options(commands.add_parser("refresh", help="rebuild the marts and replace their tables"))
     _add_update_options(commands.add_parser("update", help="take one delivery into a stored table"))
     _add_stream_options(commands.add_parser("stream", help="keep a mart or totals current as files arrive"))
     args = parser.parse_args(argv)
+    if args.command == "land" and not any(_locations(args).values()):
+        parser.error(f"give the files of at least one feed: --{', --'.join(feed.name for feed in FEEDS)}")
     if args.command == "refresh":
         missing = [feed.name for mart in _chosen_marts(args) for feed in mart.feeds if not getattr(args, feed.name)]
         if missing and not args.data:
@@ -61,13 +67,63 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     return args
 
 
+def _add_feed_options(command: argparse.ArgumentParser, multi_line: Sequence[str]) -> None:
+    feeds = [feed.name for feed in FEEDS]
+    for feed in feeds:
+        command.add_argument(f"--{feed}", nargs="+", metavar="PATH", help=f"CSV files or patterns of the {feed} feed")
+    command.add_argument(
+        "--multi-line", nargs="*", default=multi_line, choices=feeds, help="feeds with line breaks in fields"
+    )
+
+
+def _locations(args: argparse.Namespace) -> dict[str, list[str] | None]:
+    return {feed.name: getattr(args, feed.name) for feed in FEEDS}
+
+
+def _add_output_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--output", help="new folder for the result; without it the first rows are shown")
+    command.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+
+
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if not args.output:
+        result.show(truncate=40)
+    elif args.format == "csv":
+        create_csv(result, args.output)
+    else:
+        result.write.parquet(args.output)
+
+
+def _add_land_options(command: argparse.ArgumentParser) -> None:
+    command.set_defaults(run=_run_land)
+    _add_feed_options(command, multi_line=[BOOKS.name])
+    command.add_argument("--data", required=True, help=f"{DATA_HELP}; those of the given feeds are replaced")
+    command.add_argument("--export-date", type=date.fromisoformat, default=date.today(), help="of the liquor files")
+
+
+def _run_land(spark: SparkSession, args: argparse.Namespace) -> None:
+    figures = landing.land_delivery(spark, _locations(args), args.data, args.export_date, args.multi_line)
+    figures.show(sum(len(feed.fields) for feed in FEEDS), truncate=False)
+
+
+def _add_reports_options(command: argparse.ArgumentParser) -> None:
+    command.set_defaults(run=_run_reports)
+    command.add_argument("--orders", required=True, nargs="+", metavar="PATH", help="CSV files or patterns")
+    command.add_argument("--quarantine", help="folder in which to keep the lines with broken quoting")
+    _add_output_options(command)
+
+
+def _run_reports(spark: SparkSession, args: argparse.Namespace) -> None:
+    quarantine = ParquetStore(spark, args.quarantine) if args.quarantine else scratch_store(spark)
+    _deliver(sales.sales_reports(ingest_feed(spark, args.orders, ORDERS, quarantine)), args)
+
+
 def _add_query_options(command: argparse.ArgumentParser) -> None:
     command.set_defaults(run=_run_query)
     command.add_argument("name", choices=catalogue(), metavar="NAME")
     command.add_argument("--data", required=True, help=DATA_HELP)
     command.add_argument("--target", help="folder for the tables, CSV files or model that the query stores")
-    command.add_argument("--output", help="new folder for the result; without it the first rows are shown")
-    command.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    _add_output_options(command)
 
 
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -81,37 +137,32 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
         "model_path": own_folder,
     }
     wanted = inspect.signature(query).parameters
-    result = query(spark, args.data, **{name: target for name, target in targets.items() if name in wanted})
-    if not args.output:
-        result.show(truncate=40)
-    elif args.format == "csv":
-        create_csv(result, args.output)
-    else:
-        result.write.parquet(args.output)
+    _deliver(query(spark, args.data, **{name: target for name, target in targets.items() if name in wanted}), args)
 
 
 def _add_refresh_options(command: argparse.ArgumentParser) -> None:
     command.set_defaults(run=_run_refresh)
-    feeds, tables = [feed.name for feed in FEEDS], [mart.table for mart in REFRESHABLE_MARTS]
-    for feed in feeds:
-        command.add_argument(f"--{feed}", nargs="+", metavar="PATH", help=f"CSV files or patterns of the {feed} feed")
+    tables = [mart.table for mart in REFRESHABLE_MARTS]
+    _add_feed_options(command, multi_line=[])
     command.add_argument("--data", help=f"{DATA_HELP}, to read instead of CSV files")
     command.add_argument("--warehouse", help="store Parquet tables in this folder, not in MARTKIT_JDBC_URL")
     command.add_argument("--quarantine", help="folder for lines with broken quoting; by default beside the marts")
-    command.add_argument("--multi-line", nargs="+", default=(), choices=feeds, help="feeds with line breaks in fields")
     command.add_argument("--infer", action="store_true", help="take column names and types from the CSV files")
     command.add_argument("--only", nargs="+", choices=tables, help="refresh only these marts")
+    command.add_argument("--uncleaned-books", action="store_true", help="build booksDataMart without blanking values")
     command.add_argument("--header-names", action="store_true", help="store input columns under their CSV headers")
-    command.add_argument("--run-id", help="a restart under the same id skips the marts that are done")
+    command.add_argument("--run-id", help="a restart under the same id skips the marts that are up to date")
 
 
 def _chosen_marts(args: argparse.Namespace) -> list[refresh.Mart]:
-    return [mart for mart in REFRESHABLE_MARTS if mart.table in args.only] if args.only else list(refresh.MARTS)
+    chosen = [mart for mart in REFRESHABLE_MARTS if mart.table in args.only] if args.only else refresh.MARTS
+    books = refresh.UNCLEANED_BOOKS_MART if args.uncleaned_books else refresh.BOOKS_MART
+    return [books if mart is refresh.BOOKS_MART else mart for mart in chosen]
 
 
 def _run_refresh(spark: SparkSession, args: argparse.Namespace) -> None:
     store = ParquetStore(spark, args.warehouse) if args.warehouse else JdbcStore(spark, Connection.from_environment())
-    locations = {feed.name: getattr(args, feed.name) for feed in FEEDS}
+    locations = _locations(args)
     if args.data:
         source = refresh.from_tables(spark, args.data)
     elif args.infer:

@@ -16,7 +16,7 @@ from martkit.plans import marts
 from martkit.sinks.stores import TableStore
 from martkit.sources.csv_files import Paths, ingest_feed, read_csv
 from martkit.sources.feeds import BOOKS, LIQUOR, ORDERS, RATINGS, Feed, headers_by_name, with_field_names
-from martkit.sources.tables import read_table
+from martkit.sources.tables import read_table, table_path
 from martkit.workspace import small_table
 
 log = logging.getLogger(__name__)
@@ -25,13 +25,22 @@ PROGRESS_TABLE = "martRefreshProgress"
 # What a derived column is called in a table that has the CSV headers as its column names.
 DERIVED_HEADERS = {"order_date_only": "orderDateOnly"}
 
-FeedSource = Callable[[Feed], DataFrame]
-
 
 class RefreshError(Exception):
     """A mart could not be replaced. Those before it are up to date; running the refresh again repairs the rest."""
 
 
+@dataclass(frozen=True)
+class FeedSource:
+    """Called with a feed, it gives the feed's rows. `paths` says which files they come from."""
+
+    read: Callable[[Feed], DataFrame]
+    paths: Callable[[Feed], Paths]
+
+    def __call__(self, feed: Feed) -> DataFrame:
+        return self.read(feed)
+
+
 @dataclass(frozen=True)
 class Mart:
     """A table, and the function that builds its rows from one DataFrame per feed."""
@@ -53,7 +62,9 @@ MARTS = (ELECTRONICS_MART, LIQUOR_MART, BOOKS_MART)
 
 def from_tables(spark: SparkSession, data_dir: str) -> FeedSource:
     """Feeds from the landed Parquet tables of a data folder."""
-    return lambda feed: read_table(spark, data_dir, feed.table)
+    return FeedSource(
+        lambda feed: read_table(spark, data_dir, feed.table), lambda feed: table_path(data_dir, feed.table)
+    )
 
 
 def from_files(
@@ -67,12 +78,14 @@ def from_files(
     def read(feed: Feed) -> DataFrame:
         return ingest_feed(spark, locations[feed.name], feed, quarantine, feed.name in multi_line).select(feed.columns)
 
-    return read
+    return FeedSource(read, lambda feed: locations[feed.name])
 
 
 def from_inferred_files(spark: SparkSession, locations: Mapping[str, Paths]) -> FeedSource:
     """Feeds from CSV files with other columns than the declared ones: names and types come from the files."""
-    return lambda feed: with_field_names(read_csv(spark, locations[feed.name]), feed)
+    return FeedSource(
+        lambda feed: with_field_names(read_csv(spark, locations[feed.name]), feed), lambda feed: locations[feed.name]
+    )
 
 
 def replace_mart(mart: Mart, source: FeedSource, store: TableStore, renames: Mapping[str, str] | None = None) -> None:
@@ -92,24 +105,30 @@ def refresh_marts(
     """Replace the mart tables and return `mart`, `row_count` and `dated_rows` as counted in the store.
 
     Every table is replaced whole, so the job can be run again after a stop at any point. With a
-    `run_id`, such as the day, finished marts are recorded in the store and a restart under the same
-    id skips them. `header_names` stores the input columns under their CSV headers.
+    `run_id`, such as the day, finished marts are recorded in the store, and a restart under the same id
+    skips those whose input files are unchanged. A run that ends clears its record, so the next one loads
+    everything again. `header_names` stores the input columns under their CSV headers.
     """
     finished = _resume(store, run_id)
     summary = []
     for mart in only:
         renames = headers_by_name(*mart.feeds) | DERIVED_HEADERS if header_names else {}
-        if mart.table in finished:
+        inputs = None if run_id is None else _describe_inputs(mart, source, store.spark, header_names)
+        if inputs and finished.get(mart.table) == inputs:
             log.info("%s was already replaced in run %s", mart.table, run_id)
         else:
+            if finished.pop(mart.table, None):
+                _record_progress(store, run_id, finished)
             try:
                 replace_mart(mart, source, store, renames)
             except Exception as error:
                 raise RefreshError(f"the refresh stopped at {mart.table}") from error
-            finished.append(mart.table)
-            if run_id is not None:
+            if inputs and mart is not only[-1]:
+                finished[mart.table] = inputs
                 _record_progress(store, run_id, finished)
         summary.append(_stored_counts(mart, store, renames))
+    if finished:
+        _record_progress(store, run_id, {})
     return small_table(store.spark, summary, "mart string, row_count bigint, dated_rows bigint")
 
 
@@ -129,19 +148,30 @@ def _stored_counts(mart: Mart, store: TableStore, renames: Mapping[str, str]) ->
     return mart.table, *store.count(mart.table, [renames.get(mart.date_column, mart.date_column)])
 
 
-def _resume(store: TableStore, run_id: str | None) -> list[str]:
-    """The marts that this run has finished. A missing or half-written record counts as none, which only costs time."""
+def _describe_inputs(mart: Mart, source: FeedSource, spark: SparkSession, header_names: bool) -> str:
+    """How the mart is built, and a digest of the names, sizes and times of its files. Their content is not read."""
+    digest = F.bit_xor(F.xxhash64("path", "length", "modificationTime"))
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    try:
+        digests = [files.load(source.paths(feed)).agg(digest).first()[0] for feed in mart.feeds]
+    except PySparkException as error:
+        raise RefreshError(f"the refresh stopped at {mart.table}") from error
+    return f"{getattr(mart.build, '__name__', mart.build)} {header_names} {digests}"
+
+
+def _resume(store: TableStore, run_id: str | None) -> dict[str, str]:
+    """The inputs of the marts that this run has finished. A missing or damaged record only costs time."""
     try:
-        recorded = store.read(PROGRESS_TABLE).collect()
+        recorded = store.read(PROGRESS_TABLE).select("run_id", "mart", "inputs").collect()
     except (PySparkException, Py4JJavaError):
-        return []
+        return {}
     if any(row.run_id != run_id for row in recorded):
         # Another run's record must not vouch for the tables that this run is about to overwrite.
-        _record_progress(store, run_id, [])
-        return []
-    return [row.mart for row in recorded]
+        _record_progress(store, run_id, {})
+        return {}
+    return {row.mart: row.inputs for row in recorded}
 
 
-def _record_progress(store: TableStore, run_id: str | None, finished: Sequence[str]) -> None:
-    rows = [(run_id, table) for table in finished]
-    store.replace(PROGRESS_TABLE, small_table(store.spark, rows, "run_id string, mart string"))
+def _record_progress(store: TableStore, run_id: str | None, finished: Mapping[str, str]) -> None:
+    rows = [(run_id, table, inputs) for table, inputs in finished.items()]
+    store.replace(PROGRESS_TABLE, small_table(store.spark, rows, "run_id string, mart string, inputs string"))

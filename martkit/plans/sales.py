@@ -16,6 +16,7 @@ from martkit.operators.aggregates import most_frequent
 from martkit.operators.joins import lookup
 from martkit.operators.relational import sort_desc, top_per_group
 from martkit.plans.marts import enrich_orders
+from martkit.workspace import materialize
 
 PERIOD_COLUMNS = {"day": "order_date_only", "week": "week", "month": "month", "year": "year"}
 GRAINS = ("day", "week", "month", "year")
@@ -68,6 +69,24 @@ def top_products(orders: DataFrame, k: int = 10) -> DataFrame:
     return sort_desc(totals, "total_sales", ["product"]).limit(k)
 
 
+def sales_reports(orders: DataFrame, k: int = 10) -> DataFrame:
+    """The four reports of `product_revenue` and `top_products` as one table, from one pass over the orders.
+
+    The columns are `report` ('day', 'week', 'month', 'year' or 'top'), `period` as text, `product`, `sales_amount`.
+    """
+    day = F.col("order_date")
+    days = enrich.parse_date(orders, "order_date").groupBy(day, "product")
+    days = materialize(days.agg(money.subtotal(line_amount()).alias("amount")), "days")
+    periods = {"day": day, "week": F.weekofyear(day), "month": dates.month_text(day), "year": dates.year_text(day)}
+    reports = (
+        F.struct(F.lit(report).alias("report"), period.cast("string").alias("period"))
+        for report, period in {**periods, "top": F.lit(None)}.items()
+    )
+    totals = days.select(F.inline(F.array(*reports)), "product", "amount").groupBy("report", "period", "product")
+    totals, is_top = totals.agg(money.total(F.col("amount")).alias("sales_amount")), F.col("report") == "top"
+    return totals.where(~is_top).union(sort_desc(totals.where(is_top), "sales_amount", ["product"]).limit(k))
+
+
 def top_products_by_state(orders: DataFrame, k: int = 10) -> DataFrame:
     """The `k` products with the highest `total_sales` in each state, with their `sales_rank`."""
     totals = enrich_orders(orders).groupBy("state", "product").agg(money.total(line_amount()).alias("total_sales"))

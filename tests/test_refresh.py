@@ -9,9 +9,10 @@ import pytest
 
 from martkit import cli
 from martkit.plans import refresh
+from martkit.plans.landing import land_delivery
 from martkit.sinks.jdbc import scratch_database
 from martkit.sinks.stores import ParquetStore
-from martkit.sources.tables import read_orders
+from martkit.sources.tables import read_books, read_liquor, read_orders
 from tests.compare import assert_rows, rows_of
 
 TABLES = [mart.table for mart in refresh.MARTS]
@@ -97,12 +98,32 @@ def test_the_audit_counts_rows_and_ids(spark, tmp_path):
 
 @pytest.mark.parametrize("other_run", [None, "tomorrow"])
 def test_a_record_of_progress_ends_when_another_run_begins(spark, empty_dir, tmp_path, other_run):
-    run(spark, empty_dir, tmp_path, "today")
+    with pytest.raises(refresh.RefreshError):
+        run(spark, empty_dir, tmp_path, "today", breaks_at=TABLES[2])
     with pytest.raises(refresh.RefreshError):
         run(spark, empty_dir, tmp_path, other_run, breaks_at=TABLES[0])
     assert run(spark, empty_dir, tmp_path, "today") == TABLES
 
 
+def test_a_finished_run_loads_again_under_the_same_id(spark, locations, tmp_path):
+    store = WatchedStore(spark, str(tmp_path / "marts"))
+    source = refresh.from_files(spark, locations, quarantine=store)
+    refresh.refresh_marts(source, store, "today")
+    (tmp_path / "orders_03.csv").write_text(f"{ORDER_HEADER}\n2,Laptop\n")
+    assert refresh.refresh_marts(source, store, "today").first().row_count == 3
+    assert store.replaced == TABLES * 2 and store.count(refresh.PROGRESS_TABLE) == (0,)
+
+
+def test_a_restart_reloads_a_finished_mart_whose_files_have_changed(spark, locations, tmp_path):
+    broken, store = (WatchedStore(spark, str(tmp_path / "marts"), table) for table in (TABLES[2], None))
+    source = refresh.from_files(spark, locations, quarantine=store)
+    with pytest.raises(refresh.RefreshError):
+        refresh.refresh_marts(source, broken, "today")
+    (tmp_path / "orders_02.csv").write_text(f"{ORDER_HEADER}\n2,Laptop\n3,Dryer\n")
+    assert refresh.refresh_marts(source, store, "today").first().row_count == 3
+    assert store.replaced == [TABLES[0], TABLES[2]]
+
+
 @pytest.fixture
 def command(spark, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda: spark)
@@ -144,6 +165,39 @@ def test_command_builds_the_typed_books_mart_from_files(spark, command, location
     assert_rows(mart.select("title", "price"), [("Tides", 12.99), ("Tides", None)])
 
 
+def test_command_builds_the_uncleaned_books_mart_from_files(spark, command, locations, tmp_path):
+    files = f"--books {locations['books']} --ratings {locations['ratings']} --multi-line books"
+    command(f"refresh --only booksDataMart --uncleaned-books {files} --warehouse {tmp_path}/marts")
+    mart = spark.read.parquet(f"{tmp_path}/marts/booksDataMart")
+    assert "title" not in mart.columns
+    assert_rows(mart.select("description", "price"), [("Two\nlines", 12), ("Two\nlines", 0)])
+
+
+def test_commands_lead_from_csv_files_to_any_report(spark, command, locations, tmp_path):
+    files, data = " ".join(f"--{feed} {path}" for feed, path in locations.items()), f"{tmp_path}/landed"
+    for _ in range(2):
+        command(f"land {files} --data {data} --export-date 2019-05-06")
+    command(f"query top_products --data {data} --output {tmp_path}/top")
+    assert_rows(spark.read.parquet(f"{tmp_path}/top"), [("TV", 9.5), (None, None)])
+    assert read_books(spark, data).select("book_id").distinct().count() == 2
+    assert rows_of(read_liquor(spark, data).select("invoice_line_id", "export_date")) == [(7, date(2019, 5, 6))]
+    assert read_orders(spark, data).where("order_id = 1").first().source_file.endswith("orders_01.csv")
+    assert spark.read.parquet(f"{data}/ratings_rejected").first().source_file.endswith("ratings.csv")
+
+
+def test_landing_counts_a_broken_record_of_several_lines_once(spark, tmp_path):
+    (tmp_path / "books.csv").write_text('Title,description\nTides,"é\nb"\nstray"quote\n\nsecond"line\n1984,\n')
+    figures = land_delivery(spark, {"books": f"{tmp_path}/books.csv"}, f"{tmp_path}/landed", date(2019, 1, 1))
+    assert rows_of(figures)[:2] == [("books", "title", 2, 1, 0, 9.0), ("books", "description", 2, 1, 1, 3.0)]
+
+
+def test_command_computes_all_sales_reports_from_files(spark, command, locations, tmp_path):
+    command(f"reports --orders {locations['orders']} --output {tmp_path}/reports")
+    periods = {"day": "2019-01-02", "week": "1", "month": "01", "year": "2019", "top": None}
+    expected = [row for name, at in periods.items() for row in [(name, at, "TV", 9.5), (name, None, None, None)]]
+    assert_rows(spark.read.parquet(f"{tmp_path}/reports"), expected)
+
+
 @pytest.mark.parametrize("table", ["electronics-mart", "invoice-lines"])
 def test_command_takes_in_a_delivery(command, odd_dir, tmp_path, table):
     command(f"update {table} --data {odd_dir} --target {tmp_path}")
@@ -157,7 +211,9 @@ def test_command_runs_a_stream_until_it_has_caught_up(spark, command, odd_dir, t
     assert spark.read.parquet(f"{tmp_path}/mart").count() == orders.count()
 
 
-@pytest.mark.parametrize("line", ["refresh --warehouse w", "refresh --data d", "query unknown --data d"])
+@pytest.mark.parametrize(
+    "line", ["refresh --warehouse w", "refresh --data d", "land --data d", "query unknown --data d"]
+)
 def test_incomplete_commands_are_refused(command, line):
     with pytest.raises(SystemExit):
         command(line)
