@@ -21,6 +21,7 @@ from martkit.llm import corpus
 from martkit.llm.batches import list_array, slices
 from martkit.llm.minhash import band_keys, choose_bands, jaccard_matrix
 from martkit.operators.components import connected_components
+from martkit.operators.joins import lookup
 from martkit.workspace import materialize, temporary_copy
 
 _SLICE_BYTES = 1 << 19
@@ -52,7 +53,7 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     columns are ignored, and no rows give no rows.
     """
     rows, classes = _classify(docs, similarity)
-    return rows.join(classes, "text_key").select("doc_id", "class_id", "n_links")
+    return lookup(rows.select("doc_id", "text_key"), classes, "text_key").select("doc_id", "class_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -89,9 +90,9 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
 
         texts = stored(distinct.withColumn("node", F.monotonically_increasing_id()))
         members = stored(_members_of_shared_buckets(texts))
-        tiles = stored(_tiles(members, texts, similarity))
+        tiles = stored(_tiles(stored(_homes(members, texts)), similarity))
         links = stored(_verify(docs, tiles, stored(_tile_pairs(members, tiles)), similarity))
-        return rows, materialize(_classes(texts, links), "classes")
+        return rows, materialize(_classes(stored(_in_components(texts, links))), "classes")
 
 
 def _band_keys(similarity: Similarity) -> Column:
@@ -110,16 +111,20 @@ def _members_of_shared_buckets(texts: DataFrame) -> DataFrame:
     """`bucket` and `node`, with the bucket's `size` and `least` node, for band hashes that several texts have."""
     members = texts.select("node", F.explode("bands").alias("bucket"))
     buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("least"))
-    return members.join(buckets.where(F.col("size") > 1), "bucket")
+    return lookup(members, buckets.where(F.col("size") > 1), "bucket", "inner")
 
 
-def _tiles(members: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Give each candidate text a `tile`. Any choice is right; one that keeps buckets together moves less data."""
-    homes = members.groupBy("node").agg(F.max(F.struct("size", "least"))["least"].alias("home")).join(texts, "node")
+def _homes(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """The candidate texts, each with a `home`. Any choice is right; this one keeps large buckets together."""
+    return members.groupBy("node").agg(F.max(F.struct("size", "least"))["least"].alias("home")).join(texts, "node")
+
+
+def _tiles(homes: DataFrame, similarity: Similarity) -> DataFrame:
+    """Deal the texts of each home into as many tiles as their number and size call for."""
     load = F.greatest(F.count("*") / similarity.tile_texts, F.sum("bytes") / similarity.tile_bytes)
     shares = homes.groupBy("home").agg(F.ceil(load).alias("tiles"))
     tile = F.xxhash64("home", F.pmod(F.xxhash64("node"), "tiles"))
-    return homes.join(shares, "home").select(tile.alias("tile"), "node", "text_key", "copies", "bands")
+    return lookup(homes, shares, "home").select(tile.alias("tile"), "node", "text_key", "copies", "bands")
 
 
 def _tile_pairs(members: DataFrame, tiles: DataFrame) -> DataFrame:
@@ -164,18 +169,22 @@ def _links_between_tiles(table: pa.Table, n: int, threshold: float) -> pa.Table:
     return pa.table([nodes[linked], roots[linked], (is_link @ copies)[linked]], schema=_LINKS_SCHEMA)
 
 
-def _classes(texts: DataFrame, links: DataFrame) -> DataFrame:
-    """Per `text_key`: `class_id`, `n_links`, and whether this is the text that `names_class`."""
+def _in_components(texts: DataFrame, links: DataFrame) -> DataFrame:
+    """Per `text_key`: the `root` of its component, its `rank` there, and `n_links`."""
     totals = links.groupBy("node").agg(F.sum("links").alias("links"))
     placed = texts.join(connected_components(links.select("node", "root")), "node", "left").join(totals, "node", "left")
-    placed = placed.select(
+    return placed.select(
         "text_key",
         F.struct(F.col("first_id").isNull(), "first_id", "text_key").alias("rank"),
         F.coalesce("root", "node").alias("root"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
+
+
+def _classes(placed: DataFrame) -> DataFrame:
+    """Per `text_key`: `class_id`, `n_links`, and whether this is the text that `names_class`."""
     firsts = placed.groupBy("root").agg(F.min("rank").alias("first"))
-    return placed.join(firsts, "root").select(
+    return lookup(placed, firsts, "root").select(
         "text_key",
         F.col("first.first_id").alias("class_id"),
         "n_links",

@@ -67,7 +67,7 @@ def plan_mix(
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row of `docs`, unchanged, as many times as `plan`, a result of `plan_mix`, says."""
     copies = plan.where(F.col("copies") > 0).select(*_unit_keys(), "copies").distinct()
-    rows = docs.select(*_unit_keys(), corpus.whole_row(docs).alias("row")).join(materialize(copies, "copies"), _UNIT)
+    rows = lookup(docs.select(*_unit_keys(), corpus.whole_row(docs).alias("row")), copies, _UNIT, "inner")
     return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 

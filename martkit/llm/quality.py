@@ -68,6 +68,7 @@ def fit_quality_model(
     with temporary_copy(texts.select("doc_id", "label", features_of("text").alias("features"))) as (described, _):
         sizes = described.select("doc_id", (F.size("features") / FEATURES).alias("passages"))
         sizes = sizes.where(F.col("passages") <= max_passages)
+        # This window has no partitions, but at most `max_documents` rows of two numbers.
         within = sizes.withColumn("so_far", F.sum("passages").over(Window.orderBy(*order)))
         chosen = F.broadcast(within.where(F.col("so_far") <= max_passages).select("doc_id"))
         bags = described.join(chosen, "doc_id").toArrow().sort_by("doc_id")

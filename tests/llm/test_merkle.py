@@ -33,7 +33,7 @@ def compare(spark, new: list[str], old: list[str]):
     texts = small_table(spark, [("\n".join(new), "\n".join(old))], "new string, old string")
     trees = texts.select(*(merkle.merkle_tree(F.col(name)).alias(name) for name in texts.columns))
     pair = F.col("new"), F.col("old")
-    return trees.select("*", merkle.likeness(*pair).alias("likeness"), merkle.locate_edits(*pair).alias("edits")).first()
+    return trees.withColumns({"likeness": merkle.likeness(*pair), "edits": merkle.locate_edits(*pair)}).first()
 
 
 def test_odd_rows(odd_docs, no_docs):
@@ -47,7 +47,8 @@ def test_odd_rows(odd_docs, no_docs):
 def test_texts_that_differ_only_in_structure_have_different_roots(spark):
     texts = ["a. b", "a. \nb", "a.\nb", "a. b\n", "\na. b", "a. b\n\n", "b\na. ", "# a\n\nb\n# c"]
     roots = merkle.fingerprint_documents(documents(spark, enumerate(texts))).orderBy("doc_id").collect()
-    assert [row.root for row in roots] == list(map(plain_root, texts)) and len({row.root for row in roots}) == len(texts)
+    assert [row.root for row in roots] == list(map(plain_root, texts))
+    assert len({row.root for row in roots}) == len(texts)
 
 
 def test_edits_are_located_and_other_sections_keep_their_hashes(spark):

@@ -23,8 +23,8 @@ def found(text: str) -> list[tuple[str, str]]:
 def pattern_spans(text: str) -> list[tuple[str, int, int]]:
     assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assign, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
-    spans = [(kind, *hit.span(1)) for kind, rule, least in rules for hit in re.finditer(rule, text) if len(hit[1]) >= least]
-    return sorted(spans, key=lambda span: span[1])
+    hits = [(kind, hit) for kind, rule, least in rules for hit in re.finditer(rule, text) if len(hit[1]) >= least]
+    return sorted(((kind, *hit.span(1)) for kind, hit in hits), key=lambda span: span[1])
 
 
 @pytest.mark.parametrize(
@@ -66,7 +66,9 @@ def test_literals_that_reach_a_sensitive_name(text, literals):
     assert [value for kind, value in found(text) if kind == "literal"] == literals
 
 
-@pytest.mark.parametrize("unit", ["a=", "a", 'x="', "a:b ", "--a", "a = a + a\n", "<a>", "://a:", 'x="""', "a.", "x=y+"])
+@pytest.mark.parametrize(
+    "unit", ["a=", "a", 'x="', "a:b ", "--a", "a = a + a\n", "<a>", "://a:", 'x="""', "a.", "x=y+"]
+)
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
     find_secrets("a='Ab9!'\n" + unit * 40_000 + " pwd=a")

@@ -12,7 +12,7 @@ from martkit.llm import queries
 from martkit.llm.prefix_doubling import later_occurrences
 from martkit.llm.suffix_dedup import remove_repeats
 from martkit.workspace import small_table
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tests.llm.documents import documents, prose
 
 
@@ -38,7 +38,7 @@ def results_of(docs, **settings) -> list[tuple]:
 
 def test_odd_rows(odd_docs):
     ordered = odd_docs.orderBy(F.asc_nulls_last("doc_id"), F.hash(F.col("text").cast("binary")))
-    assert_rows(results_of(odd_docs), brute_force([tuple(row) for row in ordered.select("doc_id", "text").collect()], 100))
+    assert_rows(results_of(odd_docs), brute_force(rows_of(ordered.select("doc_id", "text")), 100))
 
 
 def test_no_rows(no_docs):
