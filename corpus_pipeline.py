@@ -7,11 +7,14 @@ operator that a stage calls says what each of those gives.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from martkit.llm import jaccard_join, mixing, quality, queries, secret_scan
 from martkit.llm.corpus import read_documents, read_labels
-from martkit.workspace import materialize
+from martkit.session import build_session
+from martkit.workspace import discard_scratch, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -54,3 +57,20 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, data_dir), name)
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line, and then remove the intermediate results that it wrote."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, redact, mix and pack a corpus.")
+    parser.add_argument("--data", required=True, help="folder of documents.parquet and labels.parquet")
+    parser.add_argument("--output", required=True, help="new folder for the layout of the training sequences")
+    args = parser.parse_args()
+    spark = build_session()
+    try:
+        run(spark, args.data).write.parquet(args.output)
+    finally:
+        discard_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
