@@ -98,7 +98,7 @@ class StoreTotals:
 
 
 def _subtotals(stored: DataFrame | None, withdrawn: DataFrame, added: DataFrame) -> DataFrame:
-    """Sums and counts per store. An amount too huge for exact arithmetic is counted by value, to withdraw it cleanly."""
+    """Sums and counts per store. An amount too huge for exact sums is counted by value, to withdraw it cleanly."""
 
     def changes(lines: DataFrame, sign: int) -> DataFrame:
         exact, bottles = sale_amount()["exact"], F.col("bottles_sold").cast("bigint")
