@@ -31,7 +31,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Change session settings until the end of the test."""
-    before: dict[str, str] = {}
+    before: dict[str, str | None] = {}
 
     def change(name: str, value: object) -> None:
         before.setdefault(name, spark.conf.get(name))
@@ -39,7 +39,10 @@ def configure(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
     yield change
     for name, value in before.items():
-        spark.conf.set(name, value)
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture
