@@ -10,6 +10,7 @@ import corpus_pipeline
 from martkit.llm.corpus import read_documents, read_labels
 from martkit.llm.secret_scan import find_secrets
 from martkit.workspace import materialize, small_table
+from tests.compare import rows_of
 from tests.llm.documents import documents, odd_rows
 
 
@@ -43,10 +44,14 @@ def test_every_stage_takes_effect_on_sample_data(spark, sample_dir):
     assert Counter(row.doc_id for row in results["pack"] if row.piece == 0) == ids["mix"]
 
 
-def test_odd_rows_with_extra_columns_pass_every_stage(spark, odd_docs, tmp_path):
-    results = results_by_stage(spark, odd_docs, write_folder(spark, tmp_path, odd_rows()))
-    assert [len(results[name]) for name in ("quality", "near_duplicates", "secrets")] == [14, 10, 10]
-    assert sum(row.piece == 0 for row in results["pack"]) == len(results["mix"]) > 0
+def test_every_stage_takes_odd_rows_with_extra_columns(spark, odd_docs, tmp_path):
+    data_dir = write_folder(spark, tmp_path, odd_rows())
+    results = {name: stage(spark, odd_docs, data_dir) for name, stage in corpus_pipeline.STAGES}
+    assert sum(row.piece == 0 for row in results.pop("pack").collect()) == len(odd_rows())
+    assert all(result.dtypes == odd_docs.dtypes for result in results.values())
+    rows, given = {name: rows_of(result) for name, result in results.items()}, set(rows_of(odd_docs))
+    assert all(rows[name] and set(rows[name]) <= given for name in ("quality", "near_duplicates", "mix"))
+    assert (len(rows["near_duplicates"]), len(rows["secrets"]), len(set(rows["secrets"]) - given)) == (10, 14, 1)
 
 
 def test_an_empty_folder_gives_no_sequences(spark, tmp_path):
