@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from martkit.llm import corpus
 from martkit.llm.batches import bounds_of, list_array, owners_of, slices
-from martkit.llm.wand import Hits, Postings, Shard, invert
+from martkit.llm.wand import Hits, Postings, Shard, WeightedTerms, invert
 from martkit.operators.numbering import number_rows
 from martkit.workspace import materialize, materialize_and_measure, small_table
 
@@ -153,13 +153,12 @@ def _search_block(index: SearchIndex, block: _QueryBlock, k: int, k1: float, b:
 
     def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers, ids, bounds, vocabulary, codes, weights = shared.value
-        best = [Hits()] * len(numbers)
+        asked, best = WeightedTerms(vocabulary, (k1 + 1) * weights), [Hits()] * len(numbers)
         for batch in batches:
             for row in range(len(batch)):
-                shard = _load_shard(batch, row, k1, b, mean_length)
-                lists = shard.find_lists(vocabulary)
-                for query, (first, end) in enumerate(zip(bounds, bounds[1:])):
-                    best[query] = shard.search(lists[codes[first:end]], weights[codes[first:end]], best[query], k)
+                postings, doc_ids, lengths = _load_shard(batch, row)
+                damping = k1 * (1 - b + b * lengths / mean_length)
+                Shard(postings, doc_ids, damping, asked).search(codes, bounds, best, k)
         if best:
             scores, doc_ids = map(np.concatenate, zip(*best))
             hits = pa.StructArray.from_arrays([pa.array(-scores), pa.array(doc_ids)], ["cost", "doc_id"])
@@ -177,9 +176,9 @@ def _search_block(index: SearchIndex, block: _QueryBlock, k: int, k1: float, b:
     return stored
 
 
-def _load_shard(batch: pa.RecordBatch, row: int, k1: float, b: float, mean_length: float) -> Shard:
+def _load_shard(batch: pa.RecordBatch, row: int) -> tuple[Postings, np.ndarray, np.ndarray]:
     terms, sizes = (batch[name][row].values.to_numpy() for name in ("terms", "sizes"))
     packed = ("documents", "frequencies", "lengths")
     documents, frequencies, lengths = (_unpacked(batch[name][row].as_py()) for name in packed)
     doc_ids = np.frombuffer(batch["doc_ids"][row].as_py(), np.int64)
-    return Shard(Postings(terms, sizes, documents, frequencies), doc_ids, 1 - b + b * lengths / mean_length, k1)
+    return Postings(terms, sizes, documents, frequencies), doc_ids, lengths

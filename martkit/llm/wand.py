@@ -9,19 +9,21 @@ the pivots, while in a short list each posting is a block of its own.
 from __future__ import annotations
 
 import string
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from martkit.llm.batches import bounds_of, hash_words, list_array, owners_of, split_words
+from martkit.llm.batches import bounds_of, hash_words, owners_of, split_words
 
 SCORE_DECIMALS = 6
 
 _BLOCK_DOCUMENTS = 8
 _LONG_LIST_SHARE = 1 / 8
 _FIRST_PIVOTS = 32
+_QUERIES_AT_ONCE = 256
 # Keeps a pivot whose bound falls short of the threshold by rounding only, so that ties are never lost.
 _SLACK = 10.0**-SCORE_DECIMALS
 
@@ -35,6 +37,13 @@ class Postings(NamedTuple):
     frequencies: np.ndarray
 
 
+class WeightedTerms(NamedTuple):
+    """The distinct terms of a set of queries, in order, and the weight of each."""
+
+    terms: np.ndarray
+    weights: np.ndarray
+
+
 class Hits(NamedTuple):
     """The best documents so far, by falling score and then rising id."""
 
@@ -58,56 +67,78 @@ def invert(texts: pa.Array) -> tuple[Postings, np.ndarray]:
 
 
 class Shard:
-    """Postings with their BM25 impacts under the corpus's mean length, and the block maxima of the long lists."""
+    """A shard made ready for a set of queries: each posting's share of a score, and the long lists' block maxima."""
 
-    def __init__(self, postings: Postings, doc_ids: np.ndarray, norms: np.ndarray, k1: float) -> None:
-        """`norms` is `1 - b + b * length / mean length` for each document."""
+    def __init__(self, postings: Postings, doc_ids: np.ndarray, damping: np.ndarray, asked: WeightedTerms) -> None:
+        """A posting adds `weight * frequency / (frequency + damping)`, with the damping of its document."""
         terms, sizes, documents, frequencies = postings
-        impacts = frequencies * (k1 + 1) / (frequencies + k1 * norms[documents])
-        bounds = bounds_of(sizes)
-        self.terms, self.doc_ids, self.evaluated = terms, doc_ids, 0
-        self._sizes, self._documents, self._impacts = sizes, list_array(documents, bounds), list_array(impacts, bounds)
-        is_long = sizes >= max(2, _LONG_LIST_SHARE * len(doc_ids))
+        self.doc_ids, self.evaluated = doc_ids, 0
+        _, found, own = np.intersect1d(asked.terms, terms, assume_unique=True, return_indices=True)
+        weights, starts, lengths = np.zeros(len(terms)), bounds_of(sizes), np.append(sizes, 0)
+        weights[own] = asked.weights[found]
+        impacts = np.repeat(weights, sizes) * frequencies / (frequencies + damping[documents])
+        # A term that the shard lacks gets an empty list after the last.
+        self._list_of = np.full(len(asked.terms), len(terms))
+        self._list_of[found] = own
+        self._documents, self._impacts = _as_lists(documents.astype(np.int64), starts), _as_lists(impacts, starts)
+
+        is_long = lengths >= max(2, _LONG_LIST_SHARE * len(doc_ids))
         self._long_number = np.where(is_long, np.cumsum(is_long) - 1, -1)
-        blocks, in_long = -(-len(doc_ids) // _BLOCK_DOCUMENTS), np.repeat(is_long, sizes)
+        blocks, in_long = -(-len(doc_ids) // _BLOCK_DOCUMENTS), np.repeat(is_long, lengths)
         self._long = np.zeros((blocks * _BLOCK_DOCUMENTS, is_long.sum()))
-        self._long[documents[in_long], owners_of(bounds_of(sizes[is_long]))] = impacts[in_long]
+        self._long[documents[in_long], owners_of(bounds_of(lengths[is_long]))] = impacts[in_long]
         self._block_maxima = self._long.reshape(blocks, _BLOCK_DOCUMENTS, -1).max(axis=1, initial=0)
 
-    def find_lists(self, terms: np.ndarray) -> np.ndarray:
-        """The number of each term's posting list, or -1."""
-        places = np.searchsorted(self.terms, terms)
-        return np.where(np.append(self.terms, 0)[places] == terms, np.where(places < len(self.terms), places, -1), -1)
-
-    def search(self, lists: np.ndarray, weights: np.ndarray, best: Hits, k: int) -> Hits:
-        """`best`, the hits from other shards, improved by this shard's documents for one query."""
-        lists, weights = lists[lists >= 0], weights[lists >= 0]
-        numbers = self._long_number[lists]
-        long_weights = np.zeros(self._long.shape[1])
-        long_weights[numbers[numbers >= 0]] = weights[numbers >= 0]
-        partial = self._sum_short_lists(lists[numbers < 0], weights[numbers < 0])
-        bounds = partial + np.repeat(self._block_maxima @ long_weights, _BLOCK_DOCUMENTS)[: len(partial)]
-        pivots, wave = np.flatnonzero((bounds > 0) & (bounds >= _threshold(best, k))), max(k, _FIRST_PIVOTS)
-        pivots = pivots[np.argsort(-bounds[pivots])]
+    def search(self, codes: np.ndarray, bounds: np.ndarray, best: list[Hits], k: int) -> None:
+        """Improve `best`, each query's hits so far. Query i has the asked terms `codes[bounds[i]:bounds[i + 1]]`."""
+        for first in range(0, len(best), _QUERIES_AT_ONCE):
+            some = bounds[first : first + _QUERIES_AT_ONCE + 1]
+            lists, owners = self._list_of[codes[some[0] : some[-1]]], owners_of(some)
+            numbers = self._long_number[lists]
+            has_long = np.zeros((len(some) - 1, self._long.shape[1]))
+            has_long[owners[numbers >= 0], numbers[numbers >= 0]] = 1
+            block_bounds = has_long @ self._block_maxima.T
+            short = pa.array(lists[numbers < 0])
+            short_bounds = np.searchsorted(owners[numbers < 0], np.arange(len(some))).tolist()
+            for query, (start, end) in enumerate(pairwise(short_bounds)):
+                partial = self._sum_lists(short[start:end])
+                hits = self._evaluate_pivots(partial, block_bounds[query], has_long[query], best[first + query], k)
+                best[first + query] = hits
+
+    def _sum_lists(self, lists: pa.Array) -> np.ndarray:
+        documents, impacts = (column.take(lists).buffers()[2] for column in (self._documents, self._impacts))
+        sums = np.zeros(len(self._long))
+        np.add.at(sums, np.frombuffer(documents, np.int64), np.frombuffer(impacts))
+        return sums
+
+    def _evaluate_pivots(
+        self, partial: np.ndarray, block_bounds: np.ndarray, has_long: np.ndarray, best: Hits, k: int
+    ) -> Hits:
+        """Score the most promising pivots first. Each wave raises the threshold, which prunes more of the rest."""
+        bounds = (partial + np.repeat(block_bounds, _BLOCK_DOCUMENTS))[: len(self.doc_ids)]
+        pivots, wave = np.flatnonzero(bounds > _threshold(best, k)), max(k, _FIRST_PIVOTS)
         while len(pivots):
+            if len(pivots) > wave:
+                pivots = pivots[np.argpartition(-bounds[pivots], wave)]
             now, pivots = pivots[:wave], pivots[wave:]
-            best = _merged(best, partial[now] + self._long[now] @ long_weights, self.doc_ids[now], k)
-            pivots, wave = pivots[bounds[pivots] >= _threshold(best, k)], 4 * wave
+            best = _merged(best, partial[now] + self._long[now] @ has_long, self.doc_ids[now], k)
+            pivots, wave = pivots[bounds[pivots] > _threshold(best, k)], 4 * wave
             self.evaluated += len(now)
         return best
 
-    def _sum_short_lists(self, lists: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        chosen = pa.array(lists)
-        documents, impacts = (column.take(chosen).values.to_numpy() for column in (self._documents, self._impacts))
-        return np.bincount(documents, impacts * np.repeat(weights, self._sizes[lists]), len(self.doc_ids))
+
+def _as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """Runs of values as binaries, and one empty one, so that Arrow gathers whole lists by copying memory."""
+    offsets = np.append(bounds, bounds[-1]) * values.itemsize
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds), [None, pa.py_buffer(offsets), pa.py_buffer(values)])
 
 
 def _threshold(best: Hits, k: int) -> float:
-    return best.scores[-1] - _SLACK if len(best.scores) == k else 0.0
+    return max(best.scores[-1] - _SLACK, 0.0) if len(best.scores) == k else 0.0
 
 
 def _merged(best: Hits, scores: np.ndarray, doc_ids: np.ndarray, k: int) -> Hits:
-    enters = (scores > 0) & (scores >= _threshold(best, k))
+    enters = scores > _threshold(best, k)
     if not enters.any():
         return best
     scores = np.concatenate([best.scores, scores[enters].round(SCORE_DECIMALS)])
