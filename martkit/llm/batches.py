@@ -79,13 +79,19 @@ def split_words(texts: pa.Array, trim: str = "") -> Words:
     return _encoded(words.filter(filled) if len(dropped) else words, bounds - np.searchsorted(dropped, bounds))
 
 
-def split_before_spaces(texts: pa.Array) -> Words:
-    """Cut before each space that follows a visible character of one or two bytes. No byte is lost."""
+def split_after_words(texts: pa.Array) -> Words:
+    """Cut where a word surely ends, and lose no byte.
+
+    That is before a space or line feed that follows a visible character of one or two bytes, and before a comma
+    or full stop that follows a small ASCII letter.
+    """
     data, bounds = bytes_of(texts)
-    spaces = np.flatnonzero(data[2:] == ord(" ")) + 2
-    last, lead = data[spaces - 1], data[spaces - 2]
+    spaces = np.flatnonzero((data[2:] == ord(" ")) | (data[2:] == ord("\n"))) + 2
+    marks = np.flatnonzero((data[1:] == ord(",")) | (data[1:] == ord("."))) + 1
+    last, lead, letter = data[spaces - 1], data[spaces - 2], data[marks - 1]
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[spaces[((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))]] = True
+    is_cut[marks[(letter >= ord("a")) & (letter <= ord("z"))]] = True
     is_cut[bounds] = True
     cuts = np.flatnonzero(is_cut)
     chunks = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), pa.py_buffer(data))

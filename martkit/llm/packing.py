@@ -8,6 +8,7 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -26,6 +27,8 @@ _PIECES_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids bin
 _SLICE_BYTES = 8 << 20
 _CHUNKS_PER_CALL = 500
 _REMEMBERED_CHUNKS = 1_000_000
+# Short chunks from white space to a visible character, between which no token can form when they are joined.
+_JOINABLE = r"(?s)^[ \n].{0,40}[!-~\x{C0}-\x{7FF}]$"
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -100,7 +103,8 @@ class _Encoder:
         missing = np.flatnonzero(np.equal(encoded, None))
         if len(self._known) + len(missing) > _REMEMBERED_CHUNKS:
             self._known.clear()
-        is_word = np.array([self._is_joinable(string) for string in strings[missing]], bool)
+        is_word = pc.match_substring_regex(chunks.vocabulary.take(missing), _JOINABLE).to_numpy(zero_copy_only=False)
+        is_word = is_word & (self._token_bytes is not None)
         for places, tokenize in ((missing[is_word], self._tokenize_joined), (missing[~is_word], self._tokenize_each)):
             for first in range(0, len(places), _CHUNKS_PER_CALL):
                 some = places[first : first + _CHUNKS_PER_CALL]
@@ -110,9 +114,6 @@ class _Encoder:
         chunk_ids = list_array(data.view("<u4"), bounds // 4).take(chunks.codes)
         return chunk_ids.flatten().to_numpy(), chunk_ids.offsets.to_numpy()[chunks.bounds]
 
-    def _is_joinable(self, chunk: str) -> bool:
-        return self._token_bytes is not None and 1 < len(chunk) <= 64 and chunk[0] == " " and not chunk[-1].isspace()
-
     def _tokenize_joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """One call for many words costs half as much. The bytes of the tokens tell where each word ends."""
         ids = self._tokenize_each(["".join(words)])[0]

@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 
-from martkit.llm.batches import Words, split_before_spaces
+from martkit.llm.batches import Words, split_after_words
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -34,16 +34,16 @@ def independent_chunks(texts: pa.Array, definition: dict) -> Words:
 
     Chunks are words with their leading space if no token can span such a cut, and whole texts otherwise.
     """
-    if _never_spans_spaces(definition):
-        return split_before_spaces(texts)
+    if _never_spans_words(definition):
+        return split_after_words(texts)
     return Words(texts, np.arange(len(texts)), np.arange(len(texts) + 1))
 
 
 def token_sizes(definition: dict) -> np.ndarray | None:
-    """The bytes of text behind each token id, if tokens spell out their text and never span a space cut."""
+    """The bytes of text behind each token id, if tokens spell out their text and never span the end of a word."""
     model, added = definition["model"], definition["added_tokens"]
     is_lossless = (
-        _never_spans_spaces(definition)
+        _never_spans_words(definition)
         and definition["normalizer"] is None
         and definition["pre_tokenizer"]["type"] == "ByteLevel"
         and model["type"] == "BPE"
@@ -57,14 +57,14 @@ def token_sizes(definition: dict) -> np.ndarray | None:
     return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
 
-def _never_spans_spaces(definition: dict) -> bool:
+def _never_spans_words(definition: dict) -> bool:
     normalizers = _steps(definition["normalizer"], "normalizers")
-    splitters = _steps(definition["pre_tokenizer"], "pretokenizers")
+    splitters, added = _steps(definition["pre_tokenizer"], "pretokenizers"), definition["added_tokens"]
     return (
         all(step["type"] in _CHARACTERWISE_NORMALIZERS or step == _SQUEEZE_SPACES for step in normalizers)
         and bool(splitters)
         and _splits_words(splitters[0])
-        and not any(token["rstrip"] or " " in token["content"] for token in definition["added_tokens"])
+        and not any(token["rstrip"] or set(" \n,.") & set(token["content"]) for token in added)
     )
 
 

@@ -14,7 +14,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from martkit.llm import pack_patterns, queries
+from martkit.llm import pack_patterns, packing, queries
 from martkit.llm.batches import sum_runs
 from martkit.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from martkit.llm.token_counts import TokenCounter, count_merges, count_tokens
@@ -24,7 +24,7 @@ from tests.compare import assert_rows, plan_of, rows_of
 from tests.llm.documents import odd_rows, with_clashing_columns
 
 BYTE_BPE, WORD_BPE = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("word_bpe_49k.json")
-FRAGMENTS = [*"aB1'.é Σ\n\t́  \x1c\x85日", "  ", "'s", "'ll", "the", "<|endoftext|>", "<|startoftext|>"]
+FRAGMENTS = [*"aB1'.,é Σ\n\t́  \x1c\x85日", "  ", "'s", "'ll", "the", "<|endoftext|>", "<|startoftext|>"]
 
 
 def library_ids(path: str, texts) -> list[list[int]]:
@@ -59,17 +59,19 @@ def test_the_lowest_rank_merges_first_and_ties_go_left():
 
 
 @pytest.mark.parametrize("path", [BYTE_BPE, WORD_BPE], ids=["byte", "word"])
-def test_counts_of_any_text_are_the_librarys(path):
+def test_counts_and_ids_of_any_text_are_the_librarys(path):
     definition, library = read_tokenizer(path), Tokenizer.from_file(path)
-    counter = TokenCounter(definition)
+    counter, encoder = TokenCounter(definition), packing._Encoder(definition)
 
     @settings(max_examples=300, deadline=None, database=None, derandomize=True)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), min_size=1, max_size=4))
     def check(texts):
         chunks = independent_chunks(pa.array(texts), definition)
         counts = np.array([counter.count(chunk) for chunk in chunks.vocabulary.to_pylist()], np.int64)
-        expected = [len(library.encode(text, add_special_tokens=False)) for text in texts]
-        assert sum_runs(counts[chunks.codes], chunks.bounds).tolist() == expected
+        expected = [library.encode(text, add_special_tokens=False).ids for text in texts]
+        assert sum_runs(counts[chunks.codes], chunks.bounds).tolist() == list(map(len, expected))
+        ids, bounds = encoder.encode(pa.array(texts))
+        assert [own.tolist() for own in np.split(ids, bounds[1:-1])] == expected
 
     check()
 
