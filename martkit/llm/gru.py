@@ -16,7 +16,8 @@ from martkit.llm.optimizer import Adam, Weights, sigmoid
 
 _MAX_LANES = 256
 _MIN_LANE_LENGTH = 512
-_SCORED_AT_ONCE = 4096
+_SCORED_AT_ONCE = 2048
+_MAX_LOGIT = 40
 
 
 class _Step(NamedTuple):
@@ -67,15 +68,16 @@ def gradients(
 ) -> tuple[Weights, np.ndarray]:
     """The gradient of the mean cross-entropy over one window of steps by lanes, and the state after it."""
     size = len(state)
-    embedded = weights["embedding"][inputs]
+    embedded, layer = _embedded(weights, inputs), _input_layer(weights)
     continues = (inputs != end).astype(state.dtype)
     steps = []
     for vectors, keep in zip(embedded, continues):
-        steps.append(_advance(weights, weights["input"] @ vectors.T + weights["bias"], state * keep))
+        steps.append(_advance(weights, layer @ vectors.T, state * keep))
         state = steps[-1].state
     slopes, by_output = _output_gradients(weights, _with_ones([step.state for step in steps]), targets.ravel())
-    slopes |= {name: np.zeros_like(weights[name]) for name in ("input", "recurrent", "bias")}
-    by_output, by_embedded = by_output.reshape(*inputs.shape, -1), np.empty_like(embedded)
+    by_layer, by_recurrent = np.zeros_like(layer), np.zeros_like(weights["recurrent"])
+    by_output = by_output.reshape(*inputs.shape, -1)
+    by_embedded = np.empty((weights["embedding"].shape[1], *inputs.shape), state.dtype)
     by_state, by_sums = np.zeros_like(state), np.empty((3 * size, inputs.shape[1]), state.dtype)
     for time in reversed(range(len(steps))):
         _, before, gates, candidate, recalled = steps[time]
@@ -85,16 +87,16 @@ def gradients(
         np.multiply(by_sums[2 * size :], recalled, out=by_sums[:size])
         np.multiply(by_state, before - candidate, out=by_sums[size : 2 * size])
         by_sums[: 2 * size] *= gates - gates * gates
-        slopes["input"] += by_sums @ embedded[time]
-        slopes["bias"] += by_sums.sum(axis=1, keepdims=True)
-        by_embedded[time] = by_sums.T @ weights["input"]
+        by_layer += by_sums @ embedded[time]
+        np.matmul(weights["input"].T, by_sums, out=by_embedded[:, time])
         by_sums[2 * size :] *= gates[:size]
-        slopes["recurrent"] += by_sums @ before.T
+        by_recurrent += by_sums @ before.T
         by_state = (kept + weights["recurrent"].T @ by_sums) * continues[time]
-    width = embedded.shape[2]
-    cells = inputs[:, :, None].astype(np.int64) * width + np.arange(width)
-    summed = np.bincount(cells.ravel(), by_embedded.ravel(), weights["embedding"].size)
-    return slopes | {"embedding": summed.reshape(-1, width).astype(state.dtype)}, state
+    by_embedding, rows = np.zeros(weights["embedding"].shape[::-1], state.dtype), inputs.ravel().astype(np.intp)
+    for sums, values in zip(by_embedding, by_embedded):
+        np.add.at(sums, rows, values.ravel())
+    slopes |= {"input": by_layer[:, :-1], "bias": by_layer[:, -1:], "recurrent": by_recurrent}
+    return slopes | {"embedding": by_embedding.T}, state
 
 
 def log_probabilities(weights: Weights, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
@@ -107,17 +109,16 @@ def log_probabilities(weights: Weights, symbols: np.ndarray, bounds: np.ndarray)
     active = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max()))
     step_bounds, starts = bounds_of(active), bounds[longest_first]
     state = np.zeros((weights["recurrent"].shape[1], len(lengths)), weights["recurrent"].dtype)
-    totals, first = np.zeros(len(lengths)), 0
+    layer, totals, first = _input_layer(weights), np.zeros(len(lengths)), 0
     while first < len(active):
         last = max(first + 1, np.searchsorted(step_bounds, step_bounds[first] + _SCORED_AT_ONCE, "right") - 1)
         counts = active[first:last]
         lanes = ranges(np.zeros_like(counts), counts)
         places = starts[lanes] + np.repeat(np.arange(first, last), counts)
         # Before a text's first symbol stands the end of another one; before the very first, the last.
-        projected = weights["input"] @ weights["embedding"][symbols[places - 1]].T + weights["bias"]
-        states = []
+        embedded, states = _embedded(weights, symbols[places - 1]), []
         for offset, count in zip((step_bounds[first:last] - step_bounds[first]).tolist(), counts.tolist()):
-            state = _advance(weights, projected[:, offset : offset + count], state[:, :count]).state
+            state = _advance(weights, layer @ embedded[offset : offset + count].T, state[:, :count]).state
             states.append(state)
         output = _Output(weights, _with_ones(states), symbols[places])
         totals[: counts[0]] += np.bincount(lanes[output.order], output.log_probabilities())
@@ -125,12 +126,29 @@ def log_probabilities(weights: Weights, symbols: np.ndarray, bounds: np.ndarray)
     return totals[np.argsort(longest_first)]
 
 
+def _embedded(weights: Weights, symbols: np.ndarray) -> np.ndarray:
+    """The symbols' embeddings, with a last column of ones for the biases of `_input_layer`."""
+    table = weights["embedding"]
+    return np.hstack([table, np.ones((len(table), 1), table.dtype)]).take(symbols, axis=0)
+
+
+def _input_layer(weights: Weights) -> np.ndarray:
+    return np.hstack([weights["input"], weights["bias"]])
+
+
 def _advance(weights: Weights, projected: np.ndarray, state: np.ndarray) -> _Step:
+    """One step of the gated recurrent unit. The gates and the candidate take the place of `projected`."""
     size = len(state)
     recalled = weights["recurrent"] @ state
-    gates = sigmoid(projected[: 2 * size] + recalled[: 2 * size])
-    candidate = np.tanh(projected[2 * size :] + gates[:size] * recalled[2 * size :])
-    return _Step(candidate + gates[size:] * (state - candidate), state, gates, candidate, recalled[2 * size :])
+    gates, candidate = projected[: 2 * size], projected[2 * size :]
+    gates += recalled[: 2 * size]
+    sigmoid(gates, out=gates)
+    candidate += gates[:size] * recalled[2 * size :]
+    np.tanh(candidate, out=candidate)
+    after = state - candidate
+    after *= gates[size:]
+    after += candidate
+    return _Step(after, state, gates, candidate, recalled[2 * size :])
 
 
 def _with_ones(states: list[np.ndarray]) -> np.ndarray:
@@ -147,34 +165,39 @@ class _Output:
     def __init__(self, weights: Weights, states: np.ndarray, targets: np.ndarray) -> None:
         n_classes, class_size, _ = weights["members"].shape
         self.order = np.argsort((targets // class_size).astype(np.uint16), kind="stable")
-        self.states = states[self.order]
+        self.states = states.take(self.order, axis=0)
         classes, members = np.divmod(targets[self.order], class_size)
         bounds = np.searchsorted(classes, np.arange(n_classes + 1)).tolist()
         self.spans = [slice(first, last) for first, last in zip(bounds, bounds[1:])]
-        logits = np.concatenate([own @ self.states[span].T for own, span in zip(weights["members"], self.spans)], 1)
-        self.classes, self.members = _softmax(weights["classes"] @ self.states.T), _softmax(logits)
-        self.right_class, self.right_member = (classes, np.arange(len(targets))), (members, np.arange(len(targets)))
+        self.odds = np.empty((n_classes + class_size, len(targets)), states.dtype)
+        self.classes, self.members = self.odds[:n_classes], self.odds[n_classes:]
+        np.matmul(weights["classes"], self.states.T, out=self.classes)
+        for layer, span in zip(weights["members"], self.spans):
+            np.matmul(layer, self.states[span].T, out=self.members[:, span])
+        np.exp(self.odds.clip(-_MAX_LOGIT, _MAX_LOGIT, out=self.odds), out=self.odds)
+        self.totals = self.classes.sum(axis=0), self.members.sum(axis=0)
+        self.targets = np.stack([classes, n_classes + members]) * len(targets) + np.arange(len(targets))
 
     def log_probabilities(self) -> np.ndarray:
-        return np.log(self.classes[self.right_class].astype(np.float64) * self.members[self.right_member])
-
+        return np.log(self.odds.take(self.targets) / self.totals).sum(axis=0, dtype=np.float64)
 
-def _softmax(logits: np.ndarray) -> np.ndarray:
-    logits -= logits.max(axis=0)
-    np.exp(np.maximum(logits, -60, out=logits), out=logits)
-    logits *= 1 / logits.sum(axis=0)
-    return logits
+    def errors(self) -> tuple[np.ndarray, np.ndarray]:
+        """The gradient of the mean cross-entropy by the logits of classes and members. It takes the odds' place."""
+        rows = len(self.states)
+        self.classes *= 1 / (rows * self.totals[0])
+        self.members *= 1 / (rows * self.totals[1])
+        self.odds.ravel()[self.targets] -= 1 / rows
+        return self.classes, self.members
 
 
 def _output_gradients(weights: Weights, states: np.ndarray, targets: np.ndarray) -> tuple[Weights, np.ndarray]:
     output = _Output(weights, states, targets)
-    by_class, by_member = output.classes, output.members
-    by_class[output.right_class] -= 1
-    by_member[output.right_member] -= 1
-    by_sorted, members = by_class.T @ weights["classes"], np.empty_like(weights["members"])
+    by_class, by_member = output.errors()
+    by_sorted, members = np.empty_like(states), np.empty_like(weights["members"])
     for number, span in enumerate(output.spans):
-        members[number] = by_member[:, span] @ output.states[span]
-        by_sorted[span] += by_member[:, span].T @ weights["members"][number]
-    by_states = np.empty_like(by_sorted)
-    by_states[output.order] = by_sorted / len(targets)
-    return {"classes": by_class @ output.states / len(targets), "members": members / len(targets)}, by_states
+        np.matmul(by_member[:, span], output.states[span], out=members[number])
+        np.matmul(by_member[:, span].T, weights["members"][number], out=by_sorted[span])
+    by_sorted += by_class.T @ weights["classes"]
+    unsorted = np.empty_like(output.order)
+    unsorted[output.order] = np.arange(len(unsorted))
+    return {"classes": by_class @ output.states, "members": members}, by_sorted.take(unsorted, axis=0)

@@ -28,6 +28,10 @@ class Adam:
                 values *= 1 - rate * self._decay
 
 
-def sigmoid(values: np.ndarray) -> np.ndarray:
+def sigmoid(values: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
     """The logistic function, by way of tanh so that it cannot overflow."""
-    return 0.5 + 0.5 * np.tanh(0.5 * values)
+    out = np.multiply(values, 0.5, out=out)
+    np.tanh(out, out=out)
+    out += 1
+    out *= 0.5
+    return out
