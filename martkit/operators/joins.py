@@ -8,7 +8,6 @@ exactly once. A side is broadcast only below the session's `spark.sql.autoBroadc
 from __future__ import annotations
 
 import math
-import re
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import add, and_
@@ -18,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
 from martkit.functions.text import column
+from martkit.sizes import estimated_bytes, setting_bytes
 from martkit.workspace import materialize_and_measure
 
 ROWS_PER_SALT = 10_000
@@ -76,15 +76,12 @@ def lookup(
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The session's broadcast threshold in bytes; negative if broadcasts are turned off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return setting_bytes(spark, "spark.sql.autoBroadcastJoinThreshold")
 
 
 def _will_be_broadcast(side: DataFrame) -> bool:
     """Whether Spark's own size estimate makes it broadcast this side. No key is shuffled then, so none is hot."""
-    estimate = side._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(estimate)) <= broadcast_limit(side.sparkSession)
+    return estimated_bytes(side) <= broadcast_limit(side.sparkSession)
 
 
 def _total_bytes(df: DataFrame) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martkit.sizes import estimated_bytes, setting_bytes
 from martkit.sources.feeds import BOOKS, LIQUOR, ORDERS, RATINGS
 
 TABLE_SCHEMAS = {
@@ -56,5 +57,6 @@ def on_all_cores(table: DataFrame) -> DataFrame:
     One task reads a whole Parquet row group, so such a table could otherwise keep a single core busy.
     """
     cores = table.sparkSession.sparkContext.defaultParallelism
-    is_small = table.rdd.getNumPartitions() <= cores and len(table.inputFiles()) < cores
+    split_bytes = setting_bytes(table.sparkSession, "spark.sql.files.maxPartitionBytes")
+    is_small = estimated_bytes(table) <= cores * split_bytes and len(table.inputFiles()) < cores
     return table.repartition(cores) if is_small else table
