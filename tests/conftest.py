@@ -6,7 +6,8 @@ import os
 from collections.abc import Callable, Iterator
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 
 from martkit.session import build_session
 from tests.odd_tables import odd_rows, write_tables
@@ -52,6 +53,21 @@ def as_if_large(configure: Callable[[str, object], None]) -> None:
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
 
 
+@pytest.fixture
+def unreliable(configure: Callable[[str, object], None]) -> Callable[[DataFrame], DataFrame]:
+    """Make every task that reads the rows fail after passing them on, and give them in another order when retried."""
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
+
+    def fail_once(batches):
+        if TaskContext.get().attemptNumber() > 0:
+            yield from reversed(list(batches))
+        else:
+            yield from batches
+            raise OSError("executor lost")
+
+    return lambda rows: rows.mapInArrow(fail_once, rows.schema)
+
+
 @pytest.fixture(params=[True, False], ids=["ansi", "lenient"])
 def either_ansi_mode(request: pytest.FixtureRequest, configure: Callable[[str, object], None]) -> None:
     configure("spark.sql.ansi.enabled", request.param)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import pytest
-from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from martkit.operators.joins import join_inner
@@ -16,21 +14,6 @@ from martkit.workspace import materialize_and_measure
 from tests.compare import assert_rows, rows_of
 
 
-@pytest.fixture
-def unreliable(configure):
-    """Make every task that reads the rows fail after passing them on, and give them in another order when retried."""
-    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 20)
-
-    def fail_once(batches):
-        if TaskContext.get().attemptNumber() > 0:
-            yield from reversed(list(batches))
-        else:
-            yield from batches
-            raise OSError("executor lost")
-
-    return lambda rows: rows.mapInArrow(fail_once, rows.schema)
-
-
 def test_measurements_count_each_row_once(spark, unreliable):
     stored, measured = materialize_and_measure(unreliable(spark.range(500)), "numbers", rows=F.count("*"))
     assert stored.count() == measured["rows"] == 500
