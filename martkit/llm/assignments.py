@@ -2,7 +2,8 @@
 
 It knows the shapes that many languages share rather than any one grammar, so it also works on
 fragments inside prose: `name = value`, `name: value`, `name := value`, `"name" => value`, typed
-declarations, XML elements, command-line options, setter calls and passwords in URLs.
+declarations, XML elements, command-line options, setter calls, defaults of lookups, passwords in URLs,
+YAML blocks, and entries that give a `name` or `key` and then its `value`.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ _HEAD = re.compile(
       <(?P<element>{_NAME})>(?=[^<>\n]*+</)
     | ://[^\s:/@]*+:(?P<url_password>[^\s/@]++)@
     | (?<![\w-])(?:--|ENV[ ]++)(?P<option>{_NAME})[ ]++(?![-=])
-    | \b(?:define|put|putenv|set|setProperty|setdefault|setenv)\([ ]*+["'](?P<key>{_NAME})["'],[ ]*+
+    | \b(?:define|fetch|(?:get|put|set)(?:env|Property|default)?)\([ ]*+["'](?P<key>{_NAME})["'],[ ]*+
+    | (?<![\w.$])(?i:name|key)["']?[ ]*+[:=][ ]*+["']?(?P<entry>{_NAME})["']?,?\s*+["']?(?i:value)["']?[ ]*+[:=][ ]*+
     | \b(?:set|with)_?(?P<setter>[A-Za-z]\w*+)\([ ]*+
     | (?<![\w.$])(?P<name>{_NAME})["']?\]?[ \t]*+
       (?: (?::[ ]?[&\w.\[\]]++[ ]++)?=(?![=>]) | := | => | :(?![/:]) )[ \t]*+
@@ -32,6 +34,9 @@ _STRING = re.compile(
     )""",
     re.VERBOSE,
 )
+# The indented lines after `name: |`. A line that assigns something itself ends the block, and is lexed on its own.
+_BLOCK_LINE = r"[^\r\n:=]++=*+(?![^\r\n])"
+_BLOCK = re.compile(rf"(?<=: )[|>][+-]?\r?\n([ ]++)(?P<lines>{_BLOCK_LINE}(?:\r?\n\1{_BLOCK_LINE})*+)")
 _BARE = re.compile(r"""(?:\$\{\w++\}|[^\s"'`,;&<>(){}\[\]])++""")
 _ELEMENT_TEXT = re.compile(r"[^<>\n]++")
 _VARIABLE = re.compile(r"\$?\{([A-Za-z_]\w*+)\}|\$([A-Za-z_]\w*+)", re.ASCII)
@@ -72,6 +77,8 @@ def lex_assignments(text: str) -> Iterator[Assignment]:
         if kind == "element":
             content = _ELEMENT_TEXT.match(text, head.end())
             terms = list(_interpolated(text, *content.span(), True, defined)) if content else []
+        elif block := _BLOCK.match(text, head.end()):
+            terms = list(_interpolated(text, *block.span("lines"), True, defined))
         elif head.end() >= bare_until:
             terms, bare_until = _expression(text, head.end(), defined)
         else:

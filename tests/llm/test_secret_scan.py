@@ -55,6 +55,13 @@ def test_fixed_patterns(text, expected):
         ("Authorization: Bearer eyJh.9x8Y-z", ["eyJh.9x8Y-z"]),
         ('a = "Zq8"\nb = a\nother = "Unused9!"\nself.pwd = b + "w!4x"', ["Zq8", "w!4x"]),
         ('PART=k3y!9\nexport ACCESS_KEY="${PART}-x7"', ["k3y!9", "-x7"]),
+        ('url = os.getenv("DB_PASSWORD", "Fa11!back"); mode = env.get("MODE", "Fast#1")', ["Fa11!back"]),
+        ("- name: DB_PASSWORD\n  value: Kub3!pw\n- name: REGION\n  value: Eu#West1", ["Kub3!pw"]),
+        ('<add key="SigningKey" value="Xm1!cfg"/> {"Name":"pwd","Value":"Js0n!pw"}', ["Xm1!cfg", "Js0n!pw"]),
+        ("tls:\n  private_key: |\n    MIIE+x9/Qa\n    Zk3+Lm==\n  Owner9", ["MIIE+x9/Qa\n    Zk3+Lm=="]),
+        ("passphrase: >-\r\n  Long!Phr4se\r\nuser: ann", ["Long!Phr4se"]),
+        ("secrets.ini: |\n  db_pwd = In!ner9\n  host = Db#1.example", ["In!ner9"]),
+        ("pwd: |\n  Ask your administrator", []),
         ('v = "Old9!pass"\nv = read()\npwd = v', []),
         ('pwd = os.environ["DB"]; pwd = get_it(); pwd = "${PWD_FROM_VAULT}"; pwd == "Abc123!"', []),
         ('pwd = "changeme"; pwd = "********"; pwd = ""; pwd = None', []),
@@ -67,7 +74,8 @@ def test_literals_that_reach_a_sensitive_name(text, literals):
 
 
 @pytest.mark.parametrize(
-    "unit", ["a=", "a", 'x="', "a:b ", "--a", "a = a + a\n", "<a>", "://a:", 'x="""', "a.", "x=y+"]
+    "unit",
+    ["a=", "a", 'x="', "a:b ", "--a", "a = a + a\n", "<a>", "://a:", 'x="""', "a.", "x=y+", " a: |\n", "name: a "],
 )
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
