@@ -6,11 +6,13 @@ import json
 import re
 from collections.abc import Iterator
 from heapq import heapify, heappop, heappush
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from martkit.llm import corpus
@@ -24,21 +26,24 @@ _REMEMBERED_WORDS = 500_000
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """One row per input row: `doc_id`, `n_bytes` (UTF-8) and `n_tokens`, with no shuffle.
 
-    The count is that of the `tokenizers` library for a byte-level BPE file, with no tokens added. A
-    special token's string inside a text counts as one token. Null and empty texts have 0 tokens, and
-    texts of any length are counted whole. Repeated rows and null ids stay; other columns are ignored.
+    The count is that of `sentencepiece` for a `.model` file of BPE with byte fallback, and otherwise that of
+    `tokenizers` for a byte-level BPE file, with no tokens added. A special token's string inside a text is
+    ordinary text to the first and one token to the second. Null and empty texts have 0 tokens, and texts of
+    any length are counted whole. Repeated rows and null ids stay; other columns are ignored.
     """
-    definition = read_tokenizer(tokenizer_file)
-    _require_plain_bpe(definition)
+    if tokenizer_file.endswith(".model"):
+        new_counter, definition = PieceCounter, Path(tokenizer_file).read_bytes()
+        _require_plain_pieces(SentencePieceProcessor(model_proto=definition))
+    else:
+        new_counter, definition = TokenCounter, read_tokenizer(tokenizer_file)
+        _require_plain_bpe(definition)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     @F.arrow_udf("bigint")
     def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = TokenCounter(shared.value)
+        counter = new_counter(shared.value)
         for texts in slices(batches, _SLICE_BYTES):
-            chunks = independent_chunks(texts, shared.value)
-            counts = np.fromiter(map(counter.count, chunks.vocabulary.to_numpy(zero_copy_only=False)), np.int64)
-            yield pa.array(sum_runs(counts[chunks.codes], chunks.bounds))
+            yield pa.array(counter.count_texts(texts))
 
     return docs.select(
         corpus.doc_id(),
@@ -47,11 +52,12 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     )
 
 
-def count_merges(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
+def count_merges(symbols: list[str], ranks: dict[tuple[str, str], float]) -> int:
     """Merge the adjacent pair of lowest rank, leftmost first, until none is left; return how often.
 
     The symbols form a linked list, and a heap holds their mergeable pairs. An entry that an earlier merge
-    made stale is skipped when it is popped, so a word of n symbols takes O(n log n). `symbols` is used up.
+    made stale is skipped when it is popped, so a word of n symbols takes O(n log n). `symbols` is left
+    holding the merged symbols, with empty strings between them.
     """
     rank_of, size = ranks.get, len(symbols)
     heap = [(rank, left) for left, rank in enumerate(map(rank_of, zip(symbols, symbols[1:]))) if rank is not None]
@@ -84,7 +90,7 @@ class TokenCounter:
     """
 
     def __init__(self, definition: dict) -> None:
-        model = definition["model"]
+        self._definition, model = definition, definition["model"]
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
         self._ranks = {tuple(pair): rank for rank, pair in enumerate(pairs)}
         self._word_end = model.get("end_of_word_suffix") or ""
@@ -96,6 +102,12 @@ class TokenCounter:
         self._chunks: dict[str, int] = {}
         self._words: dict[str, int] = {}
 
+    def count_texts(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens in each text."""
+        chunks = independent_chunks(texts, self._definition)
+        counts = np.fromiter(map(self.count, chunks.vocabulary.to_numpy(zero_copy_only=False)), np.int64)
+        return sum_runs(counts[chunks.codes], chunks.bounds)
+
     def count(self, chunk: str) -> int:
         """The number of tokens in `chunk`."""
         count = self._chunks.get(chunk)
@@ -116,6 +128,45 @@ class TokenCounter:
         return count
 
 
+class PieceCounter:
+    """Counts the tokens of a sentencepiece model, where two symbols merge if they spell a piece, best score first.
+
+    The library only normalises, which writes a space as U+2581. A character without a piece counts as its bytes.
+    """
+
+    def __init__(self, model: bytes) -> None:
+        processor = SentencePieceProcessor(model_proto=model)
+        self._normalize, self._scores = processor.normalize, _piece_scores(processor)
+        self._ranks = {
+            (piece[:cut], piece[cut:]): -score for piece, score in self._scores.items() for cut in range(1, len(piece))
+        }
+        spans_words = any("▁" in piece.lstrip("▁") for piece in self._scores)
+        self._split = re.compile(r"(?s).+" if spans_words else r"▁*+[^▁]++|▁++").findall
+        self._words: dict[str, int] = {}
+
+    def count_texts(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens in each text."""
+        return np.fromiter((self.count(text.as_py()) for text in texts), np.int64, len(texts))
+
+    def count(self, text: str) -> int:
+        """The number of tokens in `text`."""
+        return sum(self._words.get(word) or self._count_word(word) for word in self._split(self._normalize(text)))
+
+    def _count_word(self, word: str) -> int:
+        symbols = list(word)
+        count = len(word) - count_merges(symbols, self._ranks)
+        count += sum(len(symbol.encode()) - 1 for symbol in symbols if symbol and symbol not in self._scores)
+        _remember(self._words, word, count)
+        return count
+
+
+def _piece_scores(processor: SentencePieceProcessor) -> dict[str, float]:
+    """The pieces that text can spell."""
+    reserved = (processor.is_control, processor.is_unknown, processor.is_byte)
+    numbers = (number for number in range(processor.get_piece_size()) if not any(kind(number) for kind in reserved))
+    return {processor.id_to_piece(number): processor.get_score(number) for number in numbers}
+
+
 def _remember(counts: dict[str, int], string: str, count: int) -> None:
     if len(counts) >= _REMEMBERED_WORDS:
         counts.clear()
@@ -123,6 +174,14 @@ def _remember(counts: dict[str, int], string: str, count: int) -> None:
         counts[string] = count
 
 
+def _require_plain_pieces(processor: SentencePieceProcessor) -> None:
+    """BPE scores are whole ranks, of which only the first is 0; user-defined symbols score 0 as well."""
+    scores, numbers = list(_piece_scores(processor).values()), range(processor.get_piece_size())
+    is_plain_bpe = all(score.is_integer() for score in scores) and scores.count(0) <= 1
+    if not is_plain_bpe or any(map(processor.is_unused, numbers)) or not any(map(processor.is_byte, numbers)):
+        raise ValueError("only sentencepiece BPE with byte fallback and no user-defined or unused pieces is supported")
+
+
 def _require_plain_bpe(definition: dict) -> None:
     model = definition["model"]
     extras = ("dropout", "continuing_subword_prefix", "byte_fallback", "ignore_merges")

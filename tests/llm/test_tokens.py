@@ -1,4 +1,4 @@
-"""Token counts and packed sequences against the `tokenizers` library."""
+"""Token counts and packed sequences against the `tokenizers` and `sentencepiece` libraries."""
 
 from __future__ import annotations
 
@@ -12,18 +12,20 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from martkit.llm import pack_patterns, packing, queries
 from martkit.llm.batches import sum_runs
 from martkit.llm.packing import assemble_sequences, cut_pieces, pack_pieces
-from martkit.llm.token_counts import TokenCounter, count_merges, count_tokens
+from martkit.llm.token_counts import PieceCounter, TokenCounter, count_merges, count_tokens
 from martkit.llm.vocabularies import independent_chunks, read_tokenizer, tokenizer_path
 from martkit.workspace import small_table
 from tests.compare import assert_rows, plan_of, rows_of
 from tests.llm.documents import odd_rows, with_clashing_columns
 
 BYTE_BPE, WORD_BPE = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("word_bpe_49k.json")
+PIECE_BPE = tokenizer_path("piece_bpe_32k.model")
 FRAGMENTS = [*"aB1'.,é Σ\n\t́  \x1c\x85日", "  ", "'s", "'ll", "the", "<|endoftext|>", "<|startoftext|>"]
 
 
@@ -76,6 +78,25 @@ def test_counts_and_ids_of_any_text_are_the_librarys(path):
     check()
 
 
+def test_piece_counts_of_any_text_are_the_librarys():
+    counter, library = PieceCounter(Path(PIECE_BPE).read_bytes()), SentencePieceProcessor(model_file=PIECE_BPE)
+    fragments = [*FRAGMENTS, "▁", " " * 19, "<s>", "<unk>", "<0x41>", "😀", "ing"]
+
+    @settings(max_examples=500, deadline=None, database=None, derandomize=True)
+    @given(st.lists(st.sampled_from(fragments) | st.text(max_size=2)).map("".join))
+    def check(text):
+        assert counter.count(text) == len(library.encode(text))
+
+    check()
+
+
+def test_piece_counts_of_odd_rows(odd_docs, no_docs):
+    library = SentencePieceProcessor(model_file=PIECE_BPE)
+    expected = [(key, len((text or "").encode()), len(library.encode(text or ""))) for key, text, _ in odd_rows()]
+    assert_rows(count_tokens(odd_docs, PIECE_BPE), expected)
+    assert count_tokens(no_docs, PIECE_BPE).count() == 0
+
+
 def test_counts_of_odd_rows(odd_docs, no_docs):
     ids = library_ids(WORD_BPE, [text for _, text, _ in odd_rows()])
     expected = [(key, len((text or "").encode()), len(own)) for (key, text, _), own in zip(odd_rows(), ids)]
