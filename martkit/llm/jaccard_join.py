@@ -4,11 +4,14 @@ Equal texts are joined once. Texts that share a band hash are candidates, and ev
 verified on its full n-gram sets. Pairs never become rows: texts are dealt into tiles of bounded size, one
 task verifies the candidates between two tiles, and it reports only link counts and a spanning forest.
 So a large group of near copies is spread over many tasks, and no bucket needs a cap.
+
+Counting links takes every pair of tiles in such a group. Dropping copies only needs to know what is connected,
+so it first links each tile of a crowded bucket to the next, and then skips the pairs inside what that merged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from dataclasses import dataclass
 
@@ -21,7 +24,7 @@ from martkit.llm import corpus
 from martkit.llm.batches import list_array, slices
 from martkit.llm.minhash import band_keys, choose_bands, jaccard_matrix
 from martkit.operators.components import connected_components
-from martkit.operators.joins import lookup
+from martkit.operators.joins import join_inner, lookup
 from martkit.workspace import materialize, temporary_copy
 
 _SLICE_BYTES = 1 << 19
@@ -33,7 +36,8 @@ class Similarity:
     """Texts are linked if their sets of lower-cased `n`-word shingles have a Jaccard similarity of `threshold` or more.
 
     A pair right at the threshold is found with probability `recall`, and closer pairs more surely.
-    A tile holds about `tile_texts` texts or `tile_bytes` bytes, whichever is less.
+    A tile holds about `tile_texts` texts or `tile_bytes` bytes, whichever is less, and a bucket is crowded if it
+    has texts for more than `crowded_tiles` tiles. These three shape the work, but not the result.
     """
 
     n: int = 5
@@ -42,6 +46,7 @@ class Similarity:
     max_hashes: int = 192
     tile_texts: int = 400
     tile_bytes: int = 4 << 20
+    crowded_tiles: int = 16
 
 
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -52,13 +57,13 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     compared whole. Repeated rows are copies too, null ids never name a class that has another id, other
     columns are ignored, and no rows give no rows.
     """
-    rows, classes = _classify(docs, similarity)
+    rows, classes = _classify(docs, similarity, count_links=True)
     return lookup(rows.select("doc_id", "text_key"), classes, "text_key").select("doc_id", "class_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row, unchanged, of each class of `similarity_classes`: that with the least id, null last."""
-    keepers = _classify(docs, similarity)[1].where("names_class").select("text_key")
+    keepers = _classify(docs, similarity, count_links=False)[1].where("names_class").select("text_key")
     order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"))
     firsts = docs.groupBy(_text_key().alias("text_key")).agg(F.min_by(corpus.whole_row(docs), order).alias("row"))
     return firsts.join(keepers, "text_key", "left_semi").select("row.*")
@@ -68,8 +73,8 @@ def _text_key() -> Column:
     return F.substring(F.unhex(F.sha2(corpus.text(), 256)), 1, 16)
 
 
-def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """The `text_key` of every row, and the class of every distinct text."""
+def _classify(docs: DataFrame, similarity: Similarity, count_links: bool) -> tuple[DataFrame, DataFrame]:
+    """The `text_key` of every row, and the class of every distinct text. `n_links` is whole only with `count_links`."""
     signed = docs.select(
         corpus.doc_id(),
         _text_key().alias("text_key"),
@@ -90,8 +95,15 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
 
         texts = stored(distinct.withColumn("node", F.monotonically_increasing_id()))
         members = stored(_members_of_shared_buckets(texts))
-        tiles = stored(_tiles(stored(_homes(members, texts)), similarity))
-        links = stored(_verify(docs, tiles, stored(_tile_pairs(members, tiles)), similarity))
+        crowded = members.where(F.col("size") > similarity.crowded_tiles * similarity.tile_texts)
+        if count_links or crowded.isEmpty():
+            tiles = stored(_tiles(stored(_homes(members, texts)), similarity))
+            links = stored(_verify(docs, tiles, stored(_tile_pairs(members, tiles)), similarity))
+        else:
+            merged = stored(_merge_crowds(docs, crowded, texts, similarity, stored))
+            tiles = stored(_tiles(stored(_rehomed(_homes(members, texts), merged)), similarity))
+            pairs = stored(_unmerged_tile_pairs(stored(_tiles_in_buckets(members, tiles))))
+            links = stored(_verify(docs, tiles, pairs, similarity).union(merged.withColumn("links", F.lit(0))))
         return rows, materialize(_classes(stored(_in_components(texts, links))), "classes")
 
 
@@ -123,23 +135,70 @@ def _tiles(homes: DataFrame, similarity: Similarity) -> DataFrame:
     """Deal the texts of each home into as many tiles as their number and size call for."""
     load = F.greatest(F.count("*") / similarity.tile_texts, F.sum("bytes") / similarity.tile_bytes)
     shares = homes.groupBy("home").agg(F.ceil(load).alias("tiles"))
-    tile = F.xxhash64("home", F.pmod(F.xxhash64("node"), "tiles"))
-    return lookup(homes, shares, "home").select(tile.alias("tile"), "node", "text_key", "copies", "bands")
+    turn = F.pmod(F.xxhash64("node"), "tiles")
+    return lookup(homes, shares, "home").select(
+        F.xxhash64("home", turn).alias("tile"),
+        F.xxhash64("home", (turn + 1) % F.col("tiles")).alias("next_tile"),
+        "home",
+        "node",
+        "text_key",
+        "copies",
+        "bands",
+    )
+
+
+def _tiles_in_buckets(members: DataFrame, tiles: DataFrame) -> DataFrame:
+    """Each `bucket` with every `tile` that holds one of its texts, and that tile's `home`."""
+    return members.join(tiles.select("node", "tile", "home"), "node").select("bucket", "tile", "home").distinct()
 
 
 def _tile_pairs(members: DataFrame, tiles: DataFrame) -> DataFrame:
     """The pairs of tiles, `left` <= `right`, that have a bucket in common."""
-    present = members.join(tiles.select("node", "tile"), "node").select("bucket", "tile").distinct()
+    present = _tiles_in_buckets(members, tiles).drop("home")
     pairs = present.toDF("bucket", "left").join(present.toDF("bucket", "right"), "bucket")
     return pairs.where(F.col("left") <= F.col("right")).select("left", "right").distinct()
 
 
+def _merge_crowds(
+    docs: DataFrame,
+    crowded: DataFrame,
+    texts: DataFrame,
+    similarity: Similarity,
+    stored: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """`node` and `root` of the components that fill a tile, from links between neighbouring tiles only.
+
+    Near copies almost surely share a bucket with the least of them, so a group gets one home and one ring of tiles.
+    """
+    homes = crowded.groupBy("node").agg(F.min("least").alias("home")).join(texts, "node")
+    tiles = stored(_tiles(stored(homes), similarity))
+    ring = tiles.select(F.col("tile").alias("left"), F.col("next_tile").alias("right")).distinct()
+    components = connected_components(stored(_verify(docs, tiles, ring, similarity)).select("node", "root"))
+    large = components.groupBy("root").count().where(F.col("count") >= similarity.tile_texts)
+    return lookup(components, large.select("root"), "root", "inner").select("node", "root")
+
+
+def _rehomed(homes: DataFrame, merged: DataFrame) -> DataFrame:
+    """Each merged component gets a home of its own, marked by a negative number."""
+    return homes.join(merged, "node", "left").withColumn("home", F.coalesce(-1 - F.col("root"), "home")).drop("root")
+
+
+def _unmerged_tile_pairs(present: DataFrame) -> DataFrame:
+    """`_tile_pairs` less those inside one merged component. Those of a bucket's first component are never formed."""
+    firsts = present.where(F.col("home") < 0).groupBy("bucket").agg(F.max("home").alias("home"))
+    others = present.join(firsts, ["bucket", "home"], "left_anti").select(*present.columns)
+    pairs = join_inner(others, present.toDF("bucket", "other_tile", "other_home"), "bucket")
+    pairs = pairs.where((F.col("home") >= 0) | (F.col("home") != F.col("other_home")))
+    left, right = F.least("tile", "other_tile"), F.greatest("tile", "other_tile")
+    return pairs.select(left.alias("left"), right.alias("right")).distinct()
+
+
 def _verify(docs: DataFrame, tiles: DataFrame, pairs: DataFrame, similarity: Similarity) -> DataFrame:
     """Per pair of tiles and linked `node`: the rows it `links` to there, and the `root` of its component there."""
     n, threshold = similarity.n, similarity.threshold
     bodies = docs.groupBy(_text_key().alias("text_key")).agg(F.first(corpus.text()).alias("text"))
     sides = pairs.withColumn("tile", F.explode(F.array_distinct(F.array("left", "right"))))
-    work = bodies.join(tiles.join(sides, "tile"), "text_key").drop("text_key")
+    work = bodies.join(tiles.join(sides, "tile"), "text_key").drop("text_key", "next_tile", "home")
 
     def verify(table: pa.Table) -> pa.Table:
         return _links_between_tiles(table, n, threshold)
