@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from martkit.llm import corpus, gru
 from martkit.llm.batches import Words, bounds_of, bytes_of, list_array, scramble, slices, split_words, sum_runs
 from martkit.llm.optimizer import Adam, Weights
+from martkit.operators.joins import join_inner
 from martkit.workspace import materialize, materialize_and_measure
 
 END = ""
@@ -117,7 +118,8 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     scored = docs.select(corpus.doc_id(), partial_scores(corpus.text()).alias("own"))
     scored = materialize(scored.select(F.monotonically_increasing_id().alias("row"), "doc_id", "own.*"), "scores")
-    found = scored.select("row", F.explode("rare").alias("word")).join(model.counts, "word")
+    # A word that is too long for the lexicon, or was rare in training, can still be a hot key here.
+    found = join_inner(scored.select("row", F.explode("rare").alias("word")), model.counts, "word")
     found = found.groupBy("row").agg(F.count("*").alias("known"), F.sum(F.log10(F.col("count") + 1)).alias("logs"))
     log_counts = F.col("log_counts") + F.coalesce("logs", F.lit(0.0))
     return scored.join(found, "row", "left").select(

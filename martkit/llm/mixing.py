@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.llm import corpus
-from martkit.operators.joins import lookup
+from martkit.operators.joins import join_inner, lookup
 from martkit.operators.numbering import number_rows
 from martkit.workspace import materialize, materialize_and_measure
 
@@ -59,7 +59,8 @@ def plan_mix(
     )
     targets = _with_targets(sources, scale * totals["words"], max_copies)
     copies = _round_copies(lookup(units, targets, "source_key"), totals["units"], seed, fan_in)
-    planned = lookup(rows.join(copies, _UNIT), targets.select("source_key", "source_size", "target"), "source_key")
+    planned = join_inner(rows, materialize(copies, "copies"), _UNIT)
+    planned = lookup(planned, targets.select("source_key", "source_size", "target"), "source_key")
     taken = F.col("copies") * F.col("size")
     return planned.select("doc_id", "source", "size", "source_size", "target", "copies", taken.alias("taken"))
 

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from martkit.llm import corpus
 from martkit.llm.batches import bounds_of, list_array, owners_of, slices
 from martkit.llm.wand import Hits, Postings, Shard, WeightedTerms, invert
+from martkit.operators.joins import join_inner
 from martkit.operators.numbering import number_rows
 from martkit.workspace import materialize, materialize_and_measure, small_table
 
@@ -136,7 +137,7 @@ def _weighted_terms(index: SearchIndex, queries: DataFrame) -> DataFrame:
     parsed = queries.select(F.col("query_id").cast("bigint"), distinct_terms(corpus.text()).alias("terms"))
     parsed = materialize(parsed.withColumn("query", F.monotonically_increasing_id()), "queries")
     weight = F.log1p((index.n_documents - F.col("documents") + 0.5) / (F.col("documents") + 0.5))
-    terms = parsed.select("query", "query_id", F.explode("terms").alias("term")).join(index.terms, "term")
+    terms = join_inner(parsed.select("query", "query_id", F.explode("terms").alias("term")), index.terms, "term")
     return terms.select("query", "query_id", "term", weight.alias("weight"))
 
 
