@@ -105,3 +105,13 @@ def test_word_order_is_learned(spark):
 def test_held_out_documents_beat_the_unigram_model(spark, sample_dir):
     held_out = queries.language_model_scores(spark, sample_dir).where("held_out").collect()
     assert len(held_out) > 100 and np.mean([row.score > row.base_score for row in held_out]) > 0.95
+
+
+def test_a_long_word_in_every_text_is_counted_through_the_salted_join(spark, as_if_large):
+    blob, texts, times = "x" * 100, 300, 40
+    docs = documents(spark, [(key, f"{blob} " * times) for key in range(texts)])
+    scores = score_documents(docs, fit_language_model(docs)).collect()
+    total = texts * (times + 1) + 3
+    base = times * math.log10((texts * times + 1) / total) + math.log10((texts + 1) / total)
+    assert len(scores) == texts
+    assert all(row.n_known == row.n_tokens == times + 1 and row.base_score == pytest.approx(base) for row in scores)
