@@ -48,6 +48,12 @@ def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArra
     return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
 
 
+def binary_array(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """The bytes of each run of values as one Arrow binary."""
+    buffers = [None, pa.py_buffer(values.itemsize * bounds_of(sizes)), pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers).cast(pa.binary())
+
+
 def bytes_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of non-null strings or binaries laid end to end, without a copy, and their bounds."""
     if not len(texts):

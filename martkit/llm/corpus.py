@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 from martkit.sources.tables import on_all_cores
 
 DOCUMENTS_SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
+EMBEDDINGS_SCHEMA = "vec_id bigint, embedding array<float>, label int"
+CONVERSATIONS_SCHEMA = "conv_id bigint, turn bigint, role string, text string"
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +23,16 @@ def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/labels.parquet")
 
 
+def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One labelled vector per row."""
+    return spark.read.schema(EMBEDDINGS_SCHEMA).parquet(f"{data_dir}/embeddings.parquet")
+
+
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per turn of a conversation."""
+    return spark.read.schema(CONVERSATIONS_SCHEMA).parquet(f"{data_dir}/conversations.parquet")
+
+
 def doc_id() -> Column:
     """The document's id as a bigint."""
     return F.col("doc_id").cast("bigint")
@@ -30,6 +43,11 @@ def text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
 
 
+def word_count() -> Column:
+    """The number of words between ASCII white space in the `text`."""
+    return F.regexp_count(text(), F.lit(WORD)).cast("bigint")
+
+
 def in_fold(fold: int, folds: int) -> Column:
     """Whether the CRC-32 of the id, written as text, leaves the remainder `fold`. False for a null id."""
     return F.coalesce(F.crc32(doc_id().cast("string")) % folds == fold, F.lit(False))

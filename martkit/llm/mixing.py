@@ -18,7 +18,6 @@ from martkit.operators.joins import join_inner, lookup
 from martkit.operators.numbering import number_rows
 from martkit.workspace import materialize, materialize_and_measure
 
-WORD = r"[^\x20\x09-\x0D]+"
 FAN_IN = 64
 
 _UNIT = ["source_key", "id_key"]
@@ -46,7 +45,7 @@ def plan_mix(
     0, and are drawn at their source's rate. Rows with the same source and id, null included, count with all
     their words and get the same number of copies. Other columns are ignored, and no rows give no rows.
     """
-    size = F.regexp_count(corpus.text(), F.lit(WORD)).cast("bigint")
+    size = corpus.word_count()
     rows = materialize(docs.select(*_unit_keys(), corpus.doc_id(), "source", size.alias("size")), "sizes")
     units = materialize(rows.groupBy(*_UNIT).agg(F.sum("size").alias("mass")), "units")
     sizes = units.groupBy("source_key").agg(F.sum("mass").alias("source_size"), F.count("*").alias("units"))

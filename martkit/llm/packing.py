@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from martkit.llm import corpus
-from martkit.llm.batches import bounds_of, bytes_of, list_array, owners_of, ranges, slices
+from martkit.llm.batches import binary_array, bounds_of, owners_of, ranges, slices
+from martkit.llm.encoder import Encoder
 from martkit.llm.pack_patterns import Pack, plan_packs
-from martkit.llm.vocabularies import independent_chunks, read_tokenizer, token_sizes
+from martkit.llm.vocabularies import read_tokenizer
 from martkit.operators.numbering import number_rows
 from martkit.workspace import temporary_copy
 
@@ -25,10 +22,6 @@ MAX_LENGTH_STEPS = 2048
 
 _PIECES_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 _SLICE_BYTES = 8 << 20
-_CHUNKS_PER_CALL = 500
-_REMEMBERED_CHUNKS = 1_000_000
-# Short chunks from white space to a visible character, between which no token can form when they are joined.
-_JOINABLE = r"(?s)^[ \n].{0,40}[!-~\x{C0}-\x{7FF}]$"
 
 
 def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_id: int = 0) -> DataFrame:
@@ -41,7 +34,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_i
     shared = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_file))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(shared.value)
+        encoder = Encoder(shared.value)
         for batch in slices(batches, _SLICE_BYTES):
             ids, bounds = encoder.encode(batch["text"])
             yield _pieces(batch["doc_id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)
@@ -86,55 +79,12 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
-class _Encoder:
-    """Tokenizes each distinct chunk of text once, and remembers a bounded number of them."""
-
-    def __init__(self, definition: dict) -> None:
-        self._definition = definition
-        self._tokenizer = Tokenizer.from_str(json.dumps(definition))
-        self._token_bytes = token_sizes(definition)
-        self._known: dict[str, bytes] = {}
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and their bounds."""
-        chunks = independent_chunks(texts, self._definition)
-        strings = chunks.vocabulary.to_numpy(zero_copy_only=False)
-        encoded = np.fromiter(map(self._known.get, strings), object, len(strings))
-        missing = np.flatnonzero(np.equal(encoded, None))
-        if len(self._known) + len(missing) > _REMEMBERED_CHUNKS:
-            self._known.clear()
-        is_word = pc.match_substring_regex(chunks.vocabulary.take(missing), _JOINABLE).to_numpy(zero_copy_only=False)
-        is_word = is_word & (self._token_bytes is not None)
-        for places, tokenize in ((missing[is_word], self._tokenize_joined), (missing[~is_word], self._tokenize_each)):
-            for first in range(0, len(places), _CHUNKS_PER_CALL):
-                some = places[first : first + _CHUNKS_PER_CALL]
-                encoded[some] = _binary_array(*tokenize(strings[some].tolist())).to_numpy(zero_copy_only=False)
-        self._known.update(zip(strings[missing[is_word]], encoded[missing[is_word]]))
-        data, bounds = bytes_of(pa.array(encoded, pa.binary()))
-        chunk_ids = list_array(data.view("<u4"), bounds // 4).take(chunks.codes)
-        return chunk_ids.flatten().to_numpy(), chunk_ids.offsets.to_numpy()[chunks.bounds]
-
-    def _tokenize_joined(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """One call for many words costs half as much. The bytes of the tokens tell where each word ends."""
-        ids = self._tokenize_each(["".join(words)])[0]
-        return ids, np.diff(np.searchsorted(bounds_of(self._token_bytes[ids]), bytes_of(pa.array(words))[1]))
-
-    def _tokenize_each(self, chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        lists = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(chunks, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(lists), "<u4"), np.fromiter(map(len, lists), np.int64)
-
-
-def _binary_array(ids: np.ndarray, lengths: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(4 * bounds_of(lengths)), pa.py_buffer(ids)]
-    return pa.Array.from_buffers(pa.large_binary(), len(lengths), buffers).cast(pa.binary())
-
-
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
     counts = -(-sizes // capacity)
     owners, numbers = owners_of(bounds_of(counts)), ranges(np.zeros_like(counts), counts)
     ends = sizes[owners] - (counts[owners] - 1 - numbers) * capacity
     starts = np.maximum(ends - capacity, 0)
-    columns = [doc_ids.take(owners), numbers.astype(np.int32), starts, ends - starts, _binary_array(ids, ends - starts)]
+    columns = [doc_ids.take(owners), numbers.astype(np.int32), starts, ends - starts, binary_array(ids, ends - starts)]
     return pa.record_batch(columns, ["doc_id", "piece", "start", "length", "ids"])
 
 

@@ -15,8 +15,9 @@ from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from martkit.llm import pack_patterns, packing, queries
+from martkit.llm import pack_patterns, queries
 from martkit.llm.batches import sum_runs
+from martkit.llm.encoder import Encoder
 from martkit.llm.packing import assemble_sequences, cut_pieces, pack_pieces
 from martkit.llm.token_counts import PieceCounter, TokenCounter, count_merges, count_tokens
 from martkit.llm.vocabularies import independent_chunks, read_tokenizer, tokenizer_path
@@ -63,7 +64,7 @@ def test_the_lowest_rank_merges_first_and_ties_go_left():
 @pytest.mark.parametrize("path", [BYTE_BPE, WORD_BPE], ids=["byte", "word"])
 def test_counts_and_ids_of_any_text_are_the_librarys(path):
     definition, library = read_tokenizer(path), Tokenizer.from_file(path)
-    counter, encoder = TokenCounter(definition), packing._Encoder(definition)
+    counter, encoder = TokenCounter(definition), Encoder(definition)
 
     @settings(max_examples=300, deadline=None, database=None, derandomize=True)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=2)).map("".join), min_size=1, max_size=4))
