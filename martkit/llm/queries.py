@@ -15,9 +15,11 @@ from martkit.llm import (
     secret_scan,
     suffix_dedup,
     token_counts,
+    token_files,
 )
 from martkit.llm.corpus import in_fold, read_documents, read_labels
 from martkit.llm.vocabularies import tokenizer_path
+from martkit.workspace import new_folder
 
 CONTEXT_TOKENS = 2048
 PACKING_TOKENIZER = "byte_bpe_50k.json"
@@ -26,6 +28,7 @@ SOURCE_WEIGHTS = (3, 1, 2)
 MIX_SCALE = 1.5
 MAX_COPIES = 2
 QUERY_EVERY = 50
+FILE_END_ID = 2
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,3 +125,12 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_model(docs: DataFrame, labels: DataFrame) -> quality.QualityModel:
     """The classifier behind `quality_scores`."""
     return quality.fit_quality_model(docs, labels.where(~in_fold(2, 4)))
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the documents' token ids to binary files, and give each one's place and checksum as read back."""
+    folder = folder or new_folder(spark, "token-files")
+    docs = read_documents(spark, data_dir)
+    token_files.write_token_files(docs, folder, tokenizer_path(PACKING_TOKENIZER), FILE_END_ID)
+    stored = token_files.read_token_files(spark, folder)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
