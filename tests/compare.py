@@ -6,12 +6,12 @@ import io
 import math
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import redirect_stdout
+from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martkit.sources.tables import TABLE_SCHEMAS
 from martkit.workspace import small_table
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "VARCHAR[]": "array<string>"}
@@ -61,8 +61,8 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Seque
 def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table of the data folder."""
     connection = duckdb.connect()
-    for table in TABLE_SCHEMAS:
-        connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
+    for path in Path(data_dir).glob("*.parquet"):
+        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
     return connection
 
 
