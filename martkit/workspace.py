@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
@@ -19,6 +20,8 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _RUN_ID = uuid.uuid4().hex
+_WRITES: dict[SparkSession, tuple[int, str]] = {}
+_WRITES_LOCK = threading.Lock()
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:
@@ -42,28 +45,36 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{_run_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Compute `df` once into the shared folder and return a scan of it, which has no lineage and a true size."""
-    return _write_and_scan(df, new_folder(df.sparkSession, label))
+def materialize(df: DataFrame, label: str, *partition_by: str) -> DataFrame:
+    """Compute `df` once into the shared folder and return a scan of it, which has no lineage and a true size.
+
+    A filter on the columns `partition_by`, which come last in the result, reads only the files that it needs.
+    """
+    return _write_and_scan(df, new_folder(df.sparkSession, label), partition_by)
 
 
 def materialize_and_measure(df: DataFrame, label: str, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """`materialize`, and the values of the named aggregates over all rows, taken during the same pass."""
-    observation = Observation()
-    stored = materialize(df.observe(observation, *(value.alias(name) for name, value in aggregates.items())), label)
-    return stored, observation.get
+    return _write_and_measure(df, new_folder(df.sparkSession, label), aggregates)
 
 
 @contextmanager
-def temporary_copy(df: DataFrame) -> Iterator[tuple[DataFrame, int]]:
-    """A stored copy of `df` and its number of rows. The copy is removed at the end of the `with` block."""
-    observation, folder = Observation(), new_folder(df.sparkSession, "copy")
+def measured_copy(df: DataFrame, **aggregates: Column) -> Iterator[tuple[DataFrame, dict[str, Any]]]:
+    """`materialize_and_measure` for the length of a `with` block, at whose end the copy is removed."""
+    folder = new_folder(df.sparkSession, "copy")
     try:
-        yield _write_and_scan(df.observe(observation, F.count("*").alias("rows")), folder), observation.get["rows"]
+        yield _write_and_measure(df, folder, aggregates)
     finally:
         _remove_own_folder(df.sparkSession, folder)
 
 
+@contextmanager
+def temporary_copy(df: DataFrame) -> Iterator[tuple[DataFrame, int]]:
+    """A stored copy of `df` and its number of rows. The copy is removed at the end of the `with` block."""
+    with measured_copy(df, rows=F.count("*")) as (stored, measured):
+        yield stored, measured["rows"]
+
+
 def discard_scratch(spark: SparkSession) -> None:
     """Remove all folders that `new_folder` gave to this process. DataFrames that read them stop working."""
     _remove_own_folder(spark, _run_folder(spark))
@@ -85,16 +96,37 @@ def _run_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark)}/martkit-{_RUN_ID}"
 
 
-def _write_and_scan(df: DataFrame, folder: str) -> DataFrame:
-    """Nothing reads the shuffles behind a stored result again, so Spark is told to free their disk at once."""
-    spark = df.sparkSession
-    before = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
+def _write_and_measure(df: DataFrame, folder: str, aggregates: dict[str, Column]) -> tuple[DataFrame, dict[str, Any]]:
+    observation = Observation()
+    observed = df.observe(observation, *(value.alias(name) for name, value in aggregates.items()))
+    return _write_and_scan(observed, folder), observation.get
+
+
+def _write_and_scan(df: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    with _freeing_shuffles(df.sparkSession):
+        df.write.parquet(folder, partitionBy=list(partition_by) or None)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Nothing reads the shuffles behind a stored result again, so Spark is told to free their disk at once.
+
+    Spark has this setting per session only. The first of several concurrent writes sets it, and the last restores it.
+    """
+    with _WRITES_LOCK:
+        running, before = _WRITES.get(spark) or (0, spark.conf.get(_SHUFFLE_CLEANUP_SETTING))
+        _WRITES[spark] = running + 1, before
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, True)
     try:
-        df.write.parquet(folder)
+        yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
-    return spark.read.schema(df.schema).parquet(folder)
+        with _WRITES_LOCK:
+            running, before = _WRITES.pop(spark)
+            if running > 1:
+                _WRITES[spark] = running - 1, before
+            else:
+                spark.conf.set(_SHUFFLE_CLEANUP_SETTING, before)
 
 
 def _remove_own_folder(spark: SparkSession, folder: str) -> None:
