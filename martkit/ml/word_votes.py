@@ -29,7 +29,7 @@ class WordVotes(NamedTuple):
         """
         texts = materialize(texts.select(column(name).alias("text")).dropna().distinct(), "texts")
         words = texts.select("text", F.explode(F.expr(words_sql("text"))).alias("word"))
-        words = words.join(self.votes.select("word").distinct(), "word")
+        words = lookup(words, self.votes.select("word").distinct(), "word", "inner")
         lengths = words.groupBy("text").agg(F.count("*").alias("length"))
         sums = join_inner(words, self.votes, "word").groupBy("text", "label").agg(F.sum("weight").alias("weight"))
         score = F.col("prior") + F.col("length") * F.col("unseen") + F.col("weight")

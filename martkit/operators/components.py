@@ -10,7 +10,7 @@ from collections.abc import Iterator
 from contextlib import ExitStack
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.workspace import materialize, temporary_copy
@@ -85,12 +85,11 @@ def _small_star(links: DataFrame) -> DataFrame:
 def _with_group_min(pairs: DataFrame, key: str, value: str) -> DataFrame:
     """Add `smallest`, the least `value` among the rows of the same `key`.
 
-    Rows meet by key and salt; only one minimum per salt is gathered for a key, however large its group.
+    A key's minimum is combined within each task first, and returns to its rows once for each salt that they have.
     """
     salted = pairs.withColumn("salt", F.pmod(F.xxhash64(value), F.lit(_SALTS)))
-    partial = salted.groupBy(key, "salt").agg(F.min(value).alias("smallest"))
-    minima = partial.withColumn("smallest", F.min("smallest").over(Window.partitionBy(key)))
-    return salted.join(minima, [key, "salt"]).drop("salt")
+    minima = salted.groupBy(key).agg(F.min(value).alias("smallest"), F.collect_set("salt").alias("salt"))
+    return salted.join(minima.withColumn("salt", F.explode("salt")), [key, "salt"]).drop("salt")
 
 
 def _is_forest_of_stars(links: DataFrame) -> bool:

@@ -1,35 +1,34 @@
 """Equi-joins that stay balanced when one key holds a large share of the rows.
 
-A pass over the key columns finds the hot keys. Each one's rows on its larger side are dealt over
-several salts, and its rows on the other side are repeated once per salt, so every pair still meets
-exactly once. A side is broadcast only below the session's `spark.sql.autoBroadcastJoinThreshold`.
+A pass over the key columns stores a table of the hot keys, which is joined to both sides. Each one's rows on its
+larger side are dealt over several salts, and its rows on the other side are repeated once per salt, so every pair
+still meets exactly once. A side is broadcast only below the session's `spark.sql.autoBroadcastJoinThreshold`.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import add, and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType
+from pyspark.sql.types import AtomicType, DataType
 
 from martkit.functions.text import column
 from martkit.sizes import estimated_bytes, setting_bytes
 from martkit.workspace import materialize_and_measure
 
 ROWS_PER_SALT = 10_000
-MAX_SALTS = 65_536
-# A key beyond this many has under half a percent of the work. It joins unsalted, where adaptive
-# execution can still split it.
-MAX_HOT_KEYS = 200
+# The work of the heavy keys is not cut finer than into this many equal pieces. Fewer keys than that can each exceed
+# a piece, so every hot key is salted and yet their table never outgrows a broadcast of a few megabytes.
+MAX_PIECES = 1 << 18
 
-_SALT = "__salt"
+_SALT, _SALTS, _HASH, _SPREADS_LEFT = "__salt", "__salts", "__hash", "__spreads_left"
 _CELL_BYTES = 16
 
-SaltsByKeyHash = Mapping[int, int]
+# The name of each key column, and the type in which the two sides' values are hashed.
+KeyTypes = Mapping[str, DataType]
 
 
 def join_inner(
@@ -50,7 +49,8 @@ def join_inner(
     if _will_be_broadcast(left) or _will_be_broadcast(right):
         joined = _join(left, right, keys, "inner")
     else:
-        joined = _salted_join(left, right, keys, "inner", *_hot_keys(keys, rows_per_salt, left, right))
+        types = _key_types(keys, left, right)
+        joined = _salted_join(left, right, types, "inner", _hot_keys(types, rows_per_salt, left, right))
     return joined if keep_key else joined.drop(*keys)
 
 
@@ -71,7 +71,8 @@ def lookup(
     stored, measured = materialize_and_measure(details, "lookup", bytes=_total_bytes(details))
     if measured["bytes"] <= broadcast_limit(rows.sparkSession):
         return _join(rows, F.broadcast(stored), keys, how)
-    return _salted_join(rows, stored.hint("merge"), keys, how, *_hot_keys(keys, rows_per_salt, rows))
+    types = _key_types(keys, rows, stored)
+    return _salted_join(rows, stored, types, how, _hot_keys(types, rows_per_salt, rows), hint="merge")
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -95,45 +96,44 @@ def _key_names(on: str | Sequence[str]) -> list[str]:
     return [on] if isinstance(on, str) else list(on)
 
 
-def _key_hash(keys: Sequence[str]) -> Column:
-    return F.xxhash64(*map(column, keys))
+def _key_types(keys: Sequence[str], left: DataFrame, right: DataFrame) -> KeyTypes:
+    """Equal keys of different types would hash differently, so both take the type that a union gives them."""
+    both = left.select(*map(column, keys)).union(right.select(*map(column, keys)))
+    return {key: field.dataType for key, field in zip(keys, both.schema)}
 
 
-def _hot_keys(
-    keys: Sequence[str], rows_per_salt: int, left: DataFrame, right: DataFrame | None = None
-) -> tuple[SaltsByKeyHash, SaltsByKeyHash]:
-    """The keys to spread on the left and those to spread on the right.
+def _key_hash(keys: KeyTypes) -> Column:
+    return F.xxhash64(*(column(key).cast(kind) for key, kind in keys.items()))
+
+
+def _hot_keys(keys: KeyTypes, rows_per_salt: int, left: DataFrame, right: DataFrame | None = None) -> DataFrame | None:
+    """The hash of every hot key, its number of salts and the side on which it is spread; None if no key is hot.
 
     A key's work is its number of pairs, so one that is moderately common on both sides is hot too.
     """
-    hashes = left.select(_key_hash(keys).alias("key"), F.lit(True).alias("is_left"))
+    hashes = left.select(_key_hash(keys).alias(_HASH), F.lit(True).alias("is_left"))
     if right is not None:
         hashes = hashes.union(right.select(_key_hash(keys), F.lit(False)))
-    is_left = F.col("is_left")
-    sizes = hashes.groupBy("key").agg(F.count_if(is_left).alias("left"), F.count_if(~is_left).alias("right"))
+    is_left, work = F.col("is_left"), F.col("work")
+    sizes = hashes.groupBy(_HASH).agg(F.count_if(is_left).alias("left"), F.count_if(~is_left).alias("right"))
     sizes = sizes.withColumn("work", F.greatest("left", F.lit(1.0)) * F.greatest("right", F.lit(1.0)))
-    hottest = sizes.where(F.col("work") > rows_per_salt).orderBy(F.desc("work")).take(MAX_HOT_KEYS)
-    on_left, on_right = {}, {}
-    for key, left_rows, right_rows, work in hottest:
-        side = on_left if left_rows >= right_rows else on_right
-        side[key] = min(math.ceil(work / rows_per_salt), max(left_rows, right_rows), MAX_SALTS)
-    return on_left, on_right
+    heavy, measured = materialize_and_measure(sizes.where(work > rows_per_salt), "hot-keys", work=F.sum(work))
+    if measured["work"] is None:
+        return None
+    work_per_salt = max(rows_per_salt, measured["work"] / MAX_PIECES)
+    salts = F.least(F.ceil(work / work_per_salt), F.greatest("left", "right")).cast("int")
+    hot = heavy.where(work > work_per_salt)
+    return F.broadcast(hot.select(_HASH, salts.alias(_SALTS), (F.col("left") >= F.col("right")).alias(_SPREADS_LEFT)))
 
 
 def _salted_join(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    how: str,
-    hot_left: SaltsByKeyHash,
-    hot_right: SaltsByKeyHash,
+    left: DataFrame, right: DataFrame, keys: KeyTypes, how: str, hot: DataFrame | None, hint: str | None = None
 ) -> DataFrame:
-    # Equal keys of different types hash differently, so they cannot be salted by hash.
-    same_types = left.select(*map(column, keys)).dtypes == right.select(*map(column, keys)).dtypes
-    if not (same_types and (hot_left or hot_right)):
-        return _join(left, right, keys, how)
-    left, right = _with_salt(left, keys, hot_left, hot_right), _with_salt(right, keys, hot_right, hot_left)
-    return _join(left, right, [*keys, _SALT], how).drop(_SALT)
+    on = list(keys)
+    if hot is not None:
+        left, right = _with_salt(left, keys, hot, is_left=True), _with_salt(right, keys, hot, is_left=False)
+        on.append(_SALT)
+    return _join(left, right.hint(hint) if hint else right, on, how).drop(_SALT)
 
 
 def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -141,20 +141,14 @@ def _join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> D
     return left.join(right, list(keys), how).select(*map(column, left.columns + right.drop(*keys).columns))
 
 
-def _with_salt(df: DataFrame, keys: Sequence[str], spread: SaltsByKeyHash, repeat: SaltsByKeyHash) -> DataFrame:
-    """Add one of its key's salts to a row of a `spread` key, all of them to one of a `repeat` key, else 0."""
-
-    def salts(counts: SaltsByKeyHash) -> Column:
-        if not counts:
-            return F.lit(None).cast("int")
-        entries = ", ".join(f"{key}L, {count}" for key, count in counts.items())
-        return F.try_element_at(F.expr(f"map({entries})"), _key_hash(keys))
-
+def _with_salt(df: DataFrame, keys: KeyTypes, hot: DataFrame, is_left: bool) -> DataFrame:
+    """Add one of its key's salts to a row on the side where the key is spread, all of them on the other, else 0."""
     # The salt depends on a row's content and partition, never on its position, so a retried task
     # deals its rows the same way. The partition separates identical copies of one row.
     content = [column(field.name) for field in df.schema if isinstance(field.dataType, AtomicType)]
-    dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *content), salts(spread)).cast("int")
-    salted = df.withColumn(_SALT, F.coalesce(dealt, F.lit(0)))
-    if not repeat:
-        return salted
-    return salted.withColumn(_SALT, F.explode(F.sequence(_SALT, F.coalesce(salts(repeat) - 1, _SALT))))
+    dealt = F.pmod(F.xxhash64(F.spark_partition_id(), *content), F.col(_SALTS)).cast("int")
+    is_spread = F.col(_SPREADS_LEFT) == is_left
+    marked = df.join(hot, _key_hash(keys) == F.col(_HASH), "left")
+    marked = marked.withColumn(_SALT, F.when(is_spread, dealt).otherwise(0))
+    salts = F.sequence(_SALT, F.when(~is_spread, F.col(_SALTS) - 1).otherwise(F.col(_SALT)))
+    return marked.withColumn(_SALT, F.explode(salts)).drop(*hot.columns)

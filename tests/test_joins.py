@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import random
+from statistics import median
 
 import pytest
 from pyspark.sql import functions as F
 
+from martkit.operators import joins
 from martkit.operators.joins import broadcast_limit, join_inner, lookup
 from martkit.workspace import small_table
 from tests.compare import assert_rows, plan_of
@@ -17,8 +19,12 @@ def keyed_rows(seed: int, keys: list, count: int) -> list[tuple]:
     return [(rng.choice(keys), rng.randrange(20)) for _ in range(count)]
 
 
+def task_sizes(df) -> list[int]:
+    return [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
+
+
 def largest_task_share(df) -> float:
-    sizes = [row["count"] for row in df.groupBy(F.spark_partition_id()).count().collect()]
+    sizes = task_sizes(df)
     return max(sizes) / sum(sizes)
 
 
@@ -42,7 +48,8 @@ def test_join_on_several_keys_can_drop_them(spark):
 def test_keys_of_different_types_still_match(spark, as_if_large):
     left = small_table(spark, [(1, value) for value in range(30)], "k int, x int")
     right = small_table(spark, [(1, "one")], "k bigint, y string")
-    assert join_inner(left, right, "k", rows_per_salt=2).count() == 30
+    sizes = task_sizes(join_inner(left, right, "k", rows_per_salt=2))
+    assert sum(sizes) == 30 and len(sizes) > 3
 
 
 def test_a_key_with_a_third_of_the_rows_is_spread(spark, as_if_large, configure):
@@ -53,6 +60,23 @@ def test_a_key_with_a_third_of_the_rows_is_spread(spark, as_if_large, configure)
     assert largest_task_share(join_inner(books, ratings, "k", rows_per_salt=500)) < 0.1
 
 
+def test_a_thousand_hot_keys_keep_the_largest_task_near_the_median(spark, as_if_large, configure):
+    configure("spark.sql.shuffle.partitions", 32)
+    # The worst case: left alone, all these keys would meet in one task.
+    books = spark.range(100_000).toDF("k").where("pmod(hash(k, 0), 32) = 0").limit(1000)
+    ratings = books.withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(120))))
+    sizes = task_sizes(join_inner(books, ratings, "k", rows_per_salt=1))
+    assert sum(sizes) == 120_000 and len(sizes) == 32 and max(sizes) < 1.4 * median(sizes)
+
+
+def test_the_table_of_hot_keys_stays_small_however_many_keys_are_heavy(spark, as_if_large, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_PIECES", 60)
+    ratings, books = spark.range(9000).selectExpr("if(id % 3 = 0, 0, id % 500) AS k", "id"), spark.range(500).toDF("k")
+    assert joins._hot_keys({"k": "bigint"}, 2, ratings).count() == 1
+    sizes = task_sizes(join_inner(books, ratings, "k", rows_per_salt=2))
+    assert sum(sizes) == 9000 and max(sizes) < 2000
+
+
 def test_identical_copies_of_one_row_are_spread(spark, as_if_large, configure):
     configure("spark.sql.shuffle.partitions", 32)
     copies = spark.range(0, 32_000, numPartitions=32).selectExpr("0L AS k")
