@@ -13,6 +13,12 @@ def sum_elements(name: str, size: int) -> Column:
     return F.expr("array({})".format(", ".join(f"sum(`{name}`[{index}])" for index in range(size))))
 
 
+def all_finite(values: Column) -> Column:
+    """True if there is no NaN and no infinity. Null, which a filter takes as false, if the array or a value is null."""
+    nan, high, low = (F.array_contains(values, F.lit(text).cast("float")) for text in ("NaN", "Infinity", "-Infinity"))
+    return ~(nan | high | low)
+
+
 def as_shares(values: Column) -> Column:
     """`values` divided by their sum, or zeros if it is zero."""
     return _divided(values, lambda value: value, lambda total: total)
