@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from martkit.functions import dates, places
 from martkit.functions.text import column, piece
 from martkit.operators.cleaning import whole_number
+from martkit.operators.keyword_rules import with_first_rule
+from martkit.workspace import small_table
 
 # Product keywords and the category each one gives. The first keyword found wins.
 PRODUCT_RULES = (
@@ -36,6 +38,10 @@ CATEGORY_NAMES = {
     10: "others",
 }
 UNMATCHED_CATEGORY = "Others"
+# A list of up to this many rules becomes one expression, which needs no shuffle and also works on a stream.
+MAX_INLINE_RULES = 64
+
+_RULE = "__rule"
 
 
 def parse_date(df: DataFrame, name: str, layout: str = dates.ORDER_DATE_LAYOUT) -> DataFrame:
@@ -85,22 +91,46 @@ def with_valid_location(df: DataFrame, name: str) -> DataFrame:
     return df.withColumns({"lat": lat, "lon": lon})
 
 
-def _first_match(text: Column, rules: Sequence[tuple[str, object]], default: Column) -> Column:
-    return F.coalesce(*(F.when(text.contains(keyword), outcome) for keyword, outcome in rules), default)
-
-
 def categorize_keywords(
-    df: DataFrame, name: str, rules: Sequence[tuple[str, str]] = PRODUCT_RULES, default: str = UNMATCHED_CATEGORY
+    df: DataFrame,
+    name: str,
+    rules: Sequence[tuple[str, str]] | DataFrame = PRODUCT_RULES,
+    default: str = UNMATCHED_CATEGORY,
 ) -> DataFrame:
-    """Add `category` from the first (keyword, category) rule whose keyword is a case-sensitive substring."""
-    return df.withColumn("category", _first_match(column(name), rules, F.lit(default)))
+    """Add `category` from the first rule whose keyword is a case-sensitive substring of the text.
+
+    `rules` is a list of (keyword, category), or a table of `priority`, `keyword` and `category`, of any length.
+    """
+    if not isinstance(rules, DataFrame):
+        if len(rules) <= MAX_INLINE_RULES:
+            return df.withColumn("category", _first_match(column(name), rules, F.lit(default)))
+        numbered = [(priority, *rule) for priority, rule in enumerate(rules)]
+        rules = small_table(df.sparkSession, numbered, "priority int, keyword string, category string")
+    matched = with_first_rule(df, name, rules.select("priority", "keyword", "category").dropna(), _RULE)
+    return matched.withColumn("category", F.coalesce(F.col(_RULE)["category"], F.lit(default))).drop(_RULE)
 
 
 def categorize_mapping(
-    df: DataFrame, name: str, mapping: Mapping[int | str, str] = CATEGORY_NAMES, default: str = UNMATCHED_CATEGORY
+    df: DataFrame,
+    name: str,
+    mapping: Mapping[int | str, str] | DataFrame = CATEGORY_NAMES,
+    default: str = UNMATCHED_CATEGORY,
 ) -> DataFrame:
-    """Add `category_id` and `category`: the entry with the smallest numeric id whose name is in the text."""
-    entries = sorted((int(category_id), label) for category_id, label in mapping.items())
-    id_rules = [(label, category_id) for category_id, label in entries]
-    with_id = df.withColumn("category_id", _first_match(column(name), id_rules, F.lit(None).cast("int")))
-    return categorize_keywords(with_id, name, [(label, label) for _, label in entries], default)
+    """Add `category_id` and `category`: the entry with the smallest numeric id whose name is in the text.
+
+    `mapping` gives names by id, or is a table of `category_id` and `category`, of any length.
+    """
+    if not isinstance(mapping, DataFrame):
+        entries = sorted((int(category_id), label) for category_id, label in mapping.items())
+        if len(entries) <= MAX_INLINE_RULES:
+            id_rules = [(label, category_id) for category_id, label in entries]
+            with_id = df.withColumn("category_id", _first_match(column(name), id_rules, F.lit(None).cast("int")))
+            return categorize_keywords(with_id, name, [(label, label) for _, label in entries], default)
+        mapping = small_table(df.sparkSession, entries, "category_id int, category string")
+    rules = mapping.select(F.col("category_id").cast("int"), "category").toDF("priority", "keyword")
+    found = {"category_id": F.col(_RULE)["priority"], "category": F.coalesce(F.col(_RULE)["keyword"], F.lit(default))}
+    return with_first_rule(df, name, rules, _RULE).withColumns(found).drop(_RULE)
+
+
+def _first_match(text: Column, rules: Sequence[tuple[str, object]], default: Column) -> Column:
+    return F.coalesce(*(F.when(text.contains(keyword), outcome) for keyword, outcome in rules), default)
