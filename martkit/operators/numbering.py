@@ -17,6 +17,11 @@ from martkit.workspace import materialize
 _ROW_BITS = 33
 
 
+def place_in_task() -> Column:
+    """The row's place, from 0, among the rows that its task has seen."""
+    return F.monotonically_increasing_id() % (1 << _ROW_BITS)
+
+
 def number_rows(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """Add the bigint column `name`: each row's place from 0 in `order`, which must leave no ties.
 

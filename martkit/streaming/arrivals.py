@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
-from martkit.sources.csv_files import data_lines
+from martkit.functions.csv_text import without_carriage_return
 from martkit.sources.feeds import Feed
 from martkit.sources.records import ParsedFeed, parse_records, single_line_records
 
@@ -24,7 +29,7 @@ def arriving_tables(
 def arriving_feed(spark: SparkSession, folder: str, feed: Feed, files_per_batch: int = 1000) -> ParsedFeed:
     """The records, and the lines with broken quoting, of a feed's CSV files that arrive in `folder`."""
     lines = _reader(spark, files_per_batch).text(folder, lineSep="\n")
-    return parse_records(single_line_records(data_lines(lines)), feed)
+    return parse_records(single_line_records(_data_lines(lines)), feed)
 
 
 def stream_writer(rows: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
@@ -35,3 +40,26 @@ def stream_writer(rows: DataFrame, checkpoint: str, interval: str | None) -> Dat
 
 def _reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_MAX_FILE_AGE)
+
+
+def _data_lines(scan: DataFrame) -> DataFrame:
+    """`file_name` and `line_text`, less line 1 of every file, which is where a split that starts at byte 0 begins.
+
+    Spark has no expression for a row's place in a stream, so that beginning is found in Arrow batches.
+    """
+
+    def drop_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        previous = 0
+        for batch in filter(len, batches):
+            opening = batch["opening_split"].to_numpy()
+            is_data = (opening == 0) | (opening == np.append(previous, opening[:-1]))
+            previous = opening[-1]
+            yield batch.select(["file_name", "line_text"]).filter(pa.array(is_data))
+
+    path = F.col("_metadata.file_path")
+    lines = scan.select(
+        F.when(F.col("_metadata.file_block_start") == 0, F.xxhash64(path)).otherwise(0).alias("opening_split"),
+        path.alias("file_name"),
+        without_carriage_return(F.col("value")).alias("line_text"),
+    )
+    return lines.mapInArrow(drop_first_lines, "file_name string, line_text string")
