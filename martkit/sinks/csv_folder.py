@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType
 
 from martkit.functions.text import column
+from martkit.sinks.swapped_folder import SwappedFolder
 
 _FORMAT = {
     "escape": '"',
@@ -33,8 +34,11 @@ def create_csv(df: DataFrame, folder: str, single_file: bool = False) -> None:
 
 
 def overwrite_csv(df: DataFrame, folder: str, single_file: bool = False) -> None:
-    """Replace what the folder holds with CSV files that each have a header."""
-    _write(df, folder, "overwrite", single_file)
+    """Replace the folder with CSV files that each have a header, once all of them are written.
+
+    A write that fails leaves the old export as it is, and `df` may itself read it. See `SwappedFolder`.
+    """
+    SwappedFolder(df.sparkSession, folder).replace(lambda staged: create_csv(df, staged, single_file))
 
 
 def append_csv(df: DataFrame, folder: str, single_file: bool = False) -> None:
@@ -60,7 +64,7 @@ def scan_csv_folder(spark: SparkSession, folder: str, schema: StructType | str,
     """The plain scan under `read_csv_folder`. With `header=False`, the header lines come back as rows."""
     # The reader takes the null marker for both kinds of empty field unless it is a text that never occurs.
     options = {**_FORMAT, "header": header, "multiLine": True, "nullValue": uuid.uuid4().hex, "mode": "FAILFAST"}
-    return spark.read.options(**options).schema(schema).csv(folder)
+    return spark.read.options(**options).schema(schema).csv(SwappedFolder(spark, folder).current())
 
 
 def _write(df: DataFrame, folder: str, mode: str, single_file: bool) -> None:

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import csv
+import gzip
 import random
+import re
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import functions as F
 
@@ -16,13 +19,14 @@ from martkit.plans.quality import realign_books, realign_ratings
 from martkit.queries.quality import realign_shifted_rows
 from martkit.sinks.csv_folder import append_csv, create_csv, overwrite_csv, read_csv_folder
 from martkit.sinks.stores import ParquetStore
+from martkit.sinks.swapped_folder import SwappedFolder
 from martkit.sources import delivery
 from martkit.sources.csv_files import ingest_feed, read_csv, read_feed, read_lines, read_with_default_quoting
 from martkit.sources.feeds import BOOKS, ORDERS, RATINGS
 from martkit.sources.records import multi_line_records
 from martkit.sources.tables import read_books, read_ratings
 from martkit.workspace import small_table
-from tests.compare import assert_matches_sql, assert_rows, rows_of
+from tests.compare import assert_matches_sql, assert_rows, plan_of, rows_of
 from tests.odd_tables import TEXTS
 
 ORDER_HEADER = ",".join(field.header for field in ORDERS.fields)
@@ -93,6 +97,31 @@ def test_strict_reader_drops_line_one_and_nothing_else(spark, tmp_path, configur
     assert_rows(records, [(1, "a"), (None, None), (2, "b"), *((line, "c") for line in range(10, 60))])
 
 
+def test_strict_reader_stays_in_the_jvm_and_in_the_callers_session(spark, tmp_path, configure):
+    configure("spark.sql.files.maxPartitionNum", 1)
+    for number in range(6):
+        (tmp_path / f"{number}.csv").write_text(f"{ORDER_HEADER}\n{number},a\n")
+    (tmp_path / "6.csv.gz").write_bytes(gzip.compress(f"{ORDER_HEADER}\n6,a\n".encode()))
+    settings = spark.conf.getAll
+    records = read_feed(spark, str(tmp_path), ORDERS).records
+    assert records.sparkSession is spark and spark.conf.getAll == settings
+    assert not re.search("Python|Arrow|Pandas|Exchange|Union", plan_of(records))
+    assert_rows(records.coalesce(1).where("product <> 'b'").select("order_id"), zip(range(7)))
+
+
+def test_records_and_rejects_come_from_one_reading_of_the_files(spark, tmp_path):
+    path, quarantine = tmp_path / "orders.csv", ParquetStore(spark, str(tmp_path / "quarantine"))
+    path.write_text(f'{ORDER_HEADER}\n1,a\n2,"open\n')
+
+    def replace_after_a_change(table, rows):
+        path.write_text("changed in the meantime")
+        quarantine.replace(table, rows)
+
+    records = ingest_feed(spark, str(path), ORDERS, SimpleNamespace(replace=replace_after_a_change))
+    assert_rows(records.select("order_id", "product"), [(1, "a")])
+    assert_rows(quarantine.read("orders_rejected").select("rejected_text"), [('2,"open',)])
+
+
 def test_records_that_span_lines_survive_a_file_read_in_many_splits(spark, tmp_path, configure):
     configure("spark.sql.files.maxPartitionBytes", 2000)
     rng, texts = random.Random(4), [text for text in TEXTS if text and "\r" not in text and len(text) < 100]
@@ -181,6 +210,56 @@ def test_a_csv_folder_gives_back_exactly_what_was_written(spark, tmp_path):
         create_csv(table, folder)
 
 
+@pytest.fixture
+def export(spark, tmp_path) -> str:
+    """A CSV folder of the numbers 0 to 2."""
+    folder = str(tmp_path / "daily export")
+    overwrite_csv(spark.range(3), folder)
+    return folder
+
+
+def exported(spark, folder: str) -> list[int]:
+    return sorted(row.id for row in read_csv_folder(spark, folder, spark.range(0).schema).collect())
+
+
+def test_a_failed_overwrite_leaves_the_old_export_and_nothing_else(spark, export, tmp_path):
+    before = {path for path in tmp_path.rglob("*") if path.is_file()}
+    with pytest.raises(PySparkException):
+        overwrite_csv(spark.range(0, 90, numPartitions=1).where(F.assert_true(F.col("id") < 80).isNull()), export)
+    assert exported(spark, export) == [0, 1, 2]
+    assert {path for path in tmp_path.rglob("*") if path.is_file()} == before
+
+
+def test_an_export_can_be_replaced_from_itself_and_rolled_back(spark, export):
+    folder = SwappedFolder(spark, export)
+    for _ in range(2):
+        overwrite_csv(read_csv_folder(spark, export, spark.range(0).schema).selectExpr("id + 10 AS id"), export)
+    assert exported(spark, export) == [20, 21, 22]
+    assert [exported(spark, version)[0] for version in folder.replaced_versions()] == [0, 10]
+    for first in (10, 0):
+        folder.roll_back()
+        assert exported(spark, export)[0] == first
+    with pytest.raises(FileNotFoundError):
+        folder.roll_back()
+
+
+@pytest.mark.parametrize("stop", [OSError, KeyboardInterrupt], ids=["refused", "killed"])
+def test_a_stop_between_the_two_renames_loses_nothing(spark, export, monkeypatch, stop):
+    rename = SwappedFolder._rename
+
+    def rename_all_but_the_new_version(folder, source, destination):
+        if source.getName().startswith("staged"):
+            raise stop
+        rename(folder, source, destination)
+
+    with monkeypatch.context() as patch, pytest.raises(stop):
+        patch.setattr(SwappedFolder, "_rename", rename_all_but_the_new_version)
+        overwrite_csv(spark.range(5), export)
+    assert exported(spark, export) == [0, 1, 2] and Path(export).exists() == (stop is OSError)
+    overwrite_csv(spark.range(1), export)
+    assert exported(spark, export) == [0]
+
+
 def test_books_are_exported_with_their_category_lists(spark, odd_dir, tmp_path):
     sql = "SELECT book_id, title, description, string_split(categories, ', ') AS category_items FROM books"
     assert_matches_sql(loads.export_books(read_books(spark, odd_dir), str(tmp_path)), sql, odd_dir)
