@@ -9,25 +9,30 @@ import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
+from itertools import batched
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import AnalysisException, PySparkException
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from martkit.functions.numeric import is_finite
 from martkit.functions.text import column
+from martkit.sinks.statements import Statements, quoted, renames
 from martkit.sinks.stores import TableExistsError, TableStore, checked_name, scratch_store
 from martkit.workspace import runs_in_one_process, temporary_copy
 
 log = logging.getLogger(__name__)
 
-_LOAD_ATTEMPTS = 3
+ROW_NUMBER = "martkit_row_number"
+
+_PARTS_PER_STATEMENT = 1000
+_MAX_STEM_LENGTH = 40
 
 
 class LoadMismatchError(Exception):
-    """A table still holds a different number of rows than its source after repeated loads."""
+    """A staging table still differed from its source after repeated loads. The table itself was not changed."""
 
 
 @dataclass(frozen=True, repr=False)
@@ -72,12 +77,17 @@ class Connection:
 
 @dataclass(frozen=True)
 class LoadSettings:
-    """Limits on how hard a database is used. They never change what is stored."""
+    """Limits on how hard a database is used. They never change what is stored.
+
+    A load is verified and repaired in parts of at most `rows_per_part` rows, each of which gets `attempts` tries.
+    """
 
     max_connections: int = 10
     rows_per_round_trip: int = 10_000
     isolation_level: str = "READ_COMMITTED"
     timeout_seconds: int = 0
+    rows_per_part: int = 1_000_000
+    attempts: int = 3
 
     @property
     def options(self) -> dict[str, object]:
@@ -96,33 +106,40 @@ BULK_LOAD = LoadSettings(max_connections=10, rows_per_round_trip=50_000, isolati
 
 @dataclass(frozen=True)
 class JdbcStore:
-    """A `TableStore` in a database. NaN and infinity, which these databases cannot hold, are stored as null."""
+    """A `TableStore` in a database. NaN and infinity, which these databases cannot hold, are stored as null.
+
+    Rows are loaded into a staging table, which takes the table's name once it is verified. Until then readers see the
+    old table, and a load that fails leaves it as it is.
+    """
 
     spark: SparkSession
     connection: Connection
     settings: LoadSettings = field(default_factory=LoadSettings)
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        self._load(table, rows, "overwrite")
+        with self._staging_table(table, rows) as staging:
+            if self.exists(table):
+                replaced = _side_name(table, "old")
+                self._rename((table, replaced), (staging, table))
+                self._statements.run(f"DROP TABLE {replaced}")
+            else:
+                self._rename((staging, table))
 
     def create(self, table: str, rows: DataFrame) -> None:
-        # Looking first spares computing the rows. The write still refuses a table that appears in between.
+        # Looking first spares computing the rows. The rename still refuses a table that appears in between.
         if self.exists(table):
             raise TableExistsError(table)
-        try:
-            self._load(table, rows, "errorifexists")
-        except AnalysisException as error:
-            if "already exists. SaveMode: ErrorIfExists" in str(error):
-                raise TableExistsError(table) from None
-            raise
+        with self._staging_table(table, rows) as staging:
+            try:
+                self._rename((staging, table))
+            except Py4JJavaError:
+                if self._statements.has_table(table):
+                    raise TableExistsError(table) from None
+                raise
 
     def exists(self, table: str) -> bool:
-        """Whether the table can be opened. A database that is down fails at the next write."""
-        try:
-            self.spark.read.format("jdbc").options(**self.connection.options, dbtable=checked_name(table)).load()
-        except (Py4JJavaError, PySparkException):
-            return False
-        return True
+        """Whether the table is there."""
+        return self._statements.has_table(checked_name(table))
 
     def read(self, table: str) -> DataFrame:
         """The stored rows, fetched over one connection per round trip's worth, up to the connection limit."""
@@ -140,28 +157,73 @@ class JdbcStore:
         function = "COUNT_BIG" if self.connection.vendor == "sqlserver" else "COUNT"
         counted = ["*", *(f"CASE WHEN {self._quoted(name)} IS NOT NULL THEN 1 END" for name in non_null)]
         counts = ", ".join(f"{function}({what}) AS n{index}" for index, what in enumerate(counted))
-        query = f"SELECT {counts} FROM {checked_name(table)}"
-        return tuple(self.spark.read.format("jdbc").options(**self.connection.options, query=query).load().collect()[0])
+        return self._statements.numbers(f"SELECT {counts} FROM {checked_name(table)}")
 
-    def _load(self, table: str, rows: DataFrame, mode: str) -> None:
-        """Compute the rows into the shared folder, copy them into the table, and compare the row counts.
+    @contextmanager
+    def _staging_table(self, table: str, rows: DataFrame) -> Iterator[str]:
+        """A new table beside `table` that holds every row exactly once. It is dropped unless it has been renamed.
 
-        So the whole cluster computes them, not only one task per connection, and the old table is kept
-        if that fails. A task that is retried after its executor was lost can insert its rows twice;
-        the counts show it, and the copy is repeated.
+        The rows are first computed into the shared folder, so that the whole cluster works on them and not only one
+        task per connection. There they get a number, which the table keeps until the load is verified.
         """
-        options = {**self._options(), "dbtable": checked_name(table)}
+        staging, statements = _side_name(checked_name(table), "new"), self._statements
         floating = [name for name, kind in rows.dtypes if kind in ("float", "double")]
         storable = rows.withColumns({name: F.when(is_finite(column(name)), column(name)) for name in floating})
-        with temporary_copy(storable) as (staged, expected):
-            for _ in range(_LOAD_ATTEMPTS):
-                staged.write.format("jdbc").options(**options).save(mode=mode)
-                (stored,) = self.count(table)
-                if stored == expected:
-                    return
-                log.warning("%s holds %d rows instead of %d after loading", table, stored, expected)
-                mode = "overwrite"
-        raise LoadMismatchError(f"{table} holds {stored} rows instead of {expected}")
+        numbered = storable.select("*", F.monotonically_increasing_id().alias(ROW_NUMBER))
+        with temporary_copy(numbered) as (source, expected):
+            try:
+                self._fill(staging, source, expected)
+                # Without this column, a task that was given up for lost but still runs can insert no more.
+                statements.run(f"ALTER TABLE {staging} DROP COLUMN {self._quoted(ROW_NUMBER)}")
+                if (stored := self.count(staging)[0]) != expected:
+                    raise LoadMismatchError(f"{table} would hold {stored} rows instead of {expected}")
+                yield staging
+            except BaseException:
+                with suppress(Py4JJavaError, PySparkException):
+                    statements.run(f"DROP TABLE {staging}")
+                raise
+
+    def _fill(self, staging: str, source: DataFrame, expected: int) -> None:
+        """Insert all rows; then delete and insert again only the parts that a failed or retried task left wrong."""
+        pending, part = source, F.col(ROW_NUMBER) - F.col(ROW_NUMBER) % self.settings.rows_per_part
+        for _ in range(self.settings.attempts):
+            failure = None
+            try:
+                self._insert(staging, pending)
+            except (Py4JJavaError, PySparkException) as error:
+                if not self._statements.has_table(staging):
+                    raise
+                failure = error
+            # A job that succeeds has inserted every row at least once, so then the total settles it.
+            (stored,) = self.count(staging)
+            wrong = self._wrong_parts(staging, source.groupBy(part).count()) if failure or stored != expected else []
+            if not wrong:
+                return
+            log.warning("%s holds %d rows of %d; reloading %d of its parts", staging, stored, expected, len(wrong))
+            listed = (", ".join(map(str, some)) for some in batched(wrong, _PARTS_PER_STATEMENT))
+            self._statements.run(*(f"DELETE FROM {staging} WHERE {self._part_sql()} IN ({some})" for some in listed))
+            pending = source.where(part.isin(wrong))
+        raise LoadMismatchError(f"{staging} still had {stored} rows instead of {expected}") from failure
+
+    def _insert(self, staging: str, rows: DataFrame) -> None:
+        rows.write.format("jdbc").options(**self._options(), dbtable=staging).save(mode="append")
+
+    def _wrong_parts(self, staging: str, sizes: DataFrame) -> list[int]:
+        """The parts that lack a row or hold one twice. Two broken attempts can add up to the right count."""
+        parts = f"SELECT {self._part_sql()} AS part_start, {self._quoted(ROW_NUMBER)} AS row_no FROM {staging}"
+        counts = "COUNT(*) AS n_rows, COUNT(DISTINCT row_no) AS n_distinct"
+        query = f"SELECT part_start, {counts} FROM ({parts}) parts GROUP BY part_start"
+        stored = self.spark.read.format("jdbc").options(**self.connection.options, query=query).load()
+        both = stored.toDF("part", "rows", "distinct").join(sizes.toDF("part", "size"), "part", "full").fillna(0)
+        wrong = both.where((F.col("rows") != F.col("size")) | (F.col("distinct") != F.col("size")))
+        return sorted(int(row.part) for row in wrong.collect())
+
+    def _part_sql(self) -> str:
+        number = self._quoted(ROW_NUMBER)
+        return f"{number} - {{fn MOD({number}, {self.settings.rows_per_part})}}"
+
+    def _rename(self, *moves: tuple[str, str]) -> None:
+        self._statements.run(*renames(self.connection.vendor, *moves))
 
     def _slices(self, stored: DataFrame, count: int) -> list[str]:
         """`count` conditions that each row meets exactly one of, by its integers and the lengths of its texts."""
@@ -175,13 +237,22 @@ class JdbcStore:
         return [f"{{fn MOD({' + '.join(terms)}, {count})}} = {index}" for index in range(count)] if terms else []
 
     def _quoted(self, name: str) -> str:
-        quote = "`" if self.connection.vendor in ("mysql", "mariadb") else '"'
-        return quote + name.replace(quote, quote * 2) + quote
+        return quoted(self.connection.vendor, name)
+
+    @property
+    def _statements(self) -> Statements:
+        return Statements(self.spark, self._options())
 
     def _options(self) -> dict[str, object]:
         return {**self.connection.options, **self.settings.options}
 
 
+def _side_name(table: str, role: str) -> str:
+    """An unused name in the table's schema, short enough for every database."""
+    schema, dot, name = table.rpartition(".")
+    return f"{schema}{dot}{name[:_MAX_STEM_LENGTH]}_{role}_{uuid.uuid4().hex[:12]}"
+
+
 @contextmanager
 def scratch_database(spark: SparkSession, settings: LoadSettings = LoadSettings()) -> Iterator[TableStore]:
     """An empty database for a dry run, which lasts for the `with` block: Spark's bundled Derby, in memory.

@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import replace
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark import TaskContext
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.plans import loads, marts
 from martkit.sinks import jdbc
 from martkit.sinks.jdbc import BULK_LOAD, Connection, JdbcStore, LoadMismatchError, LoadSettings, scratch_database
+from martkit.sinks.statements import renames
 from martkit.sinks.stores import ParquetStore, TableExistsError, TableStore
 from martkit.sources.tables import read_books, read_liquor, read_orders, read_ratings
 from martkit.workspace import shared_folder, small_table
@@ -94,28 +98,104 @@ def test_the_old_table_survives_a_failure_to_compute_the_new_one(spark, database
     assert database.count("numbers") == (3,)
 
 
-def double_a_row_after_loads(spark, monkeypatch, times: int) -> None:
-    """Insert a row just before the load is verified, as the retry of a half-finished task does."""
-    count, remaining = JdbcStore.count, iter(range(times))
+def table_names(database: JdbcStore) -> list[str]:
+    tables = database.spark.read.jdbc(database.connection.url, "SYS.SYSTABLES").collect()
+    return sorted(row.TABLENAME for row in tables if row.TABLETYPE == "T")
 
-    def count_after_retry(store: JdbcStore, table: str, *non_null) -> tuple[int, ...]:
-        if next(remaining, None) is not None:
-            spark.range(1).write.jdbc(store.connection.url, table, mode="append")
-        return count(store, table, *non_null)
 
-    monkeypatch.setattr(JdbcStore, "count", count_after_retry)
+def disturb_inserts(monkeypatch, *disturbances: Callable[[DataFrame], DataFrame]) -> list[list[int]]:
+    """Pass the rows of the first inserts through one disturbance each. Returns the ids that every insert is given."""
+    insert, remaining, given = JdbcStore._insert, iter(disturbances), []
 
+    def disturbed_insert(store: JdbcStore, staging: str, rows: DataFrame) -> None:
+        given.append(sorted(row.id for row in rows.collect()))
+        insert(store, staging, next(remaining, lambda unchanged: unchanged)(rows))
 
-def test_rows_doubled_by_a_retried_task_are_repaired(spark, database, monkeypatch):
-    double_a_row_after_loads(spark, monkeypatch, times=1)
-    database.create("numbers", spark.range(3))
-    assert_rows(database.read("numbers"), [(0,), (1,), (2,)])
+    monkeypatch.setattr(JdbcStore, "_insert", disturbed_insert)
+    return given
+
+
+def doubling(condition: str) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: rows.union(rows.where(condition))
 
 
-def test_a_load_that_stays_wrong_fails(spark, database, monkeypatch):
-    double_a_row_after_loads(spark, monkeypatch, times=99)
-    with pytest.raises(LoadMismatchError, match="4 rows instead of 3"):
-        database.replace("numbers", spark.range(3))
+def failing_at(broken_id: int) -> Callable[[DataFrame], DataFrame]:
+    checked = f"if(id = {broken_id}, raise_error('connection lost'), id)"
+    return lambda rows: rows.repartition(1).sortWithinPartitions("id").withColumn("id", F.expr(checked))
+
+
+@pytest.fixture
+def row_by_row(database) -> JdbcStore:
+    """A store with parts of ten rows that commits every row at once, so that a failed task leaves some behind."""
+    return replace(database, settings=LoadSettings(rows_per_round_trip=1, isolation_level="NONE", rows_per_part=10))
+
+
+def test_rows_doubled_by_a_retried_task_are_repaired(spark, row_by_row, monkeypatch):
+    def lose_an_executor(batches):
+        for batch in batches:
+            yield batch
+            if 30 in batch["id"].to_pylist() and TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost")
+
+    def in_four_tasks(rows: DataFrame) -> DataFrame:
+        return rows.repartitionById(4, (F.col("id") / 20).cast("int")).mapInArrow(lose_an_executor, rows.schema)
+
+    given = disturb_inserts(monkeypatch, in_four_tasks)
+    row_by_row.create("numbers", spark.range(0, 80, numPartitions=1))
+    assert_rows(row_by_row.read("numbers"), zip(range(80)))
+    assert given[1:] == [list(range(20, 40))]
+
+
+def test_a_failed_job_is_resumed_at_its_first_incomplete_part(spark, row_by_row, monkeypatch):
+    given = disturb_inserts(monkeypatch, failing_at(25), failing_at(47))
+    row_by_row.replace("numbers", spark.range(0, 60, numPartitions=1))
+    assert_rows(row_by_row.read("numbers"), zip(range(60)))
+    assert given == [list(range(first, 60)) for first in (0, 20, 40)]
+
+
+def test_doubled_rows_do_not_hide_as_many_missing_ones(spark, row_by_row, monkeypatch):
+    disturb_inserts(monkeypatch, lambda rows: failing_at(5)(doubling("id < 5")(rows)))
+    row_by_row.replace("numbers", spark.range(0, 10, numPartitions=1))
+    assert_rows(row_by_row.read("numbers"), zip(range(10)))
+
+
+@pytest.mark.parametrize("disturbance, stored", [(doubling("id = 0"), 4), (failing_at(0), 0)], ids=["more", "fewer"])
+def test_a_load_that_stays_wrong_fails_and_leaves_the_old_table(spark, row_by_row, monkeypatch, disturbance, stored):
+    row_by_row.replace("sales.numbers", spark.range(7, 9))
+    disturb_inserts(monkeypatch, *[disturbance] * 9)
+    with pytest.raises(LoadMismatchError, match=f"{stored} rows instead of 3"):
+        row_by_row.replace("sales.numbers", spark.range(0, 3, numPartitions=1))
+    assert_rows(row_by_row.read("sales.numbers"), [(7,), (8,)])
+    assert table_names(row_by_row) == ["NUMBERS"]
+
+
+def test_readers_see_the_old_table_until_the_new_one_is_whole(spark, database, monkeypatch):
+    database.replace("numbers", spark.range(2))
+    fill, seen = JdbcStore._fill, []
+    monkeypatch.setattr(JdbcStore, "_fill", lambda *given: (fill(*given), seen.extend(database.count("numbers"))))
+    database.replace("numbers", spark.range(5))
+    assert seen == [2] and database.count("numbers") == (5,)
+    assert database.read("numbers").columns == ["id"] and table_names(database) == ["NUMBERS"]
+
+
+def test_a_swap_that_fails_halfway_is_undone(spark, database, monkeypatch):
+    database.replace("numbers", spark.range(2))
+    monkeypatch.setattr(jdbc, "renames", lambda vendor, *moves: [renames(vendor, *moves)[0], "RENAME TABLE lost TO x"])
+    with pytest.raises(Py4JJavaError):
+        database.replace("numbers", spark.range(5))
+    assert database.count("numbers") == (2,) and table_names(database) == ["NUMBERS"]
+
+
+@pytest.mark.parametrize(
+    "vendor, expected",
+    [
+        ("mysql", ["RENAME TABLE s.t TO s.old, s.new TO s.t"]),
+        ("sqlserver", ["EXEC sp_rename 's.t', 'old'", "EXEC sp_rename 's.new', 't'"]),
+        ("postgresql", ["ALTER TABLE s.t RENAME TO old", "ALTER TABLE s.new RENAME TO t"]),
+    ],
+)
+def test_tables_are_swapped_in_each_vendors_words(vendor, expected):
+    assert renames(vendor, ("s.t", "s.old"), ("s.new", "s.t")) == expected
 
 
 def test_a_dry_run_on_a_cluster_uses_the_shared_folder(spark, monkeypatch):
