@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from martkit.functions import dates, money, places
@@ -12,6 +12,7 @@ from martkit.operators.enrich import with_valid_location
 from martkit.operators.joins import lookup
 from martkit.operators.relational import split_on_null, top_per_group
 
+STORE_HISTORY_TABLE = "liquor_store_history"
 # Which version of an invoice line counts: the latest export, then the greatest of the other columns.
 LINE_VERSION = ("export_date", "sale_dollars", "bottles_sold", "store_number", "item_number", "sale_date")
 
@@ -113,6 +114,27 @@ def fill_store_locations(sales: DataFrame) -> DataFrame:
     return sales.where(is_located).withColumns(own).unionByName(borrowed.withColumn("origin", origin))
 
 
+def store_history(sales: DataFrame) -> DataFrame:
+    """The store dimension: where each store stood from `valid_from` until before `valid_to`, and its lines meanwhile.
+
+    A store's location on a day of sale is its most frequent valid one, ties to the smaller `lon` and then `lat`. A
+    period starts whenever that differs from the last located day's, and the latest has a null `valid_to`. `line_count`
+    includes lines without a location, except those before the first period. Lines without a store or date are left out.
+    """
+    dated = sales.withColumn("day", _sale_day()).dropna(subset=["store_number", "day"])
+    days = _valid_points(dated, "store_number", "day").groupBy("store_number", "day")
+    days = days.agg(most_frequent(F.col("point"), F.col("rows")).alias("point"), F.sum("rows").alias("rows"))
+    # However busy a store is, it now has one row per day of the calendar.
+    by_day, point = Window.partitionBy("store_number").orderBy("day"), F.col("point")
+    before = F.last(point, ignorenulls=True).over(by_day.rowsBetween(Window.unboundedPreceding, -1))
+    days = days.withColumn("moved_on", F.when(point.isNotNull() & ~point.eqNullSafe(before), F.col("day")))
+    days = days.withColumn("valid_from", F.max("moved_on").over(by_day)).dropna(subset="valid_from")
+    periods = days.groupBy("store_number", "valid_from").agg(F.min(point).alias("point"), F.sum("rows").alias("lines"))
+    valid_to = F.lead("valid_from").over(Window.partitionBy("store_number").orderBy("valid_from")).alias("valid_to")
+    line_count = F.col("lines").alias("line_count")
+    return periods.select("store_number", "valid_from", valid_to, "point.lat", "point.lon", line_count)
+
+
 def _valid_points(sales: DataFrame, *by: str) -> DataFrame:
     """The `rows` at each `point` of `lon` and `lat`, which is null for invalid locations. Each text is parsed once."""
     spellings = with_valid_location(sales.groupBy(*by, "store_location").count(), "store_location")

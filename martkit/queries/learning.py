@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martkit.ml import vectors
 from martkit.operators.numbering import index_labels
-from martkit.plans import imputation
+from martkit.plans import category_rules, imputation
 from martkit.sinks.csv_folder import replace_csv_and_read
+from martkit.sinks.stores import TableStore, scratch_store
 from martkit.sources.tables import on_all_cores, read_books, read_liquor, read_ratings
 from martkit.workspace import new_folder
 
@@ -36,6 +37,26 @@ def embed_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     return imputation.embed_descriptions(_books(spark, data_dir))
 
 
+def embed_word2vec(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Skip-gram word and context vectors fitted to all descriptions. They are stored, with each book's mean vector."""
+    return imputation.store_word2vec_features(_books(spark, data_dir), store or scratch_store(spark))
+
+
+def impute_categories_word2vec(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Fill missing categories by logistic regression over skip-gram features, learning even the rarest category."""
+    return imputation.impute_categories_by_word2vec(_books(spark, data_dir), store or scratch_store(spark))
+
+
+def category_keyword_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table of keyword rules: the description words that mostly go with one category, the surest first."""
+    return category_rules.learn_rules(_books(spark, data_dir), "description", "categories")
+
+
+def categorize_books_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each book's category by the first of those rules that its description matches, with the keyword as a reason."""
+    return category_rules.categorize_books(_books(spark, data_dir))
+
+
 def similar_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five books with the closest description vectors to each book, and the category that they suggest."""
     return imputation.similar_books(_books(spark, data_dir))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martkit.operators.sketches import quantiles_by_group
 from martkit.plans import liquor
+from martkit.sinks.stores import TableStore, replace_and_read, scratch_store
 from martkit.sources.tables import read_liquor
 
 
@@ -40,6 +41,12 @@ def fill_store_locations(spark: SparkSession, data_dir: str) -> DataFrame:
     return liquor.fill_store_locations(lines)
 
 
+def liquor_store_history(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Replace the stored store dimension: where each store stood from when to when, and its lines in that time."""
+    history = liquor.store_history(read_liquor(spark, data_dir))
+    return replace_and_read(store or scratch_store(spark), liquor.STORE_HISTORY_TABLE, history)
+
+
 def store_territories(spark: SparkSession, data_dir: str) -> DataFrame:
     """Eight sales territories, found by ten iterations of k-means over the store coordinates."""
     return liquor.store_territories(read_liquor(spark, data_dir))

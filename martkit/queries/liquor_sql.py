@@ -58,3 +58,22 @@ SELECT invoice_line_id, lines.store_number, store_location,
     CASE WHEN lines.lon IS NOT NULL THEN 'own' WHEN usual.lon IS NOT NULL THEN 'store' ELSE 'none' END AS origin
 FROM lines LEFT JOIN usual ON lines.store_number = usual.store_number
 """
+
+LIQUOR_STORE_HISTORY = f"""
+WITH lines AS (SELECT *, {SALE_DAY} AS day FROM {LOCATED_SALES} WHERE store_number IS NOT NULL AND day IS NOT NULL),
+days AS (
+    SELECT store_number, day, lon, lat FROM lines WHERE lon IS NOT NULL GROUP BY 1, 2, 3, 4
+    QUALIFY row_number() OVER (PARTITION BY store_number, day ORDER BY count(*) DESC, lon, lat) = 1),
+moves AS (
+    SELECT * FROM days
+    QUALIFY [lon, lat] IS DISTINCT FROM lag([lon, lat]) OVER (PARTITION BY store_number ORDER BY day)),
+periods AS (
+    SELECT store_number, day AS valid_from, lead(day) OVER (PARTITION BY store_number ORDER BY day) AS valid_to,
+        lat, lon
+    FROM moves)
+SELECT *, (
+    SELECT count(*) FROM lines
+    WHERE store_number = periods.store_number AND day >= valid_from AND (day < valid_to OR valid_to IS NULL)
+) AS line_count
+FROM periods
+"""
