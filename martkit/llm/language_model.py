@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -21,7 +22,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martkit.llm import corpus, gru
-from martkit.llm.batches import Words, bounds_of, bytes_of, list_array, scramble, slices, split_words, sum_runs
+from martkit.llm.batches import (
+    Words,
+    binary_array,
+    bounds_of,
+    bytes_of,
+    list_array,
+    scramble,
+    slices,
+    split_words,
+    sum_runs,
+)
 from martkit.llm.optimizer import Adam, Weights
 from martkit.operators.joins import join_inner
 from martkit.workspace import materialize, materialize_and_measure
@@ -32,8 +43,9 @@ MAX_SHIPPED_WORDS = 400_000
 MAX_SHIPPED_WORD_BYTES = 64
 
 _SLICE_BYTES = 12 << 20
-# Each round of training reads the documents whose hash falls in its sixteenths, at this learning rate.
-_ROUNDS = ((0, 1, 0.01), (1, 2, 0.01), (2, 4, 0.007), (4, 8, 0.004), (8, 16, 0.002))
+_SYMBOLS_AT_ONCE = 1 << 22
+_MIN_DOUBLINGS = 4
+_WEIGHT_UNIT = 2.0**-30
 _SCORES_TYPE = "n_tokens bigint, n_known bigint, log_counts double, log_rest double, rare array<string>"
 
 
@@ -49,6 +61,38 @@ class Architecture:
     window: int = 16
 
 
+class Round(NamedTuple):
+    """The documents whose hash, from 0 to 1, is below `end` and not in an earlier round, and how they are learned."""
+
+    end: float
+    copies: int
+    rate: float
+
+
+@dataclass(frozen=True)
+class Schedule:
+    """How the work of an epoch is shared: in a round, copies of the network each learn a part and are then averaged.
+
+    A copy learns at most about `tokens_per_copy` tokens. Rounds start with one copy and double in size up to
+    `max_copies`, which is the number of cores that training can use. A larger corpus therefore gets more rounds.
+    """
+
+    tokens_per_copy: int = 2_000_000
+    max_copies: int = 1024
+    rate: float = 0.01
+
+    def rounds(self, tokens: int) -> list[Round]:
+        """The rounds of one epoch. After a tenth of the corpus, the rate falls with the share that has been seen."""
+        doublings = max(_MIN_DOUBLINGS, (tokens // self.tokens_per_copy).bit_length())
+        rounds = []
+        for start, end in pairwise([0.0, *(0.5**power for power in range(doublings, -1, -1))]):
+            copies = max(1, math.ceil((end - start) * tokens / self.tokens_per_copy))
+            cuts = np.linspace(start, end, math.ceil(copies / self.max_copies) + 1).tolist()
+            each = math.ceil(copies / (len(cuts) - 1))
+            rounds += [Round(last, each, self.rate / max(1, 10 * first)) for first, last in pairwise(cuts)]
+        return rounds
+
+
 class Lexicon(NamedTuple):
     """The frequent words with their counts and symbols, the end first; each group's symbol; each symbol's mass."""
 
@@ -58,6 +102,10 @@ class Lexicon(NamedTuple):
     group_symbols: np.ndarray
     masses: np.ndarray
 
+    @property
+    def symbol_type(self) -> np.dtype:
+        return np.min_scalar_type(len(self.masses) - 1)
+
     def look_up(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each word's symbol, and its count or -1 if it is not among the frequent words."""
         places = pc.index_in(vocabulary, self.words).fill_null(-1).to_numpy()
@@ -76,13 +124,17 @@ class LanguageModel(NamedTuple):
 
 
 def fit_language_model(
-    docs: DataFrame, architecture: Architecture = Architecture(), epochs: int = 1, seed: int = 0
+    docs: DataFrame,
+    architecture: Architecture = Architecture(),
+    epochs: int = 1,
+    seed: int = 0,
+    schedule: Schedule = Schedule(),
 ) -> LanguageModel:
     """Count and learn from every token of `docs`. Repeated rows count each time; a null text is just an end.
 
-    An epoch is five rounds over growing, disjoint parts of the corpus. In a round each task trains a copy of
-    the network on its documents, and Spark averages the copies by their tokens. The weights therefore depend
-    on how `docs` is partitioned; the counts do not. With no rows, every word is unknown.
+    A hash of its id and text gives each document its round, its copy of the network and its turn there. So the model
+    depends on the documents and the arguments, but not on partitions, cores or retries. With no rows, every word is
+    unknown.
     """
     counts, totals = materialize_and_measure(
         _count_words(docs, architecture.spelling_groups),
@@ -94,11 +146,12 @@ def fit_language_model(
     masses = lexicon.masses.reshape(architecture.classes, architecture.class_size)
     weights = gru.initial_weights(masses, architecture.embedding_size, architecture.state_size, seed)
     shared = docs.sparkSession.sparkContext.broadcast(tuple(lexicon))
-    for epoch in range(epochs):
-        sixteenth = F.pmod(F.xxhash64("doc_id", F.lit(seed + epoch)), F.lit(16))
-        for first, end, rate in _ROUNDS:
-            texts = docs.where(sixteenth.between(first, end - 1)).select(corpus.text().alias("text"))
-            weights = _train_round(texts, weights, shared, architecture.window, rate / (1 + epoch))
+    rounds = schedule.rounds(totals["tokens"])
+    for epoch in range(epochs if totals["tokens"] else 0):
+        symbols = materialize(_symbols_by_round(docs, shared, rounds, seed + epoch), "symbols", "round")
+        for number, (_, copies, rate) in enumerate(rounds):
+            own = symbols.where(F.col("round") == number)
+            weights = _train_round(own, weights, lexicon, copies, architecture.window, rate / (1 + epoch))
     return LanguageModel(weights, shared, counts.drop("group"), totals["tokens"], totals["distinct"])
 
 
@@ -178,29 +231,61 @@ def _lexicon(counts: DataFrame, tokens: int, architecture: Architecture) -> Lexi
     return Lexicon(words, word_counts, symbols, symbol_of[:n_groups], masses[heaviest_first])
 
 
-def _train_round(texts: DataFrame, weights: Weights, lexicon: Broadcast, window: int, rate: float) -> Weights:
+def _symbols_by_round(docs: DataFrame, shared: Broadcast, rounds: list[Round], seed: int) -> DataFrame:
+    """Each document's `hash`, its `symbols` and its `round`, so that no round reads or splits a text."""
+    ends = np.array([own.end for own in rounds[:-1]])
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lexicon = Lexicon(*shared.value)
+        for batch in slices(batches, _SLICE_BYTES):
+            vocabulary, codes, bounds = _tokens(batch["text"])
+            symbols = lexicon.look_up(vocabulary)[0].astype(lexicon.symbol_type)[codes]
+            numbers = np.searchsorted(ends, batch["hash"].to_numpy().view(np.uint64) / 2.0**64, "right")
+            yield pa.record_batch([batch["hash"], binary_array(symbols, np.diff(bounds)), numbers], names)
+
+    names, hashed = ["hash", "symbols", "round"], F.xxhash64(F.lit(seed), corpus.doc_id(), corpus.text())
+    texts = docs.select(hashed.alias("hash"), corpus.text().alias("text"))
+    return texts.mapInArrow(spell, "hash bigint, symbols binary, round bigint").hint("rebalance", "round")
+
+
+def _train_round(docs: DataFrame, weights: Weights, lexicon: Lexicon, copies: int, window: int, rate: float) -> Weights:
+    kind, end = lexicon.symbol_type, lexicon.symbols[0]
+
     def train_copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = {name: values.copy() for name, values in weights.items()}
         optimizer, tokens = Adam(own), 0
-        for batch in slices(batches, _SLICE_BYTES):
-            vocabulary, codes, _ = _tokens(batch["text"])
-            symbols = Lexicon(*lexicon.value).look_up(vocabulary)[0]
-            gru.train(own, optimizer, symbols[codes], symbols[-1], window, rate)
-            tokens += len(codes)
+        for symbols in _stretches(batches, kind):
+            gru.train(own, optimizer, symbols.astype(np.int32), end, window, rate)
+            tokens += len(symbols)
         if tokens:
-            values = np.concatenate([values.ravel() for values in own.values()])
-            columns = [np.arange(len(values), dtype=np.int32), values, np.full(len(values), tokens)]
-            yield pa.record_batch(columns, ["place", "value", "tokens"])
-
-    copies = texts.mapInArrow(train_copy, "place int, value float, tokens bigint")
-    mean = F.sum(F.col("value").cast("double") * F.col("tokens")) / F.sum("tokens")
-    means = copies.groupBy("place").agg(mean.cast("float").alias("mean")).toArrow().sort_by("place")["mean"].to_numpy()
+            units = np.concatenate([values.ravel() / _WEIGHT_UNIT for values in own.values()]).astype(np.int64)
+            columns = [np.arange(len(units), dtype=np.int32), units, np.full(len(units), tokens)]
+            yield pa.record_batch(columns, ["place", "units", "tokens"])
+
+    dealt = docs.repartitionById(copies, F.pmod("hash", F.lit(copies)).cast("int")).sortWithinPartitions("hash")
+    trained = dealt.mapInArrow(train_copy, "place int, units bigint, tokens bigint")
+    # The weights are summed as whole numbers, which gives the same sum in any order.
+    total = F.sum(F.col("units").cast("decimal(19, 0)") * F.col("tokens")).cast("double")
+    mean = (_WEIGHT_UNIT * total / F.sum("tokens")).cast("float")
+    means = trained.groupBy("place").agg(mean.alias("mean")).toArrow().sort_by("place")["mean"].to_numpy()
     if not len(means):
         return weights
     parts = np.split(means, bounds_of([values.size for values in weights.values()])[1:-1])
     return {name: part.reshape(values.shape) for (name, values), part in zip(weights.items(), parts)}
 
 
+def _stretches(batches: Iterator[pa.RecordBatch], kind: np.dtype) -> Iterator[np.ndarray]:
+    """The `symbols` end to end, cut at places that do not depend on how the rows are batched."""
+    held = np.zeros(0, kind)
+    for batch in batches:
+        held = np.concatenate([held, bytes_of(batch["symbols"])[0].view(kind)])
+        while len(held) >= 1.5 * _SYMBOLS_AT_ONCE:
+            stretch, held = np.split(held, [_SYMBOLS_AT_ONCE])
+            yield stretch
+    if len(held):
+        yield held
+
+
 def _partial_scores(texts: pa.Array, weights: Weights, lexicon: Lexicon) -> pa.StructArray:
     """All of each text's scores but the counts of its `rare` words, which are not in the lexicon."""
     vocabulary, codes, bounds = _tokens(texts)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -11,9 +12,9 @@ import pyarrow as pa
 import pytest
 
 from martkit.llm import gru, language_model, queries
-from martkit.llm.language_model import Architecture, Lexicon, fit_language_model, score_documents
+from martkit.llm.language_model import Architecture, Lexicon, Schedule, fit_language_model, score_documents
 from tests.compare import assert_rows
-from tests.llm.documents import documents, odd_rows
+from tests.llm.documents import documents, odd_rows, prose
 from tests.llm.gradients import assert_gradients, random_like
 
 SMALL = Architecture(classes=4, class_size=5, spelling_groups=6, embedding_size=4, state_size=5)
@@ -102,8 +103,31 @@ def test_word_order_is_learned(spark):
     assert backwards.score < forwards.base_score < forwards.score / 2
 
 
+def test_weights_do_not_depend_on_partitions_batches_or_retries(spark, unreliable, configure):
+    docs, schedule = documents(spark, [(key // 2, prose(key, 30)) for key in range(200)]), Schedule(1000, max_copies=3)
+    assert [own.copies for own in schedule.rounds(200 * 31)] == [1, 1, 1, 2, 2, 2]
+    shaken = fit_language_model(unreliable(docs.repartition(5)), SMALL, schedule=schedule).weights
+    configure("spark.sql.execution.arrow.maxRecordsPerBatch", 10_000)
+    steady = fit_language_model(docs.coalesce(1), SMALL, schedule=schedule).weights
+    assert all(np.array_equal(shaken[name], values) for name, values in steady.items())
+
+
+def test_a_larger_corpus_gets_more_rounds_and_no_larger_copies():
+    schedules = {tokens: Schedule().rounds(tokens) for tokens in (0, 10**8, 10**10, 10**12)}
+    assert [len(rounds) for rounds in schedules.values()] == [5, 7, 17, 503]
+    for tokens, rounds in schedules.items():
+        ends, copies, _ = np.transpose(rounds)
+        assert ends[-1] == 1 and copies.max() <= 1024 and (np.diff(ends, prepend=0) * tokens <= 2e6 * copies).all()
+
+
 def test_held_out_documents_beat_the_unigram_model(spark, sample_dir):
-    held_out = queries.language_model_scores(spark, sample_dir).where("held_out").collect()
+    texts = dict(spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text").collect())
+    is_held_out = {key: zlib.crc32(str(key).encode()) % 7 == 2 for key in texts}
+    train_tokens = sum(len(tokens_of(text)) for key, text in texts.items() if not is_held_out[key])
+    scores = queries.language_model_scores(spark, sample_dir).collect()
+    assert {row.doc_id: row.held_out for row in scores} == is_held_out
+    assert {row.train_tokens for row in scores} == {train_tokens}
+    held_out = [row for row in scores if row.held_out]
     assert len(held_out) > 100 and np.mean([row.score > row.base_score for row in held_out]) > 0.95
 
 
