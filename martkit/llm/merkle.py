@@ -2,8 +2,8 @@
 
 Sentences hash into paragraphs (lines), paragraphs into sections, and sections into a root. Equal
 roots mean equal texts, and where roots differ, the branches that differ say where. A section ends at a
-blank line, before a `#` heading, or after one paragraph in eight chosen by its hash. All these cuts depend
-on content alone, so an edit never moves the sections elsewhere in the text.
+blank line, before a `#` heading, or after one paragraph in eight chosen by its hash; a very long sentence is
+cut into leaves in the same way. All these cuts depend on content alone, so an edit never moves those elsewhere.
 """
 
 from __future__ import annotations
@@ -15,7 +15,12 @@ from pyspark.sql import functions as F
 
 from martkit.llm import corpus
 
-_AFTER_SENTENCE = r"(?<=[.!?] )"
+# The marks that end a sentence: ASCII ones before a space, and those of Chinese, Japanese, Arabic and Devanagari.
+_AFTER_SENTENCE = r"(?<=[.!?] |[。！？؟।])"
+# A longer sentence is cut after about one word in sixteen. In scripts without spaces, each character is a word.
+_MAX_SENTENCE_BYTES = 400
+_WORD = r"(?s)[A-Za-z]{1,16} ?|."
+_WORDS_PER_LEAF = 16
 _SHORT_HASH = 16
 
 
@@ -23,19 +28,21 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     """One row per input row, with no shuffle: `doc_id`, `root`, `fingerprint` and `tree`.
 
     A null text has the tree of the empty one, and texts of any length are hashed whole. Equal texts get
-    equal results. Repeated rows and null ids stay; other columns are ignored.
+    equal results. Repeated rows and null ids stay, other columns are ignored, and no rows give no rows.
     """
     trees = docs.select(corpus.doc_id(), merkle_tree(corpus.text()).alias("tree"))
     return trees.select("doc_id", "tree.root", fingerprint(F.col("tree")).alias("fingerprint"), "tree")
 
 
 def merkle_tree(text: Column) -> Column:
-    """A struct of `root` and `sections`; each has a `hash` and `paragraphs` of `hash`, `length` and `sentences`.
+    """A struct of `root` and `sections`; each has a `hash`, the number of its `first` paragraph, and `paragraphs`.
 
-    Hashes are SHA-256 with a prefix for each level. The leaves, `sentences`, are stored shortened.
+    A paragraph has a `hash`, a `length` and its leaves, `sentences`, which are stored shortened. Hashes are SHA-256
+    with a prefix for each level.
     """
     paragraphs = F.transform(F.split(text, "\n"), _paragraph)
-    return _let(_let(paragraphs, _sections), lambda sections: _node("D", "root", "sections", sections))
+    sections = _let(paragraphs, _sections)
+    return _let(sections, lambda own: F.struct(_hash("D", own["hash"]).alias("root"), own.alias("sections")))
 
 
 def fingerprint(tree: Column) -> Column:
@@ -62,34 +69,82 @@ def likeness(tree: Column, other: Column) -> Column:
 
 
 def locate_edits(tree: Column, earlier: Column) -> Column:
-    """The paragraphs of `tree` that `earlier` lacks, as `section` and `paragraph` numbers from 0.
+    """Where `tree` departs from `earlier`, in order: `paragraph` (a line number from 0), `section` and `kind`.
 
-    Only the sections whose hashes differ are opened. Paragraphs are numbered through the whole text, so they
-    are line numbers. Swap the arguments to find what was deleted.
+    Sections are paired by hash and by which occurrence of it they are. Only those left over are opened, and their
+    paragraphs are paired in the same way. A paragraph without a partner is 'added'. A paired paragraph or section
+    that stood before the one that it now follows is 'moved'. Swap the arguments to find what was deleted; unequal
+    roots always give an edit one way or the other. The time is that of sorting the paragraphs.
     """
 
-    def descend(changed: Column, earlier_paragraphs: Column) -> Column:
-        def visit(found: Column, section: Column) -> Column:
-            def place(paragraph: Column, index: Column) -> Column:
-                numbers = F.struct(found["sections"].alias("section"), (found["lines"] + index).alias("paragraph"))
-                return F.when(~F.array_contains(earlier_paragraphs, paragraph["hash"]), numbers)
+    def descend(sections: Column) -> Column:
+        opened = _left_over(tree, sections, "own", "other"), _left_over(earlier, sections, "other", "own")
+        whole = F.filter(sections, lambda pair: pair["other"].isNotNull())
+        return _let(F.filter(F.concat(whole, _pair(*opened)), lambda pair: pair["own"].isNotNull()), _edits)
 
-            places = F.array_compact(F.transform(section["paragraphs"], place))
-            edits = F.when(F.array_contains(changed, section["hash"]), F.concat(found["edits"], places))
-            return F.struct(
-                (found["sections"] + 1).alias("sections"),
-                (found["lines"] + F.size(section["paragraphs"])).alias("lines"),
-                edits.otherwise(found["edits"]).alias("edits"),
-            )
+    return _let(_pair(_section_nodes(tree), _section_nodes(earlier)), descend)
 
-        nothing = F.array().cast("array<struct<section: int, paragraph: int>>")
-        start = F.struct(F.lit(0).alias("sections"), F.lit(0).alias("lines"), nothing.alias("edits"))
-        return F.aggregate(tree["sections"], start, visit)["edits"]
 
-    return _let(
-        F.array_except(tree["sections"]["hash"], earlier["sections"]["hash"]),
-        lambda changed: _let(_paragraphs(earlier)["hash"], lambda hashes: descend(changed, hashes)),
-    )
+def _placed(digest: Column, paragraph: Column, section: Column) -> Column:
+    return F.struct(paragraph.alias("paragraph"), section.alias("section"), digest.alias("hash"))
+
+
+def _section_nodes(tree: Column) -> Column:
+    return F.transform(tree["sections"], lambda section, number: _placed(section["hash"], section["first"], number))
+
+
+def _left_over(tree: Column, pairs: Column, side: str, other_side: str) -> Column:
+    """The paragraphs of the sections on one side of `pairs` that have no partner."""
+
+    def paragraphs(section: Column) -> Column:
+        hashes = tree["sections"][section["section"]]["paragraphs"]["hash"]
+        return F.transform(hashes, lambda digest, at: _placed(digest, section["paragraph"] + at, section["section"]))
+
+    return F.flatten(F.transform(F.filter(pairs, lambda pair: pair[other_side].isNull())[side], paragraphs))
+
+
+def _pair(nodes: Column, other_nodes: Column) -> Column:
+    """Pairs of `own` and `other`: the nth node with some hash on each side, or null where a side has fewer."""
+
+    def marked(side: Column, is_own: bool) -> Column:
+        mark = F.lit(is_own).alias("is_own")
+        return F.transform(side, lambda node: F.struct(node["hash"].alias("hash"), mark, node.alias("node")))
+
+    def pair_up(equal: Column, _: Column) -> Column:
+        own, other = F.filter(equal, lambda one: one["is_own"]), F.filter(equal, lambda one: ~one["is_own"])
+        return F.zip_with(own["node"], other["node"], lambda a, b: F.struct(a.alias("own"), b.alias("other")))
+
+    def by_hash(both: Column) -> Column:
+        return F.flatten(_runs(both, lambda before, one: before["hash"] != one["hash"], pair_up))
+
+    return _let(F.sort_array(F.concat(marked(nodes, True), marked(other_nodes, False))), by_hash)
+
+
+def _edits(pairs: Column) -> Column:
+    def as_edits(kind: str, some: Column) -> Column:
+        return F.transform(some["own"], lambda node: node.dropFields("hash").withField("kind", F.lit(kind)))
+
+    def out_of_order(kept: Column) -> Column:
+        return F.filter(kept, lambda pair, at: pair["other"]["paragraph"] < F.get(kept, at - 1)["other"]["paragraph"])
+
+    moved = _let(F.sort_array(F.filter(pairs, lambda pair: pair["other"].isNotNull())), out_of_order)
+    added = F.filter(pairs, lambda pair: pair["other"].isNull())
+    return F.sort_array(F.concat(as_edits("added", added), as_edits("moved", moved)))
+
+
+def _runs(values: Column, parts: Callable[..., Column], make: Callable[..., Column]) -> Column:
+    """Cut between any two neighbours that `parts` holds for, and give `make` each run and its first index."""
+
+    def cut(firsts: Column) -> Column:
+        def run(first: Column, number: Column) -> Column:
+            last = F.coalesce(F.get(firsts, number + 1), F.size(values)) - 1
+            # `slice` would copy the whole array for every run.
+            return _let(F.transform(F.sequence(first, last), lambda at: values[at]), lambda own: make(own, first))
+
+        return F.transform(firsts, run)
+
+    openings = F.transform(values, lambda value, at: F.when((at == 0) | parts(F.get(values, at - 1), value), at))
+    return _let(F.filter(openings, lambda at: at.isNotNull()), cut)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -105,12 +160,17 @@ def _short(digest: Column) -> Column:
     return F.substring(digest, 1, _SHORT_HASH)
 
 
-def _node(level: str, hash_name: str, children_name: str, children: Column) -> Column:
-    return F.struct(_hash(level, children["hash"]).alias(hash_name), children.alias(children_name))
+def _leaf_hashes(sentence: Column) -> Column:
+    def parts(before: Column, word: Column) -> Column:
+        return F.crc32(F.concat(before, word)) % _WORDS_PER_LEAF == 0
+
+    words = F.regexp_extract_all(sentence, F.lit(_WORD), 0)
+    cut = _let(words, lambda own: _runs(own, parts, lambda leaf, _: _hash("L", leaf)))
+    return F.when(F.octet_length(sentence) > _MAX_SENTENCE_BYTES, cut).otherwise(F.array(_hash("L", sentence)))
 
 
 def _paragraph(line: Column) -> Column:
-    sentences = F.transform(F.split(line, _AFTER_SENTENCE), lambda sentence: _hash("L", sentence))
+    sentences = F.flatten(F.transform(F.split(line, _AFTER_SENTENCE), _leaf_hashes))
     return _let(
         sentences,
         lambda hashes: F.struct(
@@ -123,19 +183,13 @@ def _paragraph(line: Column) -> Column:
 
 
 def _sections(paragraphs: Column) -> Column:
-    def opens_section(index: Column) -> Column:
-        previous = F.get(paragraphs, index - 1)
-        closes = (previous["length"] == 0) | (previous["hash"] < "2")
-        return (index == 0) | closes | paragraphs[index]["is_heading"]
-
-    def cut(firsts: Column) -> Column:
-        def section(first: Column, number: Column) -> Column:
-            end = F.coalesce(F.get(firsts, number + 1), F.size(paragraphs))
-            return _let(F.slice(paragraphs, first + 1, end - first), lambda own: _node("S", "hash", "paragraphs", own))
+    def parts(before: Column, paragraph: Column) -> Column:
+        return (before["length"] == 0) | (before["hash"] < "2") | paragraph["is_heading"]
 
-        return F.transform(firsts, section)
+    def section(own: Column, first: Column) -> Column:
+        return F.struct(_hash("S", own["hash"]).alias("hash"), first.alias("first"), own.alias("paragraphs"))
 
-    return _let(F.filter(F.sequence(F.lit(0), F.size(paragraphs) - 1), opens_section), cut)
+    return _runs(paragraphs, parts, section)
 
 
 def _paragraphs(tree: Column) -> Column:

@@ -3,8 +3,13 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
+import zlib
+from collections import defaultdict, deque
+from itertools import pairwise
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from martkit.llm import merkle
@@ -15,18 +20,69 @@ from tests.llm.documents import documents, odd_rows, prose
 LINES = [prose(number, 12).replace("\n", " ") for number in range(60)]
 
 
-def plain_root(text: str) -> str:
-    def digest(level: str, parts) -> str:
-        return hashlib.sha256((level + "".join(parts)).encode()).hexdigest()
+def digest(level: str, parts) -> str:
+    return hashlib.sha256((level + "".join(parts)).encode()).hexdigest()
+
+
+def plain_leaves(line: str) -> list[str]:
+    leaves = []
+    for sentence in re.split(r"(?<=[.!?] )|(?<=[。！？؟।])", line):
+        words = re.findall(r"(?s)[A-Za-z]{1,16} ?|.", sentence) if len(sentence.encode()) > 400 else [sentence]
+        leaves.append(words[0])
+        for before, word in pairwise(words):
+            if zlib.crc32((before + word).encode()) % 16 == 0:
+                leaves.append("")
+            leaves[-1] += word
+    return [digest("L", leaf) for leaf in leaves]
 
+
+def plain_sections(text: str) -> list[tuple[str, dict[int, list[str]]]]:
+    """Each section's hash, and the leaves of its lines by their numbers."""
     sections, closed = [], True
-    for line in text.split("\n"):
-        paragraph = digest("P", (digest("L", sentence) for sentence in re.split(r"(?<=[.!?] )", line)))
+    for number, line in enumerate(text.split("\n")):
         if closed or line.startswith("#"):
-            sections.append([])
-        sections[-1].append(paragraph)
-        closed = not line or paragraph[0] in "01"
-    return digest("D", (digest("S", section) for section in sections))
+            sections.append({})
+        sections[-1][number] = plain_leaves(line)
+        closed = not line or digest("P", sections[-1][number])[0] in "01"
+    return [(digest("S", (digest("P", leaves) for leaves in lines.values())), lines) for lines in sections]
+
+
+def plain_root(text: str) -> str:
+    return digest("D", (name for name, _ in plain_sections(text)))
+
+
+def plain_fingerprint(text: str) -> str:
+    def line_text(leaves: list[str]) -> str:
+        return f"{digest('P', leaves)[:16]}:{','.join(leaf[:16] for leaf in leaves)}"
+
+    sections = (";".join([name[:16], *map(line_text, lines.values())]) for name, lines in plain_sections(text))
+    return "|".join([plain_root(text), *sections])
+
+
+def plain_likeness(text: str, other: str) -> float:
+    leaves, others = ({leaf for line in own.split("\n") for leaf in plain_leaves(line)} for own in (text, other))
+    return 1.0 if text == other else len(leaves & others) / (len(leaves | others) + 1)
+
+
+def plain_edits(text: str, earlier: str) -> list[tuple]:
+    spare_sections, spare_lines, partners, opened = defaultdict(deque), defaultdict(deque), {}, []
+    for name, lines in plain_sections(earlier):
+        spare_sections[name].append(lines)
+    for section, (name, lines) in enumerate(plain_sections(text)):
+        if spare_sections[name]:
+            partners[min(lines), section] = min(spare_sections[name].popleft())
+        else:
+            opened += [(number, section, tuple(leaves)) for number, leaves in lines.items()]
+    for number, leaves in sorted(line for spare in spare_sections.values() for own in spare for line in own.items()):
+        spare_lines[tuple(leaves)].append(number)
+    edits = []
+    for number, section, leaves in opened:
+        if spare_lines[leaves]:
+            partners[number, section] = spare_lines[leaves].popleft()
+        else:
+            edits.append((number, section, "added"))
+    edits += [(*own, "moved") for before, own in pairwise(sorted(partners)) if partners[own] < partners[before]]
+    return sorted(edits)
 
 
 def compare(spark, new: list[str], old: list[str]):
@@ -66,3 +122,34 @@ def test_likeness_falls_with_the_share_that_was_edited(spark):
     )
     assert same.edits == [] and same.likeness == 1 > reordered.likeness > 0.9
     assert 0.25 < half.likeness < 0.45 and none.likeness < 0.02
+
+
+def test_all_results_equal_the_plain_ones_and_unequal_texts_always_have_an_edit(spark):
+    rng, lines = random.Random(0), ["a", "b", "c. d", "", "# e", "好。的", "no marks " * 60]
+    texts = ["\n".join(rng.choices(lines, k=rng.randrange(9))) for _ in range(300)]
+    pairs = [*pairwise(texts), *((text, "\n".join(sorted(text.split("\n")))) for text in texts)]
+    pairs += [("b\na\nc", "a\nb\nc"), ("a\nb\nb\nc", "a\nb\nc"), ("a\nb\na\nc\na", "a\nc\na\nb\na")]
+    rows = small_table(spark, pairs, "new string, old string")
+    rows = rows.withColumns({f"{name}_tree": merkle.merkle_tree(F.col(name)) for name in rows.columns})
+    trees = F.col("new_tree"), F.col("old_tree")
+    results = rows.select("new", merkle.fingerprint(trees[0]), merkle.likeness(*trees), merkle.locate_edits(*trees))
+    assert_rows(
+        [(*row[:3], list(map(tuple, row[3]))) for row in results.collect()],
+        [(new, plain_fingerprint(new), plain_likeness(new, old), plain_edits(new, old)) for new, old in pairs],
+    )
+    assert all(bool(plain_edits(new, old) + plain_edits(old, new)) == (new != old) for new, old in pairs)
+
+
+def test_one_new_character_leaves_most_of_a_line_without_ascii_marks_alike(spark):
+    characters = random.Random(0).choices([chr(0x4E00 + at) for at in range(900)], k=5000)
+    for line in ("".join(characters), "".join(f"{one}{other}。" for one, other in pairwise(characters[:500]))):
+        assert 0.95 < compare(spark, [f"{line[:700]}新{line[700:]}"], [line]).likeness < 1
+
+
+def test_edits_in_a_text_of_very_many_lines(spark):
+    old = [f"line {number}" for number in range(200_000)]
+    new = [*old[:100_000], *(line.upper() for line in old[100_000:])]
+    trees = merkle.fingerprint_documents(documents(spark, [(1, "\n".join(new)), (2, "\n".join(old))]).repartition(1))
+    pair = trees.withColumn("old", F.lead("tree").over(Window.orderBy("doc_id"))).where("doc_id = 1")
+    (lines,) = pair.select(merkle.locate_edits(F.col("tree"), F.col("old"))["paragraph"]).first()
+    assert lines == list(range(100_000, 200_000))
