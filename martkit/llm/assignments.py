@@ -3,7 +3,8 @@
 It knows the shapes that many languages share rather than any one grammar, so it also works on
 fragments inside prose: `name = value`, `name: value`, `name := value`, `"name" => value`, typed
 declarations, XML elements, command-line options, setter calls, defaults of lookups, passwords in URLs,
-YAML blocks, and entries that give a `name` or `key` and then its `value`.
+YAML blocks, and entries that give a `name` or `key` and then its `value`. A value may be in parentheses, over
+several lines, or made of adjacent literals, and a list of names may be given a list of values.
 """
 
 from __future__ import annotations
@@ -22,6 +23,7 @@ _HEAD = re.compile(
     | \b(?:define|fetch|(?:get|put|set)(?:env|Property|default)?)\([ ]*+["'](?P<key>{_NAME})["'],[ ]*+
     | (?<![\w.$])(?i:name|key)["']?[ ]*+[:=][ ]*+["']?(?P<entry>{_NAME})["']?,?\s*+["']?(?i:value)["']?[ ]*+[:=][ ]*+
     | \b(?:set|with)_?(?P<setter>[A-Za-z]\w*+)\([ ]*+
+    | (?<![\w.$])(?P<targets>{_NAME}(?:[ ]*+,[ ]*+{_NAME}){{1,15}}+)[)\]]?[ \t]*+:?=(?![=>])[ \t]*+
     | (?<![\w.$])(?P<name>{_NAME})["']?\]?[ \t]*+
       (?: (?::[ ]?[&\w.\[\]]++[ ]++)?=(?![=>]) | := | => | :(?![/:]) )[ \t]*+
     """,
@@ -40,7 +42,11 @@ _BLOCK = re.compile(rf"(?<=: )[|>][+-]?\r?\n([ ]++)(?P<lines>{_BLOCK_LINE}(?:\r?
 _BARE = re.compile(r"""(?:\$\{\w++\}|[^\s"'`,;&<>(){}\[\]])++""")
 _ELEMENT_TEXT = re.compile(r"[^<>\n]++")
 _VARIABLE = re.compile(r"\$?\{([A-Za-z_]\w*+)\}|\$([A-Za-z_]\w*+)", re.ASCII)
-_JOINER = re.compile(r"""[ \t]*+(?:\+|\|\||[.]{1,2}(?=[ $"']))\s*+""")
+_JOINER = re.compile(r"""(?:\+|\|\||[.]{1,2}(?=[ $"']))\s*+""")
+# What may stand between operands: on one line or a continued one, and inside brackets.
+_GAP = re.compile(r"(?:[ \t]|\\\r?\n)*+")
+_BRACKETED_GAP = re.compile(r"(?:\s|\\\r?\n|(?:#|//) [^\n]{0,200}+\n){0,400}+")
+_STATEMENT_START = re.compile(r"(?:\A|[\n;])[ \t]*+(?:(?:const|let|local|my|var) )?[(\[]?\Z")
 _BEARER = re.compile(r"(?:Bearer|Basic|Token) +")
 
 
@@ -68,23 +74,25 @@ def lex_assignments(text: str) -> Iterator[Assignment]:
     if not _ANY_HEAD.search(text):
         return
     defined: set[str] = set()
-    bare_until = 0
+    reader = _ValueReader(text, defined)
     for head in _HEAD.finditer(text):
         kind = head.lastgroup
         if kind == "url_password":
             yield Assignment("url_password", list(_interpolated(text, *head.span(kind), True, defined)))
             continue
+        names = [name.strip() for name in head[kind].split(",")]
         if kind == "element":
             content = _ELEMENT_TEXT.match(text, head.end())
-            terms = list(_interpolated(text, *content.span(), True, defined)) if content else []
+            values = [list(_interpolated(text, *content.span(), True, defined)) if content else []]
         elif block := _BLOCK.match(text, head.end()):
-            terms = list(_interpolated(text, *block.span("lines"), True, defined))
-        elif head.end() >= bare_until:
-            terms, bare_until = _expression(text, head.end(), defined)
+            values = [list(_interpolated(text, *block.span("lines"), True, defined))]
+        elif head.end() >= reader.bare_until:
+            values = reader.read(head, len(names))
         else:
             continue
-        yield Assignment(head[kind], terms)
-        defined.add(variable_name(head[kind]))
+        assigned = list(map(Assignment, names[-len(values) :], values))
+        yield from assigned
+        defined.update(variable_name(name) for name, _ in assigned)
 
 
 def variable_name(name: str) -> str:
@@ -92,33 +100,81 @@ def variable_name(name: str) -> str:
     return name.rpartition(".")[2].lstrip("$")
 
 
-def _expression(text: str, position: int, defined: set[str]) -> tuple[list[Term], int]:
-    """The concatenated operands at `position`, and where the last unquoted one ends. A call has no known value."""
-    terms: list[Term] = []
-    bare_until = position
-    while True:
-        if string := _STRING.match(text, position):
-            start, end = string.span(string.lastindex)
-            scheme = _BEARER.match(text, start, end)
-            terms.extend(_interpolated(text, scheme.end() if scheme else start, end, True, defined))
-            position = string.end()
-        elif (bare := _BARE.match(text, position)) and not _BEARER.match(text, position):
-            position = bare_until = bare.end()
-            if text.startswith(("(", "["), position):
+class _ValueReader:
+    """Reads what follows the heads of one text. `bare_until` is where the last unquoted operand ended."""
+
+    def __init__(self, text: str, defined: set[str]) -> None:
+        self._text, self._defined = text, defined
+        self._position = self._depth = self._joined_until = self.bare_until = 0
+
+    def read(self, head: re.Match, names: int) -> list[list[Term]]:
+        """The values for the last of the head's names, or for its last few if they are given a list.
+
+        `f(a, b="x", c)` looks like such a list too. So it counts only as a statement, or if each value has a quote.
+        """
+        text, self._position, self._depth = self._text, head.end(), 0
+        # A head inside a value that was already read takes one operand, so no long chain is read twice.
+        may_join = self._position >= self._joined_until
+        if names > 1 and text.startswith("[", self._position):
+            self._enter()
+        values, first_ends = [self._expression(may_join)], (self.bare_until, self._joined_until)
+        while may_join and len(values) < names and text.startswith(",", self._position):
+            self._skip(1)
+            values.append(self._expression(may_join))
+        is_statement = len(values) == names > 1 and _STATEMENT_START.search(text, head.start() - 80, head.start())
+        is_keyword = text.startswith("=", self._position) or any(
+            "=" in text[term.start : term.end] for value in values[1:] for term in value if not term.quoted
+        )
+        if not is_keyword and (is_statement or all(any(term.quoted for term in value) for value in values)):
+            return values
+        self.bare_until, self._joined_until = first_ends
+        return values[:1]
+
+    def _expression(self, may_join: bool) -> list[Term]:
+        """The concatenated operands from here on."""
+        terms: list[Term] = []
+        while (operand := self._operand()) is not None:
+            terms += operand
+            was_string = self._position != self.bare_until
+            self._skip(0)
+            while self._depth and self._text.startswith(")", self._position):
+                self._depth -= 1
+                self._skip(1)
+            joiner = _JOINER.match(self._text, self._position)
+            if not (may_join and (joiner or (was_string and _STRING.match(self._text, self._position)))):
                 break
-            if variable_name(bare[0]) in defined:
-                terms.append(Term(*bare.span(), variable=variable_name(bare[0])))
-            else:
-                terms.extend(_interpolated(text, *bare.span(), False, defined))
-        elif bare:
-            position = _BEARER.match(text, position).end()
-            continue
-        else:
-            break
-        if not (joiner := _JOINER.match(text, position)):
-            break
-        position = joiner.end()
-    return terms, bare_until
+            self._skip(len(joiner[0]) if joiner else 0)
+            self._joined_until = self._position
+        return terms
+
+    def _operand(self) -> list[Term] | None:
+        """The terms of one operand, after any opening parentheses. A call has no known value."""
+        text = self._text
+        while text.startswith("(", self._position):
+            self._enter()
+        if scheme := _BEARER.match(text, self._position):
+            self._position = scheme.end()
+        if string := _STRING.match(text, self._position):
+            (start, end), self._position = string.span(string.lastindex), string.end()
+            scheme = _BEARER.match(text, start, end)
+            return list(_interpolated(text, scheme.end() if scheme else start, end, True, self._defined))
+        bare = _BARE.match(text, self._position)
+        # In `options = (name=value)` the parenthesis holds an assignment of its own.
+        if not bare or (self._depth and _ANY_HEAD.search(bare[0])):
+            return None
+        self._position = self.bare_until = bare.end()
+        if text.startswith(("(", "["), bare.end()):
+            return None
+        if variable_name(bare[0]) in self._defined:
+            return [Term(*bare.span(), variable=variable_name(bare[0]))]
+        return list(_interpolated(text, *bare.span(), False, self._defined))
+
+    def _enter(self) -> None:
+        self._depth += 1
+        self._skip(1)
+
+    def _skip(self, characters: int) -> None:
+        self._position = (_BRACKETED_GAP if self._depth else _GAP).match(self._text, self._position + characters).end()
 
 
 def _interpolated(text: str, start: int, end: int, quoted: bool, defined: set[str]) -> Iterator[Term]:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from typing import NamedTuple
@@ -46,7 +47,8 @@ _DESCRIPTIVE_NAME = re.compile(
 )
 _NAME_WORDS = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _PLACEHOLDER = re.compile(
-    r"(.)\1*|true|false|null|none|undefined|change_?me|todo|example|password|\[redacted\]|your[\w -]*|<.*>|%.*",
+    r"(.)\1*|true|false|null|none|undefined|change_?me|todo|example|password|\[redacted\]|your[\w -]*|<.*>"
+    r"|%[sdr]|%\(\w+\)s|%\w+%|%\{.*\}",
     re.IGNORECASE,
 )
 _CHARACTER_CLASSES = {
@@ -72,7 +74,7 @@ def scan_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
     """One row per input row, with no shuffle: `doc_id` and `spans`, the result of `find_secrets`.
 
     Null and empty texts have no spans, and texts of any length are scanned whole. Repeated rows and null
-    ids stay; other columns are ignored.
+    ids stay, other columns are ignored, and no rows give no rows.
     """
 
     @F.arrow_udf(_SPANS_TYPE)
@@ -86,7 +88,8 @@ def redact_secrets(docs: DataFrame, mask: str = MASK, min_score: float = MIN_SCO
     """The same rows and columns, with each run of overlapping secrets in `text` replaced by `mask`.
 
     A text without secrets is unchanged, a null one included. `n_chars`, if there is such a column, is
-    brought up to date for the texts that changed.
+    brought up to date for the texts that changed. Each row is treated alone and each text whole, however long, so
+    repeated rows, null ids and other columns stay as they are, and no rows give no rows.
     """
 
     @F.arrow_udf("string")
@@ -104,15 +107,19 @@ def find_secrets(text: str, min_score: float = MIN_SCORE) -> list[Span]:
     """The matches of the fixed patterns, and the literals that reach a sensitive name, by start and then kind.
 
     Each pattern matches leftmost and without overlapping itself; an `assign` span covers the value only.
-    A literal that a pattern's span already covers exactly is not reported twice.
+    A literal that a pattern's span already covers exactly is not reported twice. A quoted one that a pattern matches
+    in part is reported whole, whatever its score.
     """
     assigned = (match for match in _ASSIGN.finditer(text) if len(match[2]) >= _MIN_ASSIGNED_LENGTH)
     spans = [Span("assign", *match.span(2), match[1]) for match in assigned]
     spans += [Span("access", *match.span()) for match in _ACCESS.finditer(text)]
     spans += [Span("hex", *match.span()) for match in _HEX.finditer(text)]
     covered = {(span.start, span.end) for span in spans}
+    starts = sorted(span.start for span in spans)
     for span in score_literals(text):
-        if span.score >= min_score and (span.start, span.end) not in covered:
+        is_quoted = text[span.start - 1] in "\"'`"
+        is_confirmed = is_quoted and bisect_left(starts, span.start) < bisect_left(starts, span.end)
+        if (span.score >= min_score or is_confirmed) and (span.start, span.end) not in covered:
             covered.add((span.start, span.end))
             spans.append(span)
     return sorted(spans, key=lambda span: span.start)

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import ast
 import hashlib
+import random
 import re
 import time
 
 import pytest
 
 from martkit.llm import queries
+from martkit.llm.assignments import lex_assignments
 from martkit.llm.secret_scan import find_secrets, redact_secrets, scan_secrets
 from tests.compare import assert_rows, rows_of
 from tests.llm.documents import documents, odd_rows
@@ -61,6 +64,15 @@ def test_fixed_patterns(text, expected):
         ("tls:\n  private_key: |\n    MIIE+x9/Qa\n    Zk3+Lm==\n  Owner9", ["MIIE+x9/Qa\n    Zk3+Lm=="]),
         ("passphrase: >-\r\n  Long!Phr4se\r\nuser: ann", ["Long!Phr4se"]),
         ("secrets.ini: |\n  db_pwd = In!ner9\n  host = Db#1.example", ["In!ner9"]),
+        ('password = "correct horse battery staple"', ["correct horse battery staple"]),
+        ('pwd = "Ab9!" "xyzQ7#"', ["Ab9!", "xyzQ7#"]),
+        ('db_password = (  # rotated\n    "Ab9!xyzQ"\n)\n"Next9!line"', ["Ab9!xyzQ"]),
+        ('user,pwd = "annie","Ab9!xyz"', ["Ab9!xyz"]),
+        ('Then set, pwd, user = "Ab9!xyz", "annie"', ["Ab9!xyz"]),
+        ('const [pwd, port] = ["Ab9!xyz", 80]', ["Ab9!xyz"]),
+        ('f(x=a, pwd="Ab9!xyz", b)\ng(\n  a, pwd="Cd8!xyz", auth="Ef7!xyz")', ["Ab9!xyz", "Cd8!xyz", "Ef7!xyz"]),
+        ('options = (pwd="Ab9!xyz")', ["Ab9!xyz"]),
+        ('pwd = "%Tr0ub4dor!"; pwd = "%DB_PWD%"; pwd = "%(value)s"', ["%Tr0ub4dor!"]),
         ("pwd: |\n  Ask your administrator", []),
         ('v = "Old9!pass"\nv = read()\npwd = v', []),
         ('pwd = os.environ["DB"]; pwd = get_it(); pwd = "${PWD_FROM_VAULT}"; pwd == "Abc123!"', []),
@@ -73,9 +85,58 @@ def test_literals_that_reach_a_sensitive_name(text, literals):
     assert [value for kind, value in found(text) if kind == "literal"] == literals
 
 
+def generated_source(rng: random.Random) -> str:
+    """Python statements that assign literals, earlier variables and their concatenations in many layouts."""
+    known, statements = [], []
+
+    def literal() -> str:
+        quote = rng.choice(['"', "'", '"""'])
+        return rng.choice(["", "r"]) + quote + "".join(rng.choices("aZ9!% #,+)", k=rng.randint(1, 6))) + quote
+
+    def value(depth: int = 2) -> str:
+        if not depth or rng.random() < 0.3:
+            adjacent = [f"{literal()} {literal()}", f"{literal()} \\\n  {literal()}", f"({literal()}\n {literal()})"]
+            return rng.choice([literal(), *adjacent, *known[-2:]])
+        form = rng.choice(["{} + {}", "({})", "(  # a note\n    {}\n    + {}\n)", "({}) + ({})"])
+        return form.format(value(depth - 1), value(depth - 1))
+
+    for number in range(12):
+        names = [f"v{number}_{place}" for place in range(rng.choice([1, 1, 2, 3]))]
+        single, several = ["{} = {}", "{}={}", "{}: str = {}"], ["{} = {}", "{} = ({})", "({}) = {}", "[{}] = [{}]"]
+        form = rng.choice(several if len(names) > 1 else single)
+        statements.append(form.format(rng.choice([",", ", "]).join(names), ", ".join(value() for _ in names)))
+        known += names
+    return "\n".join(statements)
+
+
+def parsed_values(source: str) -> dict[str, str]:
+    def evaluate(node: ast.expr) -> str:
+        if isinstance(node, ast.BinOp):
+            return evaluate(node.left) + evaluate(node.right)
+        return values[node.id] if isinstance(node, ast.Name) else node.value
+
+    values = {}
+    for statement in ast.parse(source).body:
+        target = statement.targets[0] if isinstance(statement, ast.Assign) else statement.target
+        names, nodes = (getattr(side, "elts", [side]) for side in (target, statement.value))
+        values |= {name.id: evaluate(node) for name, node in zip(names, nodes, strict=True)}
+    return values
+
+
+def test_the_lexer_agrees_with_pythons_parser():
+    for seed in range(300):
+        source, values = generated_source(random.Random(seed)), {}
+        for name, terms in lex_assignments(source):
+            values[name] = "".join(values.get(term.variable, source[term.start : term.end]) for term in terms)
+        assert values == parsed_values(source), source
+
+
 @pytest.mark.parametrize(
     "unit",
-    ["a=", "a", 'x="', "a:b ", "--a", "a = a + a\n", "<a>", "://a:", 'x="""', "a.", "x=y+", " a: |\n", "name: a "],
+    [
+        *("a=", "a", 'x="', "a:b ", "--a", "a = a + a\n", "<a>", "://a:", 'x="""', "a.", "x=y+", " a: |\n", "name: a "),
+        *("a,", "a=(", "a,b=", '"x=" ', "# a=(\n", "a=( # ", "a,b=c,", "a=(b:"),
+    ],
 )
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
