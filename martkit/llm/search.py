@@ -1,12 +1,13 @@
 """Exact BM25 top-k search over a sharded inverted index.
 
 Documents stay in the partitions they were read in, each of which becomes a few shards of bounded size, so a
-very common word makes no hot key. Only term statistics are shuffled. Every shard scores with those global
-statistics, which makes the merge of the shards' top-k lists exact.
+very common word makes no hot key. Queries are packed into a table of blocks, and a task answers one block against a
+lane of a few shards. Every shard scores with the global statistics, which makes the merge of their top-k lists exact.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
@@ -14,26 +15,33 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from martkit.llm import corpus
 from martkit.llm.batches import bounds_of, list_array, owners_of, slices
-from martkit.llm.wand import Hits, Postings, Shard, WeightedTerms, invert
+from martkit.llm.wand import Hits, Postings, Shard, WeightedTerms, block_maxima, invert
 from martkit.operators.joins import join_inner
-from martkit.operators.numbering import number_rows
-from martkit.workspace import materialize, materialize_and_measure, small_table
+from martkit.operators.numbering import place_in_task
+from martkit.workspace import materialize, materialize_and_measure
 
 SHARD_BYTES = 18 << 20
-# Queries go to the shards in blocks of this many terms, plus at most the rest of one query; 12 bytes a term.
+# Queries go to the shards in blocks of about this many terms.
 TERMS_PER_BLOCK = 2_000_000
+# A job shuffles the index once for each of its blocks. This bounds the disk that it takes.
+BLOCKS_PER_JOB = 4
 
 _SHARDS_SCHEMA = (
     "n_documents bigint, n_terms bigint, doc_ids binary, lengths binary, "
-    "terms array<bigint>, sizes array<int>, documents binary, frequencies binary"
+    "terms array<bigint>, sizes array<int>, documents binary, frequencies binary, maxima binary"
+)
+_BLOCKS_SCHEMA = (
+    "block bigint, numbers array<bigint>, ids array<bigint>, bounds array<bigint>, "
+    "vocabulary array<bigint>, codes array<int>, weights array<double>"
 )
 _HITS_SCHEMA = "query bigint, query_id bigint, hits array<struct<cost: double, doc_id: bigint>>"
 _MERGED_AT_ONCE = 256
+_SHARDS_PER_LANE = 4
 
 
 class SearchIndex(NamedTuple):
@@ -43,15 +51,7 @@ class SearchIndex(NamedTuple):
     terms: DataFrame
     n_documents: int
     mean_length: float
-
-
-class _QueryBlock(NamedTuple):
-    numbers: np.ndarray
-    ids: pa.Array
-    bounds: np.ndarray
-    vocabulary: np.ndarray
-    codes: np.ndarray
-    weights: np.ndarray
+    n_shards: int
 
 
 def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> SearchIndex:
@@ -65,11 +65,12 @@ def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> SearchIndex:
 
     texts = docs.select(corpus.doc_id(), corpus.text().alias("text")).where(F.col("doc_id").isNotNull())
     totals = {name: F.coalesce(F.sum(name), F.lit(0)) for name in ("n_documents", "n_terms")}
-    shards, total = materialize_and_measure(texts.mapInArrow(index, _SHARDS_SCHEMA), "index", **totals)
+    shards = texts.mapInArrow(index, _SHARDS_SCHEMA).withColumn("turn", F.spark_partition_id() + place_in_task())
+    shards, total = materialize_and_measure(shards, "index", **totals, n_shards=F.count("*"))
     lists = shards.select(F.inline(F.arrays_zip("terms", "sizes")))
     terms = lists.groupBy(F.col("terms").alias("term")).agg(F.sum("sizes").alias("documents"))
     mean_length = total["n_terms"] / total["n_documents"] if total["n_terms"] else 1.0
-    return SearchIndex(shards, materialize(terms, "terms"), total["n_documents"], mean_length)
+    return SearchIndex(shards, materialize(terms, "terms"), total["n_documents"], mean_length, total["n_shards"])
 
 
 def search(
@@ -86,12 +87,12 @@ def search(
     Scores have six decimals, ties go to the smaller id, and ranks start at 1. Only documents that share a term
     are returned, so a null or empty query has no rows. Repeated queries and null query ids are answered as they are.
     """
-    numbered = number_rows(_weighted_terms(index, queries), [F.col("query"), F.col("term")], "place")
-    block = F.floor(F.min("place").over(Window.partitionBy("query")) / terms_per_block)
-    terms, measured = materialize_and_measure(numbered.withColumn("block", block), "queries", last=F.max("block"))
-    found = [small_table(queries.sparkSession, [], _HITS_SCHEMA)] if measured["last"] is None else []
-    for number in range(0 if found else measured["last"] + 1):
-        found.append(_search_block(index, _collect_block(terms.where(F.col("block") == number)), k, k1, b))
+    terms, measured = materialize_and_measure(_weighted_terms(index, queries), "query-terms", rows=F.count("*"))
+    n_blocks = max(1, math.ceil(measured["rows"] / terms_per_block))
+    dealt = terms.withColumn("block", F.pmod(F.xxhash64("query"), F.lit(n_blocks))).groupBy("block")
+    blocks = materialize(dealt.applyInArrow(_block_row, _BLOCKS_SCHEMA), "query-blocks")
+    jobs = (range(n_blocks)[first : first + BLOCKS_PER_JOB] for first in range(0, n_blocks, BLOCKS_PER_JOB))
+    found = [_search_blocks(index, blocks, numbers, k, k1, b) for numbers in jobs]
     ranked = reduce(DataFrame.union, found).select("query_id", F.posexplode("hits"))
     rank, score = F.col("pos") + 1, -F.col("col.cost")
     return ranked.select("query_id", rank.alias("rank"), "col.doc_id", score.alias("score"))
@@ -112,6 +113,7 @@ def _shard_row(batch: pa.RecordBatch) -> pa.RecordBatch:
             "sizes": list_array(postings.sizes, whole),
             "documents": [_packed(postings.documents)],
             "frequencies": [_packed(postings.frequencies)],
+            "maxima": [_packed(block_maxima(postings, len(batch)))],
         }
     )
 
@@ -141,45 +143,59 @@ def _weighted_terms(index: SearchIndex, queries: DataFrame) -> DataFrame:
     return terms.select("query", "query_id", "term", weight.alias("weight"))
 
 
-def _collect_block(terms: DataFrame) -> _QueryBlock:
-    table = terms.select("query", "query_id", "term", "weight").toArrow().sort_by("query")
-    numbers, firsts = np.unique(table["query"].to_numpy(), return_index=True)
-    vocabulary, examples, codes = np.unique(table["term"].to_numpy(), return_index=True, return_inverse=True)
-    ids, weights = table["query_id"].take(firsts).combine_chunks(), table["weight"].to_numpy()[examples]
-    return _QueryBlock(numbers, ids, np.append(firsts, len(table)), vocabulary, codes.astype(np.int32), weights)
-
-
-def _search_block(index: SearchIndex, block: _QueryBlock, k: int, k1: float, b: float) -> DataFrame:
-    shared, mean_length = index.shards.sparkSession.sparkContext.broadcast(tuple(block)), index.mean_length
-
-    def search_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        numbers, ids, bounds, vocabulary, codes, weights = shared.value
-        asked, best = WeightedTerms(vocabulary, (k1 + 1) * weights), [Hits()] * len(numbers)
-        for batch in batches:
-            for row in range(len(batch)):
-                postings, doc_ids, lengths = _load_shard(batch, row)
-                damping = k1 * (1 - b + b * lengths / mean_length)
-                Shard(postings, doc_ids, damping, asked).search(codes, bounds, best, k)
-        if best:
-            scores, doc_ids = map(np.concatenate, zip(*best))
-            hits = pa.StructArray.from_arrays([pa.array(-scores), pa.array(doc_ids)], ["cost", "doc_id"])
-            lists = list_array(hits, bounds_of([len(own.scores) for own in best]))
-            yield pa.record_batch([numbers, ids, lists], ["query", "query_id", "hits"])
+def _block_row(terms: pa.Table) -> pa.Table:
+    terms = terms.sort_by([("query", "ascending"), ("weight", "ascending"), ("term", "ascending")])
+    numbers, firsts = np.unique(terms["query"].to_numpy(), return_index=True)
+    vocabulary, examples, codes = np.unique(terms["term"].to_numpy(), return_index=True, return_inverse=True)
+    columns = {
+        "numbers": numbers,
+        "ids": terms["query_id"].take(firsts).combine_chunks(),
+        "bounds": np.append(firsts, len(terms)),
+        "vocabulary": vocabulary,
+        "codes": codes.astype(np.int32),
+        "weights": terms["weight"].to_numpy()[examples],
+    }
+    lists = {name: list_array(values, np.array([0, len(values)])) for name, values in columns.items()}
+    return pa.table({"block": terms["block"][:1], **lists})
+
+
+def _search_blocks(index: SearchIndex, blocks: DataFrame, numbers: range, k: int, k1: float, b: float) -> DataFrame:
+    """The `hits` of every query in the blocks with these numbers, from one job over all their tiles."""
+    mean_length, cores = index.mean_length, blocks.sparkSession.sparkContext.defaultParallelism
+    lanes = cores * max(1, math.ceil(index.n_shards / _SHARDS_PER_LANE / cores))
+
+    def search_tile(block: pa.Table, shards: pa.Table) -> pa.Table:
+        own = {name: pc.list_flatten(block[name]).combine_chunks() for name in block.column_names if name != "tile"}
+        asked = WeightedTerms(own["vocabulary"].to_numpy(), (k1 + 1) * own["weights"].to_numpy())
+        best = [Hits()] * len(own["numbers"])
+        for row in range(len(shards) if best else 0):
+            postings, maxima, doc_ids, lengths = _load_shard(shards, row)
+            shard = Shard(postings, maxima, doc_ids, k1 * (1 - b + b * lengths / mean_length), asked)
+            shard.search(own["codes"].to_numpy(), own["bounds"].to_numpy(), best, k)
+        scores, doc_ids = map(np.concatenate, zip(Hits(), *best))
+        hits = pa.StructArray.from_arrays([pa.array(-scores), pa.array(doc_ids)], ["cost", "doc_id"])
+        lists = list_array(hits, bounds_of([len(found.scores) for found in best]))
+        return pa.table([own["numbers"], own["ids"], lists], ["query", "query_id", "hits"])
+
+    def in_tiles(side: DataFrame, tiles: Column) -> GroupedData:
+        placed = side.withColumn("tile", F.explode(tiles.cast("array<int>"))).drop("block")
+        return placed.repartitionById(lanes * len(numbers), "tile").groupBy("tile")
 
     def top(hits: str) -> Column:
         return F.slice(F.sort_array(F.flatten(F.collect_list(hits))), 1, k).alias("hits")
 
-    partial = index.shards.mapInArrow(search_shards, _HITS_SCHEMA)
+    first, lane = (F.col("block") - numbers[0]) * lanes, F.col("turn") % lanes
+    asking = in_tiles(blocks.where(F.col("block").isin(*numbers)), F.sequence(first, first + lanes - 1))
+    offered = in_tiles(index.shards, F.sequence(lane, F.lit(lanes * len(numbers) - 1), F.lit(lanes)))
+    partial = asking.cogroup(offered).applyInArrow(search_tile, _HITS_SCHEMA)
     partial = partial.withColumn("tasks", F.floor(F.spark_partition_id() / _MERGED_AT_ONCE))
     merged = partial.groupBy("query", "query_id", "tasks").agg(top("hits"))
-    stored = materialize(merged.groupBy("query", "query_id").agg(top("hits")), "hits")
-    shared.destroy()
-    return stored
+    return materialize(merged.groupBy("query", "query_id").agg(top("hits")), "hits")
 
 
-def _load_shard(batch: pa.RecordBatch, row: int) -> tuple[Postings, np.ndarray, np.ndarray]:
-    terms, sizes = (batch[name][row].values.to_numpy() for name in ("terms", "sizes"))
-    packed = ("documents", "frequencies", "lengths")
-    documents, frequencies, lengths = (_unpacked(batch[name][row].as_py()) for name in packed)
-    doc_ids = np.frombuffer(batch["doc_ids"][row].as_py(), np.int64)
-    return Postings(terms, sizes, documents, frequencies), doc_ids, lengths
+def _load_shard(shards: pa.Table, row: int) -> tuple[Postings, np.ndarray, np.ndarray, np.ndarray]:
+    terms, sizes = (shards[name][row].values.to_numpy() for name in ("terms", "sizes"))
+    packed = ("documents", "frequencies", "maxima", "lengths")
+    documents, frequencies, maxima, lengths = (_unpacked(shards[name][row].as_py()) for name in packed)
+    doc_ids = np.frombuffer(shards["doc_ids"][row].as_py(), np.int64)
+    return Postings(terms, sizes, documents, frequencies), maxima, doc_ids, lengths

@@ -1,27 +1,32 @@
 """One shard of an inverted index, and exact BM25 top-k search in it with block-max WAND pruning.
 
-Block-max WAND (Ding and Suel, 2011) scores a document only if the maxima of the posting blocks that cover
-it add up to the current k-th best score. Here array operations find all such pivots of a shard at once, in
-place of cursors. Block sizes vary by list: a long list has blocks of several documents and is only read at
-the pivots, while in a short list each posting is a block of its own.
+Block-max WAND (Ding and Suel, 2011) scores a document only if the maxima of the posting blocks that cover it add up
+to the current k-th best score. Here array operations find all such pivots of a shard at once, in place of cursors.
+Blocks are ranges of documents, and a query treats its lists in three ways:
+
+- A dense list, whose blocks have the least width, is never read through. Its block maxima go into every bound.
+- Lists whose maxima together stay below the threshold cannot make a pivot. They are skipped, and looked up at the
+  pivots whose block maxima leave them a chance, wherever that costs less than reading them.
+- The others are read. For a query as long as a document that is most of its terms, but few of their postings.
 """
 
 from __future__ import annotations
 
 import string
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from martkit.llm.batches import bounds_of, hash_words, owners_of, split_words
+from martkit.llm.batches import bounds_of, hash_words, owners_of, ranges, split_words
 
 SCORE_DECIMALS = 6
 
-_BLOCK_DOCUMENTS = 8
-_LONG_LIST_SHARE = 1 / 8
+_MIN_BLOCK_BITS = 3
+_MIN_BLOCKED_POSTINGS = 8
+# Reading this many postings in a row takes as long as looking up one.
+_LOOKUP_COST = 4
 _FIRST_PIVOTS = 32
 _QUERIES_AT_ONCE = 256
 # Keeps a pivot whose bound falls short of the threshold by rounding only, so that ties are never lost.
@@ -66,66 +71,115 @@ def invert(texts: pa.Array) -> tuple[Postings, np.ndarray]:
     return Postings(terms, *(column.astype(np.int32) for column in columns)), np.diff(words.bounds).astype(np.int32)
 
 
+def block_maxima(postings: Postings, n_documents: int) -> np.ndarray:
+    """The highest frequency in each block of each list. It bounds scores under any BM25 parameters and statistics."""
+    bits, firsts = _block_layout(postings.sizes, n_documents)
+    lists, maxima = owners_of(bounds_of(postings.sizes)), np.zeros(firsts[-1], np.int32)
+    blocked = np.flatnonzero((postings.sizes >= _MIN_BLOCKED_POSTINGS)[lists])
+    blocks = firsts[lists[blocked]] + (postings.documents[blocked] >> bits[lists[blocked]])
+    np.maximum.at(maxima, blocks, postings.frequencies[blocked])
+    return maxima
+
+
+def _block_layout(sizes: np.ndarray, n_documents: int) -> tuple[np.ndarray, np.ndarray]:
+    """Per list: the bits of its blocks' width, which gives a block one posting or more on average, and its first."""
+    bits = np.ceil(np.log2(n_documents / sizes)).astype(np.int64).clip(_MIN_BLOCK_BITS)
+    return bits, bounds_of(np.where(sizes >= _MIN_BLOCKED_POSTINGS, (n_documents - 1 >> bits) + 1, 0))
+
+
 class Shard:
-    """A shard made ready for a set of queries: each posting's share of a score, and the long lists' block maxima."""
+    """A shard made ready for a set of queries. It counts the documents `evaluated` and the sparse postings `read`."""
 
-    def __init__(self, postings: Postings, doc_ids: np.ndarray, damping: np.ndarray, asked: WeightedTerms) -> None:
+    def __init__(
+        self, postings: Postings, maxima: np.ndarray, doc_ids: np.ndarray, damping: np.ndarray, asked: WeightedTerms
+    ) -> None:
         """A posting adds `weight * frequency / (frequency + damping)`, with the damping of its document."""
-        terms, sizes, documents, frequencies = postings
-        self.doc_ids, self.evaluated = doc_ids, 0
-        _, found, own = np.intersect1d(asked.terms, terms, assume_unique=True, return_indices=True)
-        weights, starts, lengths = np.zeros(len(terms)), bounds_of(sizes), np.append(sizes, 0)
-        weights[own] = asked.weights[found]
-        impacts = np.repeat(weights, sizes) * frequencies / (frequencies + damping[documents])
-        # A term that the shard lacks gets an empty list after the last.
-        self._list_of = np.full(len(asked.terms), len(terms))
-        self._list_of[found] = own
-        self._documents, self._impacts = _as_lists(documents.astype(np.int64), starts), _as_lists(impacts, starts)
-
-        is_long = lengths >= max(2, _LONG_LIST_SHARE * len(doc_ids))
-        self._long_number = np.where(is_long, np.cumsum(is_long) - 1, -1)
-        blocks, in_long = -(-len(doc_ids) // _BLOCK_DOCUMENTS), np.repeat(is_long, lengths)
-        self._long = np.zeros((blocks * _BLOCK_DOCUMENTS, is_long.sum()))
-        self._long[documents[in_long], owners_of(bounds_of(lengths[is_long]))] = impacts[in_long]
-        self._block_maxima = self._long.reshape(blocks, _BLOCK_DOCUMENTS, -1).max(axis=1, initial=0)
+        self.doc_ids, self._damping, self.evaluated, self.read = doc_ids, damping, 0, 0
+        _, found, own = np.intersect1d(asked.terms, postings.terms, assume_unique=True, return_indices=True)
+        self._list_of = np.full(len(asked.terms), -1)
+        self._list_of[found] = np.arange(len(own))
+        self._weights, self._sizes, self._maxima = asked.weights[found], postings.sizes[own], maxima
+        self._bits, self._firsts = (values[own] for values in _block_layout(postings.sizes, len(doc_ids)))
+
+        places, starts = ranges(bounds_of(postings.sizes)[own], self._sizes), bounds_of(self._sizes)
+        lists, documents = owners_of(starts), postings.documents[places].astype(np.int64)
+        impacts = self._impacts(lists, postings.frequencies[places], damping[documents])
+        self._lists = _as_lists(documents, starts), _as_lists(impacts, starts)
+        self._cells, self._cell_impacts = lists * len(doc_ids) + documents, impacts
+        self._list_maxima = np.maximum.reduceat(impacts, starts[:-1])
+
+        is_dense = (self._bits == _MIN_BLOCK_BITS) & (self._sizes >= _MIN_BLOCKED_POSTINGS)
+        dense, in_dense = np.flatnonzero(is_dense), is_dense[lists]
+        self._dense_number = np.where(is_dense, np.cumsum(is_dense) - 1, -1)
+        self._dense = np.zeros((len(doc_ids), len(dense)))
+        self._dense[documents[in_dense], self._dense_number[lists[in_dense]]] = impacts[in_dense]
+        least_damping = np.minimum.reduceat(damping, np.arange(0, len(doc_ids), 1 << _MIN_BLOCK_BITS))
+        frequencies = maxima[self._firsts[dense, None] + np.arange(len(least_damping))]
+        self._dense_maxima = self._impacts(dense[:, None], frequencies, least_damping)
 
     def search(self, codes: np.ndarray, bounds: np.ndarray, best: list[Hits], k: int) -> None:
-        """Improve `best`, each query's hits so far. Query i has the asked terms `codes[bounds[i]:bounds[i + 1]]`."""
+        """Improve `best`, each query's hits so far. Query i has the asked terms `codes[bounds[i]:bounds[i + 1]]`.
+
+        Lists are skipped from the front, so a query should give its commonest terms first.
+        """
         for first in range(0, len(best), _QUERIES_AT_ONCE):
             some = bounds[first : first + _QUERIES_AT_ONCE + 1]
-            lists, owners = self._list_of[codes[some[0] : some[-1]]], owners_of(some)
-            numbers = self._long_number[lists]
-            has_long = np.zeros((len(some) - 1, self._long.shape[1]))
-            has_long[owners[numbers >= 0], numbers[numbers >= 0]] = 1
-            block_bounds = has_long @ self._block_maxima.T
-            short = pa.array(lists[numbers < 0])
-            short_bounds = np.searchsorted(owners[numbers < 0], np.arange(len(some))).tolist()
-            for query, (start, end) in enumerate(pairwise(short_bounds)):
-                partial = self._sum_lists(short[start:end])
-                hits = self._evaluate_pivots(partial, block_bounds[query], has_long[query], best[first + query], k)
-                best[first + query] = hits
-
-    def _sum_lists(self, lists: pa.Array) -> np.ndarray:
-        documents, impacts = (column.take(lists).buffers()[2] for column in (self._documents, self._impacts))
-        sums = np.zeros(len(self._long))
-        np.add.at(sums, np.frombuffer(documents, np.int64), np.frombuffer(impacts))
-        return sums
-
-    def _evaluate_pivots(
-        self, partial: np.ndarray, block_bounds: np.ndarray, has_long: np.ndarray, best: Hits, k: int
-    ) -> Hits:
+            lists = self._list_of[codes[some[0] : some[-1]]]
+            lists, owners = lists[lists >= 0], owners_of(some)[lists >= 0]
+            numbers = self._dense_number[lists]
+            has_dense = np.zeros((len(some) - 1, self._dense.shape[1]))
+            has_dense[owners[numbers >= 0], numbers[numbers >= 0]] = 1
+            sparse = np.split(lists[numbers < 0], np.searchsorted(owners[numbers < 0], np.arange(1, len(some) - 1)))
+            for query, own in enumerate(zip(sparse, has_dense, has_dense @ self._dense_maxima), first):
+                best[query] = self._answer(*own, best[query], k)
+
+    def _answer(self, sparse: np.ndarray, has_dense: np.ndarray, block_bounds: np.ndarray, best: Hits, k: int) -> Hits:
         """Score the most promising pivots first. Each wave raises the threshold, which prunes more of the rest."""
-        bounds = (partial + np.repeat(block_bounds, _BLOCK_DOCUMENTS))[: len(self.doc_ids)]
+        dense_bounds = np.repeat(block_bounds, 1 << _MIN_BLOCK_BITS)[: len(self.doc_ids)]
+        partial, bounds, skipped = self._bounds(sparse, dense_bounds, _threshold(best, k))
         pivots, wave = np.flatnonzero(bounds > _threshold(best, k)), max(k, _FIRST_PIVOTS)
         while len(pivots):
             if len(pivots) > wave:
                 pivots = pivots[np.argpartition(-bounds[pivots], wave)]
             now, pivots = pivots[:wave], pivots[wave:]
-            best = _merged(best, partial[now] + self._long[now] @ has_long, self.doc_ids[now], k)
+            scores = partial[now] + self._dense[now] @ has_dense + (self._look_up(skipped, now) if len(skipped) else 0)
+            best = _merged(best, scores, self.doc_ids[now], k)
             pivots, wave = pivots[bounds[pivots] > _threshold(best, k)], 4 * wave
             self.evaluated += len(now)
         return best
 
+    def _bounds(self, sparse: np.ndarray, dense_bounds: np.ndarray, threshold: float) -> tuple[np.ndarray, ...]:
+        """Each document's score from the lists that are read, a bound for each pivot, and the skipped lists."""
+        reach = np.cumsum(self._list_maxima[sparse])
+        is_skipped = (reach <= threshold) & (self._sizes[sparse] >= _MIN_BLOCKED_POSTINGS)
+        skipped, partial = sparse[is_skipped], self._read(sparse[~is_skipped], np.zeros(len(self.doc_ids)))
+        bounds = partial + dense_bounds
+        if not len(skipped):
+            return partial, bounds, skipped
+        is_pivot = bounds > threshold - reach[is_skipped][-1]
+        if np.count_nonzero(is_pivot) * len(skipped) * _LOOKUP_COST > self._sizes[skipped].sum():
+            partial = self._read(skipped, partial)
+            return partial, partial + dense_bounds, skipped[:0]
+        pivots, lists = np.flatnonzero(is_pivot), skipped[:, None]
+        frequencies = self._maxima[self._firsts[lists] + (pivots >> self._bits[lists])]
+        bounds[pivots] += self._impacts(lists, frequencies, self._damping[pivots]).sum(axis=0)
+        return partial, bounds, skipped
+
+    def _impacts(self, lists: np.ndarray, frequencies: np.ndarray, damping: np.ndarray) -> np.ndarray:
+        return self._weights[lists] * frequencies / np.maximum(frequencies + damping, 1)
+
+    def _read(self, lists: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        wanted = pa.array(lists)
+        documents, impacts = (column.take(wanted).buffers()[2] for column in self._lists)
+        np.add.at(sums, np.frombuffer(documents, np.int64), np.frombuffer(impacts))
+        self.read += len(impacts) // sums.itemsize
+        return sums
+
+    def _look_up(self, lists: np.ndarray, documents: np.ndarray) -> np.ndarray:
+        cells = lists[:, None] * len(self.doc_ids) + documents
+        places = np.searchsorted(self._cells[:-1], cells)
+        return np.where(self._cells[places] == cells, self._cell_impacts[places], 0).sum(axis=0)
+
 
 def _as_lists(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """Runs of values as binaries, and one empty one, so that Arrow gathers whole lists by copying memory."""
