@@ -5,15 +5,17 @@ verified on its full n-gram sets. Pairs never become rows: texts are dealt into
 task verifies the candidates between two tiles, and it reports only link counts and a spanning forest.
 So a large group of near copies is spread over many tasks, and no bucket needs a cap.
 
-Counting links takes every pair of tiles in such a group. Dropping copies only needs to know what is connected,
-so it first links each tile of a crowded bucket to the next, and then skips the pairs inside what that merged.
+Crowded buckets are merged first, in linear work, and the pairs inside what was merged are then skipped. Where links
+are counted, that is a clique: Jaccard distance is a metric, so all texts within half the allowed distance of one
+centre are linked to each other. Dropping copies only needs to know what is connected, so it links each tile to the
+next. Whatever is left over is compared in pairs of tiles, so neither way loses a link.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +30,11 @@ from martkit.operators.joins import join_inner, lookup
 from martkit.workspace import materialize, temporary_copy
 
 _SLICE_BYTES = 1 << 19
+_ROUNDING_MARGIN = 1e-12
 _LINKS_SCHEMA = pa.schema({"node": pa.int64(), "root": pa.int64(), "links": pa.int64()})
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -46,7 +51,7 @@ class Similarity:
     max_hashes: int = 192
     tile_texts: int = 400
     tile_bytes: int = 4 << 20
-    crowded_tiles: int = 16
+    crowded_tiles: int = 3
 
 
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -62,9 +67,12 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row, unchanged, of each class of `similarity_classes`: that with the least id, null last."""
+    """One row, unchanged, of each class of `similarity_classes`, which says what odd rows give.
+
+    It is that with the least id, null last. Equal ids go by a hash of the text, and then by the other columns as JSON.
+    """
     keepers = _classify(docs, similarity, count_links=False)[1].where("names_class").select("text_key")
-    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"))
+    order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.to_json(corpus.whole_row(docs).dropFields("text")))
     firsts = docs.groupBy(_text_key().alias("text_key")).agg(F.min_by(corpus.whole_row(docs), order).alias("row"))
     return firsts.join(keepers, "text_key", "left_semi").select("row.*")
 
@@ -96,14 +104,17 @@ def _classify(docs: DataFrame, similarity: Similarity, count_links: bool) -> tup
         texts = stored(distinct.withColumn("node", F.monotonically_increasing_id()))
         members = stored(_members_of_shared_buckets(texts))
         crowded = members.where(F.col("size") > similarity.crowded_tiles * similarity.tile_texts)
-        if count_links or crowded.isEmpty():
+        if crowded.isEmpty():
             tiles = stored(_tiles(stored(_homes(members, texts)), similarity))
-            links = stored(_verify(docs, tiles, stored(_tile_pairs(members, tiles)), similarity))
+            pairs = stored(_tile_pairs(stored(_tiles_in_buckets(members, tiles))))
+            links = stored(_verify(docs, tiles, pairs, similarity))
         else:
-            merged = stored(_merge_crowds(docs, crowded, texts, similarity, stored))
+            crowds = stored(_crowds(crowded, texts))
+            own_docs = _with_texts_in(docs, crowds)
+            merged = stored((_cliques if count_links else _merge_crowds)(own_docs, crowds, similarity, stored))
             tiles = stored(_tiles(stored(_rehomed(_homes(members, texts), merged)), similarity))
             pairs = stored(_unmerged_tile_pairs(stored(_tiles_in_buckets(members, tiles))))
-            links = stored(_verify(docs, tiles, pairs, similarity).union(merged.withColumn("links", F.lit(0))))
+            links = stored(_verify(docs, tiles, pairs, similarity).union(merged))
         return rows, materialize(_classes(stored(_in_components(texts, links))), "classes")
 
 
@@ -152,35 +163,52 @@ def _tiles_in_buckets(members: DataFrame, tiles: DataFrame) -> DataFrame:
     return members.join(tiles.select("node", "tile", "home"), "node").select("bucket", "tile", "home").distinct()
 
 
-def _tile_pairs(members: DataFrame, tiles: DataFrame) -> DataFrame:
+def _tile_pairs(present: DataFrame) -> DataFrame:
     """The pairs of tiles, `left` <= `right`, that have a bucket in common."""
-    present = _tiles_in_buckets(members, tiles).drop("home")
-    pairs = present.toDF("bucket", "left").join(present.toDF("bucket", "right"), "bucket")
+    present = present.drop("home")
+    pairs = join_inner(present.toDF("bucket", "left"), present.toDF("bucket", "right"), "bucket")
     return pairs.where(F.col("left") <= F.col("right")).select("left", "right").distinct()
 
 
-def _merge_crowds(
-    docs: DataFrame,
-    crowded: DataFrame,
-    texts: DataFrame,
-    similarity: Similarity,
-    stored: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """`node` and `root` of the components that fill a tile, from links between neighbouring tiles only.
+def _crowds(crowded: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts of crowded buckets, each with a `home` and its `centrality`, the summed sizes of those buckets.
 
-    Near copies almost surely share a bucket with the least of them, so a group gets one home and one ring of tiles.
+    Near copies almost surely share a bucket with the least of them, so a group gets one home.
     """
-    homes = crowded.groupBy("node").agg(F.min("least").alias("home")).join(texts, "node")
-    tiles = stored(_tiles(stored(homes), similarity))
+    homes = crowded.groupBy("node").agg(F.min("least").alias("home"), F.sum("size").alias("centrality"))
+    return homes.join(texts, "node")
+
+
+def _with_texts_in(docs: DataFrame, texts: DataFrame) -> DataFrame:
+    return lookup(docs.select("text", _text_key().alias("text_key")), texts.select("text_key"), "text_key", "inner")
+
+
+def _cliques(docs: DataFrame, crowds: DataFrame, similarity: Similarity, stored: Store) -> DataFrame:
+    """Each `node` that is close to its home's centre, that centre as its `root`, and its `links` to the others."""
+    centres = stored(crowds.groupBy("home").agg(F.max(F.struct("centrality", "node"))["node"].alias("centre")))
+    tile = F.when(F.col("node") == F.col("centre"), F.col("centre")).otherwise(F.col("tile"))
+    tiles = stored(lookup(_tiles(crowds, similarity), centres, "home").withColumn("tile", tile))
+    spokes = tiles.select(F.col("centre").alias("left"), F.col("tile").alias("right")).distinct()
+    twice_as_close = replace(similarity, threshold=min((1 + similarity.threshold) / 2 + _ROUNDING_MARGIN, 1))
+    close = _verify(docs, tiles.drop("centre"), spokes, twice_as_close).select("node").distinct()
+    members = stored(tiles.join(close, "node").select("node", F.col("centre").alias("root"), "copies"))
+    sized = lookup(members, members.groupBy("root").agg(F.sum("copies").alias("rows")), "root")
+    return sized.select("node", "root", (F.col("rows") - F.col("copies")).alias("links"))
+
+
+def _merge_crowds(docs: DataFrame, crowds: DataFrame, similarity: Similarity, stored: Store) -> DataFrame:
+    """`node` and `root` of the components that fill a tile, along a ring of tiles per home; `links` is 0."""
+    tiles = stored(_tiles(crowds, similarity))
     ring = tiles.select(F.col("tile").alias("left"), F.col("next_tile").alias("right")).distinct()
     components = connected_components(stored(_verify(docs, tiles, ring, similarity)).select("node", "root"))
     large = components.groupBy("root").count().where(F.col("count") >= similarity.tile_texts)
-    return lookup(components, large.select("root"), "root", "inner").select("node", "root")
+    return lookup(components, large.select("root"), "root", "inner").select("node", "root", F.lit(0).alias("links"))
 
 
 def _rehomed(homes: DataFrame, merged: DataFrame) -> DataFrame:
     """Each merged component gets a home of its own, marked by a negative number."""
-    return homes.join(merged, "node", "left").withColumn("home", F.coalesce(-1 - F.col("root"), "home")).drop("root")
+    moved = homes.join(merged.select("node", "root"), "node", "left")
+    return moved.withColumn("home", F.coalesce(-1 - F.col("root"), "home")).drop("root")
 
 
 def _unmerged_tile_pairs(present: DataFrame) -> DataFrame:
