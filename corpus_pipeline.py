@@ -11,7 +11,7 @@ import argparse
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martkit.llm import jaccard_join, mixing, quality, queries, secret_scan
+from martkit.llm import jaccard_join, mixing, packing, quality, queries, secret_scan
 from martkit.llm.corpus import read_documents, read_labels
 from martkit.session import build_session
 from martkit.workspace import discard_scratch, materialize
@@ -38,8 +38,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place every piece of every copy in a training sequence."""
-    return queries.packing_layout(docs)
+    """Place every piece of every copy in a training sequence, and number the copies."""
+    return packing.number_copies(queries.packing_layout(docs))
 
 
 STAGES = [

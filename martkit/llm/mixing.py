@@ -65,7 +65,11 @@ def plan_mix(
 
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """Each row of `docs`, unchanged, as many times as `plan`, a result of `plan_mix`, says."""
+    """Each row of `docs`, unchanged, as many times as `plan`, a result of `plan_mix`, says.
+
+    Null ids and sources find their plan like any other, each repeated row is copied, and a row that the plan does not
+    name is left out. Texts and other columns pass through unread, and no rows give no rows.
+    """
     copies = plan.where(F.col("copies") > 0).select(*_unit_keys(), "copies").distinct()
     rows = lookup(docs.select(*_unit_keys(), corpus.whole_row(docs).alias("row")), copies, _UNIT, "inner")
     return rows.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -29,7 +29,7 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_i
 
     Returns `doc_id`, `piece` (from 0), `start` (the document's ids before it), `length` and `ids`, as
     little-endian unsigned 32-bit numbers. A null or empty text is one piece that holds `end_id`. Repeated
-    rows each get their own pieces, null ids stay null, and other columns are ignored.
+    rows each get their own pieces, null ids stay null, other columns are ignored, and no rows give no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_file))
 
@@ -46,9 +46,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     """Add `sequence_id` and `offset` (gapless from 0) to pieces, so that no sequence exceeds `capacity`.
 
     Only the histogram of `length` is collected. The plan made from it is a list of slots, and a distributed
-    sort by length deals the pieces to them, so one very common length is no bottleneck. Ties go by `doc_id`
-    and `piece`, repeated rows are packed separately, and no pieces give no rows. Other columns pass through,
-    except earlier ones named `sequence_id` or `offset`. A length outside 1 to `capacity` is an error.
+    sort by length deals the pieces to them, so one very common length is no bottleneck. Ties go by `doc_id`,
+    `piece` and a hash of the whole row, so only equal rows can trade places; those are packed separately. No pieces
+    give no rows. Other columns pass through, except earlier ones named `sequence_id` or `offset`. A length outside
+    1 to `capacity` is an error.
     """
     step = -(-capacity // MAX_LENGTH_STEPS)
     steps = capacity // step
@@ -58,7 +59,8 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         counts = dict(sized.groupBy("size").count().collect())
         if None in counts:
             raise ValueError(f"{counts[None]} pieces have a length outside 1 to {capacity}")
-        numbered = number_rows(sized, [F.col("size"), F.col("row.doc_id"), F.col("row.piece")], "place")
+        order = [F.col("size"), F.col("row.doc_id"), F.col("row.piece"), F.xxhash64(F.col("row").cast("string"))]
+        numbered = number_rows(sized, order, "place")
     plan = plan_packs(np.array([counts.get(size, 0) for size in range(steps + 1)], np.int64))
     in_sequence = Window.partitionBy("sequence_id").orderBy(F.desc("place"))
     offset = F.sum("row.length").over(in_sequence) - F.col("row.length")
@@ -66,8 +68,17 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
     return placed.withColumn("offset", offset).select("row.*", "sequence_id", "offset")
 
 
+def number_copies(packed: DataFrame) -> DataFrame:
+    """Add `copy`, from 0, which tells apart the packed pieces of a document that the mix took several times."""
+    among_copies = Window.partitionBy("doc_id", "piece").orderBy("sequence_id", "offset")
+    return packed.withColumn("copy", F.row_number().over(among_copies) - 1)
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its `length`, its `ids` end to end, and the `doc_ids` and `offsets` of its pieces."""
+    """One row per sequence: its `length`, its `ids` end to end, and the `doc_ids` and `offsets` of its pieces.
+
+    Null and repeated ids keep their places in `doc_ids`. Other columns are ignored, and no pieces give no rows.
+    """
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids"))).alias("parts")
     sequences = packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts)
     return sequences.select(

@@ -79,13 +79,17 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     """One row per input row, with no shuffle: `doc_id`, `score` from 0 to 1, and each passage's `attention`.
 
     Every passage of a text of any length is read; a null or empty text is one empty passage. Repeated rows
-    and null ids stay; other columns are ignored.
+    and null ids stay, other columns are ignored, and no rows give no rows.
     """
     return docs.select(corpus.doc_id(), _assessment(model).alias("result")).select("doc_id", "result.*")
 
 
 def keep_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The rows of `docs`, unchanged, whose `score_quality` is at least `min_score`."""
+    """The rows of `docs`, unchanged, whose `score_quality` is at least `min_score`.
+
+    Only the text counts, so repeated rows stay or go together, and so do all null and empty texts. Null ids and other
+    columns pass through, whatever their names, and no rows give no rows.
+    """
     return docs.where(_assessment(model)["score"] >= min_score)
 
 

@@ -29,7 +29,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     The count is that of `sentencepiece` for a `.model` file of BPE with byte fallback, and otherwise that of
     `tokenizers` for a byte-level BPE file, with no tokens added. A special token's string inside a text is
     ordinary text to the first and one token to the second. Null and empty texts have 0 tokens, and texts of
-    any length are counted whole. Repeated rows and null ids stay; other columns are ignored.
+    any length are counted whole. Repeated rows and null ids stay, other columns are ignored, and no rows give none.
     """
     if tokenizer_file.endswith(".model"):
         new_counter, definition = PieceCounter, Path(tokenizer_file).read_bytes()

@@ -2,20 +2,22 @@
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter, defaultdict
 from itertools import cycle
 
 import pytest
+import xxhash
 
-from martkit.llm import mixing, queries
+from martkit.llm import corpus, mixing, queries
 from martkit.workspace import small_table
 from tests.compare import assert_rows, plan_of, rows_of
 from tests.llm.documents import documents, odd_rows
 
 
 def size_of(text: str | None) -> int:
-    return len(re.findall(mixing.WORD, text or ""))
+    return len(re.findall(corpus.WORD, text or ""))
 
 
 def plain_targets(sizes: dict) -> dict:
@@ -84,3 +86,38 @@ def test_sample_data_needs_no_python(spark, sample_dir):
     rows = spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text", "source").collect()
     assert_near_targets(plan.collect(), rows)
     assert not re.search("Python|Arrow|Pandas", plan_of(plan))
+
+
+def spark_hash(*values: bytes | int) -> int:
+    """Spark's `xxhash64` of binaries and bigints."""
+    state = 42
+    for value in values:
+        data = value if isinstance(value, bytes) else value.to_bytes(8, "little", signed=True)
+        state = xxhash.xxh64_intdigest(data, state)
+    return state - (state >> 63 << 64)
+
+
+def sequential_copies(sizes: dict[int, int], rate: float, fan_in: int) -> dict[int, int]:
+    """Pivotal rounding of the source 'web' with seed 0, one duel after another."""
+    draws = {key: spark_hash(b"=web", b"=%d" % key, bytes(4)) for key in sizes}
+    held = {key: rate % 1 * size for key, size in sizes.items()}
+    node_of = {key: draws[key] % math.ceil(len(sizes) / fan_in) for key in sizes}
+    while len(node_of) > 1:
+        open_in = {}
+        for second in sorted(node_of, key=draws.get):
+            first = open_in.setdefault(node_of[second], second)
+            if first != second:
+                total, chance = held[first] + held[second], spark_hash(draws[first], draws[second]) % 2**64 / 2**64
+                most, least = min(sizes[first], total), max(0, total - sizes[second])
+                held[first] = most if chance * (most - least) < held[first] - least else least
+                held[second] = total - held[first]
+                open_in[node_of[second]] = first if 0 < held[first] < sizes[first] else second
+        node_of = {key: node // fan_in for node, key in open_in.items()}
+    return {key: int(rate) + (2 * held[key] >= size) for key, size in sizes.items()}
+
+
+def test_copies_equal_those_of_sequential_duels(spark):
+    sizes = {key: 4 * (1 + key * key % 11) for key in range(100)}
+    docs = documents(spark, [(key, "word " * size) for key, size in sizes.items()])
+    plan = mixing.plan_mix(docs, small_table(spark, [("web", 1.0)], "source string, weight double"), 1.25, fan_in=5)
+    assert dict(plan.select("doc_id", "copies").collect()) == sequential_copies(sizes, 1.25, fan_in=5)

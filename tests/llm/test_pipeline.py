@@ -42,6 +42,7 @@ def test_every_stage_takes_effect_on_sample_data(spark, sample_dir):
     words = {name: sum(len(row.text.split()) for row in results[name]) for name in ("secrets", "mix")}
     assert words["mix"] == pytest.approx(1.5 * words["secrets"], rel=0.03)
     assert Counter(row.doc_id for row in results["pack"] if row.piece == 0) == ids["mix"]
+    assert len({(row.doc_id, row.copy, row.piece) for row in results["pack"]}) == len(results["pack"])
 
 
 def test_every_stage_takes_odd_rows_with_extra_columns(spark, odd_docs, tmp_path):

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+import math
+import re
+import string
+
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from martkit.llm import attention, quality, queries
 from martkit.llm.corpus import read_labels
-from martkit.llm.passages import describe_passages
+from martkit.llm.passages import FEATURES, describe_passages
 from martkit.workspace import small_table
 from tests.compare import assert_rows, rows_of
 from tests.llm.documents import documents, odd_rows, prose
@@ -24,6 +29,49 @@ def with_junk_passage(seed: int) -> str:
     return " ".join(f"{word.upper()}$$" if first <= at < first + 64 else word for at, word in enumerate(words))
 
 
+def plain_passages(text: str, passage_words: int = 64) -> list[list[float]]:
+    def shares(classes, count: int) -> list[float]:
+        classes = list(classes)
+        return [math.sqrt(classes.count(own) / max(len(classes), 1)) for own in range(count)]
+
+    def byte_class(byte: int) -> int:
+        groups = [string.ascii_lowercase, string.ascii_uppercase, string.digits, " \t", "\n", *string.punctuation]
+        return next((number for number, group in enumerate(groups) if chr(byte) in group), 37 + (byte >= 0x80))
+
+    data, trigrams, rows = text.encode(), set(), []
+    words, starts = data.split(), [0, *(match.end() for match in re.finditer(rb"\S\s+(?=\S)", data)), len(data)]
+    count = max(1, math.ceil(len(words) / passage_words))
+    for number in range(count):
+        first, end, repeats = number * len(words) // count, (number + 1) * len(words) // count, 0
+        for place in range(max(first, 2), end):
+            repeats += tuple(words[place - 2 : place + 1]) in trigrams
+            trigrams.add(tuple(words[place - 2 : place + 1]))
+        own, size = words[first:end], max(end - first, 1)
+        rows.append(
+            shares(map(byte_class, data[starts[first] : starts[max(end, 1)]]), 39)
+            + shares((min(len(word.decode()), 16) - 1 for word in own), 16)
+            + [(len(own) - len(set(own))) / size, repeats / size, math.log1p(len(own)) / 4, math.log1p(len(words)) / 8]
+            + shares((xxhash.xxh3_64_intdigest(word) % 64 for word in own), 64)
+        )
+    return rows
+
+
+def test_scores_and_attention_equal_those_of_one_passage_at_a_time(odd_docs):
+    rng = np.random.default_rng(0)
+    weights = random_like(attention.initial_weights(FEATURES, rng), rng)
+    model = quality.QualityModel(weights, rng.random(FEATURES) / 5, 1 + rng.random(FEATURES), 64)
+    scored = quality.score_quality(odd_docs, model).collect()
+    for key, text, _ in odd_rows():
+        odds, logits = [], []
+        for features in plain_passages(text or ""):
+            encoding = np.tanh((features - model.centre) / model.spread @ weights["encoder"] + weights["encoder_bias"])
+            gated = np.tanh(encoding @ weights["content"]) / (1 + np.exp(-encoding @ weights["gate"]))
+            odds.append(math.exp(gated @ weights["attention"]))
+            logits.append(encoding @ weights["output"] + weights["output_bias"][0])
+        expected = [1 / (1 + math.exp(-np.average(logits, weights=odds))), *(own / sum(odds) for own in odds)]
+        assert pytest.approx(expected, rel=1e-4) in ([row.score, *row.attention] for row in scored if row.doc_id == key)
+
+
 def test_backpropagation_gives_the_true_gradient():
     rng = np.random.default_rng(0)
     weights = random_like(attention.initial_weights(6, rng), rng)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 
@@ -80,5 +81,8 @@ def test_doubling_from_single_bytes_finds_every_later_window(spark):
 
 def test_the_report_on_sample_data(spark, sample_dir):
     rows = spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text").orderBy("doc_id").collect()
-    expected = [(key, size, size - len(kept), len(spans)) for key, size, spans, kept in brute_force(rows, 100)]
-    assert_rows(queries.repeated_passages(spark, sample_dir).drop("kept_sha256"), expected)
+    expected = [
+        (key, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        for key, size, spans, kept in brute_force(rows, 100)
+    ]
+    assert_rows(queries.repeated_passages(spark, sample_dir), expected)
