@@ -8,9 +8,17 @@ from pyspark.sql import functions as F
 from martkit.operators import profiling
 from martkit.operators.sketches import distinct_estimates
 from martkit.plans import quality
-from martkit.sources import delivery
+from martkit.sources import delivery, layouts
 from martkit.sources.feeds import FEEDS, ORDERS
-from martkit.sources.tables import read_books, read_landing_lines, read_liquor, read_orders, read_ratings, read_table
+from martkit.sources.tables import (
+    read_books,
+    read_branch_lines,
+    read_landing_lines,
+    read_liquor,
+    read_orders,
+    read_ratings,
+    read_table,
+)
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
@@ -87,3 +95,13 @@ def union_inferred_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_order_files_by_header(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed order files with columns matched by header name, so a file that swaps two of them is read right."""
     return delivery.read_by_header(_order_lines(spark, data_dir), ORDERS)
+
+
+def read_branch_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The branches' order files as one typed table, although their columns are missing, added, moved or renamed."""
+    return layouts.read_by_layout(read_branch_lines(spark, data_dir), ORDERS, layouts.ORDER_ALIASES)
+
+
+def branch_layout_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each branch's order file: which columns it lacks, which headers go unused, and whether the order differs."""
+    return layouts.layout_drift(read_branch_lines(spark, data_dir), ORDERS, layouts.ORDER_ALIASES)

@@ -10,7 +10,7 @@ from martkit.queries.sql_terms import (
     order_columns,
     well_formed,
 )
-from martkit.sources.feeds import FEEDS, LIQUOR
+from martkit.sources.feeds import FEEDS, LIQUOR, ORDERS
 from martkit.sources.tables import TABLE_SCHEMAS
 
 _COLUMNS = {feed.table: dict(map(str.split, TABLE_SCHEMAS[feed.table].split(", "))) for feed in FEEDS}
@@ -159,3 +159,30 @@ records AS (
         AND {well_formed("line_text")})
 SELECT {order_columns("fields")}, file_name AS source_file, places <> [1, 2, 3, 4, 5, 6] AS reordered FROM records
 """
+
+_BRANCH_LAYOUTS = f"""(
+    SELECT file_name, line_text AS header, {csv_fields("line_text")} AS names,
+        [lower(regexp_replace(name, '[^A-Za-z0-9]', '', 'g')) FOR name IN names] AS plain,
+        [list_min([list_position(plain, spelling) FOR spelling IN spellings]) FOR spellings IN [
+            ['orderid', 'orderno'], ['product', 'item'], ['quantityordered', 'qty', 'quantity'],
+            ['priceeach', 'price', 'unitprice'], ['orderdate', 'date'], ['purchaseaddress', 'address']]] AS places
+    FROM branch_order_lines WHERE line_no = 1 AND {well_formed("line_text")} AND list_count(places) >= 2)"""
+
+READ_BRANCH_ORDERS = f"""
+SELECT {order_columns("fields")}, file_name AS source_file
+FROM (
+    SELECT file_name, {csv_fields("line_text")} AS cells,
+        [cells[place] FOR place IN coalesce(places, [1, 2, 3, 4, 5, 6])] AS fields
+    FROM branch_order_lines LEFT JOIN {_BRANCH_LAYOUTS} USING (file_name)
+    WHERE line_text IS DISTINCT FROM header AND trim(line_text, ' ') <> '' AND {well_formed("line_text")})
+"""
+
+BRANCH_LAYOUT_DRIFT = f"""
+SELECT file_name, header IS NOT NULL AS has_header,
+    CASE WHEN has_header THEN list_filter({ORDERS.columns}, lambda name, place: places[place] IS NULL)
+        END AS missing_columns,
+    list_filter(names, lambda name, place: NOT list_contains(found, place)) AS unused_headers,
+    found <> list_sort(found) AS reordered
+FROM (SELECT DISTINCT file_name FROM branch_order_lines)
+LEFT JOIN (SELECT *, [place FOR place IN places IF place > 0] AS found FROM {_BRANCH_LAYOUTS}) USING (file_name)
+"""

@@ -13,6 +13,7 @@ TABLE_SCHEMAS = {
     ORDERS.table: f"{ORDERS.schema}, source_file string",
     LIQUOR.table: f"{LIQUOR.schema}, export_date date",
     "landing_lines": "file_name string, line_no bigint, feed string, line_text string",
+    "branch_order_lines": "file_name string, line_no bigint, line_text string",
 }
 
 
@@ -51,6 +52,11 @@ def read_landing_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "landing_lines")
 
 
+def read_branch_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per physical line of the branches' order files, each of which has its own layout."""
+    return read_table(spark, data_dir, "branch_order_lines")
+
+
 def on_all_cores(table: DataFrame) -> DataFrame:
     """Deal out a small table of few files ahead of heavy work per row. A large table is left as it is.
 

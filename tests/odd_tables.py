@@ -107,6 +107,7 @@ def odd_rows(seed: int = 7, rows: int = 240) -> dict[str, list[tuple]]:
         "electronics_orders": [*orders, huge, (*[None] * 6, "jan.csv")],
         "liquor_sales": [*liquor, (*[None] * 13, exports[0])],
         "landing_lines": _odd_lines(random.Random(seed)),
+        "branch_order_lines": _odd_branch_lines(random.Random(seed)),
     }
 
 
@@ -137,6 +138,12 @@ def _odd_lines(rng: random.Random) -> list[tuple]:
     return lines
 
 
+def _odd_branch_lines(rng: random.Random) -> list[tuple]:
+    headers = [' QTY ,"order_id",,"x,""y""",Price Each,price', "Product,Order Date", "Product,other", '"a,b', "", None]
+    files = {f"{header}.csv": [header, *(_odd_line(rng, 6, header or "") for _ in range(30))] for header in headers}
+    return [(name, at, text) for name, texts in files.items() for at, text in enumerate(texts, 1) if text is not None]
+
+
 def _odd_line(rng: random.Random, width: int, header: str) -> str:
     fields = rng.choices(FIELDS, k=rng.choice([width, width, width, width - 1, width + 2, 1]))
     if rng.random() < 0.15:

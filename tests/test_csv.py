@@ -20,7 +20,7 @@ from martkit.queries.quality import realign_shifted_rows
 from martkit.sinks.csv_folder import append_csv, create_csv, overwrite_csv, read_csv_folder
 from martkit.sinks.stores import ParquetStore
 from martkit.sinks.swapped_folder import SwappedFolder
-from martkit.sources import delivery
+from martkit.sources import delivery, layouts
 from martkit.sources.csv_files import ingest_feed, read_csv, read_feed, read_lines, read_with_default_quoting
 from martkit.sources.feeds import BOOKS, ORDERS, RATINGS
 from martkit.sources.records import multi_line_records
@@ -158,6 +158,18 @@ def test_files_are_typed_one_by_one_and_then_widened(spark):
     assert_rows(union, [(1, 2.0, "7", None, "jan"), (3000000000, 2.5, "x7", None, "feb")])
 
 
+def test_drifting_layouts_are_read_by_name_and_reported(spark):
+    files = {
+        "drifted": ['Clerk, PRICE EACH ,"Qty",order_id,Quantity', "Ann,9.5,2,1,77"],
+        "bare": ["2,Product,3,1.5,d,a", "3,TV"],
+    }
+    given = numbered_lines(spark, files), ORDERS, layouts.ORDER_ALIASES
+    records = layouts.read_by_layout(*given).select("order_id", "product", "quantity_ordered", "price_each")
+    assert_rows(records, [(1, None, 2, 9.5), (2, "Product", 3, 1.5), (3, "TV", None, None)])
+    drifted = ("drifted", True, ["product", "order_date", "purchase_address"], ["Clerk", "Quantity"], True)
+    assert_rows(layouts.layout_drift(*given), [drifted, ("bare", False, None, None, None)])
+
+
 def test_swapped_columns_are_read_by_their_header(spark):
     files = {
         "usual": [ORDER_HEADER, "1,TV,2,9.5,d,a"],
