@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martkit.operators.enrich import categorize_keywords
 from martkit.plans import incremental, landing, refresh, sales
 from martkit.queries import catalogue
 from martkit.session import build_session
@@ -17,9 +18,9 @@ from martkit.sinks.csv_folder import create_csv
 from martkit.sinks.jdbc import Connection, JdbcStore
 from martkit.sinks.partitioned import PartitionedTable
 from martkit.sinks.stores import ParquetStore, scratch_store
-from martkit.sources.csv_files import ingest_feed
+from martkit.sources.csv_files import ingest_feed, read_csv
 from martkit.sources.feeds import BOOKS, FEEDS, ORDERS
-from martkit.sources.tables import read_liquor, read_orders
+from martkit.sources.tables import read_liquor, read_orders, read_table
 from martkit.streaming.jobs import STREAM_JOBS, start_job
 from martkit.workspace import discard_scratch
 
@@ -50,6 +51,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     _add_land_options(commands.add_parser("land", help="turn CSV files into the tables that other commands read"))
     _add_reports_options(commands.add_parser("reports", help="compute all sales reports straight from order files"))
     _add_query_options(commands.add_parser("query", help="run a ready-made query over the landed tables"))
+    _add_categorize_options(commands.add_parser("categorize", help="categorize a table by a file of keyword rules"))
     _add_refresh_options(commands.add_parser("refresh", help="rebuild the marts and replace their tables"))
     _add_update_options(commands.add_parser("update", help="take one delivery into a stored table"))
     _add_stream_options(commands.add_parser("stream", help="keep a mart or totals current as files arrive"))
@@ -140,6 +142,20 @@ def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(query(spark, args.data, **{name: target for name, target in targets.items() if name in wanted}), args)
 
 
+def _add_categorize_options(command: argparse.ArgumentParser) -> None:
+    command.set_defaults(run=_run_categorize)
+    command.add_argument("--data", required=True, help=DATA_HELP)
+    command.add_argument("--table", choices=[feed.table for feed in FEEDS], default=ORDERS.table)
+    command.add_argument("--column", default="product", help="the text in which to look for keywords")
+    command.add_argument("--rules", required=True, help="CSV with a header, of priority, keyword and category")
+    _add_output_options(command)
+
+
+def _run_categorize(spark: SparkSession, args: argparse.Namespace) -> None:
+    rules = read_csv(spark, args.rules, "priority bigint, keyword string, category string", escape='"', mode="FAILFAST")
+    _deliver(categorize_keywords(read_table(spark, args.data, args.table), args.column, rules), args)
+
+
 def _add_refresh_options(command: argparse.ArgumentParser) -> None:
     command.set_defaults(run=_run_refresh)
     tables = [mart.table for mart in REFRESHABLE_MARTS]

@@ -198,6 +198,13 @@ def test_command_computes_all_sales_reports_from_files(spark, command, locations
     assert_rows(spark.read.parquet(f"{tmp_path}/reports"), expected)
 
 
+def test_command_categorizes_by_a_file_of_rules(spark, command, odd_dir, tmp_path):
+    (tmp_path / "rules.csv").write_text('priority,keyword,category\n2,Yacht,Ships\n1,acht,"Boats, ""large"""\n')
+    command(f"categorize --data {odd_dir} --rules {tmp_path}/rules.csv --output {tmp_path}/orders")
+    counts = dict(spark.read.parquet(f"{tmp_path}/orders").groupBy("category").count().collect())
+    assert counts == {'Boats, "large"': 1, "Others": read_orders(spark, odd_dir).count() - 1}
+
+
 @pytest.mark.parametrize("table", ["electronics-mart", "invoice-lines"])
 def test_command_takes_in_a_delivery(command, odd_dir, tmp_path, table):
     command(f"update {table} --data {odd_dir} --target {tmp_path}")
