@@ -4,17 +4,22 @@ from __future__ import annotations
 
 import json
 import uuid
+from bisect import bisect
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from martkit.functions.text import column
 from martkit.operators.aggregates import latest_per_key
 
 _PARTS_PER_COMPACTION = 6
+_KEY_STRETCHES = 32
 
 # From the stored summary (None at first), the rows that a batch withdraws and those that it puts in their place.
 Summarizer = Callable[[DataFrame | None, DataFrame, DataFrame], DataFrame]
@@ -70,10 +75,10 @@ class KeyedTable:
 
     def last_commit(self) -> Commit:
         """What the table consists of now."""
-        records = self._list("_commits/*.json")
-        if not records:
+        number = self._last_number()
+        if not number:
             return Commit()
-        stream = self._file_system().open(records[len(records) - 1].getPath())
+        stream = self._file_system().open(self._record(number))
         try:
             return Commit(**json.loads(bytes(stream.readAllBytes())))
         finally:
@@ -86,6 +91,13 @@ class KeyedTable:
         names = (status.getPath().getName() for status in self._list("rows-*") or ())
         return [f"{self.root}/{name}" for name in names if name not in needed]
 
+    def _last_number(self) -> int:
+        """Commits are numbered without gaps, so a few probes find the last without listing them all."""
+        files, known, step = self._file_system(), 0, 1
+        while files.exists(self._record(known + step)):
+            known, step = known + step, 2 * step
+        return known + bisect(range(known + 1, known + step), False, key=lambda n: not files.exists(self._record(n)))
+
     def _committed(self) -> Commit:
         last = self.last_commit()
         if not last.parts:
@@ -104,12 +116,10 @@ class KeyedTable:
         return folder, observation.get["rows"]
 
     def _summary_after(self, last: Commit, batch: DataFrame, summarize: Summarizer) -> str:
-        """Only the stored versions of the batch's keys are resolved. Files outside its range of keys are skipped."""
+        """Only the stored versions of the batch's keys are resolved. Files outside its ranges of keys are skipped."""
         if not last.parts:
             return self._write(summarize(None, batch.limit(0), batch))[0]
-        first_key = column(self.keys[0])
-        least, greatest = batch.agg(F.min(first_key), F.max(first_key)).first()
-        stored = self._scan(last.parts).where(first_key.between(least, greatest) | first_key.isNull())
+        stored = self._scan(last.parts).where(_near_keys_of(batch, self.keys[0]))
         same_key = [stored[key].eqNullSafe(batch[key]) for key in self.keys]
         withdrawn = self._latest(stored.join(batch, same_key, "left_semi"))
         current = self._latest(withdrawn.unionByName(batch))
@@ -117,7 +127,7 @@ class KeyedTable:
 
     def _commit(self, commit: Commit) -> None:
         draft = self._path(f"_commits/{uuid.uuid4().hex}.draft")
-        record = self._path(f"_commits/{commit.number:012}.json")
+        record = self._record(commit.number)
         files = self._file_system()
         stream = files.create(draft)
         try:
@@ -127,6 +137,9 @@ class KeyedTable:
         if files.exists(record) or not files.rename(draft, record):
             raise FileExistsError(f"another writer has made commit {commit.number} of {self.root}")
 
+    def _record(self, number: int):
+        return self._path(f"_commits/{number:012}.json")
+
     def _list(self, pattern: str):
         """The statuses of the matching files, in name order."""
         return self._file_system().globStatus(self._path(pattern))
@@ -138,6 +151,20 @@ class KeyedTable:
         return self._path("").getFileSystem(self.spark._jsc.hadoopConfiguration())
 
 
+def _near_keys_of(batch: DataFrame, name: str) -> Column:
+    """A condition of a few ranges, which Parquet can skip by, that holds for null and for every key of the batch.
+
+    Whole numbers get a range for each stretch that has any, so one old correction does not pull in all since then.
+    """
+    key = column(name)
+    ends = F.min(key), F.max(key)
+    ranges = batch.agg(*ends).dropna().collect()
+    if ranges and isinstance(batch.schema[name].dataType, IntegralType):
+        stretch = F.floor(key / ((ranges[0][1] - ranges[0][0]) // _KEY_STRETCHES + 2))
+        ranges = batch.groupBy(stretch.alias("stretch")).agg(*ends).drop("stretch").dropna().collect()
+    return reduce(or_, (key.between(*own) for own in ranges), key.isNull())
+
+
 def _parts_of_like_size(parts: Sequence[tuple[str, int]]) -> int:
     """How many of the newest parts are each at most twice the size of all after them. That bounds the rewriting."""
     count, rows = 1, parts[-1][1]

@@ -17,6 +17,7 @@ from martkit.plans.incremental import InvoiceLines, deliver_order_files
 from martkit.plans.liquor import LINE_VERSION
 from martkit.plans.sales import daily_totals
 from martkit.queries.sql_terms import IS_CURRENT_VERSION, SALE_AMOUNT
+from martkit.sinks import keyed
 from martkit.sinks.keyed import KeyedTable
 from martkit.sinks.partitioned import PartitionedTable
 from martkit.sources.feeds import ORDERS
@@ -105,6 +106,18 @@ def test_a_table_without_a_commit_cannot_be_read(spark, tmp_path):
         InvoiceLines(spark, str(tmp_path)).table.read()
 
 
+def test_the_last_of_any_number_of_commits_is_found(spark, tmp_path):
+    (tmp_path / "_commits").mkdir()
+    for number in range(1, 18):
+        (tmp_path / f"_commits/{number:012}.json").write_text(json.dumps({"number": number}))
+        assert KeyedTable(spark, str(tmp_path), ["id"], []).last_commit().number == number
+
+
+def test_one_old_correction_does_not_widen_the_scan_to_all_keys_since(spark):
+    batch = small_table(spark, [(7,), (None,), *zip(range(9990, 10_000))], "id bigint")
+    assert spark.range(10_000).where(keyed._near_keys_of(batch, "id")).count() == 11
+
+
 def test_scattered_ids_make_few_files(spark, as_if_large, tmp_path):
     scattered = [(line << 22, date(2019, 1, 1), 1.0, 1, line) for line in range(3000)]
     StoreTotals(spark, str(tmp_path)).apply(small_table(spark, scattered, VERSION_SCHEMA))
