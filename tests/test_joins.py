@@ -63,7 +63,7 @@ def test_a_key_with_a_third_of_the_rows_is_spread(spark, as_if_large, configure)
 def test_a_thousand_hot_keys_keep_the_largest_task_near_the_median(spark, as_if_large, configure):
     configure("spark.sql.shuffle.partitions", 32)
     # The worst case: left alone, all these keys would meet in one task.
-    books = spark.range(100_000).toDF("k").where("pmod(hash(k, 0), 32) = 0").limit(1000)
+    books = small_table(spark, spark.range(100_000).where("pmod(hash(id, 0), 32) = 0").take(1000), "k bigint")
     ratings = books.withColumn("id", F.explode(F.sequence(F.lit(1), F.lit(120))))
     sizes = task_sizes(join_inner(books, ratings, "k", rows_per_salt=1))
     assert sum(sizes) == 120_000 and len(sizes) == 32 and max(sizes) < 1.4 * median(sizes)

@@ -120,8 +120,17 @@ def doubling(condition: str) -> Callable[[DataFrame], DataFrame]:
 
 
 def failing_at(broken_id: int) -> Callable[[DataFrame], DataFrame]:
-    checked = f"if(id = {broken_id}, raise_error('connection lost'), id)"
-    return lambda rows: rows.repartition(1).sortWithinPartitions("id").withColumn("id", F.expr(checked))
+    """One task inserts the rows before `broken_id` and fails; its retry fails at once."""
+
+    def refuse_retries(batches):
+        assert TaskContext.get().attemptNumber() == 0
+        yield from batches
+
+    def disturb(rows: DataFrame) -> DataFrame:
+        in_order = rows.repartition(1).sortWithinPartitions("id").mapInArrow(refuse_retries, rows.schema)
+        return in_order.withColumn("id", F.expr(f"if(id = {broken_id}, raise_error('connection lost'), id)"))
+
+    return disturb
 
 
 @pytest.fixture
