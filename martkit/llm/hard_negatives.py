@@ -19,6 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martkit.functions.arrays import all_finite
 from martkit.llm.slots import Vectors, best_per_slot
 from martkit.workspace import materialize, materialize_and_measure
 
@@ -88,11 +89,9 @@ def _usable_rows(embeddings: DataFrame, is_anchor: Column) -> DataFrame:
         F.col("embedding").cast(kind).alias("vector"),
         F.coalesce(is_anchor, F.lit(False)).alias("is_anchor"),
     )
-    # Looking for an absent value in an array that holds a null gives null, so those vectors go too.
-    for value in ("NaN", "Infinity", "-Infinity"):
-        rows = rows.where(~F.array_contains("vector", F.lit(value).cast("float")))
+    rows = rows.where(all_finite(F.col("vector"))).dropna()
     least = F.min(F.struct("label", "vector")).alias("row")
-    unique = rows.dropna().groupBy("id").agg(least, F.max("is_anchor").alias("is_anchor"))
+    unique = rows.groupBy("id").agg(least, F.max("is_anchor").alias("is_anchor"))
     return unique.select("id", "row.*", "is_anchor")
 
 
