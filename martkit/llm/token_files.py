@@ -1,8 +1,8 @@
 """Store a tokenized corpus as compact binary files, and read them back with Spark or with NumPy alone.
 
 Ids are replaced by their rank in the whole corpus, most frequent first, so the commonest tokens take one byte in
-`stream_vbyte`. A folder has the files under `shards`, and a Parquet `index` with each one's `file` name, `documents`,
-`tokens`, and `start`, the tokens in all files before it. A file needs no other to be decoded:
+`stream_vbyte`. Each file lies in `shards/start=<n>`, after the n tokens of all earlier files. The Parquet table `index`
+has every file's `start`, `documents` and `tokens`. A file needs no other to be decoded:
 
     header    magic, then as big-endian 64-bit numbers: the fields of `Header`
     ids       the token id of each rank, 32 bits each (little-endian, as all below)
@@ -26,11 +26,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martkit.llm import corpus, stream_vbyte
-from martkit.llm.batches import binary_array, bounds_of, bytes_of, slices
+from martkit.llm.batches import binary_array, bounds_of, bytes_of, list_array, slices
 from martkit.llm.encoder import Encoder
 from martkit.llm.vocabularies import read_tokenizer
 from martkit.operators.joins import lookup
@@ -40,14 +40,18 @@ MAGIC = b"MKTOKEN1"
 TOKENS_PER_FILE = 1 << 23
 
 _SLICE_BYTES = 8 << 20
+_TEXT_BYTES_PER_TOKEN = 4
+_RUNS_SCHEMA = (
+    "part bigint, number bigint, tokens bigint, doc_ids array<bigint>, lengths array<bigint>, ids binary, "
+    "distinct_ids array<bigint>, counts array<bigint>"
+)
 _DOCUMENTS_SCHEMA = "doc_id bigint, start bigint, n_tokens bigint, ids binary"
 
 
 class Header(NamedTuple):
-    """A file's place in the corpus (by `part`, then `number`), the sizes of its sections, and their CRC-32."""
+    """The tokens before a file, the sizes of its sections, and their CRC-32."""
 
-    part: int
-    number: int
+    start: int
     documents: int
     tokens: int
     ranks: int
@@ -58,6 +62,7 @@ class Header(NamedTuple):
 class TokenFile(NamedTuple):
     """The content of one file. Document `doc_ids[i]` has the tokens `ids[bounds[i]:bounds[i + 1]]`."""
 
+    start: int
     doc_ids: np.ma.MaskedArray
     bounds: np.ndarray
     ids: np.ndarray
@@ -72,48 +77,47 @@ def write_token_files(
     """Tokenize every text, append `end_id`, and write the documents in ascending `doc_id` order into a new folder.
 
     A null or empty text is just `end_id`. Null ids come first, repeated rows are all written, and texts that share an
-    id go by a hash of their tokens. A file has whole documents of at most `tokens_per_file` tokens together, or one
+    id go by their hashes. A file has whole documents of at most `tokens_per_file` tokens together, or one
     longer document. Other columns are ignored, and no rows give an empty index. Spark commits the files, so a lost
     executor leaves no half-written one; the index is written last, and a folder without it is incomplete.
     """
-    spark, definition = docs.sparkSession, read_tokenizer(tokenizer_file)
+    definition = read_tokenizer(tokenizer_file)
     id_count = max(Encoder(definition).id_count, end_id + 1)
     kind = np.min_scalar_type(id_count - 1).newbyteorder("<")
-    with temporary_copy(_tokenized(docs, definition, end_id, kind)) as (tokenized, _):
-        ids_by_rank, tokens = _rank_ids(tokenized, id_count, kind)
+    texts = _in_id_order(docs, tokens_per_file * _TEXT_BYTES_PER_TOKEN)
+    with temporary_copy(_tokenized_runs(texts, definition, end_id, kind, tokens_per_file)) as (runs, _):
+        ids_by_rank = _ids_by_rank(runs)
 
         def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rank_of = np.zeros(id_count, kind)
             rank_of[ids_by_rank] = np.arange(len(ids_by_rank))
-            for number, rows in enumerate(_gathered(batches, tokens_per_file * kind.itemsize)):
-                content = _encode_file(rows, rank_of, ids_by_rank, TaskContext.get().partitionId(), number)
-                yield pa.record_batch([pa.array([content])], ["content"])
-
-        # Ranges come from a sample, so they aim a little below a full file. `row` lets them part equal documents.
-        parts = max(math.ceil(1.2 * tokens / tokens_per_file), spark.sparkContext.defaultParallelism)
-        order = ("doc_id", "hash", "row")
-        in_order = tokenized.repartitionByRange(parts, *order).sortWithinPartitions(*order).select("doc_id", "ids")
+            for run in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
+                yield pa.record_batch({"start": run["start"], "content": [_encode_file(run, rank_of, ids_by_rank)]})
+
+        # This window sees one short row per file.
+        start = (F.sum("tokens").over(Window.orderBy("part", "number")) - F.col("tokens")).alias("start")
+        placed = lookup(runs, runs.select("part", "number", start), ["part", "number"])
+        files = placed.select("start", "doc_ids", "lengths", "ids").mapInArrow(encode, "start bigint, content binary")
         # The text writer passes bytes through as they are, and adds the closing line feed.
-        contents = in_order.mapInArrow(encode, "content binary").select(F.col("content").cast("string"))
-        contents.write.option("maxRecordsPerFile", 1).text(f"{folder}/shards", compression="none", lineSep="\n")
-    _index(spark, folder).write.parquet(f"{folder}/index")
+        files = files.select(F.format_string("%019d", "start").alias("start"), F.col("content").cast("string"))
+        files.write.partitionBy("start").text(f"{folder}/shards", compression="none", lineSep="\n")
+        placed.select("start", F.size("doc_ids").alias("documents"), "tokens").write.parquet(f"{folder}/index")
 
 
 def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: `doc_id`, `start` (all tokens before it), `n_tokens`, and `ids` as little-endian 32-bit numbers."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for content, start in zip(batch["content"], batch["start"].to_pylist()):
-                doc_ids, bounds, ids = decode_file(content.as_buffer())
-                columns = [pa.array(doc_ids), start + bounds[:-1], np.diff(bounds), binary_array(ids, np.diff(bounds))]
-                documents = pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])
-                yield from slices([documents], _SLICE_BYTES, "ids")
+        for content in (content for batch in batches for content in batch["content"]):
+            start, doc_ids, bounds, ids = decode_file(content.as_buffer())
+            columns = [pa.array(doc_ids), start + bounds[:-1], np.diff(bounds), binary_array(ids, np.diff(bounds))]
+            yield from slices([pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])], _SLICE_BYTES, "ids")
 
-    files, index = _scan(spark, folder), spark.read.parquet(f"{folder}/index").select("file", "start")
-    if missing := index.join(files.select("file"), "file", "left_anti").first():
-        raise FileNotFoundError(f"{folder}/shards/{missing['file']} is in the index, but missing or empty")
-    return lookup(files, index, "file", "inner").drop("file").mapInArrow(decode, _DOCUMENTS_SCHEMA)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(f"{folder}/shards")
+    found, expected = files.where(F.col("length") > 0).count(), spark.read.parquet(f"{folder}/index").count()
+    if found != expected:
+        raise FileNotFoundError(f"{folder} has {found} token files, but its index lists {expected}")
+    return files.select("content").mapInArrow(decode, _DOCUMENTS_SCHEMA)
 
 
 def decode_file(content: bytes | pa.Buffer) -> TokenFile:
@@ -129,14 +133,26 @@ def decode_file(content: bytes | pa.Buffer) -> TokenFile:
         raise ValueError("the token file is damaged")
     ids_by_rank, doc_ids, lengths, is_null, control, data = (content[first:end] for first, end in pairwise(bounds))
     return TokenFile(
+        header.start,
         np.ma.array(np.frombuffer(doc_ids, "<i8"), mask=np.frombuffer(is_null, bool), copy=True),
         bounds_of(np.frombuffer(lengths, "<i8")),
         np.frombuffer(ids_by_rank, "<u4")[stream_vbyte.decode(control, data, header.tokens)],
     )
 
 
-def _tokenized(docs: DataFrame, definition: dict, end_id: int, kind: np.dtype) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(definition)
+def _in_id_order(docs: DataFrame, bytes_per_task: int) -> DataFrame:
+    """The texts in sorted ranges. The partition that a row came from lets the ranges part equal rows."""
+    texts = docs.select(corpus.doc_id(), corpus.text().alias("text"), F.spark_partition_id().alias("origin"))
+    size = texts.agg(F.sum(F.octet_length("text") + _TEXT_BYTES_PER_TOKEN)).first()[0] or 0
+    parts = max(math.ceil(size / bytes_per_task), docs.sparkSession.sparkContext.defaultParallelism)
+    order = ("doc_id", "hash", "origin")
+    in_ranges = texts.withColumn("hash", F.xxhash64("text")).repartitionByRange(parts, *order)
+    return in_ranges.sortWithinPartitions(*order).select("doc_id", "text")
+
+
+def _tokenized_runs(texts: DataFrame, definition: dict, end_id: int, kind: np.dtype, max_tokens: int) -> DataFrame:
+    """One row for the documents of each future file, in the order of `part` and `number`, with its ids' counts."""
+    shared = texts.sparkSession.sparkContext.broadcast(definition)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = Encoder(shared.value)
@@ -145,24 +161,11 @@ def _tokenized(docs: DataFrame, definition: dict, end_id: int, kind: np.dtype) -
             closed = binary_array(np.insert(ids.astype(kind), bounds[1:], end_id), np.diff(bounds) + 1)
             yield pa.record_batch([batch["doc_id"], closed], ["doc_id", "ids"])
 
-    rows = docs.select(corpus.doc_id(), corpus.text().alias("text")).mapInArrow(tokenize, "doc_id bigint, ids binary")
-    return rows.withColumns({"hash": F.xxhash64("ids"), "row": F.monotonically_increasing_id()})
-
+    def in_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number, rows in enumerate(_gathered(tokenize(batches), max_tokens * kind.itemsize)):
+            yield _run_row(rows, kind, TaskContext.get().partitionId(), number)
 
-def _rank_ids(tokenized: DataFrame, id_count: int, kind: np.dtype) -> tuple[np.ndarray, int]:
-    """The ids that occur, most frequent first and then ascending, and the sum of their counts."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(id_count, np.int64)
-        for batch in slices(batches, _SLICE_BYTES, "ids"):
-            counts += np.bincount(bytes_of(batch["ids"])[0].view(kind), minlength=id_count)
-        yield pa.record_batch([np.flatnonzero(counts), counts[counts > 0]], ["id", "count"])
-
-    partial = tokenized.select("ids").mapInArrow(count, "id bigint, count bigint")
-    # At most one row per entry of the tokenizer's vocabulary.
-    totals = partial.groupBy("id").agg(F.sum("count").alias("count")).toArrow()
-    totals = totals.sort_by([("count", "descending"), ("id", "ascending")])
-    return totals["id"].to_numpy().astype("<u4"), int(totals["count"].to_numpy().sum())
+    return texts.mapInArrow(in_runs, _RUNS_SCHEMA)
 
 
 def _gathered(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.Table]:
@@ -179,29 +182,38 @@ def _gathered(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.
         yield pa.Table.from_batches(held)
 
 
-def _encode_file(rows: pa.Table, rank_of: np.ndarray, ids_by_rank: np.ndarray, part: int, number: int) -> bytes:
-    chunks = [bytes_of(chunk) for chunk in rows["ids"].chunks]
-    ranks = np.concatenate([rank_of[ids.view(rank_of.dtype)] for ids, _ in chunks])
-    lengths = np.concatenate([np.diff(bounds) // rank_of.itemsize for _, bounds in chunks])
-    doc_ids, is_null = rows["doc_id"].fill_null(0).to_numpy(), rows["doc_id"].is_null().to_numpy()
-    control, data = stream_vbyte.encode(ranks)
-    body = b"".join([ids_by_rank, doc_ids.astype("<i8"), lengths.astype("<i8"), is_null, control, data])
-    header = Header(part, number, len(rows), len(ranks), len(ids_by_rank), len(data), zlib.crc32(body))
-    return struct.pack(_HEADER_FORMAT, MAGIC, *header) + body
-
-
-def _scan(spark: SparkSession, folder: str) -> DataFrame:
-    files = spark.read.format("binaryFile").load(f"{folder}/shards").where(F.col("length") > 0)
-    return files.select(F.substring_index("path", "/", -1).alias("file"), "content")
+def _run_row(rows: pa.Table, kind: np.dtype, part: int, number: int) -> pa.RecordBatch:
+    def as_list(values: np.ndarray | pa.Array) -> pa.Array:
+        return list_array(values, np.array([0, len(values)]))
+
+    data, bounds = bytes_of(rows["ids"].combine_chunks())
+    distinct_ids, counts = pa.array(data.view(kind)).value_counts().flatten()
+    return pa.record_batch(
+        {
+            "part": [part],
+            "number": [number],
+            "tokens": [len(data) // kind.itemsize],
+            "doc_ids": as_list(rows["doc_id"].combine_chunks()),
+            "lengths": as_list(np.diff(bounds) // kind.itemsize),
+            "ids": binary_array(data, [len(data)]),
+            "distinct_ids": as_list(distinct_ids.cast(pa.int64())),
+            "counts": as_list(counts),
+        }
+    )
 
 
-def _index(spark: SparkSession, folder: str) -> DataFrame:
-    """The index, from the headers of the files as they were committed. Only one short row per file is sorted."""
+def _ids_by_rank(runs: DataFrame) -> np.ndarray:
+    """The ids that occur, most frequent first and then ascending. They are at most the tokenizer's vocabulary."""
+    counts = runs.select(F.inline(F.arrays_zip("distinct_ids", "counts"))).toDF("id", "count")
+    totals = counts.groupBy("id").agg(F.sum("count").alias("count")).toArrow()
+    return totals.sort_by([("count", "descending"), ("id", "ascending")])["id"].to_numpy().astype("<u4")
 
-    def field(name: str) -> Column:
-        place = len(MAGIC) + 8 * Header._fields.index(name) + 1
-        return F.conv(F.hex(F.substring("content", place, 8)), 16, 10).cast("bigint").alias(name)
 
-    headers = _scan(spark, folder).select("file", *map(field, ("part", "number", "documents", "tokens")))
-    start = F.sum("tokens").over(Window.orderBy("part", "number")) - F.col("tokens")
-    return headers.select("file", "documents", "tokens", start.alias("start"))
+def _encode_file(run: pa.RecordBatch, rank_of: np.ndarray, ids_by_rank: np.ndarray) -> bytes:
+    ranks = rank_of[bytes_of(run["ids"])[0].view(rank_of.dtype)]
+    doc_ids, lengths = run["doc_ids"].flatten(), run["lengths"].flatten().to_numpy().astype("<i8")
+    known_ids, is_null = doc_ids.fill_null(0).to_numpy().astype("<i8"), np.array(doc_ids.is_null())
+    control, data = stream_vbyte.encode(ranks)
+    body = b"".join([ids_by_rank, known_ids, lengths, is_null, control, data])
+    header = Header(run["start"][0].as_py(), len(doc_ids), len(ranks), len(ids_by_rank), len(data), zlib.crc32(body))
+    return struct.pack(_HEADER_FORMAT, MAGIC, *header) + body

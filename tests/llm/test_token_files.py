@@ -68,11 +68,11 @@ def test_files_hold_coded_frequency_ranks_in_name_order(written):
     folder, ids = written
     counts, doc_ids = Counter(token for own in ids for token in own), []
     by_rank = sorted(counts, key=lambda token: (-counts[token], token))
-    for path in sorted(folder.glob("shards/part-*")):
+    for path in sorted(folder.glob("shards/*/part-*")):
         content = path.read_bytes()
-        header, own = Header(*struct.unpack_from(">7Q", content, 8)), decode_file(content).doc_ids.tolist()
+        header, own = Header(*struct.unpack_from(">6Q", content, 8)), decode_file(content).doc_ids.tolist()
         assert header.tokens <= 3000
-        assert np.frombuffer(content, "<u4", header.ranks, 64).tolist() == by_rank
+        assert np.frombuffer(content, "<u4", header.ranks, 56).tolist() == by_rank
         control, data = plainly_encoded([by_rank.index(token) for doc_id in own for token in ids[doc_id]])
         assert content.endswith(control + data + b"\n")
         doc_ids += own
@@ -80,15 +80,15 @@ def test_files_hold_coded_frequency_ranks_in_name_order(written):
 
 
 def test_damage_is_noticed(spark, written, tmp_path):
-    first, *others = sorted(written[0].glob("shards/part-*"))
+    first, *others = sorted(written[0].glob("shards/*/part-*"))
     content = first.read_bytes()
     for damaged in (content[:-9], content[:-9] + bytes([content[-9] ^ 1]) + content[-8:], b"text", content[1:]):
         with pytest.raises(ValueError, match="token file"):
             decode_file(damaged)
     (tmp_path / "shards").mkdir()
-    for path in [*others, written[0] / "index"]:
+    for path in [*(other.parent for other in others), written[0] / "index"]:
         (tmp_path / path.relative_to(written[0])).symlink_to(path)
-    with pytest.raises(FileNotFoundError, match=first.name):
+    with pytest.raises(FileNotFoundError, match=f"index lists {len(others) + 1}"):
         read_token_files(spark, str(tmp_path))
 
 
@@ -98,10 +98,10 @@ def test_no_documents(spark, no_docs, tmp_path):
 
 
 def test_retried_tasks_and_many_equal_rows(spark, as_if_large, unreliable, tmp_path):
-    docs = documents(spark, [(5, "one and the same")] * 400).coalesce(2)
+    docs = documents(spark, [(5, "one and the same")] * 400).repartition(2)
     write_token_files(unreliable(docs), str(tmp_path), BYTE_BPE, 2)
     assert sorted(rows_of(read_token_files(spark, str(tmp_path)).select("start"))) == list(zip(range(0, 2000, 5)))
-    assert len(list(tmp_path.glob("shards/part-*"))) == spark.sparkContext.defaultParallelism
+    assert len(list(tmp_path.glob("shards/*/part-*"))) > 1
 
 
 def test_sample_corpus(spark, sample_dir):
