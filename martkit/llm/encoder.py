@@ -14,7 +14,6 @@ from martkit.llm.batches import binary_array, bounds_of, bytes_of, list_array
 from martkit.llm.vocabularies import independent_chunks, token_sizes
 
 _CHUNKS_PER_CALL = 500
-_REMEMBERED_CHUNKS = 1_000_000
 # Short chunks from white space to a visible character, between which no token can form when they are joined.
 _JOINABLE = r"(?s)^[ \n].{0,40}[!-~\x{C0}-\x{7FF}]$"
 
@@ -22,8 +21,8 @@ _JOINABLE = r"(?s)^[ \n].{0,40}[!-~\x{C0}-\x{7FF}]$"
 class Encoder:
     """Tokenizes each distinct chunk of text once, and remembers a bounded number of them."""
 
-    def __init__(self, definition: dict) -> None:
-        self._definition = definition
+    def __init__(self, definition: dict, remembered_chunks: int = 1_000_000) -> None:
+        self._definition, self._remembered_chunks = definition, remembered_chunks
         self._tokenizer = Tokenizer.from_str(json.dumps(definition))
         self._token_bytes = token_sizes(definition)
         self._known: dict[str, bytes] = {}
@@ -39,7 +38,7 @@ class Encoder:
         strings = chunks.vocabulary.to_numpy(zero_copy_only=False)
         encoded = np.fromiter(map(self._known.get, strings), object, len(strings))
         missing = np.flatnonzero(np.equal(encoded, None))
-        if len(self._known) + len(missing) > _REMEMBERED_CHUNKS:
+        if len(self._known) + len(missing) > self._remembered_chunks:
             self._known.clear()
         is_word = pc.match_substring_regex(chunks.vocabulary.take(missing), _JOINABLE).to_numpy(zero_copy_only=False)
         is_word = is_word & (self._token_bytes is not None)

@@ -37,9 +37,10 @@ from martkit.operators.joins import lookup
 from martkit.workspace import temporary_copy
 
 MAGIC = b"MKTOKEN1"
-TOKENS_PER_FILE = 1 << 23
+TOKENS_PER_FILE = 1 << 22
 
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 3 << 20
+_REMEMBERED_CHUNKS = 600_000
 _TEXT_BYTES_PER_TOKEN = 4
 _RUNS_SCHEMA = (
     "part bigint, number bigint, tokens bigint, doc_ids array<bigint>, lengths array<bigint>, ids binary, "
@@ -77,9 +78,10 @@ def write_token_files(
     """Tokenize every text, append `end_id`, and write the documents in ascending `doc_id` order into a new folder.
 
     A null or empty text is just `end_id`. Null ids come first, repeated rows are all written, and texts that share an
-    id go by their hashes. A file has whole documents of at most `tokens_per_file` tokens together, or one
-    longer document. Other columns are ignored, and no rows give an empty index. Spark commits the files, so a lost
-    executor leaves no half-written one; the index is written last, and a folder without it is incomplete.
+    id go by their hashes. A file has whole documents of at most `tokens_per_file` tokens together, or one longer
+    document; a task holds a few copies of one file. Other columns are ignored, and no rows give an empty index. Spark
+    commits the files, so a lost executor leaves no half-written one. The index is written last, and a folder without
+    it is incomplete.
     """
     definition = read_tokenizer(tokenizer_file)
     id_count = max(Encoder(definition).id_count, end_id + 1)
@@ -155,7 +157,7 @@ def _tokenized_runs(texts: DataFrame, definition: dict, end_id: int, kind: np.dt
     shared = texts.sparkSession.sparkContext.broadcast(definition)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = Encoder(shared.value, _REMEMBERED_CHUNKS)
         for batch in slices(batches, _SLICE_BYTES):
             ids, bounds = encoder.encode(batch["text"])
             closed = binary_array(np.insert(ids.astype(kind), bounds[1:], end_id), np.diff(bounds) + 1)
