@@ -42,7 +42,8 @@ class Similarity:
 
     A pair right at the threshold is found with probability `recall`, and closer pairs more surely.
     A tile holds about `tile_texts` texts or `tile_bytes` bytes, whichever is less, and a bucket is crowded if it
-    has texts for more than `crowded_tiles` tiles. These three shape the work, but not the result.
+    has texts for more than `crowded_tiles` tiles. These three shape the work, but not the result. Below that size,
+    all pairs of tiles cost less than the extra stages that merge a crowd.
     """
 
     n: int = 5
@@ -51,7 +52,7 @@ class Similarity:
     max_hashes: int = 192
     tile_texts: int = 400
     tile_bytes: int = 4 << 20
-    crowded_tiles: int = 3
+    crowded_tiles: int = 16
 
 
 def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
