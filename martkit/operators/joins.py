@@ -60,10 +60,13 @@ def lookup(
     on: str | Sequence[str],
     how: str = "left",
     rows_per_salt: int = ROWS_PER_SALT,
+    row_count: str | None = None,
 ) -> DataFrame:
     """Add to each row the columns that `details`, which has one row per key, holds for its key.
 
     `details` is computed and measured first. If it is small, it is broadcast and `rows` is not shuffled.
+    If its column `row_count` counts each key's rows, and it lacks only rare keys, the hot keys are taken from
+    there, which spares a pass over `rows`.
     """
     if how not in ("left", "inner"):
         raise ValueError(f"lookup joins are 'left' or 'inner', not {how!r}")
@@ -72,7 +75,8 @@ def lookup(
     if measured["bytes"] <= broadcast_limit(rows.sparkSession):
         return _join(rows, F.broadcast(stored), keys, how)
     types = _key_types(keys, rows, stored)
-    return _salted_join(rows, stored, types, how, _hot_keys(types, rows_per_salt, rows), hint="merge")
+    hot = _counted_keys(types, rows_per_salt, stored, row_count) if row_count else _hot_keys(types, rows_per_salt, rows)
+    return _salted_join(rows, stored, types, how, hot, hint="merge")
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -114,8 +118,19 @@ def _hot_keys(keys: KeyTypes, rows_per_salt: int, left: DataFrame, right: DataFr
     hashes = left.select(_key_hash(keys).alias(_HASH), F.lit(True).alias("is_left"))
     if right is not None:
         hashes = hashes.union(right.select(_key_hash(keys), F.lit(False)))
-    is_left, work = F.col("is_left"), F.col("work")
+    is_left = F.col("is_left")
     sizes = hashes.groupBy(_HASH).agg(F.count_if(is_left).alias("left"), F.count_if(~is_left).alias("right"))
+    return _salts_by_size(sizes, rows_per_salt)
+
+
+def _counted_keys(keys: KeyTypes, rows_per_salt: int, details: DataFrame, row_count: str) -> DataFrame | None:
+    """`_hot_keys` from a table that already has each key's number of rows on the left side."""
+    heavy = details.where(column(row_count) > rows_per_salt).groupBy(_key_hash(keys).alias(_HASH))
+    return _salts_by_size(heavy.agg(F.sum(column(row_count)).alias("left"), F.lit(0).alias("right")), rows_per_salt)
+
+
+def _salts_by_size(sizes: DataFrame, rows_per_salt: int) -> DataFrame | None:
+    work = F.col("work")
     sizes = sizes.withColumn("work", F.greatest("left", F.lit(1.0)) * F.greatest("right", F.lit(1.0)))
     heavy, measured = materialize_and_measure(sizes.where(work > rows_per_salt), "hot-keys", work=F.sum(work))
     if measured["work"] is None:

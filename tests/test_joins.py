@@ -99,6 +99,16 @@ def test_lookup_adds_the_details_of_each_key(spark, configure, how, threshold):
     assert_rows(lookup(*sides, "k", how, rows_per_salt=5), expected)
 
 
+def test_lookup_takes_hot_keys_from_counts_without_reading_the_rows(spark, as_if_large, configure):
+    configure("spark.sql.shuffle.partitions", 32)
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, 0, id) AS k", "id")
+    repeated = rows.groupBy("k").count().where("count > 1")
+    lookup(rows.where("assert_true(id < 0) IS NULL"), repeated, "k", row_count="count")
+    found = lookup(rows, repeated, "k", rows_per_salt=100, row_count="count")
+    assert_rows(found.groupBy(F.col("count").alias("size")).count(), [(10_000, 10_000), (None, 20_000)])
+    assert largest_task_share(found) < 0.1
+
+
 def test_lookup_broadcasts_by_size_in_memory(spark, configure):
     configure("spark.sql.autoBroadcastJoinThreshold", "100k")
     rows = spark.range(1_000_000).toDF("k")
