@@ -1,33 +1,41 @@
 """Approximate nearest neighbours by cosine similarity, at a recall that is measured on the data at hand.
 
-Vectors are filed in k-means cells, more of them the larger the table. Each vector is compared with the members
-of the cells whose centres are nearest to it. A sample of vectors is first compared with all others, which tells
+Vectors are filed in the leaves of a k-means tree, which gets more levels as the table grows, so that its leaves keep
+their size. Each vector descends through the cells whose centres are nearest to it, and is compared with the members
+of the leaves that it reaches. A sample of vectors is first compared with all others, which tells for every level
 how many cells must be probed to find the wanted share of the true neighbours.
 """
 
 from __future__ import annotations
 
+import math
 import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from martkit.operators.joins import lookup
 from martkit.operators.relational import top_per_group
-from martkit.workspace import materialize, materialize_and_measure
+from martkit.workspace import materialize, materialize_and_measure, small_table
 
 # Tasks carry these functions with them, so executors do not need this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# The centres are fitted on at most this many vectors. Beyond MAX_CELLS, cells grow and are split between tasks.
+# A cell has at most MAX_CELLS children, whose centres are fitted on about MAX_FITTED_VECTORS of its vectors.
 MAX_FITTED_VECTORS = 65_536
 MAX_CELLS = 4096
 MEASURED_VECTORS = 1000
 
+# A level costs several shuffles, so leaves may grow to this many times their size before one is added.
+_LEAF_SLACK = 8
 _ASKERS_PER_TASK = 20_000
+_MEMBERS_PER_TASK = 4096
+_ALL_CELLS = 2**31 - 1
 _ROWS_PER_PRODUCT = 512
 _FOUND_SCHEMA = "id bigint, neighbour bigint, similarity float"
 
@@ -41,44 +49,50 @@ def nearest_neighbours(
     to six places. Of a group of equal vectors only `k` + 1 can be anyone's neighbours, so only those are filed.
     """
     units, measured = materialize_and_measure(_unit_vectors(vectors, size), "units", rows=F.count("*"))
-    order = [F.xxhash64("id", F.lit(seed)), F.col("id")]
-    sample = units.orderBy(*order).limit(MAX_FITTED_VECTORS).toArrow()
-    centres = _fit_centres(_matrix(sample, size), min(MAX_CELLS, -(-measured["rows"] // cell_size)), k + 1)
+    levels, fan_out = tree_shape(math.ceil(measured["rows"] / cell_size))
+    sample = units.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(MAX_FITTED_VECTORS).toArrow()
+    centres = _fit_centres(_matrix(sample, size), fan_out, k + 1)
     distinct = top_per_group(units.withColumn("same", F.lit(0)), ["unit"], "same", ["id"], k + 1, "copy")
-    members = materialize(_with_cells(distinct.select("id", "unit"), centres, 1), "members")
+    members = _with_cells(distinct.select("id", "unit"), centres, 1)
 
     sample = sample.slice(0, MEASURED_VECTORS)
+    true = _true_neighbours(members, sample, k, size) if levels * len(centres) > 1 else []
     cell_order = _nearest_cells(_matrix(sample, size), centres, len(centres))
-    probes = _probes_needed(members, sample, cell_order, k, recall)
-    rows_per_sampled = measured["rows"] / max(len(sample), 1)
-    askers = np.bincount(cell_order[:, :probes].ravel(), minlength=len(centres)) * rows_per_sampled
-    filed = np.zeros(len(centres))
-    for cell, count in members.groupBy("cell").count().collect():
-        filed[cell] = count
-    member_shares, asker_shares = filed // (4 * cell_size) + 1, askers // _ASKERS_PER_TASK + 1
-    asking = _in_tiles(_with_cells(units, centres, probes), "asker_share", asker_shares, "member_share", member_shares)
-    asked = _in_tiles(members, "member_share", member_shares, "asker_share", asker_shares)
-
-    def compare(own: pa.Table, others: pa.Table) -> pa.Table:
-        return _best_matches(own, others, k, size)
-
-    tile = ("cell", "member_share", "asker_share")
-    found = asking.groupBy(*tile).cogroup(asked.groupBy(*tile)).applyInArrow(compare, _FOUND_SCHEMA)
+    places = dict(zip(sample["id"].to_pylist(), cell_order.argsort(axis=1) + 1))
+    probes = _probes_needed([places[found.id][found.cell] for found in true], len(true) * recall ** (1 / levels))
+    askers = _with_cells(units, centres, probes)
+    for level in range(2, levels + 1):
+        children = _child_centres(members, cell_size * fan_out ** (levels - level), k + 1, size, seed)
+        members, askers = _descend(units, members, askers, children, true, recall ** (level / levels), size)
+
+    found = _best_in_cells(askers, members, k + 1, size).where(F.col("id") != F.col("neighbour"))
     found = found.withColumn("similarity", F.round(F.col("similarity").cast("double"), 6))
     return top_per_group(found, ["id"], "similarity", ["neighbour"], k, "neighbour_rank")
 
 
+def tree_shape(leaves: int) -> tuple[int, int]:
+    """The number of levels, and of children per cell, of a tree with about that many leaves."""
+    levels = 1
+    while MAX_CELLS**levels * _LEAF_SLACK < leaves:
+        levels += 1
+    return levels, min(MAX_CELLS, math.ceil(leaves ** (1 / levels)))
+
+
 def _unit_vectors(vectors: DataFrame, size: int) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             matrix = batch["vector"].flatten().to_numpy().reshape(-1, size)
             units = (matrix / np.linalg.norm(matrix, axis=1, keepdims=True)).astype(np.float32)
-            yield pa.record_batch({"id": batch["id"], "unit": pa.array([row.tobytes() for row in units], pa.binary())})
+            yield pa.record_batch({"id": batch["id"], "unit": _packed(units)})
 
     nonzero = vectors.select("id", "vector").where((F.array_max("vector") > 0) | (F.array_min("vector") < 0))
     return nonzero.mapInArrow(pack, "id bigint, unit binary")
 
 
+def _packed(matrix: np.ndarray) -> pa.Array:
+    return pa.array([row.tobytes() for row in matrix], pa.binary())
+
+
 def _matrix(rows: pa.Table | pa.RecordBatch, size: int) -> np.ndarray:
     return np.frombuffer(b"".join(rows["unit"].to_pylist()), np.float32).reshape(-1, size)
 
@@ -112,48 +126,98 @@ def _with_cells(units: DataFrame, centres: np.ndarray, count: int) -> DataFrame:
             cells = _nearest_cells(_matrix(batch, centres.shape[1]), centres, count).ravel()
             yield batch.append_column("cells", pa.ListArray.from_arrays(np.arange(len(batch) + 1) * count, cells))
 
-    placed = units.mapInArrow(place, "id bigint, unit binary, cells array<int>")
-    return placed.select("id", "unit", F.explode("cells").alias("cell"))
+    placed = materialize(units.mapInArrow(place, "id bigint, unit binary, cells array<int>"), "cells")
+    return placed.select("id", "unit", F.explode(F.col("cells").cast("array<bigint>")).alias("cell"))
 
 
-def _probes_needed(members: DataFrame, sample: pa.Table, cell_order: np.ndarray, k: int, recall: float) -> int:
-    """How many of its nearest cells a sampled vector must probe for the sample to reach `recall`."""
-    if cell_order.shape[1] == 1:
-        return 1
-    size = len(sample["unit"][0].as_py()) // 4
+def _true_neighbours(members: DataFrame, sample: pa.Table, k: int, size: int) -> list[Row]:
+    """For each `id` of the sample, the `k` best of all members as `neighbour`, with its `cell`."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found, ids = _best_matches(sample, batch, k, size), batch["id"].to_numpy()
+            found, ids = _best_matches(sample, batch, k + 1, size), batch["id"].to_numpy()
             places = np.argsort(ids)[np.searchsorted(np.sort(ids), found["neighbour"].to_numpy())]
             yield from found.append_column("cell", batch["cell"].take(places)).to_batches()
 
-    candidates = members.mapInArrow(compare, f"{_FOUND_SCHEMA}, cell int")
-    true = top_per_group(candidates, ["id"], "similarity", ["neighbour"], k, "rank").collect()
-    row_of, place_of_cell = {key: row for row, key in enumerate(sample["id"].to_pylist())}, cell_order.argsort(axis=1)
-    places = [place_of_cell[row_of[found.id], found.cell] for found in true]
-    return int(np.quantile(places, recall, method="higher")) + 1 if places else 1
+    candidates = members.mapInArrow(compare, f"{_FOUND_SCHEMA}, cell bigint").where(F.col("id") != F.col("neighbour"))
+    return top_per_group(candidates, ["id"], "similarity", ["neighbour"], k, "rank").collect()
+
+
+def _probes_needed(places: list[int], wanted: float) -> int:
+    """How many cells to probe for `wanted` true neighbours, whose cells come at these `places` from 1."""
+    return int(max(sorted(places)[: math.ceil(wanted)], default=1))
+
+
+def _child_centres(members: DataFrame, child_size: int, least_members: int, size: int, seed: int) -> DataFrame:
+    """Each `cell`'s children, as their `id` and their centre `unit`. A larger cell gets more of them."""
+
+    def fit(rows: pa.Table) -> pa.Table:
+        children = min(MAX_CELLS, math.ceil(rows["count"][0].as_py() / child_size))
+        centres = _fit_centres(_matrix(rows.sort_by("draw"), size), children, least_members)
+        return pa.table({"unit": _packed(centres), "cell": pa.repeat(rows["cell"][0], len(centres))})
+
+    counted = lookup(members, members.groupBy("cell").count(), "cell", row_count="count")
+    drawn = counted.withColumn("draw", F.xxhash64("id", F.lit(seed)))
+    samples = drawn.where(F.pmod("draw", "count") < MAX_FITTED_VECTORS).groupBy("cell")
+    centres = samples.applyInArrow(fit, "unit binary, cell bigint")
+    return materialize(centres.withColumn("id", F.monotonically_increasing_id()), "centres")
+
+
+def _descend(
+    units: DataFrame,
+    members: DataFrame,
+    askers: DataFrame,
+    children: DataFrame,
+    true: list[Row],
+    recall: float,
+    size: int,
+) -> tuple[DataFrame, DataFrame]:
+    """One level down: members in their nearest child, and askers in as many as keep `recall` of the `true` pairs."""
+
+    def nearest(rows: DataFrame, count: int) -> DataFrame:
+        found = _best_in_cells(rows, children, count, size).withColumnRenamed("neighbour", "cell")
+        return top_per_group(found, ["id"], "similarity", ["cell"], count, "place")
+
+    def moved(rows: DataFrame, count: int) -> DataFrame:
+        cells = nearest(rows, count).groupBy("id").agg(F.collect_list("cell").alias("cells"))
+        return materialize(units.join(cells, "id"), "cells").select("id", "unit", F.explode("cells").alias("cell"))
+
+    members = moved(members, 1)
+    pairs = small_table(units.sparkSession, [(row.id, row.neighbour) for row in true], "id bigint, neighbour bigint")
+    wanted = pairs.join(members.select(F.col("id").alias("neighbour"), "cell"), "neighbour")
+    reachable = nearest(askers.join(pairs, "id", "left_semi"), _ALL_CELLS)
+    places = [row.place for row in wanted.join(reachable, ["id", "cell"]).select("place").collect()]
+    return members, moved(askers, _probes_needed(places, len(true) * recall))
+
+
+def _best_in_cells(askers: DataFrame, members: DataFrame, count: int, size: int) -> DataFrame:
+    """For each asker, the `count` best of every share of its cell's members.
+
+    Each side of a large cell is dealt over shares, and repeated for every share of the other side.
+    """
 
+    def compare(tile: pa.Table) -> pa.Table:
+        return _best_matches(tile.filter(tile["asks"]), tile.filter(pc.invert(tile["asks"])), count, size)
 
-def _in_tiles(rows: DataFrame, own: str, own_shares: np.ndarray, other: str, other_shares: np.ndarray) -> DataFrame:
-    """Deal a cell's rows over its shares on their own side, and repeat them for each share of the other side."""
-    own_count, other_count = (
-        F.expr(f"array({', '.join(map(str, shares.astype(int)))})[cell]") for shares in (own_shares, other_shares)
-    )
-    dealt = rows.withColumn(own, F.pmod(F.hash("id"), own_count))
-    return dealt.withColumn(other, F.explode(F.sequence(F.lit(0), other_count - 1)))
+    asks = F.col("asks")
+    rows = askers.withColumn("asks", F.lit(True)).unionByName(members.withColumn("asks", F.lit(False)))
+    sides = {"asker_share": (asks, _ASKERS_PER_TASK), "member_share": (~asks, _MEMBERS_PER_TASK)}
+    last_shares = (F.floor(F.count_if(is_own) / most).alias(name) for name, (is_own, most) in sides.items())
+    rows = lookup(rows, rows.groupBy("cell").agg(*last_shares, F.count("*").alias("rows")), "cell", row_count="rows")
+    for name, (is_own, _) in sides.items():
+        dealt, repeated = F.array(F.pmod(F.xxhash64("id"), F.col(name) + 1)), F.sequence(F.lit(0), F.col(name))
+        rows = rows.withColumn(name, F.explode(F.when(is_own, dealt).otherwise(repeated)))
+    return rows.drop("rows").groupBy("cell", *sides).applyInArrow(compare, _FOUND_SCHEMA)
 
 
-def _best_matches(own: pa.Table, others: pa.Table | pa.RecordBatch, k: int, size: int) -> pa.Table:
-    """For each of `own`, its `k` most similar `others` apart from itself."""
+def _best_matches(own: pa.Table, others: pa.Table | pa.RecordBatch, count: int, size: int) -> pa.Table:
+    """For each of `own`, its `count` most similar `others`."""
     ids, other_ids = own["id"].to_numpy(), others["id"].to_numpy()
-    matrix, other_matrix, kept = _matrix(own, size), _matrix(others, size), min(k + 1, len(others))
+    matrix, other_matrix, kept = _matrix(own, size), _matrix(others, size), min(count, len(others))
     places, scores = np.empty((len(ids), kept), np.int64), np.empty((len(ids), kept), np.float32)
     for first in range(0, len(ids) if kept else 0, _ROWS_PER_PRODUCT):
         some = slice(first, first + _ROWS_PER_PRODUCT)
         similarities = matrix[some] @ other_matrix.T
         places[some] = np.argpartition(similarities, -kept, axis=1)[:, -kept:]
         scores[some] = np.take_along_axis(similarities, places[some], axis=1)
-    ids, neighbours = ids.repeat(kept), other_ids[places.ravel()]
-    matches = pa.table({"id": ids, "neighbour": neighbours, "similarity": scores.ravel()})
-    return matches.filter(pa.array(ids != neighbours))
+    return pa.table({"id": ids.repeat(kept), "neighbour": other_ids[places.ravel()], "similarity": scores.ravel()})

@@ -122,6 +122,31 @@ def test_recall_holds_in_a_table_far_larger_than_a_cell(spark, monkeypatch):
     assert len(found) == 2000 and np.mean([row.neighbour in best[row.id] for row in found]) > 0.9
 
 
+@pytest.mark.parametrize("leaves, levels", [(1, 1), (4096, 1), (30_000, 1), (40_000, 2), (10**8, 2), (10**10, 3)])
+def test_leaves_keep_their_size_as_the_table_grows(leaves, levels):
+    found, fan_out = neighbours.tree_shape(leaves)
+    assert found == levels and fan_out <= neighbours.MAX_CELLS and leaves / 8 <= fan_out**levels <= 1.1 * leaves
+
+
+def test_a_deep_tree_keeps_the_recall_and_compares_few_pairs(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "MAX_CELLS", 5)
+    monkeypatch.setattr(neighbours, "MAX_FITTED_VECTORS", 1000)
+    monkeypatch.setattr(neighbours, "_MEMBERS_PER_TASK", 40)
+    search, searched = neighbours._best_in_cells, []
+    monkeypatch.setattr(neighbours, "_best_in_cells", lambda *sides: searched.append(sides) or search(*sides))
+    rng = np.random.default_rng(3)
+    matrix = np.repeat(rng.standard_normal((300, 8)), 20, axis=0) + 0.2 * rng.standard_normal((6000, 8))
+    rows = small_table(spark, enumerate(matrix.tolist()), "id bigint, vector array<double>")
+    assert neighbours.tree_shape(6000 // 25) == (3, 5)
+    found = nearest_neighbours(rows, k=3, size=8, cell_size=25).collect()
+    unit = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    best = np.argsort(-unit[::10] @ unit.T, axis=1)[:, 1:4]
+    assert len({(row.id, row.neighbour) for row in found}) == len(found) == 18_000
+    assert np.mean([row.neighbour in best[row.id // 10] for row in found if row.id % 10 == 0]) > 0.92
+    askers, members = (Counter(row.cell for row in side.select("cell").collect()) for side in searched[-1][:2])
+    assert sum(askers[cell] * members[cell] for cell in members) < 0.06 * 6000**2
+
+
 def test_equal_vectors_are_each_others_neighbours(spark):
     copies = spark.range(2000).selectExpr("id", "array(1D, 2D) AS vector")
     found = nearest_neighbours(copies, k=2, size=2, cell_size=16)
