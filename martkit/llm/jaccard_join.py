@@ -14,7 +14,7 @@ next. Whatever is left over is compared in pairs of tiles, so neither way loses
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -27,7 +27,7 @@ from martkit.llm.batches import list_array, slices
 from martkit.llm.minhash import band_keys, choose_bands, jaccard_matrix
 from martkit.operators.components import connected_components
 from martkit.operators.joins import join_inner, lookup
-from martkit.workspace import materialize, temporary_copy
+from martkit.workspace import materialize, measured_copy, temporary_copy
 
 _SLICE_BYTES = 1 << 19
 _ROUNDING_MARGIN = 1e-12
@@ -63,8 +63,13 @@ def similarity_classes(docs: DataFrame, similarity: Similarity = Similarity()) -
     compared whole. Repeated rows are copies too, null ids never name a class that has another id, other
     columns are ignored, and no rows give no rows.
     """
-    rows, classes = _classify(docs, similarity, count_links=True)
-    return lookup(rows.select("doc_id", "text_key"), classes, "text_key").select("doc_id", "class_id", "n_links")
+    rows = _signatures(docs, similarity)
+    with _components(docs, rows, similarity, count_links=True) as texts:
+        linked = materialize(texts.where(F.col("n_links") > 0), "linked")
+    names = linked.groupBy("root").agg(F.min("first_id").alias("class_id"), F.count("*").alias("texts"))
+    classes = lookup(linked, names, "root", row_count="texts").select("text_key", "class_id", "n_links", "copies")
+    found = lookup(rows.select("doc_id", "text_key"), classes, "text_key", row_count="copies").fillna(0, "n_links")
+    return found.select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"), "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -72,7 +77,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
     It is that with the least id, null last. Equal ids go by a hash of the text, and then by the other columns as JSON.
     """
-    keepers = _classify(docs, similarity, count_links=False)[1].where("names_class").select("text_key")
+    first = F.min(F.struct(F.col("first_id").isNull(), "first_id", "text_key")).alias("first")
+    with _components(docs, _signatures(docs, similarity), similarity, count_links=False) as texts:
+        keepers = materialize(texts.groupBy("root").agg(first).select("first.text_key"), "keepers")
     order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.to_json(corpus.whole_row(docs).dropFields("text")))
     firsts = docs.groupBy(_text_key().alias("text_key")).agg(F.min_by(corpus.whole_row(docs), order).alias("row"))
     return firsts.join(keepers, "text_key", "left_semi").select("row.*")
@@ -82,15 +89,19 @@ def _text_key() -> Column:
     return F.substring(F.unhex(F.sha2(corpus.text(), 256)), 1, 16)
 
 
-def _classify(docs: DataFrame, similarity: Similarity, count_links: bool) -> tuple[DataFrame, DataFrame]:
-    """The `text_key` of every row, and the class of every distinct text. `n_links` is whole only with `count_links`."""
+def _signatures(docs: DataFrame, similarity: Similarity) -> DataFrame:
     signed = docs.select(
         corpus.doc_id(),
         _text_key().alias("text_key"),
         F.octet_length(corpus.text()).alias("bytes"),
         _band_keys(similarity).alias("bands"),
     )
-    rows = materialize(signed, "signatures")
+    return materialize(signed, "signatures")
+
+
+@contextmanager
+def _components(docs: DataFrame, rows: DataFrame, similarity: Similarity, count_links: bool) -> Iterator[DataFrame]:
+    """`_in_components` of the signed `rows`, for a `with` block. `n_links` is whole only with `count_links`."""
     distinct = rows.groupBy("text_key").agg(
         F.min("doc_id").alias("first_id"),
         F.count("*").alias("copies"),
@@ -103,20 +114,18 @@ def _classify(docs: DataFrame, similarity: Similarity, count_links: bool) -> tup
             return scratch.enter_context(temporary_copy(df))[0]
 
         texts = stored(distinct.withColumn("node", F.monotonically_increasing_id()))
-        members = stored(_members_of_shared_buckets(texts))
-        crowded = members.where(F.col("size") > similarity.crowded_tiles * similarity.tile_texts)
-        if crowded.isEmpty():
-            tiles = stored(_tiles(stored(_homes(members, texts)), similarity))
-            pairs = stored(_tile_pairs(stored(_tiles_in_buckets(members, tiles))))
-            links = stored(_verify(docs, tiles, pairs, similarity))
+        homes, measured = scratch.enter_context(measured_copy(_homes(texts, similarity), crowded=F.count("crowd")))
+        if not measured["crowded"]:
+            tiles = stored(_tiles(homes, similarity))
+            links = _verify(docs, tiles, _tile_pairs(stored(_tiles_in_buckets(tiles))), similarity)
         else:
-            crowds = stored(_crowds(crowded, texts))
+            crowds = homes.dropna(subset="crowd").withColumn("home", F.col("crowd"))
             own_docs = _with_texts_in(docs, crowds)
             merged = stored((_cliques if count_links else _merge_crowds)(own_docs, crowds, similarity, stored))
-            tiles = stored(_tiles(stored(_rehomed(_homes(members, texts), merged)), similarity))
-            pairs = stored(_unmerged_tile_pairs(stored(_tiles_in_buckets(members, tiles))))
-            links = stored(_verify(docs, tiles, pairs, similarity).union(merged))
-        return rows, materialize(_classes(stored(_in_components(texts, links))), "classes")
+            tiles = stored(_tiles(_rehomed(homes, merged), similarity))
+            pairs = _unmerged_tile_pairs(stored(_tiles_in_buckets(tiles)))
+            links = _verify(docs, tiles, pairs, similarity).union(merged)
+        yield _in_components(texts, stored(links))
 
 
 def _band_keys(similarity: Similarity) -> Column:
@@ -131,24 +140,32 @@ def _band_keys(similarity: Similarity) -> Column:
     return keys(corpus.text())
 
 
-def _members_of_shared_buckets(texts: DataFrame) -> DataFrame:
-    """`bucket` and `node`, with the bucket's `size` and `least` node, for band hashes that several texts have."""
-    members = texts.select("node", F.explode("bands").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("least"))
-    return lookup(members, buckets.where(F.col("size") > 1), "bucket", "inner")
+def _homes(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The texts that share `buckets`, each with a `home`. Any choice is right; this one keeps large buckets together.
 
-
-def _homes(members: DataFrame, texts: DataFrame) -> DataFrame:
-    """The candidate texts, each with a `home`. Any choice is right; this one keeps large buckets together."""
-    return members.groupBy("node").agg(F.max(F.struct("size", "least"))["least"].alias("home")).join(texts, "node")
+    Texts of crowded buckets also get a `crowd` and their `centrality`, the summed sizes of those buckets. Near copies
+    almost surely share a bucket with the least of them, so a group is one crowd.
+    """
+    members, size = texts.select("node", F.explode("bands").alias("bucket")), F.col("size")
+    buckets = members.groupBy("bucket").agg(F.count("*").alias("size"), F.min("node").alias("least"))
+    shared = lookup(members, buckets.where(size > 1), "bucket", "inner", row_count="size")
+    is_crowded = size > similarity.crowded_tiles * similarity.tile_texts
+    homes = shared.groupBy("node").agg(
+        F.collect_list("bucket").alias("buckets"),
+        F.max(F.struct("size", "least"))["least"].alias("home"),
+        F.min(F.when(is_crowded, F.col("least"))).alias("crowd"),
+        F.sum(F.when(is_crowded, size)).alias("centrality"),
+    )
+    return homes.join(texts, "node")
 
 
 def _tiles(homes: DataFrame, similarity: Similarity) -> DataFrame:
     """Deal the texts of each home into as many tiles as their number and size call for."""
     load = F.greatest(F.count("*") / similarity.tile_texts, F.sum("bytes") / similarity.tile_bytes)
-    shares = homes.groupBy("home").agg(F.ceil(load).alias("tiles"))
+    shares = homes.groupBy("home").agg(F.ceil(load).alias("tiles"), F.count("*").alias("texts"))
+    dealt = lookup(homes, shares.where(F.col("tiles") > 1), "home", row_count="texts").fillna(1, "tiles")
     turn = F.pmod(F.xxhash64("node"), "tiles")
-    return lookup(homes, shares, "home").select(
+    return dealt.select(
         F.xxhash64("home", turn).alias("tile"),
         F.xxhash64("home", (turn + 1) % F.col("tiles")).alias("next_tile"),
         "home",
@@ -156,12 +173,13 @@ def _tiles(homes: DataFrame, similarity: Similarity) -> DataFrame:
         "text_key",
         "copies",
         "bands",
+        "buckets",
     )
 
 
-def _tiles_in_buckets(members: DataFrame, tiles: DataFrame) -> DataFrame:
+def _tiles_in_buckets(tiles: DataFrame) -> DataFrame:
     """Each `bucket` with every `tile` that holds one of its texts, and that tile's `home`."""
-    return members.join(tiles.select("node", "tile", "home"), "node").select("bucket", "tile", "home").distinct()
+    return tiles.select(F.explode("buckets").alias("bucket"), "tile", "home").distinct()
 
 
 def _tile_pairs(present: DataFrame) -> DataFrame:
@@ -171,15 +189,6 @@ def _tile_pairs(present: DataFrame) -> DataFrame:
     return pairs.where(F.col("left") <= F.col("right")).select("left", "right").distinct()
 
 
-def _crowds(crowded: DataFrame, texts: DataFrame) -> DataFrame:
-    """The texts of crowded buckets, each with a `home` and its `centrality`, the summed sizes of those buckets.
-
-    Near copies almost surely share a bucket with the least of them, so a group gets one home.
-    """
-    homes = crowded.groupBy("node").agg(F.min("least").alias("home"), F.sum("size").alias("centrality"))
-    return homes.join(texts, "node")
-
-
 def _with_texts_in(docs: DataFrame, texts: DataFrame) -> DataFrame:
     return lookup(docs.select("text", _text_key().alias("text_key")), texts.select("text_key"), "text_key", "inner")
 
@@ -227,7 +236,7 @@ def _verify(docs: DataFrame, tiles: DataFrame, pairs: DataFrame, similarity: Sim
     n, threshold = similarity.n, similarity.threshold
     bodies = docs.groupBy(_text_key().alias("text_key")).agg(F.first(corpus.text()).alias("text"))
     sides = pairs.withColumn("tile", F.explode(F.array_distinct(F.array("left", "right"))))
-    work = bodies.join(tiles.join(sides, "tile"), "text_key").drop("text_key", "next_tile", "home")
+    work = bodies.join(tiles.join(sides, "tile"), "text_key").drop("text_key", "next_tile", "home", "buckets")
 
     def verify(table: pa.Table) -> pa.Table:
         return _links_between_tiles(table, n, threshold)
@@ -258,23 +267,13 @@ def _links_between_tiles(table: pa.Table, n: int, threshold: float) -> pa.Table:
 
 
 def _in_components(texts: DataFrame, links: DataFrame) -> DataFrame:
-    """Per `text_key`: the `root` of its component, its `rank` there, and `n_links`."""
+    """Per `text_key`: its `first_id` and `copies`, the `root` of its component, and `n_links`."""
     totals = links.groupBy("node").agg(F.sum("links").alias("links"))
     placed = texts.join(connected_components(links.select("node", "root")), "node", "left").join(totals, "node", "left")
     return placed.select(
         "text_key",
-        F.struct(F.col("first_id").isNull(), "first_id", "text_key").alias("rank"),
+        "first_id",
+        "copies",
         F.coalesce("root", "node").alias("root"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
     )
-
-
-def _classes(placed: DataFrame) -> DataFrame:
-    """Per `text_key`: `class_id`, `n_links`, and whether this is the text that `names_class`."""
-    firsts = placed.groupBy("root").agg(F.min("rank").alias("first"))
-    return lookup(placed, firsts, "root").select(
-        "text_key",
-        F.col("first.first_id").alias("class_id"),
-        "n_links",
-        (F.col("first.text_key") == F.col("text_key")).alias("names_class"),
-    )
