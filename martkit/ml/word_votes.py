@@ -1,4 +1,9 @@
-"""Naive Bayes whose model is two tables, for short texts with any number of labels."""
+"""Naive Bayes whose model is two tables, for short texts with any number of labels.
+
+A word that nearly all labels share must not pair each of its texts with all of them. So only rare words nominate
+labels, and common words add their votes to those. A label with common words alone is tried only where an upper bound
+says that it could still win, and then once for all texts that have the same common words. The result is exact.
+"""
 
 from __future__ import annotations
 
@@ -13,13 +18,23 @@ from martkit.operators.aggregates import most_frequent
 from martkit.operators.joins import join_inner, lookup
 from martkit.workspace import materialize, materialize_and_measure
 
+LABELS_PER_RARE_WORD = 64
+
+_SCORE_DIGITS = 9
+_ROUNDING_MARGIN = 1e-6
+
 
 class WordVotes(NamedTuple):
-    """`votes` holds the `weight` of each `word` for each `label` that it was seen with; `labels` holds the rest."""
+    """`votes` has the `weight` of each `word` for each `label` that it was seen with, whose `prior` is beside it.
+
+    So is `unseen`, the log probability of a word without a vote. `words` says whether a word `is_common`, and
+    has its `ceiling`: the most that it gives to a label which it does not nominate.
+    """
 
     votes: DataFrame
-    labels: DataFrame
+    words: DataFrame
     commonest: str | None
+    top_prior: float
 
     def predict(self, texts: DataFrame, name: str) -> DataFrame:
         """Per distinct non-null text in the column `name`: `prediction`, its most probable label.
@@ -27,30 +42,63 @@ class WordVotes(NamedTuple):
         Only labels that share a word with a text compete for it, and ties go to the first in code point
         order. A text without known words gets the commonest label, or null if nothing was learned.
         """
-        texts = materialize(texts.select(column(name).alias("text")).dropna().distinct(), "texts")
-        words = texts.select("text", F.explode(F.expr(words_sql("text"))).alias("word"))
-        words = lookup(words, self.votes.select("word").distinct(), "word", "inner")
-        lengths = words.groupBy("text").agg(F.count("*").alias("length"))
-        sums = join_inner(words, self.votes, "word").groupBy("text", "label").agg(F.sum("weight").alias("weight"))
-        score = F.col("prior") + F.col("length") * F.col("unseen") + F.col("weight")
-        scored = lookup(sums, self.labels, "label").join(lengths, "text")
-        best = scored.groupBy("text").agg(most_frequent(F.col("label"), F.round(score, 9)).alias("label"))
-        prediction = F.coalesce("label", F.lit(self.commonest).cast("string"))
-        return texts.join(best, "text", "left").select(F.col("text").alias(name), prediction.alias("prediction"))
-
-
-def train_word_votes(examples: DataFrame, text: str, label: str, smoothing: float = 0.05) -> WordVotes:
-    """Count every word under every label. Null and empty labels are ignored; no other label is left out."""
+        texts = materialize(self._describe(texts.select(column(name).alias("text")).dropna().distinct()), "texts")
+        texts = materialize(texts.join(self._best_nominees(texts), "text", "left").drop("rare"), "nominees")
+        in_doubt = F.coalesce(F.col("ceiling") + _ROUNDING_MARGIN >= -F.col("nominee.cost"), F.lit(True))
+        patterns = texts.where(in_doubt).select("common", "length").distinct()
+        votes = join_inner(patterns.withColumn("word", F.explode("common")), self.votes, "word")
+        decided = lookup(texts, _winners(votes, ["common", "length"], "outsider"), ["common", "length"])
+        prediction = F.coalesce(F.least("nominee", "outsider")["label"], F.lit(self.commonest).cast("string"))
+        return decided.select(F.col("text").alias(name), prediction.alias("prediction"))
+
+    def _describe(self, texts: DataFrame) -> DataFrame:
+        """Each `text`'s `rare` and `common` words, their number as `length`, and the `ceiling` of other labels."""
+        uses = texts.select("text", F.explode_outer(F.expr(words_sql("text"))).alias("word"))
+        uses, word, is_common = lookup(uses, self.words, "word"), F.col("word"), F.col("is_common")
+        return uses.groupBy("text").agg(
+            F.collect_list(F.when(~is_common, word)).alias("rare"),
+            F.sort_array(F.collect_list(F.when(is_common, word))).alias("common"),
+            F.count(is_common).alias("length"),
+            (self.top_prior + F.sum("ceiling")).alias("ceiling"),
+        )
+
+    def _best_nominees(self, texts: DataFrame) -> DataFrame:
+        """Per `text` with a rare word: the best `nominee` of those words, scored on all its words."""
+        rare = join_inner(texts.select("text", "length", "common", F.explode("rare").alias("word")), self.votes, "word")
+        nominees = rare.select("text", "length", "common", "label").distinct()
+        common = join_inner(nominees.withColumn("word", F.explode("common")), self.votes, ["word", "label"])
+        return _winners(rare.unionByName(common), ["text"], "nominee")
+
+
+def train_word_votes(
+    examples: DataFrame, text: str, label: str, smoothing: float = 0.05, rare_labels: int = LABELS_PER_RARE_WORD
+) -> WordVotes:
+    """Count every word under every label. Null and empty labels are ignored; no other label is left out.
+
+    A word is common if it was seen with more than `rare_labels` labels. That shapes the work, but no prediction.
+    """
     labelled = examples.select(column(text).alias("text"), column(label).cast("string").alias("label"))
     labelled = labelled.where(is_present(F.col("label"))).withColumn("words", F.expr(words_sql("text")))
     uses = labelled.select(F.explode("words").alias("word"), "label")
-    counts = materialize(uses.groupBy("word", "label").count(), "votes")
+    counts = materialize(uses.groupBy("word", "label").count(), "counts")
     vocabulary = max(counts.select("word").distinct().count(), 1)
     labels = labelled.groupBy("label").agg(
         F.log(F.count("*")).alias("prior"),
         F.log(smoothing / (F.sum(F.size("words")) + smoothing * vocabulary)).alias("unseen"),
     )
+    highest = {name: F.coalesce(F.max(name), F.lit(0.0)) for name in ("prior", "unseen")}
     commonest = most_frequent(F.col("label"), F.col("prior"))
-    labels, measured = materialize_and_measure(labels, "labels", commonest=commonest)
-    votes = counts.select("word", "label", F.log1p(F.col("count") / smoothing).alias("weight"))
-    return WordVotes(votes, labels, measured["commonest"])
+    labels, top = materialize_and_measure(labels, "labels", commonest=commonest, **highest)
+    weights = counts.select("word", "label", F.log1p(F.col("count") / smoothing).alias("weight"))
+    votes = materialize(join_inner(weights, labels, "label"), "votes")
+    is_common = F.count("*") > rare_labels
+    ceiling = F.greatest(F.when(is_common, F.max(F.col("weight") + F.col("unseen"))), F.lit(top["unseen"]))
+    words = votes.groupBy("word").agg(is_common.alias("is_common"), ceiling.alias("ceiling"))
+    return WordVotes(votes, words, top["commonest"], top["prior"])
+
+
+def _winners(votes: DataFrame, keys: list[str], name: str) -> DataFrame:
+    """Per `keys`: the struct `name`, of the least `cost` (the negated score) and its `label`."""
+    score = F.max(F.col("prior") + F.col("length") * F.col("unseen")) + F.sum("weight")
+    costs = votes.groupBy(*keys, "label").agg(F.round(-score, _SCORE_DIGITS).alias("cost"))
+    return costs.groupBy(*keys).agg(F.min(F.struct("cost", "label")).alias(name))
