@@ -7,6 +7,7 @@ parts is unique, and the rounds end when none is left or the ranks cover the who
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 from typing import NamedTuple
@@ -21,6 +22,7 @@ from martkit.llm.batches import bytes_of, ranges, slices
 from martkit.workspace import materialize, temporary_copy
 
 POSITION = ["doc", "version", "start"]
+ROWS_PER_GROUP = 16_384
 
 _BLOCK_BYTES = 1 << 20
 _SLOT_BITS = 24
@@ -30,13 +32,18 @@ _BLOCKS_SCHEMA = "block bigint, stretches binary, ranks array<binary>"
 _RUNS_SCHEMA = "doc bigint, version int, start int, windows int"
 
 
-def later_occurrences(stretches: DataFrame, width: int, seed_bytes: int) -> DataFrame:
+def later_occurrences(
+    stretches: DataFrame, width: int, seed_bytes: int, rows_per_group: int = ROWS_PER_GROUP
+) -> DataFrame:
     """The runs (`POSITION`, `windows`) of windows that equal a window at an earlier position.
 
     `stretches` has `doc`, `version`, `base`, `bytes`, and the `pieces` (`offset`, `windows`) to rank in it. The
     first ranks are fingerprints of `seed_bytes` bytes. Positions travel in blocks of bounded size, and a block
-    sends each of its distinct pairs once, so a very common string brings one row per block to the sort.
+    sends each of its distinct pairs once, so a very common string brings one row per block to the sort. Those
+    rows are ranked in groups of about `rows_per_group`, which shapes the work but not the result.
     """
+    if rows_per_group < 2:
+        raise ValueError(f"rows_per_group must be at least 2, not {rows_per_group}")
     seed_bytes = min(seed_bytes, (width + 1) // 2)
     seeds = _Seeds(_part_offsets(seed_bytes, width), seed_bytes)
 
@@ -57,9 +64,10 @@ def later_occurrences(stretches: DataFrame, width: int, seed_bytes: int) -> Data
         while True:
             with last_copy.pop_all():
                 blocks, remaining = last_copy.enter_context(temporary_copy(blocks))
+            ranks = _first_slots(_pairs(blocks, seeds), remaining, rows_per_group)
             if parts <= 2 or not remaining:
-                return materialize(_ranked(blocks, seeds, _Block.later_runs, _RUNS_SCHEMA), "repeats")
-            blocks, parts = _ranked(blocks, seeds, _Block.reranked, _BLOCKS_SCHEMA), parts // 2
+                return materialize(_with_ranks(blocks, ranks, seeds, _Block.later_runs, _RUNS_SCHEMA), "repeats")
+            blocks, parts = _with_ranks(blocks, ranks, seeds, _Block.reranked, _BLOCKS_SCHEMA), parts // 2
 
 
 class _Seeds(NamedTuple):
@@ -140,23 +148,42 @@ class _Block:
         self.names = (self.number << _SLOT_BITS) + np.arange(len(firsts))
 
 
-def _ranked(blocks: DataFrame, seeds: _Seeds, use: Callable[[_Block, np.ndarray], pa.Table], schema: str) -> DataFrame:
-    """Sort all pairs by value and position, and `use` each block's ranks: a pair's first slot, or -1 if unique."""
-
+def _pairs(blocks: DataFrame, seeds: _Seeds) -> DataFrame:
     def distinct_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_Block(batch.slice(row), seeds).distinct_pairs() for batch in batches for row in range(len(batch)))
 
+    return blocks.mapInArrow(distinct_pairs, _PAIRS_SCHEMA)
+
+
+def _first_slots(pairs: DataFrame, most_rows: int, rows_per_group: int) -> DataFrame:
+    """Sort pairs by value and position. Each `slot` whose pair is not unique gets the pair's first slot as `rank`.
+
+    A pair has at most `most_rows` rows. If that is more than a group, they are dealt into lanes, and only the first
+    of each lane goes on to meet the others. So no window and no join key grows with the corpus.
+    """
+    lanes = math.ceil(most_rows / rows_per_group)
+    lane = [F.pmod(F.xxhash64("slot", F.lit(lanes)), F.lit(lanes))] if lanes > 1 else []
+    group = Window.partitionBy("left", "right", *lane).orderBy(*POSITION)
+    group = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    repeats = F.col("repeats") | (F.count("*").over(group) > 1)
+    ranked = pairs.withColumns({"rank": F.first("slot").over(group), "repeats": repeats})
+    if lanes <= 1:
+        return ranked.where("repeats").select("slot", "rank")
+    leaders = ranked.where(F.col("slot") == F.col("rank")).drop("rank")
+    overall = _first_slots(leaders, lanes, rows_per_group).toDF("leader", "rank")
+    return ranked.select("slot", F.col("rank").alias("leader")).join(overall.hint("merge"), "leader").drop("leader")
+
+
+def _with_ranks(
+    blocks: DataFrame, ranks: DataFrame, seeds: _Seeds, use: Callable[[_Block, np.ndarray], pa.Table], schema: str
+) -> DataFrame:
+    """Bring the ranks back to their blocks and `use` them there, with -1 for the slots whose pair is unique."""
+
     def apply(rows: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(rows, seeds)
-        ranks = np.full(len(block.pairs), -1)
-        ranks[answers["slot"].to_numpy() - block.names[0]] = answers["rank"].to_numpy()
-        return use(block, ranks)
-
-    equal_pairs = Window.partitionBy("left", "right").orderBy(*POSITION)
-    equal_pairs = equal_pairs.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = blocks.mapInArrow(distinct_pairs, _PAIRS_SCHEMA).withColumns(
-        {"rank": F.first("slot").over(equal_pairs), "holders": F.count("*").over(equal_pairs)}
-    )
-    answers = ranked.where(F.col("repeats") | (F.col("holders") > 1))
-    answers = answers.select(F.shiftright("slot", _SLOT_BITS).alias("owner"), "slot", "rank")
+        by_slot = np.full(len(block.pairs), -1)
+        by_slot[answers["slot"].to_numpy() - block.names[0]] = answers["rank"].to_numpy()
+        return use(block, by_slot)
+
+    answers = ranks.select(F.shiftright("slot", _SLOT_BITS).alias("owner"), "slot", "rank")
     return blocks.groupBy("block").cogroup(answers.groupBy("owner")).applyInArrow(apply, schema)

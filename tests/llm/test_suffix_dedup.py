@@ -67,18 +67,30 @@ def test_edited_copies_shared_passages_and_periodic_texts(spark, as_if_large, wi
     assert_rows(results_of(docs, width=width, seed_bytes=seed_bytes), brute_force(rows, width))
 
 
-def test_doubling_from_single_bytes_finds_every_later_window(spark):
-    rng, width = random.Random(5), 11
-    texts = [bytes(rng.choices(b"ab", k=200)) for _ in range(6)]
+def assert_later_windows(spark, texts: list[bytes], blocks: int, width: int, **settings) -> None:
     rows = [(key, 0, 0, text, [{"offset": 0, "windows": len(text) - width + 1}]) for key, text in enumerate(texts)]
     schema = "doc bigint, version int, base int, bytes binary, pieces array<struct<offset: int, windows: int>>"
-    runs = later_occurrences(small_table(spark, rows, schema).repartition(3), width, seed_bytes=1).collect()
-    windows = {(key, at): text[at : at + width] for key, text in enumerate(texts) for at in range(200 - width + 1)}
+    stretches = small_table(spark, rows, schema).repartitionById(blocks, (-F.col("doc")).cast("int"))
+    runs = later_occurrences(stretches, width, **settings).collect()
+    windows = {
+        (key, at): text[at : at + width] for key, text in enumerate(texts) for at in range(len(text) - width + 1)
+    }
     firsts = {window: position for position, window in reversed(windows.items())}
     found = sorted((run.doc, run.start + step) for run in runs for step in range(run.windows))
     assert found == [position for position, window in windows.items() if firsts[window] != position]
 
 
+def test_doubling_from_single_bytes_finds_every_later_window(spark):
+    rng = random.Random(5)
+    assert_later_windows(spark, [bytes(rng.choices(b"ab", k=200)) for _ in range(6)], 3, width=11, seed_bytes=1)
+
+
+def test_a_string_in_every_block_is_ranked_through_three_levels_of_groups(spark):
+    rng = random.Random(6)
+    texts = [bytes(rng.choices(b"abc", k=150)) + b"all rights reserved" for _ in range(8)]
+    assert_later_windows(spark, texts, 8, width=7, seed_bytes=2, rows_per_group=2)
+
+
 def test_the_report_on_sample_data(spark, sample_dir):
     rows = spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text").orderBy("doc_id").collect()
     expected = [
