@@ -11,7 +11,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from martkit.operators.enrich import categorize_keywords
-from martkit.plans import incremental, landing, refresh, sales
+from martkit.plans import imputation, incremental, landing, refresh, sales
 from martkit.queries import catalogue
 from martkit.session import build_session
 from martkit.sinks.csv_folder import create_csv
@@ -20,7 +20,7 @@ from martkit.sinks.partitioned import PartitionedTable
 from martkit.sinks.stores import ParquetStore, scratch_store
 from martkit.sources.csv_files import ingest_feed, read_csv
 from martkit.sources.feeds import BOOKS, FEEDS, ORDERS
-from martkit.sources.tables import read_liquor, read_orders, read_table
+from martkit.sources.tables import read_books, read_liquor, read_orders, read_table
 from martkit.streaming.jobs import STREAM_JOBS, start_job
 from martkit.workspace import discard_scratch
 
@@ -52,6 +52,7 @@ def parse_arguments(argv: Sequence[str] | None) -> argparse.Namespace:
     _add_reports_options(commands.add_parser("reports", help="compute all sales reports straight from order files"))
     _add_query_options(commands.add_parser("query", help="run a ready-made query over the landed tables"))
     _add_categorize_options(commands.add_parser("categorize", help="categorize a table by a file of keyword rules"))
+    _add_impute_options(commands.add_parser("impute", help="fill missing book categories with a stored model"))
     _add_refresh_options(commands.add_parser("refresh", help="rebuild the marts and replace their tables"))
     _add_update_options(commands.add_parser("update", help="take one delivery into a stored table"))
     _add_stream_options(commands.add_parser("stream", help="keep a mart or totals current as files arrive"))
@@ -156,6 +157,18 @@ def _run_categorize(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(categorize_keywords(read_table(spark, args.data, args.table), args.column, rules), args)
 
 
+def _add_impute_options(command: argparse.ArgumentParser) -> None:
+    command.set_defaults(run=_run_impute)
+    command.add_argument("--data", required=True, help=DATA_HELP)
+    command.add_argument("--model", required=True, help="the --target of the query impute_categories_word2vec")
+    _add_output_options(command)
+
+
+def _run_impute(spark: SparkSession, args: argparse.Namespace) -> None:
+    model = ParquetStore(spark, args.model)
+    _deliver(imputation.impute_categories_from_store(read_books(spark, args.data), model), args)
+
+
 def _add_refresh_options(command: argparse.ArgumentParser) -> None:
     command.set_defaults(run=_run_refresh)
     tables = [mart.table for mart in REFRESHABLE_MARTS]

@@ -47,6 +47,11 @@ def impute_categories_word2vec(spark: SparkSession, data_dir: str, store: TableS
     return imputation.impute_categories_by_word2vec(_books(spark, data_dir), store or scratch_store(spark))
 
 
+def similar_description_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every word of the descriptions, the five words with the closest skip-gram vectors."""
+    return imputation.similar_description_words(_books(spark, data_dir))
+
+
 def category_keyword_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """A table of keyword rules: the description words that mostly go with one category, the surest first."""
     return category_rules.learn_rules(_books(spark, data_dir), "description", "categories")
