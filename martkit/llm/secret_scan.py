@@ -20,9 +20,18 @@ LITERAL_KIND = "literal"
 MIN_SCORE = 0.5
 MASK = "[REDACTED]"
 
-_SPANS_TYPE = "array<struct<kind: string, start: bigint, end: bigint, name: string, score: double>>"
+_SPANS_TYPE = "array<struct<kind: string, start: bigint, end: bigint, name: string, score: double, lead: bigint>>"
 _SPANS_ARROW_TYPE = pa.list_(
-    pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "name": pa.string(), "score": pa.float64()})
+    pa.struct(
+        {
+            "kind": pa.string(),
+            "start": pa.int64(),
+            "end": pa.int64(),
+            "name": pa.string(),
+            "score": pa.float64(),
+            "lead": pa.int64(),
+        }
+    )
 )
 
 # The fixed patterns: a value assigned to a credential word, an access key id, and a long hex string.
@@ -61,13 +70,17 @@ _CHARACTER_CLASSES = {
 
 
 class Span(NamedTuple):
-    """A secret at code points `start:end`. `name` is what it is assigned to, where that is known."""
+    """A secret at code points `start:end`. `name` is what it is assigned to, where that is known.
+
+    Its pattern's match begins `lead` code points earlier, with the credential word, which is no secret itself.
+    """
 
     kind: str
     start: int
     end: int
     name: str | None = None
     score: float = 1.0
+    lead: int = 0
 
 
 def scan_secrets(docs: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
@@ -111,7 +124,7 @@ def find_secrets(text: str, min_score: float = MIN_SCORE) -> list[Span]:
     in part is reported whole, whatever its score.
     """
     assigned = (match for match in _ASSIGN.finditer(text) if len(match[2]) >= _MIN_ASSIGNED_LENGTH)
-    spans = [Span("assign", *match.span(2), match[1]) for match in assigned]
+    spans = [Span("assign", *match.span(2), match[1], lead=match.start(2) - match.start()) for match in assigned]
     spans += [Span("access", *match.span()) for match in _ACCESS.finditer(text)]
     spans += [Span("hex", *match.span()) for match in _HEX.finditer(text)]
     covered = {(span.start, span.end) for span in spans}

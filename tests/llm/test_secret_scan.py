@@ -23,11 +23,12 @@ def found(text: str) -> list[tuple[str, str]]:
     return [(span.kind, text[span.start : span.end]) for span in find_secrets(text)]
 
 
-def pattern_spans(text: str) -> list[tuple[str, int, int]]:
+def pattern_spans(text: str, group: int = 1) -> list[tuple[str, int, int]]:
+    """Where the secrets are, or with `group` 0 the whole matches."""
     assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", assign, 6), ("access", "(AKIA[A-Z0-9]+)", 20), ("hex", "([0-9a-f]+)", 24)]
     hits = [(kind, hit) for kind, rule, least in rules for hit in re.finditer(rule, text) if len(hit[1]) >= least]
-    return sorted(((kind, *hit.span(1)) for kind, hit in hits), key=lambda span: span[1])
+    return sorted(((kind, *hit.span(group)) for kind, hit in hits), key=lambda span: span[1])
 
 
 @pytest.mark.parametrize(
@@ -164,9 +165,19 @@ def test_overlapping_secrets_get_one_mask_and_leave_nothing_to_find(spark):
 def test_the_report_on_sample_data(spark, sample_dir):
     expected = []
     for key, text in spark.read.parquet(f"{sample_dir}/documents.parquet").select("doc_id", "text").collect():
-        spans = pattern_spans(text)
+        spans = pattern_spans(text, group=0)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = [sum(span[0] == kind for span in spans) for kind in ("assign", "access", "hex")]
         expected.append((key, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
     assert any(row[-1] for row in expected)
     assert_rows(queries.secret_report(spark, sample_dir), expected)
+
+
+def test_the_report_lists_whole_matches_by_their_start(spark, tmp_path):
+    texts = [f'😀 TOKEN = "{HEX}"', f"{HEX}api_key:{ACCESS_KEY} pwd='a!B2c'", "token=short", None]
+    documents(spark, list(enumerate(texts))).write.parquet(f"{tmp_path}/documents.parquet")
+    first, second = "assign:2:35,hex:11:35", "hex:0:25,assign:24:52,access:32:52"
+    digests = [hashlib.sha256(listed.encode()).hexdigest() for listed in (first, second, "")]
+    expected = [(0, 1, 0, 1, digests[0], first), (1, 1, 1, 1, digests[1], f"{second},literal:58:63")]
+    expected += [(key, 0, 0, 0, digests[2], "") for key in (2, 3)]
+    assert_rows(queries.secret_report(spark, str(tmp_path)), expected)
