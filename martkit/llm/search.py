@@ -1,21 +1,22 @@
 """Exact BM25 top-k search over a sharded inverted index.
 
 Documents stay in the partitions they were read in, each of which becomes a few shards of bounded size, so a
-very common word makes no hot key. Queries are packed into a table of blocks, and a task answers one block against a
-lane of a few shards. Every shard scores with the global statistics, which makes the merge of their top-k lists exact.
+very common word makes no hot key. Queries are packed into a table of blocks. A task holds one block and reads a lane
+of stored shards past it, one at a time, so neither side is shuffled and its memory does not follow the corpus. Every
+shard scores with the global statistics, which makes the merge of their top-k lists exact.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martkit.llm import corpus
@@ -28,7 +29,7 @@ from martkit.workspace import materialize, materialize_and_measure
 SHARD_BYTES = 18 << 20
 # Queries go to the shards in blocks of about this many terms.
 TERMS_PER_BLOCK = 2_000_000
-# A job shuffles the index once for each of its blocks. This bounds the disk that it takes.
+# A job shuffles every lane's hits for each of its blocks. This bounds the disk that it takes.
 BLOCKS_PER_JOB = 4
 
 _SHARDS_SCHEMA = (
@@ -65,8 +66,8 @@ def build_index(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> SearchIndex:
 
     texts = docs.select(corpus.doc_id(), corpus.text().alias("text")).where(F.col("doc_id").isNotNull())
     totals = {name: F.coalesce(F.sum(name), F.lit(0)) for name in ("n_documents", "n_terms")}
-    shards = texts.mapInArrow(index, _SHARDS_SCHEMA).withColumn("turn", F.spark_partition_id() + place_in_task())
-    shards, total = materialize_and_measure(shards, "index", **totals, n_shards=F.count("*"))
+    shards = texts.mapInArrow(index, _SHARDS_SCHEMA)
+    shards, total = materialize_and_measure(shards, "index", large_rows=True, **totals, n_shards=F.count("*"))
     lists = shards.select(F.inline(F.arrays_zip("terms", "sizes")))
     terms = lists.groupBy(F.col("terms").alias("term")).agg(F.sum("sizes").alias("documents"))
     mean_length = total["n_terms"] / total["n_documents"] if total["n_terms"] else 1.0
@@ -90,7 +91,7 @@ def search(
     terms, measured = materialize_and_measure(_weighted_terms(index, queries), "query-terms", rows=F.count("*"))
     n_blocks = max(1, math.ceil(measured["rows"] / terms_per_block))
     dealt = terms.withColumn("block", F.pmod(F.xxhash64("query"), F.lit(n_blocks))).groupBy("block")
-    blocks = materialize(dealt.applyInArrow(_block_row, _BLOCKS_SCHEMA), "query-blocks")
+    blocks = materialize(dealt.applyInArrow(_block_row, _BLOCKS_SCHEMA), "query-blocks", "block")
     jobs = (range(n_blocks)[first : first + BLOCKS_PER_JOB] for first in range(0, n_blocks, BLOCKS_PER_JOB))
     found = [_search_blocks(index, blocks, numbers, k, k1, b) for numbers in jobs]
     ranked = reduce(DataFrame.union, found).select("query_id", F.posexplode("hits"))
@@ -160,42 +161,57 @@ def _block_row(terms: pa.Table) -> pa.Table:
 
 
 def _search_blocks(index: SearchIndex, blocks: DataFrame, numbers: range, k: int, k1: float, b: float) -> DataFrame:
-    """The `hits` of every query in the blocks with these numbers, from one job over all their tiles."""
-    mean_length, cores = index.mean_length, blocks.sparkSession.sparkContext.defaultParallelism
-    lanes = cores * max(1, math.ceil(index.n_shards / _SHARDS_PER_LANE / cores))
-
-    def search_tile(block: pa.Table, shards: pa.Table) -> pa.Table:
-        own = {name: pc.list_flatten(block[name]).combine_chunks() for name in block.column_names if name != "tile"}
-        asked = WeightedTerms(own["vocabulary"].to_numpy(), (k1 + 1) * own["weights"].to_numpy())
-        best = [Hits()] * len(own["numbers"])
-        for row in range(len(shards) if best else 0):
-            postings, maxima, doc_ids, lengths = _load_shard(shards, row)
-            shard = Shard(postings, maxima, doc_ids, k1 * (1 - b + b * lengths / mean_length), asked)
-            shard.search(own["codes"].to_numpy(), own["bounds"].to_numpy(), best, k)
-        scores, doc_ids = map(np.concatenate, zip(Hits(), *best))
-        hits = pa.StructArray.from_arrays([pa.array(-scores), pa.array(doc_ids)], ["cost", "doc_id"])
-        lists = list_array(hits, bounds_of([len(found.scores) for found in best]))
-        return pa.table([own["numbers"], own["ids"], lists], ["query", "query_id", "hits"])
-
-    def in_tiles(side: DataFrame, tiles: Column) -> GroupedData:
-        placed = side.withColumn("tile", F.explode(tiles.cast("array<int>"))).drop("block")
-        return placed.repartitionById(lanes * len(numbers), "tile").groupBy("tile")
+    """The `hits` of every query in the blocks with these numbers, from one job over all their lanes."""
+    cores = blocks.sparkSession.sparkContext.defaultParallelism
+    lanes = index.shards.coalesce(cores * max(1, math.ceil(index.n_shards / _SHARDS_PER_LANE / cores)))
+    search_lane = partial(_search_lane, mean_length=index.mean_length, k=k, k1=k1, b=b)
+
+    def hits_by_lane(number: int) -> DataFrame:
+        block = blocks.where(F.col("block") == number).drop("block").select(F.struct("*").alias("block")).coalesce(1)
+        # With this hint each task reads both sides from their files. Python needs the block only once.
+        tiles = lanes.crossJoin(block.hint("shuffle_replicate_nl"))
+        tiles = tiles.withColumn("block", F.when(place_in_task() == 0, F.col("block")))
+        return tiles.mapInArrow(search_lane, _HITS_SCHEMA)
 
     def top(hits: str) -> Column:
         return F.slice(F.sort_array(F.flatten(F.collect_list(hits))), 1, k).alias("hits")
 
-    first, lane = (F.col("block") - numbers[0]) * lanes, F.col("turn") % lanes
-    asking = in_tiles(blocks.where(F.col("block").isin(*numbers)), F.sequence(first, first + lanes - 1))
-    offered = in_tiles(index.shards, F.sequence(lane, F.lit(lanes * len(numbers) - 1), F.lit(lanes)))
-    partial = asking.cogroup(offered).applyInArrow(search_tile, _HITS_SCHEMA)
-    partial = partial.withColumn("tasks", F.floor(F.spark_partition_id() / _MERGED_AT_ONCE))
-    merged = partial.groupBy("query", "query_id", "tasks").agg(top("hits"))
+    found = reduce(DataFrame.union, map(hits_by_lane, numbers))
+    found = found.withColumn("tasks", F.floor(F.spark_partition_id() / _MERGED_AT_ONCE))
+    merged = found.groupBy("query", "query_id", "tasks").agg(top("hits"))
     return materialize(merged.groupBy("query", "query_id").agg(top("hits")), "hits")
 
 
-def _load_shard(shards: pa.Table, row: int) -> tuple[Postings, np.ndarray, np.ndarray, np.ndarray]:
-    terms, sizes = (shards[name][row].values.to_numpy() for name in ("terms", "sizes"))
+def _search_lane(
+    batches: Iterator[pa.RecordBatch], mean_length: float, k: int, k1: float, b: float
+) -> Iterator[pa.RecordBatch]:
+    """The `hits` among all these shards of each query in the `block`, which comes with the first of them."""
+    # A reused worker still holds what Arrow took for indexing, which is as much as the search needs.
+    pa.default_memory_pool().release_unused()
+    own, best = {}, []
+
+    def search_shard(row: pa.RecordBatch) -> None:
+        postings, maxima, doc_ids, lengths = _load_shard(row)
+        asked = WeightedTerms(own["vocabulary"].to_numpy(), (k1 + 1) * own["weights"].to_numpy())
+        shard = Shard(postings, maxima, doc_ids, k1 * (1 - b + b * lengths / mean_length), asked)
+        shard.search(own["codes"].to_numpy(), own["bounds"].to_numpy(), best, k)
+
+    for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+        if not own:
+            # Copying the lists lets go of the batch that they came in.
+            own = {name: pa.concat_arrays([cell.values]) for name, cell in row["block"][0].items()}
+            best = [Hits()] * len(own["numbers"])
+        search_shard(row)
+    if best:
+        scores, doc_ids = map(np.concatenate, zip(*best))
+        hits = pa.StructArray.from_arrays([pa.array(-scores), pa.array(doc_ids)], ["cost", "doc_id"])
+        lists = list_array(hits, bounds_of([len(found.scores) for found in best]))
+        yield pa.record_batch([own["numbers"], own["ids"], lists], ["query", "query_id", "hits"])
+
+
+def _load_shard(row: pa.RecordBatch) -> tuple[Postings, np.ndarray, np.ndarray, np.ndarray]:
+    terms, sizes = (row[name][0].values.to_numpy() for name in ("terms", "sizes"))
     packed = ("documents", "frequencies", "maxima", "lengths")
-    documents, frequencies, maxima, lengths = (_unpacked(shards[name][row].as_py()) for name in packed)
-    doc_ids = np.frombuffer(shards["doc_ids"][row].as_py(), np.int64)
+    documents, frequencies, maxima, lengths = (_unpacked(row[name][0].as_py()) for name in packed)
+    doc_ids = np.frombuffer(row["doc_ids"][0].as_py(), np.int64)
     return Postings(terms, sizes, documents, frequencies), maxima, doc_ids, lengths
