@@ -35,6 +35,7 @@ MEASURED_VECTORS = 1000
 _LEAF_SLACK = 8
 _ASKERS_PER_TASK = 20_000
 _MEMBERS_PER_TASK = 4096
+_BYTES_PER_TASK = 16 << 20
 _ALL_CELLS = 2**31 - 1
 _ROWS_PER_PRODUCT = 512
 _FOUND_SCHEMA = "id bigint, neighbour bigint, similarity float"
@@ -50,7 +51,7 @@ def nearest_neighbours(
     """
     units, measured = materialize_and_measure(_unit_vectors(vectors, size), "units", rows=F.count("*"))
     levels, fan_out = tree_shape(math.ceil(measured["rows"] / cell_size))
-    sample = units.orderBy(F.xxhash64("id", F.lit(seed)), "id").limit(MAX_FITTED_VECTORS).toArrow()
+    sample = _shuffled_sample(units, measured["rows"], seed)
     centres = _fit_centres(_matrix(sample, size), fan_out, k + 1)
     distinct = top_per_group(units.withColumn("same", F.lit(0)), ["unit"], "same", ["id"], k + 1, "copy")
     members = _with_cells(distinct.select("id", "unit"), centres, 1)
@@ -89,6 +90,21 @@ def _unit_vectors(vectors: DataFrame, size: int) -> DataFrame:
     return nonzero.mapInArrow(pack, "id bigint, unit binary")
 
 
+def _shuffled_sample(units: DataFrame, rows: int, seed: int) -> pa.Table:
+    """The MAX_FITTED_VECTORS rows whose ids have the smallest hashes, in that order.
+
+    A limit alone would send that many rows of every partition to one task, so the larger hashes are left out first.
+    """
+    draw, wanted = F.xxhash64("id", F.lit(seed)), min(rows, MAX_FITTED_VECTORS)
+    share = (wanted + 6 * math.sqrt(wanted) + 1) / max(rows, 1)
+    while True:
+        drawn = units.where(draw < int(share * 2**64) - 2**63) if share < 1 else units
+        sample = drawn.orderBy(draw, "id").limit(MAX_FITTED_VECTORS).toArrow()
+        if len(sample) == wanted:
+            return sample
+        share *= 2
+
+
 def _packed(matrix: np.ndarray) -> pa.Array:
     return pa.array([row.tobytes() for row in matrix], pa.binary())
 
@@ -194,6 +210,7 @@ def _best_in_cells(askers: DataFrame, members: DataFrame, count: int, size: int)
     """For each asker, the `count` best of every share of its cell's members.
 
     Each side of a large cell is dealt over shares, and repeated for every share of the other side.
+    The number of tasks follows the bytes of all shares, which grow with the cells that an asker probes.
     """
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -203,11 +220,17 @@ def _best_in_cells(askers: DataFrame, members: DataFrame, count: int, size: int)
     rows = askers.withColumn("asks", F.lit(True)).unionByName(members.withColumn("asks", F.lit(False)))
     sides = {"asker_share": (asks, _ASKERS_PER_TASK), "member_share": (~asks, _MEMBERS_PER_TASK)}
     last_shares = (F.floor(F.count_if(is_own) / most).alias(name) for name, (is_own, most) in sides.items())
-    rows = lookup(rows, rows.groupBy("cell").agg(*last_shares, F.count("*").alias("rows")), "cell", row_count="rows")
+    cells = rows.groupBy("cell").agg(*last_shares, F.count("*").alias("rows"), F.count_if(asks).alias("askers"))
+    copies = F.expr("askers * (member_share + 1) + (`rows` - askers) * (asker_share + 1)")
+    cells, measured = materialize_and_measure(cells, "cell-sizes", copies=F.coalesce(F.sum(copies), F.lit(0)))
+    large = cells.where(F.greatest(*sides) > 0).drop("askers")
+    rows = lookup(rows, large, "cell", row_count="rows").drop("rows").fillna(0, list(sides))
     for name, (is_own, _) in sides.items():
         dealt, repeated = F.array(F.pmod(F.xxhash64("id"), F.col(name) + 1)), F.sequence(F.lit(0), F.col(name))
         rows = rows.withColumn(name, F.explode(F.when(is_own, dealt).otherwise(repeated)))
-    return rows.drop("rows").groupBy("cell", *sides).applyInArrow(compare, _FOUND_SCHEMA)
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(measured["copies"] * 4 * size / _BYTES_PER_TASK))
+    return rows.repartition(tasks, "cell", *sides).groupBy("cell", *sides).applyInArrow(compare, _FOUND_SCHEMA)
 
 
 def _best_matches(own: pa.Table, others: pa.Table | pa.RecordBatch, count: int, size: int) -> pa.Table:

@@ -17,6 +17,7 @@ from martkit.queries import learning
 from martkit.sources.tables import read_books, read_liquor, read_ratings
 from martkit.workspace import small_table
 from tests.compare import assert_rows, rows_of
+from tests.shuffles import shuffles
 
 COLOURS = [("Red, CRIMSON!", "warm"), ("orange red", "warm"), ("blue navy", "cold"), ("Navy teal", "cold")] * 5
 
@@ -147,6 +148,26 @@ def test_a_deep_tree_keeps_the_recall_and_compares_few_pairs(spark, monkeypatch)
     assert sum(askers[cell] * members[cell] for cell in members) < 0.06 * 6000**2
 
 
+def test_no_task_reads_a_large_share_of_the_vectors(spark, as_if_large, configure, monkeypatch):
+    configure("spark.sql.autoBroadcastJoinThreshold", "100k")
+    monkeypatch.setattr(neighbours, "MAX_FITTED_VECTORS", 1000)
+    monkeypatch.setattr(neighbours, "_BYTES_PER_TASK", 200_000, raising=False)
+    rng = np.random.default_rng(4)
+    matrix = np.tile(rng.standard_normal((200, 128)), (40, 1)) + 0.3 * rng.standard_normal((8000, 128))
+    rows = small_table(spark, enumerate(matrix.tolist()), "id bigint, vector array<double>")
+    with shuffles(spark) as moved:
+        found = nearest_neighbours(rows, k=1, size=128, cell_size=80).collect()
+    assert len(found) == 8000 and moved.largest_read < matrix.astype(np.float32).nbytes / 4
+
+
+@pytest.mark.parametrize("distinct_ids", [5000, 3])
+def test_the_sample_holds_the_smallest_hashes(spark, monkeypatch, distinct_ids):
+    monkeypatch.setattr(neighbours, "MAX_FITTED_VECTORS", 100)
+    ids = spark.range(5000).select((F.col("id") % distinct_ids).alias("id"))
+    expected = ids.orderBy(F.xxhash64("id", F.lit(42))).limit(100).toArrow()
+    assert neighbours._shuffled_sample(ids, 5000, 42)["id"].to_pylist() == expected["id"].to_pylist()
+
+
 def test_equal_vectors_are_each_others_neighbours(spark):
     copies = spark.range(2000).selectExpr("id", "array(1D, 2D) AS vector")
     found = nearest_neighbours(copies, k=2, size=2, cell_size=16)
