@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from martkit.llm import corpus
 from martkit.llm.batches import binary_array, bounds_of, owners_of, ranges, slices
-from martkit.llm.encoder import Encoder
+from martkit.llm.encoder import worker_encoder
 from martkit.llm.pack_patterns import Pack, plan_packs
 from martkit.llm.vocabularies import read_tokenizer
 from martkit.operators.numbering import number_rows
@@ -31,10 +31,10 @@ def cut_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 2048, end_i
     little-endian unsigned 32-bit numbers. A null or empty text is one piece that holds `end_id`. Repeated
     rows each get their own pieces, null ids stay null, other columns are ignored, and no rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_file))
+    get_encoder = worker_encoder(docs.sparkSession, read_tokenizer(tokenizer_file))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value)
+        encoder = get_encoder()
         for batch in slices(batches, _SLICE_BYTES):
             ids, bounds = encoder.encode(batch["text"])
             yield _pieces(batch["doc_id"], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, capacity)

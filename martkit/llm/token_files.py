@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from martkit.llm import corpus, stream_vbyte
 from martkit.llm.batches import binary_array, bounds_of, bytes_of, list_array, slices
-from martkit.llm.encoder import Encoder
+from martkit.llm.encoder import Encoder, worker_encoder
 from martkit.llm.vocabularies import read_tokenizer
 from martkit.operators.joins import lookup
 from martkit.workspace import temporary_copy
@@ -154,10 +154,10 @@ def _in_id_order(docs: DataFrame, bytes_per_task: int) -> DataFrame:
 
 def _tokenized_runs(texts: DataFrame, definition: dict, end_id: int, kind: np.dtype, max_tokens: int) -> DataFrame:
     """One row for the documents of each future file, in the order of `part` and `number`, with its ids' counts."""
-    shared = texts.sparkSession.sparkContext.broadcast(definition)
+    get_encoder = worker_encoder(texts.sparkSession, definition, _REMEMBERED_CHUNKS)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value, _REMEMBERED_CHUNKS)
+        encoder = get_encoder()
         for batch in slices(batches, _SLICE_BYTES):
             ids, bounds = encoder.encode(batch["text"])
             closed = binary_array(np.insert(ids.astype(kind), bounds[1:], end_id), np.diff(bounds) + 1)
